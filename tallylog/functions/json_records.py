@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -49,8 +50,11 @@ class IntField:
     fault: str
 
     def convert(self, raw: Column) -> Column:
+        # Nearly all values are a few digits, which need no pattern matching.
+        plain = F.octet_length(raw).between(1, 9) & (F.ltrim(raw, F.lit(string.digits)) == "")
         number = raw.try_cast("double")
-        return F.when(raw.rlike(_NUMBER) & (number == F.rint(number)), number.try_cast("int"))
+        whole = raw.rlike(_NUMBER) & (number == F.rint(number))
+        return F.when(plain, raw.cast("int")).when(whole, number.try_cast("int"))
 
 
 class RecordFormat:
@@ -80,12 +84,10 @@ class RecordFormat:
                 unreadable = raw[field.name].isNotNull() & values[field.column].isNull()
                 reason = reason.when(unreadable, field.fault)
 
-        checked = F.struct(reason.alias("reason"), *(v.alias(c) for c, v in values.items()))
-        rows = _evaluated_once(_evaluated_once(log, "_raw", parsed), "_checked", checked)
-        valid = F.col("_checked.reason").isNull()
-        fields = {name: F.when(valid, F.col("_checked")[name]) for name in self.columns}
-        rows = rows.withColumns({**fields, "reason": F.col("_checked.reason")})
-        return rows.drop("_raw", "_checked")
+        # Behind a generator the text is parsed once: Catalyst cannot copy it into later filters.
+        rows = log.withColumn("_raw", F.explode(F.array(parsed))).withColumn("reason", reason)
+        valid = F.col("reason").isNull()
+        return rows.withColumns({c: F.when(valid, v) for c, v in values.items()}).drop("_raw")
 
     def to_json(self) -> Column:
         """The typed columns as compact JSON without null fields, safe to embed in HTML."""
@@ -118,11 +120,6 @@ def reporting_invalid_records() -> Iterator[None]:
         raise InvalidRecordError(found + rest.splitlines()[0].split(" SQLSTATE")[0]) from error
 
 
-def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column behind a generator, so that Catalyst cannot copy it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _canonical_escapes(json: Column) -> Column:
     # Escaped backslashes are parked as NUL, which JSON never holds raw, so that the text after
     # one cannot be mistaken for an escape.

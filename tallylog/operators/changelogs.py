@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallylog.functions.times import instant
 from tallylog.operators.joins import broadcast_if_small
 from tallylog.operators.reconcile import reconcile
-from tallylog.operators.upserts import fold, last_records
+from tallylog.operators.upserts import LOG_ORDER, fold, last_records
 
 STORE_KEY = ["store", "msg_key"]
 _PARTITION = ["store", "part_no"]
@@ -66,6 +66,31 @@ def check_backup(backup: DataFrame, changelog: DataFrame) -> DataFrame:
     return reconcile(expected, backup, _PARTITION_KEY, "msg_value")
 
 
+def count_stranded_keys(changelog: DataFrame, walks: DataFrame) -> DataFrame:
+    """Per store, its ``live_keys``, and the ``stranded_keys`` among them that no later store saw.
+
+    ``walks`` gives the ``later_names`` of each store that was renamed. A store whose later names
+    have no records at all was never reset, so it has stranded nothing.
+    """
+    is_live = F.col("msg_value").isNotNull().alias("live")
+    endings = last_records(changelog.select(*STORE_KEY, *LOG_ORDER, is_live), STORE_KEY)
+    # A key's list has one entry per store at most.
+    holders = F.collect_list(F.struct("store", "live")).alias("holders")
+    keys = endings.groupBy("msg_key").agg(holders).select(F.inline("holders"), "holders")
+    unseen_later = F.col("live") & ~F.arrays_overlap("holders.store", "later_names")
+    stores = (
+        keys.join(walks, "store", "left")
+        .groupBy("store")
+        .agg(F.count_if("live").alias("live_keys"), F.count_if(unseen_later).alias("unseen"))
+    )
+
+    written_to = changelog.select(F.col("store").alias("later")).distinct()
+    successions = walks.select("store", F.explode("later_names").alias("later"))
+    reset = successions.join(written_to, "later").select("store", F.lit(True).alias("reset"))
+    stranded = F.when(F.col("reset"), F.col("unseen")).otherwise(0).alias("stranded_keys")
+    return stores.join(reset.distinct(), "store", "left").select("store", "live_keys", stranded)
+
+
 def _marks(backup: DataFrame) -> DataFrame:
     return broadcast_if_small(backup.groupBy(*_PARTITION).agg(F.max("upto_seq").alias("mark")))
 

@@ -32,9 +32,9 @@ class DecisionList:
 
         Ties go to the label that sorts first.
         """
-        overall = examples.groupBy("label").agg(F.sum("n").alias("n"))
-        commonest = overall.orderBy(F.desc("n"), "label").first()
-        votes = _conditions(examples, contexts).groupBy("condition", "label").agg(F.sum("n").alias("n"))
+        total = F.sum("n").alias("n")
+        commonest = examples.groupBy("label").agg(total).orderBy(F.desc("n"), "label").first()
+        votes = _conditions(examples, contexts).groupBy("condition", "label").agg(total)
         rules = votes.groupBy("condition").agg(
             F.min(F.struct(-F.col("n"), "label"))["label"].alias("label"),
             _lower_bound(F.max("n"), F.sum("n")).alias("reliability"),

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 
 from tallylog.operators.slices import FIRST, SLICE, RowWise, Sampled, Slices, unchanged
 from tallylog.operators.upserts import LOG_ORDER, keyed, transitions, versions
+from tallylog.sources.tables import spread
 
 _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
 
+_SALTS = 1 << 32
+_GOLDEN_STEP = 0x9E3779B9
+_BEFORE_ANY_SALT = -1
+
 
 def as_of_join(
     facts: DataFrame,
@@ -36,16 +41,18 @@ def as_of_join(
     applies. ``initial`` holds entries in force from the beginning: ``msg_key``, ``msg_value`` and,
     if they come from the same log, their ``order`` columns, so that older upserts do not undo them.
     """
-    entry = F.struct(*dict.fromkeys([*order, "msg_value"])).alias("_entry")
-    entries = versions(upserts, order).withColumn("_time", F.unix_micros("effective_ts"))
+    time = F.unix_micros("ts")
+    slices = _plan_time_slices(facts, upserts, key, time, prepare)
+
+    entries = versions(upserts, order, may_be_hot=slices.any_hot)
+    entries = entries.withColumn("_time", F.unix_micros("effective_ts"))
     if initial is not None:
         from_the_start = initial.withColumn("_time", F.lit(FIRST))
         entries = entries.unionByName(from_the_start, allowMissingColumns=True)
+    entry = F.struct(*dict.fromkeys([*order, "msg_value"])).alias("_entry")
     entries = entries.select(F.col("msg_key").alias(key), "_time", entry)
 
-    time = F.unix_micros("ts")
-    slices = _plan_time_slices(facts, upserts, key, time, prepare)
-    joined = _attach_greatest_entry(prepare(facts), entries, time, slices)
+    joined = _attach_greatest_entry(_prepared(facts, prepare), entries, time, slices)
     return joined.withColumn(alias, F.col("_entry.msg_value")).drop("_entry")
 
 
@@ -63,7 +70,7 @@ def next_change_join(
 
     time = -F.unix_micros("ts")
     slices = _plan_time_slices(facts, upserts, key, time, prepare)
-    joined = _attach_greatest_entry(prepare(facts), entries, time, slices)
+    joined = _attach_greatest_entry(_prepared(facts, prepare), entries, time, slices)
     return joined.withColumn(alias, F.col("_entry").dropFields("_time")).drop("_entry")
 
 
@@ -81,12 +88,12 @@ def lookup_join(
     folded log is. So the facts of a hot key are spread by the input partition that they come from,
     and its one table row is copied to each of its slices.
     """
-    salt = F.spark_partition_id()
-    slices = Slices.plan([key], Sampled(facts, [salt], prepare))
+    slices = Slices.plan([key], Sampled(facts, [_sample_salt()], prepare))
     if slices.any_hot:
         every_slice = F.sequence(slices.first_number(), slices.last_number())
         table = table.withColumn(SLICE, F.explode(every_slice))
-    return slices.assign(prepare(facts), salt).join(table, slices.group, how).drop(SLICE)
+    salted = slices.assign(_prepared(facts, prepare), _salt())
+    return salted.join(table, slices.group, how).drop(SLICE)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -111,14 +118,21 @@ def _small_copy(table: DataFrame) -> DataFrame | None:
     return table.sparkSession.createDataFrame(head, table.schema)
 
 
-def _entry_place(time: Column) -> list[Column]:
-    return [time, F.lit(-1)]
+def _prepared(facts: DataFrame, prepare: RowWise) -> DataFrame:
+    return facts if prepare is unchanged else prepare(spread(facts))
+
+
+def _salt() -> Column:
+    """Spreads facts that share key and time, even exact copies, evenly over the range of salts.
+
+    It comes from the input partition, so unlike a random number it is the same when a lost task is
+    run again.
+    """
+    return F.pmod(F.spark_partition_id().cast("long") * _GOLDEN_STEP, _SALTS)
 
 
-def _fact_place(time: Column) -> list[Column]:
-    # Facts of one instant do not depend on each other. Their input partition spreads them over
-    # slices and, unlike a random salt, stays the same when a task is run again.
-    return [time, F.spark_partition_id()]
+def _sample_salt() -> Column:
+    return F.floor(F.rand(0) * _SALTS)
 
 
 def _plan_time_slices(
@@ -129,8 +143,8 @@ def _plan_time_slices(
 
     return Slices.plan(
         [key],
-        Sampled(facts, _fact_place(time), prepare),
-        Sampled(upserts, _entry_place(time), under_fact_key),
+        Sampled(facts, [time, _sample_salt()], prepare),
+        Sampled(upserts, [time, F.lit(_BEFORE_ANY_SALT)], under_fact_key),
     )
 
 
@@ -138,8 +152,8 @@ def _attach_greatest_entry(
     facts: DataFrame, entries: DataFrame, time: Column, slices: Slices
 ) -> DataFrame:
     """Sort facts and entries together, and give each fact the greatest entry up to its time."""
-    facts = slices.assign(facts, *_fact_place(time))
-    entries = slices.assign(entries, *_entry_place(F.col("_time")))
+    facts = slices.assign(facts, time, _salt())
+    entries = slices.assign(entries, F.col("_time"), F.lit(_BEFORE_ANY_SALT))
     if slices.any_hot:
         entries = entries.unionByName(_opening_entries(entries, slices))
     merged = facts.withColumns({"_time": time, "_is_fact": F.lit(True)}).unionByName(

@@ -53,7 +53,7 @@ def follow_renames(renames: DataFrame) -> DataFrame:
 
 
 def with_final_name(rows: DataFrame, walks: DataFrame) -> DataFrame:
-    """Add ``later_names`` and ``final_name`` for each row's ``store``; null if the walk is endless."""
+    """Add ``later_names`` and ``final_name`` of each row's ``store``; null for a cycle."""
     ends = ~F.coalesce("endless", F.lit(False))
     later = F.coalesce("later_names", F.array().cast("array<string>"))
     final = F.coalesce(F.element_at("later_names", -1), "store")

@@ -54,7 +54,7 @@ class Slices:
     """Sorted split points of the hot ``keys``; there are at most about 32,768 at any scale."""
 
     keys: Sequence[str]
-    points: Sequence[tuple[int, ...]]
+    points: Sequence[tuple[int, ...]] = ()
 
     @classmethod
     def plan(cls, keys: Sequence[str], *inputs: Sampled) -> Slices:
@@ -62,7 +62,7 @@ class Slices:
         total = reduce(DataFrame.union, (side.rows.select() for side in inputs)).count()
         slice_rows = _slice_rows(inputs[0].rows.sparkSession, total)
         if total < 2 * slice_rows:
-            return cls(keys, [])
+            return cls(keys)
 
         share = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
         step = round(share * slice_rows)
@@ -95,7 +95,7 @@ class Slices:
         return F.xxhash64(*self.keys).isin(sorted({point[0] for point in self.points}))
 
     def number(self, *place: Column) -> Column:
-        """The slice at ``place``: 0 for a cold key, else the split points up to it, by bisection."""
+        """The slice at ``place``: how many split points lie up to it, or 0 for a cold key."""
         points = F.from_json(F.lit(json.dumps(self.points)), "ARRAY<ARRAY<BIGINT>>")
         strides = F.lit([1 << bit for bit in reversed(range(len(self.points).bit_length()))])
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.operators.running import KeyOrder, Running, following, previous, running_max
+from tallylog.operators.slices import Slices
 
 LOG_ORDER = ("seq", "part_no")
 
@@ -39,20 +40,23 @@ def fold(
     return last_records(keyed(log), keys, order).where(F.col("msg_value").isNotNull())
 
 
-def with_effective_time(
-    log: DataFrame, order: Sequence[str] = LOG_ORDER, **functions: Running
-) -> DataFrame:
+def with_effective_time(log: DataFrame, **functions: Running) -> DataFrame:
     """Add ``effective_ts`` and any other functions of the same order. Copies may be merged."""
-    records = keyed(log)
-    ordered = KeyOrder.plan(records, ["msg_key"], order)
-    if ordered.slices.any_pile:
-        records = records.distinct()
-    return ordered.scan(records, effective_ts=running_max("ts"), **functions)
+    return _scan_records(log, KeyOrder.plan(keyed(log), ["msg_key"], LOG_ORDER), **functions)
 
 
-def versions(log: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
-    """The records that can ever be seen: per key and ``effective_ts``, the last one."""
-    timed = with_effective_time(log, order, _next=following("ts"))
+def versions(
+    log: DataFrame, order: Sequence[str] = LOG_ORDER, may_be_hot: bool = True
+) -> DataFrame:
+    """The records that can ever be seen: per key and ``effective_ts``, the last one.
+
+    A caller that has already found no hot key can spare a second look with ``may_be_hot``.
+    """
+    if may_be_hot:
+        ordered = KeyOrder.plan(keyed(log), ["msg_key"], order)
+    else:
+        ordered = KeyOrder(order, Slices(["msg_key"]))
+    timed = _scan_records(log, ordered, _next=following("ts"))
     outlasts_its_instant = F.col("_next").isNull() | (F.col("_next.ts") > F.col("effective_ts"))
     return timed.where(outlasts_its_instant).drop("_next")
 
@@ -92,6 +96,11 @@ def effects(log: DataFrame) -> DataFrame:
     return timed.where(~is_copy).withColumn("effect", effect).drop("_before")
 
 
+def _scan_records(log: DataFrame, ordered: KeyOrder, **functions: Running) -> DataFrame:
+    records = keyed(log).distinct() if ordered.slices.any_pile else keyed(log)
+    return ordered.scan(records, effective_ts=running_max("ts"), **functions)
+
+
 def _time_order(log: DataFrame) -> KeyOrder:
     # Each version takes effect at the ts of a different record, so slices cut from the raw
     # timestamps are never too coarse, and no shuffle is needed to plan them.

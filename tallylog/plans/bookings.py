@@ -21,7 +21,7 @@ from tallylog.operators.enrich import rekey
 from tallylog.plans.deployment import Deployment
 from tallylog.sources.output import Output
 from tallylog.sources.scratch import cached
-from tallylog.sources.tables import POSITION, read_table
+from tallylog.sources.tables import POSITION, read_table, spread
 from tallylog.streaming.archive import ArchiveJob
 from tallylog.streaming.replay import Replay
 
@@ -52,7 +52,9 @@ def checked_bookings(
 
     With ``strict``, an invalid row raises ``InvalidRecordError`` before the block is entered.
     """
-    parsed = fail_on_invalid(BOOKING.parse(log)) if strict else BOOKING.parse(log)
+    parsed = BOOKING.parse(spread(log))
+    if strict:
+        parsed = fail_on_invalid(parsed)
     reject = F.when(F.col("reason").isNotNull(), F.struct(*_REJECT_COLUMNS))
     with cached(parsed.select(*columns, reject.alias("reject"))) as rows:
         if strict:
@@ -74,7 +76,7 @@ def booking_json_parse(
 
 def booking_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List every booking message that would stop a strict job, unchanged and with the reason."""
-    parsed = BOOKING.parse(read_table(spark, tables, "booking_log"))
+    parsed = BOOKING.parse(spread(read_table(spark, tables, "booking_log")))
     rejects = parsed.where(F.col("reason").isNotNull()).select(*_REJECT_COLUMNS)
     return Output(spark, output).save(QUARANTINE, rejects)
 
@@ -100,7 +102,7 @@ def booking_rekey_export(spark: SparkSession, tables: str, output: str | None =
 
 def booking_field_census(spark: SparkSession, tables: str) -> DataFrame:
     """Find the payload fields that the booking format ignores, and since when they are sent."""
-    bookings = valid_bookings(read_table(spark, tables, "booking_log"))
+    bookings = valid_bookings(spread(read_table(spark, tables, "booking_log")))
     declared = F.col("field").isin([field.name for field in BOOKING.fields])
     return (
         bookings.select(F.explode(field_names("msg_value")).alias("field"), "ts")

@@ -7,7 +7,14 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylog.operators.changelogs import STORE_KEY, check_backup, compact, rebuild, restore
+from tallylog.operators.changelogs import (
+    STORE_KEY,
+    check_backup,
+    compact,
+    count_stranded_keys,
+    rebuild,
+    restore,
+)
 from tallylog.operators.counts import count_by, decode_counts
 from tallylog.operators.joins import broadcast_if_small
 from tallylog.operators.reconcile import require_same_state
@@ -18,7 +25,7 @@ from tallylog.operators.renames import (
     rename_once,
     with_final_name,
 )
-from tallylog.operators.upserts import LOG_ORDER, last_records
+from tallylog.operators.upserts import LOG_ORDER
 from tallylog.sources.output import Output
 from tallylog.sources.tables import POSITION, read_table
 
@@ -35,25 +42,27 @@ def _value_hex() -> Column:
     return F.hex("msg_value").alias("value_hex")
 
 
-def migrate_changelog(changelog: DataFrame, renames: DataFrame, out: Output) -> DataFrame:
-    """Write a changelog under its explicit names, and check that no store lost or gained a row."""
-    written = out.save_per_store("migrated_changelog", rename_once(changelog, renames))
-    arrived = count_by(written, F.col("old_store").alias("store"))
-    require_same_state("the changelog", count_by(changelog, "store"), arrived, "store", "n")
+def migrate_log(
+    log: DataFrame, renames: DataFrame, out: Output, table: str, name: str = "store"
+) -> DataFrame:
+    """Write a log under the explicit names for its column ``name``, and check the row counts."""
+    written = out.save_per_name(table, rename_once(log, renames, name), name)
+    arrived = count_by(written, F.col(f"old_{name}").alias(name))
+    require_same_state(table, count_by(log, name), arrived, name, "n")
     return written
 
 
 def changelog_migrate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Move changelog records from automatic store names to explicit ones, deletes included."""
-    out = Output(spark, output)
-    written = migrate_changelog(_changelog(spark, tables), _renames(spark, tables), out)
+    changelog, renames = _changelog(spark, tables), _renames(spark, tables)
+    written = migrate_log(changelog, renames, Output(spark, output), "migrated_changelog")
     return written.select("store", "old_store", *POSITION, "msg_key", _value_hex())
 
 
 def changelog_rebuild(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Recover the final contents of every store from its changelog."""
     contents = rebuild(_changelog(spark, tables))
-    written = Output(spark, output).save_per_store("stores", contents)
+    written = Output(spark, output).save_per_name("stores", contents)
     return written.select(*STORE_KEY, _value_hex(), "seq")
 
 
@@ -73,7 +82,7 @@ def changelog_compact(
 ) -> DataFrame:
     """Write the changelog without the overwritten records from before ``horizon``."""
     compacted = compact(_changelog(spark, tables), horizon)
-    written = Output(spark, output).save_per_store("compacted_changelog", compacted)
+    written = Output(spark, output).save_per_name("compacted_changelog", compacted)
     return written.select("store", *POSITION, "msg_key", _value_hex())
 
 
@@ -82,7 +91,7 @@ def store_restore_from_backup(
 ) -> DataFrame:
     """Restore stores from their backups, and catch them up with the newer changelog records."""
     restored = restore(read_table(spark, tables, "store_backup"), _changelog(spark, tables))
-    written = Output(spark, output).save_per_store("restored_stores", restored)
+    written = Output(spark, output).save_per_name("restored_stores", restored)
     return written.select("store", "part_no", "msg_key", _value_hex(), "origin")
 
 
@@ -129,27 +138,13 @@ def store_inventory(spark: SparkSession, tables: str) -> DataFrame:
 def store_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """Follow each store through its renames, and count the keys that no later store ever saw."""
     walks = broadcast_if_small(follow_renames(_renames(spark, tables)))
-    is_live = F.col("msg_value").isNotNull().alias("live")
-    endings = last_records(_changelog(spark, tables).select(*STORE_KEY, *LOG_ORDER, is_live), STORE_KEY)
-    # A key's list has one entry per store at most.
-    holders = endings.groupBy("msg_key").agg(F.collect_list(F.struct("store", "live")).alias("held"))
-    keys = with_final_name(holders.select(F.inline("held"), F.col("held.store").alias("seen")), walks)
-    stranded = F.col("live") & ~F.arrays_overlap("seen", "later_names")
-    stores = keys.groupBy("store").agg(
-        F.count_if("live").alias("live_keys"), F.count_if(stranded).alias("unseen")
-    )
-
-    successions = walks.select("store", F.explode("later_names").alias("later"))
-    present = _changelog(spark, tables).select(F.col("store").alias("later")).distinct()
-    succeeded = successions.join(present, "later").select("store").distinct()
-    stores = stores.join(succeeded.withColumn("succeeded", F.lit(True)), "store", "left")
-    left_behind = F.when(F.col("succeeded"), F.col("unseen")).otherwise(0)
-    return with_final_name(stores, walks).select(
+    stores = with_final_name(count_stranded_keys(_changelog(spark, tables), walks), walks)
+    return stores.select(
         "store",
         "final_name",
         F.array_size("later_names").alias("hops"),
         "live_keys",
-        F.when(F.col("final_name").isNotNull(), left_behind).alias("stranded_keys"),
+        F.when(F.col("final_name").isNotNull(), F.col("stranded_keys")).alias("stranded_keys"),
     )
 
 
@@ -160,7 +155,8 @@ def recover_lost_counts(spark: SparkSession, tables: str, output: str | None = N
     """
     out = Output(spark, output)
     walks = broadcast_if_small(follow_renames(_renames(spark, tables)))
-    records = _changelog(spark, tables).where(F.col("store").startswith(f"{AUTOMATIC_PREFIX}count-"))
+    is_count_store = F.col("store").startswith(f"{AUTOMATIC_PREFIX}count-")
+    records = _changelog(spark, tables).where(is_count_store)
     cyclic = records.join(walks.where("endless"), "store", "left_semi").select("store").distinct()
     out.save("cyclic_stores", cyclic)
 
@@ -170,4 +166,4 @@ def recover_lost_counts(spark: SparkSession, tables: str, output: str | None = N
         .groupBy("final_name", "msg_key")
         .agg(F.sum("msg_value").alias("n"), F.count("*").cast("int").alias("generations"))
     )
-    return out.save_per_store("recovered_counts", recovered, "final_name")
+    return out.save_per_name("recovered_counts", recovered, "final_name")

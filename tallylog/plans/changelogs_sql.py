@@ -54,7 +54,8 @@ SELECT store, part_no, msg_key, hex(msg_value) AS value_hex, 'changelog' AS orig
 FROM applied WHERE msg_value IS NOT NULL
 UNION ALL
 SELECT store, part_no, msg_key, hex(msg_value), 'backup'
-FROM store_backup JOIN marks USING (store, part_no) ANTI JOIN applied USING (store, part_no, msg_key)
+FROM store_backup JOIN marks USING (store, part_no)
+ANTI JOIN applied USING (store, part_no, msg_key)
 WHERE mark IS NOT NULL"""
 
 BACKUP_DIFFERENCES = f"""

@@ -77,10 +77,7 @@ def clicks_resume_with_filter(
 ) -> DataFrame:
     """Stop the click count at its saved offsets, add the filter ``valid``, and resume."""
     site = Deployment(spark, output, APP_ID)
-    cuts = committed_cuts(read_table(spark, tables, "offset_commits"))
-    log = mark_consumed(read_table(spark, tables, "click_log"), cuts, "click_log")
-    segmented = log.withColumn(SEGMENT, (~F.col("consumed")).cast("int")).drop("consumed")
-    with Replay([segmented], segments=2) as replay:
+    with _replay_around_commits(spark, tables) as replay:
         declared = (site.app, *replay.streams, site.updates, CLICK_STORE)
         replay.run(CountJob(*declared), segments=1)
         at_stop = site.updates.latest("msg_key")
@@ -88,16 +85,48 @@ def clicks_resume_with_filter(
     return beside_earlier(site.updates.latest("msg_key"), at_stop, "n_at_stop")
 
 
-def click_counts_from_old_state(
+def clicks_unnamed_edit_loss(
     spark: SparkSession, tables: str, output: str | None = None, *, valid: str = IS_PATH
+) -> DataFrame:
+    """Rehearse adding the filter to a count without a name, and show the counts that it strands.
+
+    The edit changes the automatic name. ``stranded`` is what the old store still holds, and ``n``
+    what the new one has counted from nothing; a named store would hold their sum.
+    """
+    site = Deployment(spark, output, APP_ID, require_names=False)
+    with _replay_around_commits(spark, tables) as replay:
+        original = CountJob(site.app, *replay.streams, site.updates)
+        replay.run(original, segments=1)
+        replay.skip_released()
+        edited = CountJob(site.app, *replay.streams, site.updates, keep=F.expr(valid))
+        replay.run(edited)
+    return beside_earlier(edited.counts.contents(), original.counts.contents(), "stranded")
+
+
+def click_counts_from_old_state(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    valid: str = IS_PATH,
+    old_store: str = OLD_CLICK_STORE,
+    runs: int = 2,
 ) -> DataFrame:
     """Start a named count of valid clicks from the retired deployment's counts, and carry on."""
     site = Deployment(spark, output, APP_ID)
-    old_records = records_of(read_table(spark, tables, "store_changelog"), OLD_CLICK_STORE)
+    old_records = records_of(read_table(spark, tables, "store_changelog"), old_store)
     site.out.save(COUNT_QUARANTINE, unreadable_counts(old_records))
-
-    clicks = stream_table(spark, tables, "click_log")
-    job = CountJob(site.app, clicks, site.updates, CLICK_STORE, keep=F.expr(valid))
-    carried = job.counts.seed(stored_counts(old_records, "msg_key"))
-    job.drain()
+    with Replay.in_any_order(read_table(spark, tables, "click_log"), runs) as replay:
+        for _ in replay:
+            job = CountJob(site.app, *replay.streams, site.updates, CLICK_STORE, keep=F.expr(valid))
+            carried = job.counts.seed(stored_counts(old_records, "msg_key"))
+            job.drain()
     return beside_earlier(site.updates.latest("msg_key"), carried, "carried")
+
+
+def _replay_around_commits(spark: SparkSession, tables: str) -> Replay:
+    """The click log in two segments: what the saved offsets cover, and the rest."""
+    cuts = committed_cuts(read_table(spark, tables, "offset_commits"))
+    log = mark_consumed(read_table(spark, tables, "click_log"), cuts, "click_log")
+    segmented = log.withColumn(SEGMENT, (~F.col("consumed")).cast("int")).drop("consumed")
+    return Replay([segmented], segments=2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,13 +82,13 @@ def deliveries_per_item_stream(
 def deliveries_per_item_unnamed(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Declare the main job without names: refused if naming is enforced, else run with a warning."""
+    """Declare the main job without names: refused if naming is enforced, else warned about."""
+    site = Deployment(spark, output, APP_ID, require_names=False)
     streams = stream_inputs(spark, tables)
     try:
-        deploy(Deployment(spark, output, APP_ID, require_names=True), streams, names=Names())
+        deliveries_job(replace(site.app, require_names=True), *streams, site.updates, Names())
     except UnnamedStateError as refusal:
         log.info("Refused while naming is enforced: %s", refusal)
-    site = Deployment(spark, output, APP_ID, require_names=False)
     deploy(site, streams, names=Names()).drain()
     return site.updates.latest("item")
 

@@ -27,10 +27,11 @@ FROM records LEFT JOIN cuts USING (log_name, part_no) GROUP BY log_name, part_no
 ORDER_AUDIT = f"""
 WITH {_RECORDS},
 late AS (
-    SELECT *, epoch_us(max(ts) OVER (PARTITION BY log_name, part_no ORDER BY seq)) - epoch_us(ts) AS us
-    FROM records)
+    SELECT *, epoch_us(max(ts) OVER so_far) - epoch_us(ts) AS us
+    FROM records WINDOW so_far AS (PARTITION BY log_name, part_no ORDER BY seq))
 SELECT log_name, part_no, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_records,
-       count(*) FILTER (us > 0) AS late_records, count(*) FILTER (us > 3600000000) AS late_over_hour,
+       count(*) FILTER (us > 0) AS late_records,
+       count(*) FILTER (us > 3600000000) AS late_over_hour,
        max(us) AS max_late_us
 FROM late GROUP BY log_name, part_no"""
 

@@ -13,7 +13,8 @@ looked_up AS (
                 WHEN v.msg_key IS NOT NULL THEN 'deleted'
                 WHEN b.delivery_id IN (SELECT msg_key FROM versions) THEN 'not_yet'
                 ELSE 'unknown' END AS outcome
-    FROM parsed b ASOF LEFT JOIN versions v ON b.delivery_id = v.msg_key AND b.ts >= v.effective_ts),
+    FROM parsed b
+    ASOF LEFT JOIN versions v ON b.delivery_id = v.msg_key AND b.ts >= v.effective_ts),
 matched AS (SELECT * FROM looked_up WHERE outcome = 'counted')"""
 
 ENRICHED_AS_OF = f"""

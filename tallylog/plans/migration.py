@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.functions.binary import decode_text
-from tallylog.operators.counts import add_up, beside_earlier, count_by, decode_counts, unreadable_counts
+from tallylog.operators.counts import (
+    add_up,
+    beside_earlier,
+    count_by,
+    decode_counts,
+    unreadable_counts,
+)
 from tallylog.operators.joins import as_of_join
 from tallylog.operators.renames import rename_once
 from tallylog.operators.upserts import LOG_ORDER, fold
 from tallylog.plans.bookings import BOOKING
-from tallylog.plans.changelogs import migrate_changelog
+from tallylog.plans.changelogs import migrate_log
 from tallylog.plans.deployment import Deployment
 from tallylog.plans.item_counts import COUNT_STORE
 from tallylog.plans.live_counts import APP_ID, deploy, stream_inputs
@@ -22,7 +28,7 @@ from tallylog.plans.reference_table import REFERENCE_STORE
 from tallylog.plans.saved_state import SavedState
 from tallylog.sources.output import Output
 from tallylog.sources.scratch import cached
-from tallylog.sources.tables import read_table
+from tallylog.sources.tables import POSITION, read_table
 
 # The automatic names that the retired deployment's state had when it stopped.
 OLD_REFERENCE_STORE = "auto-table-0000000004"
@@ -54,19 +60,23 @@ def stored_items(records: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFr
     return table.select("msg_key", decode_text("msg_value").alias("msg_value"))
 
 
+def migrate_state(spark: SparkSession, tables: str, out: Output) -> SavedState:
+    """Write the old changelogs under their explicit names, and rebuild both stores from that."""
+    changelog = read_table(spark, tables, "store_changelog")
+    renames = read_table(spark, tables, "store_renames")
+    migrated = migrate_log(changelog, renames, out, "migrated_changelog")
+    out.save(COUNT_QUARANTINE, unreadable_counts(records_of(migrated, COUNT_STORE)))
+    return _rebuild_state(migrated)
+
+
 def migrate_deliveries_to_named_state(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Rename the old changelogs, rebuild both stores, check them, and run the main job from them."""
+    """Migrate the old state, check that none of it was lost, and run the main job from it."""
     site = Deployment(spark, output, APP_ID)
-    changelog = read_table(spark, tables, "store_changelog")
-    renames = read_table(spark, tables, "store_renames")
-    migrated = migrate_changelog(changelog, renames, site.out)
-    site.out.save(COUNT_QUARANTINE, unreadable_counts(records_of(migrated, COUNT_STORE)))
-
     job = deploy(site, stream_inputs(spark, tables))
-    _rebuild_state(migrated).seed(job)
-    _rebuild_state(rename_once(changelog, renames)).require_held_by(job)
+    migrate_state(spark, tables, site.out).seed(job)
+    _old_state(spark, tables).require_held_by(job)
     carried = site.updates.latest("item")
     job.drain()
     return beside_earlier(site.updates.latest("item"), carried, "carried")
@@ -74,8 +84,7 @@ def migrate_deliveries_to_named_state(
 
 def state_loss_impact(spark: SparkSession, tables: str) -> DataFrame:
     """Show per item what a start without migrated state would cost in counts and in matches."""
-    changelog = read_table(spark, tables, "store_changelog")
-    old = _rebuild_state(rename_once(changelog, read_table(spark, tables, "store_renames")))
+    old = _old_state(spark, tables)
     booking_log, reference_log = read_inputs(spark, tables)
 
     def tagged(entries: DataFrame, migrated: bool) -> DataFrame:
@@ -100,8 +109,8 @@ def state_loss_impact(spark: SparkSession, tables: str) -> DataFrame:
         )
     )
     impact = add_up("item", matches, old.counts.withColumnRenamed("n", "lost_history"))
-    total = F.col("n_cold") + F.col("lost_history") + F.col("lost_matches")
-    return impact.select("item", total.alias("n_migrated"), "n_cold", "lost_history", "lost_matches")
+    total = (F.col("n_cold") + F.col("lost_history") + F.col("lost_matches")).alias("n_migrated")
+    return impact.select("item", total, "n_cold", "lost_history", "lost_matches")
 
 
 def handoff_decode(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,6 +119,15 @@ def handoff_decode(spark: SparkSession, tables: str) -> DataFrame:
     return decoded.select("stage", "part_no", "seq", "msg_key", "status", *BOOKING.columns)
 
 
+def handoff_migrate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Move the unread records of automatically named hand-offs to their explicit names."""
+    handoffs = read_table(spark, tables, "handoff_log")
+    renames = read_table(spark, tables, "store_renames")
+    written = migrate_log(handoffs, renames, Output(spark, output), "migrated_handoffs", "stage")
+    value = F.hex("msg_value").alias("value_hex")
+    return written.select("stage", "old_stage", *POSITION, "msg_key", value)
+
+
 def handoff_drain(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Finish the bookings that were in flight when the retired deployment stopped."""
     out = Output(spark, output)
@@ -118,7 +136,8 @@ def handoff_drain(spark: SparkSession, tables: str, output: str | None = None) -
     out.save(COUNT_QUARANTINE, unreadable_counts(count_records))
 
     handoffs = read_table(spark, tables, "handoff_log")
-    decoded = _decode_handoffs(handoffs.where(F.col("stage").isin(OLD_JOIN_HANDOFF, OLD_GROUP_HANDOFF)))
+    in_flight = F.col("stage").isin(OLD_JOIN_HANDOFF, OLD_GROUP_HANDOFF)
+    decoded = _decode_handoffs(handoffs.where(in_flight))
     reason = F.coalesce("reason", F.when(F.col("msg_key").isNull(), "no_key"))
     reject = F.when(reason.isNotNull(), F.struct(*handoffs.columns, reason.alias("reason")))
     with cached(decoded.select("stage", "msg_key", reject.alias("reject"))) as rows:
@@ -136,6 +155,12 @@ def handoff_drain(spark: SparkSession, tables: str, output: str | None = None) -
         return out.save("item_counts", counts.withColumn("n", F.col("carried") + F.col("drained")))
 
 
+def _old_state(spark: SparkSession, tables: str) -> SavedState:
+    """Both stores straight from the retired deployment's own changelogs."""
+    changelog = read_table(spark, tables, "store_changelog")
+    return _rebuild_state(rename_once(changelog, read_table(spark, tables, "store_renames")))
+
+
 def _rebuild_state(renamed: DataFrame) -> SavedState:
     return SavedState(
         stored_items(records_of(renamed, REFERENCE_STORE), _MERGED_ORDER),

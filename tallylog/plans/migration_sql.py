@@ -18,7 +18,8 @@ def stored_counts(store: str, changelog: str = "store_changelog", order: str = _
 def _stored_items(store: str, changelog: str = "store_changelog", order: str = _ORDER) -> str:
     return f"""
     SELECT msg_key, {utf8("msg_value")} AS item FROM {changelog} WHERE store = '{store}'
-    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY {order}) = 1 AND msg_value IS NOT NULL"""
+    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY {order}) = 1
+        AND msg_value IS NOT NULL"""
 
 
 COLD_START_LOSSES = f"""
@@ -46,6 +47,11 @@ SELECT stage, part_no, seq, msg_key,
        delivery_id, truck_id, number_of_tires, destination, item
 FROM ({parsed("handoff_log", utf8("msg_value"))})"""
 
+MIGRATED_HANDOFFS = """
+SELECT coalesce(new_name, h.stage) AS stage, h.stage AS old_stage,
+       part_no, seq, ts, msg_key, hex(msg_value) AS value_hex
+FROM handoff_log h LEFT JOIN store_renames ON h.stage = old_name AND reason = 'named'"""
+
 DRAINED_COUNTS = f"""
 WITH waiting AS (SELECT * FROM ({DECODED_HANDOFFS}) WHERE status = 'ok' AND msg_key IS NOT NULL),
 parts AS (
@@ -53,7 +59,8 @@ parts AS (
     FROM ({stored_counts("auto-count-0000000014")})
     UNION ALL SELECT msg_key, 0, 1 FROM waiting WHERE stage = 'auto-group-0000000014'
     UNION ALL
-    SELECT t.item, 0, 1 FROM waiting JOIN ({_stored_items("auto-table-0000000004")}) t USING (msg_key)
+    SELECT t.item, 0, 1
+    FROM waiting JOIN ({_stored_items("auto-table-0000000004")}) t USING (msg_key)
     WHERE stage = 'auto-rekey-0000000002')
 SELECT item, CAST(sum(carried) AS BIGINT) AS carried, CAST(sum(drained) AS BIGINT) AS drained,
        CAST(sum(carried + drained) AS BIGINT) AS n

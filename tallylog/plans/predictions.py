@@ -51,7 +51,9 @@ def dropped_booking_item_guess(
     )
     trains = F.col("label").isNotNull() & (F.col("ts") < instant(train_before))
     features = F.struct(*_FEATURES).alias("features")
-    bookings = materialize(looked_up.select("part_no", "seq", features, "label", trains.alias("trains")))
+    bookings = materialize(
+        looked_up.select("part_no", "seq", features, "label", trains.alias("trains"))
+    )
     examples = materialize(
         bookings.groupBy("trains", "features", "label").agg(F.count("*").alias("n"))
     )

@@ -11,7 +11,8 @@ grid AS (
     SELECT item, CAST(unnest(range((SELECT days + 7 FROM span WHERE days >= 14))) AS INT) AS x
     FROM (SELECT DISTINCT item FROM daily)),
 dated AS (
-    SELECT *, (SELECT first_day FROM span) + x AS day, x < (SELECT days FROM span) AS past FROM grid),
+    SELECT *, (SELECT first_day FROM span) + x AS day, x < (SELECT days FROM span) AS past
+    FROM grid),
 centred AS (
     SELECT item, day, past, coalesce(n, 0) AS y,
            x - avg(x) FILTER (past) OVER weekday AS dx,

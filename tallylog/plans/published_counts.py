@@ -33,10 +33,13 @@ def published_counts_reconcile(spark: SparkSession, tables: str) -> DataFrame:
     published = stored_counts(read_table(spark, tables, "published_counts"), "item")
     differences = reconcile(stored_counts(records, "item"), published, ["item"], "n")
     statuses = {"missing": "unpublished", "extra": "stale", "changed": "differs"}
-    return differences.replace(statuses, subset="status").toDF("item", "status", "stored", "published")
+    renamed = differences.toDF("item", "status", "stored", "published")
+    return renamed.replace(statuses, subset="status")
 
 
-def published_count_repair(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def published_count_repair(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Rewrite the published history as if state had never been lost."""
     counts = decode_counts(read_table(spark, tables, "published_counts").drop("ts"))
     repaired = repair_restarts(counts.where(F.col("msg_value").isNotNull()))
@@ -54,6 +57,7 @@ def count_drop_alerts_stream(
     alerts = site.sink("alerts")
     log = read_table(spark, tables, "published_counts")
     with Replay.in_order_of(log, F.col("seq"), runs) as replay:
-        replay.run(DropAlertJob(site.app, decode_counts(*replay.streams), alerts, "LAST_COUNT_STORE"))
+        counts = decode_counts(*replay.streams)
+        replay.run(DropAlertJob(site.app, counts, alerts, "LAST_COUNT_STORE"))
     raised = alerts.read().withColumnsRenamed(_AS_ITEM_COUNTS)
     return raised.select(*POSITION, "item", "previous_n", "n")

@@ -15,7 +15,8 @@ steps AS (
 CURRENT_COUNTS = f"""
 WITH {_PUBLISHED}
 SELECT item, n, ts FROM records
-QUALIFY row_number() OVER (PARTITION BY item ORDER BY seq DESC, part_no DESC) = 1 AND n IS NOT NULL"""
+QUALIFY row_number() OVER (PARTITION BY item ORDER BY seq DESC, part_no DESC) = 1
+    AND n IS NOT NULL"""
 
 COUNT_DIFFERENCES = f"""
 SELECT coalesce(s.msg_key, p.item) AS item,

@@ -40,7 +40,12 @@ class SavedState:
         """Write the stores of a drained and stopped job, one table each. The state is only read."""
         references = last_records(TableStore.open(app, names.table_store).records())
         counts = CountStore.open(app, names.count_store).contents()
-        return cls(out.save(names.table_store, references), out.save(names.count_store, counts))
+        return cls(references, counts).save(out)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SavedState:
+        """Read the tables that :meth:`save` wrote."""
+        return cls(*(spark.read.parquet(f"{folder}/{n}") for n in (REFERENCE_STORE, COUNT_STORE)))
 
     @classmethod
     def recompute(cls, booking_log: DataFrame, reference_log: DataFrame, out: Output) -> SavedState:
@@ -48,6 +53,11 @@ class SavedState:
         references = out.save(REFERENCE_STORE, last_records(keyed(reference_log).drop("ts")))
         return cls(references, count_deliveries(booking_log, reference_log, out, COUNT_STORE))
 
+    def save(self, out: Output) -> SavedState:
+        """Write one table per store, and return the state as written."""
+        references = out.save(REFERENCE_STORE, self.references)
+        return SavedState(references, out.save(COUNT_STORE, self.counts))
+
     def seed(self, job: EnrichCountJob) -> None:
         """Make this the starting state of a job. Doing so again, on a restart, adds nothing."""
         job.table.seed(self.references)
@@ -135,18 +145,22 @@ def backfill_then_stream(
     output: str | None = None,
     *,
     cut: datetime = datetime(2024, 3, 22, tzinfo=UTC),
+    runs: int = 2,
 ) -> DataFrame:
     """Recover from total state loss: recompute up to ``cut`` in batch, then go live from there."""
     site = Deployment(spark, output, APP_ID)
     booking_log, reference_log = read_inputs(spark, tables)
     earlier_references = with_effective_time(reference_log).where(within("effective_ts", None, cut))
     backfilled = SavedState.recompute(
-        booking_log.where(within("ts", None, cut)), earlier_references.drop("effective_ts"), site.out
+        booking_log.where(within("ts", None, cut)),
+        earlier_references.drop("effective_ts"),
+        site.out,
     )
-    with Replay.in_time_order(booking_log, reference_log, cuts=[], since=cut) as replay:
-        job = deploy(site, replay.streams)
-        backfilled.seed(job)
-        replay.run(job)
+    with Replay.in_time_order(booking_log, reference_log, runs, since=cut) as replay:
+        for _ in replay:
+            job = deploy(site, replay.streams)
+            backfilled.seed(job)
+            job.drain()
     return beside_earlier(site.updates.latest("item"), backfilled.counts, "n_backfilled")
 
 

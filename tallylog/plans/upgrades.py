@@ -29,7 +29,7 @@ def deliveries_resume_after_edit(
     cut: datetime = datetime(2024, 3, 15, tzinfo=UTC),
     keep: str = "true",
 ) -> DataFrame:
-    """Stop the main job at ``cut``, insert the SQL filter ``keep``, and resume on the same state."""
+    """Stop the main job at ``cut``, insert the SQL filter ``keep``, and resume on its state."""
     site = Deployment(spark, output, APP_ID)
     with Replay.in_time_order(*read_inputs(spark, tables), [cut]) as replay:
         replay.run(deploy(site, replay.streams), segments=1)

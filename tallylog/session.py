@@ -12,14 +12,25 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column slows down planning in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and restarted queries run the same plans, and can share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Caches here last for two or three passes, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # The default INT96 has no min/max statistics, so filters on ts could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and shuffle width are left to ``spark-submit``.
 
     No result depends on these settings: every job also runs on a session of the caller's own.
     """
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()

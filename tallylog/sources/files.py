@@ -36,6 +36,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def create(self) -> Folder:
         self._fs.mkdirs(self._path)
         return self
@@ -84,5 +87,9 @@ class PrivateFolder(Folder):
     def __init__(self, parent: Folder, purpose: str):
         super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
 
+    def rename(self, target: Folder) -> None:
+        super().rename(target)
+        self.path, self._path = target.path, target._path
+
     def discard(self) -> None:
         self._fs.delete(self._path, True)

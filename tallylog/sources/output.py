@@ -24,11 +24,11 @@ class Output:
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def save_per_store(self, name: str, rows: DataFrame, store: str = "store") -> DataFrame:
-        """Like :meth:`save`, with one ``store_folder=...`` per value of the column ``store``.
+    def save_per_name(self, table: str, rows: DataFrame, name: str = "store") -> DataFrame:
+        """Like :meth:`save`, with one ``<name>_folder=...`` per value of the text column ``name``.
 
-        The column also stays in the files, since a path cannot hold every name faithfully. Rows
-        are not shuffled by store first, so a large store is written by many tasks.
+        The column also stays in the files, since a path cannot hold every text faithfully. Rows
+        are not shuffled by name first, so a large store is written by many tasks.
         """
-        foldered = rows.withColumn("store_folder", F.url_encode(store))
-        return self.save(name, foldered, "store_folder").drop("store_folder")
+        folder = f"{name}_folder"
+        return self.save(table, rows.withColumn(folder, F.url_encode(name)), folder).drop(folder)

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylog.errors import TallylogError
+from tallylog.session import is_local
 from tallylog.sources.files import Folder, PrivateFolder
 
 
@@ -16,7 +17,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> PrivateFolder:
     """A new folder below ``spark.checkpoint.dir``, which only a local session may leave unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise TallylogError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file://{tempfile.mkdtemp(prefix='tallylog-')}"
         spark.sparkContext.setCheckpointDir(root)

@@ -55,6 +55,15 @@ def stream_files(
     return reader.parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a scan out over all cores for costly row-by-row work, if it would idle most of them.
+
+    Only a small input, or one with very few partitions, is ever shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from unions and joins."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

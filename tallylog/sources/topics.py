@@ -35,7 +35,7 @@ class Topic:
 
     @property
     def read_options(self) -> dict[str, str]:
-        """A table needs its whole history, so a job without saved offsets starts at the beginning."""
+        """A table needs its whole history, so a new job starts at the beginning."""
         return self._options(subscribe=self.name, startingOffsets="earliest")
 
     @property

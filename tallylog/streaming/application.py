@@ -1,9 +1,9 @@
 """Stable names for streaming state.
 
-Spark finds a query's state by checkpoint folder and operator position. Left to itself it starts from
-nothing when the folder changes, and mixes old counts into new ones when the grouping does. So every
-store and hand-off here has a folder ``<state_dir>/<app_id>/<name>`` of its own, with a note of what
-it holds, and a job that means something else by that name is refused.
+Spark finds a query's state by checkpoint folder and operator position. Left to itself it starts
+from nothing when the folder changes, and mixes old counts into new ones when the grouping does. So
+every store and hand-off here has a folder ``<state_dir>/<app_id>/<name>`` of its own, with a note
+of what it holds, and a job that means something else by that name is refused.
 """
 
 from __future__ import annotations

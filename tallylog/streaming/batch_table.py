@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallylog.sources.files import Folder, PrivateFolder
-from tallylog.sources.tables import empty_table, stream_files
+from tallylog.sources.tables import empty_table
 
 
 class BatchTable:
@@ -22,6 +22,7 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: StructType):
         self.folder = folder
         self.schema = schema
+        self._schema_with_batch = StructType(list(schema)).add("batch", "long")
 
     def has(self, batch: int) -> bool:
         return self._batch(batch).exists()
@@ -29,10 +30,10 @@ class BatchTable:
     def batches(self) -> list[int]:
         return self.folder.numbered("batch")
 
-    def append(self, rows: DataFrame, batch: int) -> bool:
-        """Write ``batch`` unless it is there already, and say whether it was written."""
+    def append(self, rows: DataFrame, batch: int) -> PrivateFolder | None:
+        """Write ``batch`` and return its new folder; None if the batch was there already."""
         if self.has(batch):
-            return False
+            return None
         draft = PrivateFolder(self.folder, "_draft")
         try:
             rows.select(*self.schema.names).write.parquet(draft.path)
@@ -40,20 +41,20 @@ class BatchTable:
         except Exception:
             draft.discard()
             raise
-        return True
+        return draft
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some existing batches, with the column ``batch`` added."""
-        schema = StructType(list(self.schema)).add("batch", "long")
+        spark, schema = self.folder.spark, self._schema_with_batch
         paths = [self._batch(n).path for n in (self.batches() if batches is None else batches)]
         if not paths:
-            return empty_table(self.folder.spark, schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths)
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def stream(self) -> DataFrame:
-        """The rows as a stream, in whole batches."""
-        return stream_files(self.folder.spark, self.folder.create().path, self.schema)
+        """The rows as a stream, which takes batches whole, with the column ``batch`` added."""
+        reader = self.folder.spark.readStream.schema(self._schema_with_batch)
+        return reader.parquet(self.folder.create().path)
 
     def _batch(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"

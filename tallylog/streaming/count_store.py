@@ -83,7 +83,7 @@ class CountStore:
             totals.append(F.hll_sketch_estimate(distinct_sketch("_distinct")).alias("est_distinct"))
         updates = (
             rows.select(*columns)
-            .unionByName(self._seed.stream(), allowMissingColumns=True)
+            .unionByName(self._seed.stream().drop("batch"), allowMissingColumns=True)
             .where(F.col(self.key).isNotNull())
             .groupBy(self.key)
             .agg(*totals)
@@ -110,7 +110,9 @@ class CountStore:
         last = self.last_batch()
         if last is None:
             return self.contents().withColumn("batch", F.lit(None).cast("long"))
-        feed = self._read_state(readChangeFeed=True, changeStartBatchId=since, changeEndBatchId=last)
+        feed = self._read_state(
+            readChangeFeed=True, changeStartBatchId=since, changeEndBatchId=last
+        )
         return feed.select(*self._entry(), F.col("batch_id").alias("batch"))
 
     def _read_state(self, **options: int | bool) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +49,9 @@ def _thin_copies(rows: DataFrame) -> DataFrame:
     """
 
     def distinct(batches):
-        import pyarrow
-
         for batch in batches:
             table = pyarrow.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = table.group_by(table.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema)

@@ -21,11 +21,11 @@ from tallylog.functions.json_records import RecordFormat, fail_on_invalid
 from tallylog.operators.enrich import Joiner, enrich, rekey
 from tallylog.operators.upserts import keyed
 from tallylog.sources.scratch import cached
-from tallylog.sources.tables import POSITION
+from tallylog.sources.tables import POSITION, spread
 from tallylog.streaming.application import Application
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.handoff import Handoff
-from tallylog.streaming.job import Job, Stage
+from tallylog.streaming.job import Job, Stage, side_by_side
 from tallylog.streaming.sinks import FolderSink, Sink
 from tallylog.streaming.table_store import TableStore
 
@@ -34,7 +34,7 @@ _ENVELOPE = (*POSITION, "msg_key", "msg_value")
 
 @dataclass(frozen=True)
 class Names:
-    """The names of a job's state. Any that is left out gets an automatic one, if that is allowed."""
+    """The names of a job's state. Any that is left out gets an automatic one, if allowed."""
 
     join_handoff: str | None = None
     table_store: str | None = None
@@ -75,65 +75,64 @@ class EnrichJob(Job):
         self._lookup = lookup
         self._fact_columns = [*POSITION, *lookup.payload.columns]
 
-        parsed = lookup.payload.parse(facts if keep is None else facts.where(keep))
-        if quarantine is None:
-            parsed = fail_on_invalid(parsed)
-        inputs = self._merge_inputs(parsed, upserts)
-
-        rekeyed_schema = self._rekeyed(inputs).schema
-        self.rekeyed = Handoff(app, names.join_handoff, rekeyed_schema, key=lookup.key)
-        self.table = TableStore.declare(app, names.table_store, rekeyed_schema, self.rekeyed.state)
+        # Upserts pass through the hand-off too. Read by the lookup directly, they would overtake
+        # the facts whenever the first stage is behind or has failed.
+        inputs = _tagged(facts if keep is None else facts.where(keep), is_fact=True)
+        if upserts is not None:
+            inputs = inputs.union(_tagged(upserts, is_fact=False))
+        parsed = self._parse(inputs)
+        rekeyed = self._rekey(parsed).schema
         joined = lookup.joiner(F.struct(*self._fact_columns), F.col("msg_value"))
-        self.enriched = Handoff(
-            app,
-            names.group_handoff,
-            inputs.select(joined).schema[0].dataType,
-            written_by=self.table.state,
-        )
-        self._rejects = quarantine and quarantine.table(
-            self.rekeyed.state, inputs.select(*_ENVELOPE, "reason").schema
-        )
+        enriched = parsed.select(joined).schema[0].dataType
 
-        self.rekey_stage = Stage(self.rekeyed.state, inputs.writeStream.foreachBatch(self._rekey))
-        self.lookup_stage = Stage(
-            self.table.state, self.rekeyed.stream().writeStream.foreachBatch(self._look_up)
-        )
+        self.rekeyed = Handoff(app, names.join_handoff, rekeyed, key=lookup.key)
+        self.table = TableStore.declare(app, names.table_store, rekeyed, self.rekeyed.state)
+        self.enriched = Handoff(app, names.group_handoff, enriched, written_by=self.table.state)
+        rejected = parsed.select(*_ENVELOPE, "reason").schema
+        self._rejects = quarantine and quarantine.table(self.rekeyed.state, rejected)
+
+        arrivals = self.rekeyed.stream().select("batch").writeStream
+        self.rekey_stage = Stage(self.rekeyed.state, inputs.writeStream.foreachBatch(self._hand_on))
+        self.lookup_stage = Stage(self.table.state, arrivals.foreachBatch(self._look_up))
         super().__init__([self.rekey_stage, self.lookup_stage])
 
-    @staticmethod
-    def _merge_inputs(parsed: DataFrame, upserts: DataFrame | None) -> DataFrame:
-        # Upserts pass through the hand-off too. Read by the lookup directly, they would overtake
-        # the facts whenever the first stage is behind or has failed.
-        raw_if_invalid = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        facts = parsed.withColumns({"msg_value": raw_if_invalid, "is_fact": F.lit(True)})
-        if upserts is None:
-            return facts
-        changes = upserts.select(*_ENVELOPE, F.lit(False).alias("is_fact"))
-        return facts.unionByName(changes, allowMissingColumns=True)
-
-    def _rekeyed(self, inputs: DataFrame) -> DataFrame:
+    def _parse(self, inputs: DataFrame) -> DataFrame:
+        """Parse the facts. Their raw value, which may be large, is kept only if it is invalid."""
+        is_fact, value = F.col("is_fact"), F.col("msg_value")
+        return (
+            self._lookup.payload.parse(inputs, F.when(is_fact, value))
+            .withColumn("reason", F.when(is_fact, F.col("reason")))
+            .withColumn("msg_value", F.when(~is_fact | F.col("reason").isNotNull(), value))
+        )
+
+    def _rekey(self, parsed: DataFrame) -> DataFrame:
         fact_key = F.col(self._lookup.key).cast("string")
         key = F.when(F.col("is_fact"), fact_key).otherwise(F.col("msg_key"))
-        return keyed(rekey(inputs.where(F.col("reason").isNull()), key)).drop("reason")
+        return keyed(rekey(parsed.where(F.col("reason").isNull()), key)).drop("reason")
 
-    def _rekey(self, inputs: DataFrame, batch: int) -> None:
+    def _hand_on(self, inputs: DataFrame, batch: int) -> None:
+        parsed = self._parse(spread(inputs))
         if self._rejects is None:
-            self.rekeyed.append(self._rekeyed(inputs), batch)
+            self.rekeyed.append(self._rekey(fail_on_invalid(parsed)), batch)
             return
-        with cached(inputs):
-            self._rejects.append(inputs.where(F.col("reason").isNotNull()), batch)
-            self.rekeyed.append(self._rekeyed(inputs), batch)
-
-    def _look_up(self, records: DataFrame, batch: int) -> None:
-        with cached(records):
-            facts = records.where("is_fact").select("msg_key", *self._fact_columns)
-            upserts = records.where("NOT is_fact").select(*_ENVELOPE)
+        with cached(parsed):
+            self._rejects.append(parsed.where(F.col("reason").isNotNull()), batch)
+            self.rekeyed.append(self._rekey(parsed), batch)
+
+    def _look_up(self, arrivals: DataFrame, batch: int) -> None:
+        # The join makes several passes, and Spark cannot prune the frame that it hands to a batch.
+        # So the stream only says which folders are new, and each pass reads what it needs of them.
+        records = self.rekeyed.read(sorted(arrivals.agg(F.collect_set("batch")).first()[0]))
+        facts = records.where("is_fact").select("msg_key", *self._fact_columns)
+        upserts = records.where("NOT is_fact").select(*_ENVELOPE)
+
+        def join() -> None:
             known = self.table.records_for(facts, before=batch)
             joiner = self._lookup.joiner
-            self.enriched.append(
-                enrich(facts, upserts, key="msg_key", joiner=joiner, initial=known), batch
-            )
-            self.table.merge(upserts, batch)
+            matched = enrich(facts, upserts, key="msg_key", joiner=joiner, initial=known)
+            self.enriched.append(matched, batch)
+
+        side_by_side(records.sparkSession, join, lambda: self.table.merge(upserts, batch))
 
 
 class EnrichCountJob(EnrichJob):
@@ -168,3 +167,7 @@ class EnrichCountJob(EnrichJob):
         )
         self.count_stage = self.counts.stage(self.enriched.stream(), sink)
         self.stages.append(self.count_stage)
+
+
+def _tagged(log: DataFrame, is_fact: bool) -> DataFrame:
+    return log.select(*_ENVELOPE, F.lit(is_fact).alias("is_fact"))

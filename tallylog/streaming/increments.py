@@ -18,7 +18,7 @@ _COUNTS = "msg_key STRING, msg_value STRUCT<n: BIGINT, first_run: INT, last_run:
 
 
 class IncrementalCounts:
-    """A stored table, and stored counts of facts per looked-up value, brought forward run by run."""
+    """A stored table, and stored counts of facts per looked-up value, advanced run by run."""
 
     def __init__(self, app: Application, table_store: str, count_store: str):
         self.table = TableStore.declare(app, table_store, StructType.fromDDL(TEXT_LOG))

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylog.functions.json_records import reporting_invalid_records
+from tallylog.session import is_local
+from tallylog.sources.files import Folder
 from tallylog.streaming.application import NamedState
 
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
     # State never expires, so it has to live on disk, and a batch must upload only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -37,7 +42,7 @@ class Stage:
             .option("checkpointLocation", self.state.checkpoint.path)
             .trigger(**trigger)
         )
-        with _unless_set(spark, {**_STATE_SETTINGS, **_local_width(spark)}):
+        with _unless_set(spark, {**_STATE_SETTINGS, **_local_settings(self.state.checkpoint)}):
             return writer.start()
 
     def drain(self) -> None:
@@ -57,7 +62,7 @@ class Job:
         self.stages = list(stages)
 
     def drain(self) -> None:
-        """Drain each stage in turn. Afterwards nothing is in flight, and all state is consistent."""
+        """Drain each stage in turn. Afterwards nothing is in flight, and state is consistent."""
         for stage in self.stages:
             stage.drain()
 
@@ -92,17 +97,33 @@ class RunningJob:
             pass
 
 
-def _local_width(spark: SparkSession) -> dict[str, str]:
-    """On one machine, a state partition per core instead of Spark's 200, which are never merged."""
-    context = spark.sparkContext
-    if context.master.partition("[")[0] != "local":
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent Spark actions at once, so that one uses the cores another leaves idle."""
+    # The threads join the caller's job group, so stopping its query cancels them too.
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        for outcome in [pool.submit(inheriting(action)) for action in actions]:
+            outcome.result()
+
+
+def _local_settings(checkpoint: Folder) -> dict[str, str]:
+    """Defaults that only suit a session on one machine."""
+    if not is_local(checkpoint.spark):
         return {}
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+    # State partitions are never merged, and Spark would make 200.
+    cores = checkpoint.spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(cores)}
+    if checkpoint.is_on_local_disk():
+        # On a local disk, the default manager starts several processes for each file it renames.
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = (
+            f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+        )
+    return settings
 
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply defaults while a query copies the session's settings, and leave the session as it was."""
+    """Apply defaults while a query copies the session's settings, then take them back."""
     with _STARTING:
         missing = [key for key in defaults if spark.conf.get(key, None) is None]
         try:

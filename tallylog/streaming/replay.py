@@ -20,10 +20,10 @@ from tallylog.functions.times import instant, within
 from tallylog.operators.upserts import with_effective_time
 from tallylog.sources.files import PrivateFolder
 from tallylog.sources.scratch import scratch_folder
-from tallylog.sources.tables import stream_files
 from tallylog.streaming.job import Job
 
 SEGMENT = "segment"
+_FOLDERS = (SEGMENT, "log")
 
 
 class Replay:
@@ -34,14 +34,14 @@ class Replay:
     """
 
     def __init__(self, logs: Sequence[DataFrame], segments: int):
-        tagged = (log.withColumn("log", F.lit(n)) for n, log in enumerate(logs))
+        tagged = (log.withColumn("log", F.lit(number)) for number, log in enumerate(logs))
         rows = reduce(DataFrame.unionByName, tagged)
+        self._schema = rows.select(*rows.drop(*_FOLDERS).columns, *_FOLDERS).schema
+        self._logs = range(len(logs))
+        self._numbers = iter(range(segments))
         self._folder = scratch_folder(rows.sparkSession, "replay")
         self._waiting = self._folder / "waiting"
-        self._numbers = iter(range(segments))
-        rows.write.partitionBy(SEGMENT).parquet(self._waiting.path)
-        self._schema = rows.drop(SEGMENT).schema
-        self._logs = range(len(logs))
+        rows.write.partitionBy(*_FOLDERS).parquet(self._waiting.path)
         self.skip_released()
 
     @classmethod
@@ -56,23 +56,24 @@ class Replay:
 
         ``cuts`` are the times that start a new segment, or a number of evenly filled segments.
         """
+        facts = facts.where(within("ts", since, None))
+        upserts = with_effective_time(upserts).where(within("effective_ts", since, None))
         if isinstance(cuts, int):
             quantiles = _quantiles(facts, F.unix_micros("ts"), cuts)
             starts = [F.timestamp_micros(start) for start in quantiles]
         else:
             starts = [instant(cut) for cut in cuts]
-
-        def segmented(log: DataFrame, time: str) -> DataFrame:
-            return log.where(within(time, since, None)).withColumn(SEGMENT, _segment(time, starts))
-
-        timed = segmented(with_effective_time(upserts), "effective_ts").drop("effective_ts")
-        return cls([segmented(facts, "ts"), timed], len(starts) + 1)
+        logs = [
+            _segmented(facts, F.col("ts"), starts),
+            _segmented(upserts, F.col("effective_ts"), starts).drop("effective_ts"),
+        ]
+        return cls(logs, len(starts) + 1)
 
     @classmethod
     def in_order_of(cls, log: DataFrame, position: Column, segments: int) -> Replay:
         """One log in evenly filled segments of rising ``position``, a whole number."""
         starts = _quantiles(log, position, segments)
-        return cls([log.withColumn(SEGMENT, _segment(position, starts))], len(starts) + 1)
+        return cls([_segmented(log, position, starts)], len(starts) + 1)
 
     @classmethod
     def in_any_order(cls, log: DataFrame, segments: int) -> Replay:
@@ -82,8 +83,8 @@ class Replay:
     def skip_released(self) -> None:
         """Replace ``streams`` by new ones that begin after all that has been released so far."""
         self._released = PrivateFolder(self._folder, "released").create()
-        merged = stream_files(self._folder.spark, self._released.path, self._schema)
-        self.streams = tuple(merged.where(F.col("log") == n).drop("log") for n in self._logs)
+        merged = self._folder.spark.readStream.schema(self._schema).parquet(self._released.path)
+        self.streams = tuple(merged.where(F.col("log") == n).drop(*_FOLDERS) for n in self._logs)
 
     def run(self, job: Job, segments: int | None = None) -> None:
         """Start, drain and stop a job once for each of the next ``segments``, or for all."""
@@ -95,9 +96,9 @@ class Replay:
 
     def __next__(self) -> int:
         number = next(self._numbers)
-        segment = self._waiting / f"{SEGMENT}={number}"
-        if segment.exists():
-            segment.rename(self._released / f"{number:06d}")
+        name = f"{SEGMENT}={number}"
+        if (self._waiting / name).exists():
+            (self._waiting / name).rename(self._released / name)
         return number
 
     def __enter__(self) -> Replay:
@@ -107,9 +108,9 @@ class Replay:
         self._folder.discard()
 
 
-def _segment(position: Column | str, starts: Sequence[Column]) -> Column:
-    position = F.col(position) if isinstance(position, str) else position
-    return sum(((position >= start).cast("int") for start in starts), F.lit(0))
+def _segmented(log: DataFrame, position: Column, starts: Sequence[Column]) -> DataFrame:
+    passed = ((position >= start).cast("int") for start in starts)
+    return log.withColumn(SEGMENT, sum(passed, F.lit(0)))
 
 
 def _quantiles(log: DataFrame, position: Column, segments: int) -> list[Column]:

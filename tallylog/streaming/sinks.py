@@ -44,7 +44,7 @@ class FolderSink:
         table = self.table(state, updates.schema)
 
         def publish(rows: DataFrame, batch: int) -> None:
-            if not table.append(rows, batch):
+            if table.append(rows, batch) is None:
                 # Spark commits a batch's state only when the batch is read to its end.
                 rows.write.format("noop").mode("append").save()
 

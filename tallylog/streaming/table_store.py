@@ -1,7 +1,7 @@
 """The latest value per key of an upsert stream, kept as Parquet under a stable name.
 
 Spark's keyed state would send all rows of a key to one task, and through Python. Keeping the table
-in files instead lets each micro-batch use the batch joins, which split hot keys and stay in the JVM.
+in files lets each micro-batch use the batch joins, which split hot keys and stay in the JVM.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from tallylog.errors import StateMismatchError
 from tallylog.operators.upserts import LOG_ORDER, fold, keyed, last_records
+from tallylog.sources.files import PrivateFolder
 from tallylog.streaming.application import Application, NamedState
 from tallylog.streaming.batch_table import BatchTable
 
+SNAPSHOT_SETTING = "spark.tallylog.tableStore.snapshotEvery"
+
 _SEED_BATCH = -1
 # Up to this many rows, their key hashes (8 bytes each) are broadcast to narrow the stored table.
 _MAX_PROBE_ROWS = 4_000_000
@@ -30,16 +33,17 @@ class TableStore:
 
     KIND = "table store"
 
-    def __init__(self, state: NamedState, snapshot_every: int = 32):
+    def __init__(self, state: NamedState):
         self.state = state
         self.schema = StructType.fromDDL(
             "msg_key {key_type}, msg_value {value_type}, seq BIGINT, part_no BIGINT".format_map(
                 state.definition
             )
         )
-        self._snapshot_every = snapshot_every
+        self._snapshot_every = int(state.folder.spark.conf.get(SNAPSHOT_SETTING, "32"))
         self._changelog = BatchTable(state.folder / "changelog", self.schema)
         self._snapshots = BatchTable(state.folder / "snapshots", self.schema)
+        self._own_snapshots: list[PrivateFolder] = []
 
     @classmethod
     def declare(
@@ -74,7 +78,18 @@ class TableStore:
         """Apply batch 0, 1, 2 and so on. Applying a batch again changes nothing."""
         self._changelog.append(last_records(keyed(upserts).select(*self.schema.names)), batch)
         if (batch + 1) % self._snapshot_every == 0:
-            self._snapshots.append(last_records(self.records(batch)), batch)
+            self.snapshot(batch)
+
+    def snapshot(self, batch: int) -> None:
+        """Write the whole table as of a merged batch, so that later reads can start from there.
+
+        Of the snapshots that this object has written, the last two stay, since a reader may still
+        be on the older one. Snapshots of earlier runs are never touched.
+        """
+        if written := self._snapshots.append(last_records(self.records(batch)), batch):
+            self._own_snapshots.append(written)
+        while len(self._own_snapshots) > 2:
+            self._own_snapshots.pop(0).discard()
 
     def has(self, batch: int) -> bool:
         return self._changelog.has(batch)
