@@ -55,14 +55,14 @@ def restore(backup: DataFrame, changelog: DataFrame) -> DataFrame:
         trusted.select(*_PARTITION_KEY, "msg_value"), allowMissingColumns=True
     )
     origin = F.when(F.col("seq").isNull(), "backup").otherwise("changelog")
-    restored = fold(both, _PARTITION_KEY, ["seq"])
+    restored = fold(both, _PARTITION_KEY)
     return restored.select(*_PARTITION_KEY, "msg_value", origin.alias("origin"))
 
 
 def check_backup(backup: DataFrame, changelog: DataFrame) -> DataFrame:
     """The keys in which a backup differs from the changelog up to the offset that it claims."""
     covered = _with_marks(changelog, _marks(backup)).where("mark IS NULL OR seq <= mark")
-    expected = fold(covered.select(*_PARTITION_KEY, "seq", "msg_value"), _PARTITION_KEY, ["seq"])
+    expected = fold(covered.select(*_PARTITION_KEY, "seq", "msg_value"), _PARTITION_KEY)
     return reconcile(expected, backup, _PARTITION_KEY, "msg_value")
 
 

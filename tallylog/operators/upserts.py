@@ -28,8 +28,8 @@ def last_records(
     log: DataFrame, keys: Sequence[str] = ("msg_key",), order: Sequence[str] = LOG_ORDER
 ) -> DataFrame:
     """Each key's last record, be it a delete. Keys are reduced to one row before the shuffle."""
-    rest = [name for name in log.columns if name not in (*keys, *order)]
-    last = log.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_last"))
+    ranked = (name for name in dict.fromkeys([*order, *log.columns]) if name not in keys)
+    last = log.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_last"))
     return last.select(*keys, "_last.*")
 
 

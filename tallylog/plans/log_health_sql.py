@@ -46,11 +46,13 @@ daily AS (
     SELECT kind, day, count(*) AS n_rows, count(DISTINCT state_key) FILTER (day = first_day) AS new
     FROM (SELECT *, min(day) OVER (PARTITION BY kind, state_key) AS first_day FROM keys)
     GROUP BY kind, day)
-SELECT kind, day, n_rows, sum(new) OVER (PARTITION BY kind ORDER BY day) AS n_keys FROM daily"""
+SELECT kind, day, n_rows, CAST(sum(new) OVER (PARTITION BY kind ORDER BY day) AS BIGINT) AS n_keys
+FROM daily"""
 
 EXACT_ROWS_PER_KEY = f"""
 WITH {BOOKINGS}
-SELECT kind, hot_key, count(*) AS n_rows, sum(count(*)) OVER (PARTITION BY kind) AS total_rows
+SELECT kind, hot_key, count(*) AS n_rows,
+       CAST(sum(count(*)) OVER (PARTITION BY kind) AS BIGINT) AS total_rows
 FROM (SELECT 'delivery' AS kind, delivery_id AS hot_key FROM bookings
       UNION ALL SELECT 'visitor', msg_key FROM click_log WHERE msg_value IS NOT NULL)
 WHERE hot_key IS NOT NULL GROUP BY kind, hot_key"""

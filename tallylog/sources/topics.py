@@ -33,22 +33,23 @@ class Topic:
             raise ValueError(f"Expected {_SCHEME}host:port/topic, got {location!r}")
         return cls(servers, name, options)
 
-    @property
-    def read_options(self) -> dict[str, str]:
-        """A table needs its whole history, so a new job starts at the beginning."""
-        return self._options(subscribe=self.name, startingOffsets="earliest")
-
-    @property
-    def write_options(self) -> dict[str, str]:
-        return self._options(topic=self.name)
+    def read_options(self, spark: SparkSession) -> dict[str, str]:
+        """By default a new job reads from the beginning, and a busy partition in several tasks."""
+        tasks = str(spark.sparkContext.defaultParallelism)
+        return self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All that the topic holds now, as a text log."""
-        return as_log(spark.read.format(self.connector).options(**self.read_options).load())
+        return as_log(spark.read.load(format=self.connector, **self.read_options(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a streaming text log."""
-        return as_log(spark.readStream.format(self.connector).options(**self.read_options).load())
+        return as_log(spark.readStream.load(format=self.connector, **self.read_options(spark)))
+
+    def append(self, records: DataFrame) -> None:
+        """Send binary ``msg_key`` and ``msg_value``, at least once."""
+        rows = records.select("msg_key", "msg_value").toDF("key", "value")
+        rows.write.save(format=self.connector, mode="append", **self._options(topic=self.name))
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}

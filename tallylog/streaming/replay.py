@@ -39,8 +39,8 @@ class Replay:
         self._schema = rows.select(*rows.drop(*_FOLDERS).columns, *_FOLDERS).schema
         self._logs = range(len(logs))
         self._numbers = iter(range(segments))
-        self._folder = scratch_folder(rows.sparkSession, "replay")
-        self._waiting = self._folder / "waiting"
+        self.folder = scratch_folder(rows.sparkSession, "replay")
+        self._waiting = self.folder / "waiting"
         rows.write.partitionBy(*_FOLDERS).parquet(self._waiting.path)
         self.skip_released()
 
@@ -82,8 +82,8 @@ class Replay:
 
     def skip_released(self) -> None:
         """Replace ``streams`` by new ones that begin after all that has been released so far."""
-        self._released = PrivateFolder(self._folder, "released").create()
-        merged = self._folder.spark.readStream.schema(self._schema).parquet(self._released.path)
+        self._released = PrivateFolder(self.folder, "released").create()
+        merged = self.folder.spark.readStream.schema(self._schema).parquet(self._released.path)
         self.streams = tuple(merged.where(F.col("log") == n).drop(*_FOLDERS) for n in self._logs)
 
     def run(self, job: Job, segments: int | None = None) -> None:
@@ -105,7 +105,7 @@ class Replay:
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder.discard()
+        self.folder.discard()
 
 
 def _segmented(log: DataFrame, position: Column, starts: Sequence[Column]) -> DataFrame:

@@ -81,8 +81,10 @@ class TopicSink:
     topic: Topic
 
     def writer(self, updates: DataFrame, state: NamedState) -> DataStreamWriter:
-        records = encode_counts(updates, updates.columns[0]).toDF("key", "value")
-        return records.writeStream.format(self.topic.connector).options(**self.topic.write_options)
+        def publish(rows: DataFrame, _: int) -> None:
+            self.topic.append(encode_counts(rows, rows.columns[0]))
+
+        return updates.writeStream.foreachBatch(publish)
 
 
 def sink_at(spark: SparkSession, location: str, **options: str) -> Sink:

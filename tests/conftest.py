@@ -6,7 +6,7 @@ import pytest
 from tallylog.operators.slices import MIN_ROWS_SETTING
 from tallylog.session import build_session
 from tallylog.streaming.application import Application
-from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +55,3 @@ def medium_tables():
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=7)
-
-
-@pytest.fixture(scope="session")
-def empty_tables(tmp_path_factory):
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))

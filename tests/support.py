@@ -117,10 +117,10 @@ def value_at(upserts, key, moment, value=None):
 def random_log(rng, size, keys, values, seconds=40):
     """A log with tied and unordered times, keys in several partitions, and a pile of copies."""
     positions = rng.sample([(part, seq) for part in range(3) for seq in range(size)], size)
-    log = [
-        record(seq, seq * seconds // size + rng.randint(-4, 4), *map(rng.choice, (keys, values)), part)
-        for part, seq in positions
-    ]
+    log = []
+    for part, seq in positions:
+        moment = seq * seconds // size + rng.randint(-4, 4)
+        log.append(record(seq, moment, rng.choice(keys), rng.choice(values), part))
     piled = next(r for r in log if r.msg_key == keys[0])
     log += [piled] * (size // 3) + rng.sample(log, size // 10)
     rng.shuffle(log)
@@ -141,3 +141,11 @@ class Inbox:
         hidden = Path(self.path, f"_{name}")
         pq.write_table(to_arrow(rows, self.schema), hidden)
         hidden.rename(hidden.with_name(name))
+
+
+def forget_last_commit(stage):
+    """Leave a stage as a crash would between writing a batch's output and committing the batch."""
+    commits = Path(stage.state.checkpoint.path, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)

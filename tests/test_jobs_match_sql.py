@@ -48,7 +48,9 @@ STATEMENTS = {
     reference_table.reference_state_growth: reference_table_sql.DAILY_GROWTH,
     reference_table.split_reference_keys: reference_table_sql.SPLIT_KEYS,
     reference_table.item_ref_upsert_stream: reference_table_sql.CURRENT_ITEMS,
-    reference_table.live_deliveries_per_item_stream: reference_table_sql.CURRENT_DELIVERIES_PER_ITEM,
+    reference_table.live_deliveries_per_item_stream: (
+        reference_table_sql.CURRENT_DELIVERIES_PER_ITEM
+    ),
     lookups.enrich_bookings_as_of: lookups_sql.ENRICHED_AS_OF,
     lookups.enrich_bookings_fixed_table: lookups_sql.ENRICHED_FROM_FINAL_TABLE,
     lookups.dropped_bookings: lookups_sql.DROPPED_BOOKINGS,
