@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -78,16 +78,25 @@ class RecordFormat:
         missing = F.when(text.isNull(), "no_value").when(text.rlike(_BLANK), "blank")
         reason = F.when(raw.isNull(), missing.otherwise("not_object"))
         reason = reason.when(raw[_UNPARSED].isNotNull(), "not_object")
-        values = {field.column: field.convert(raw[field.name]) for field in self.fields}
-        for field in self.fields:
-            if isinstance(field, IntField):
-                unreadable = raw[field.name].isNotNull() & values[field.column].isNull()
-                reason = reason.when(unreadable, field.fault)
-
-        # Behind a generator the text is parsed once: Catalyst cannot copy it into later filters.
-        rows = log.withColumn("_raw", F.explode(F.array(parsed))).withColumn("reason", reason)
+        reason = reason.otherwise(self._first_fault(raw.getField))
+
+        rows = _with_raw(log, parsed).withColumn("reason", reason)
         valid = F.col("reason").isNull()
-        return rows.withColumns({c: F.when(valid, v) for c, v in values.items()}).drop("_raw")
+        values = {f.column: F.when(valid, f.convert(raw[f.name])) for f in self.fields}
+        return rows.withColumns(values).drop("_raw")
+
+    def with_field_names(self, log: DataFrame) -> DataFrame:
+        """The valid rows, with all distinct top-level ``field_names``, declared or not."""
+        members = F.from_json("msg_value", "MAP<STRING, STRING>", _READ_OPTIONS)
+        names, values = F.map_keys("_raw"), F.map_values("_raw")
+
+        def last_value(name: str) -> Column:
+            position = F.array_position(F.reverse(names), name).cast("int")
+            return F.get(F.reverse(values), position - 1)
+
+        valid = F.col("_raw").isNotNull() & self._first_fault(last_value).isNull()
+        rows = _with_raw(log, members).where(valid)
+        return rows.withColumn("field_names", F.array_distinct(names)).drop("_raw")
 
     def to_json(self) -> Column:
         """The typed columns as compact JSON without null fields, safe to embed in HTML."""
@@ -96,10 +105,13 @@ class RecordFormat:
         special = all_text.rlike(f"[{_ALWAYS_ESCAPED}{_LETTER_ESCAPED}]")
         return F.when(special, _canonical_escapes(text)).otherwise(text)
 
-
-def field_names(text: Column | str) -> Column:
-    """The distinct top-level names of a JSON object."""
-    return F.array_distinct(F.map_keys(F.from_json(text, "MAP<STRING, STRING>", _READ_OPTIONS)))
+    def _first_fault(self, raw: Callable[[str], Column]) -> Column:
+        faults = (
+            F.when(raw(f.name).isNotNull() & f.convert(raw(f.name)).isNull(), f.fault)
+            for f in self.fields
+            if isinstance(f, IntField)
+        )
+        return F.coalesce(*faults, F.lit(None).cast("string"))
 
 
 def fail_on_invalid(parsed: DataFrame) -> DataFrame:
@@ -120,6 +132,11 @@ def reporting_invalid_records() -> Iterator[None]:
         raise InvalidRecordError(found + rest.splitlines()[0].split(" SQLSTATE")[0]) from error
 
 
+def _with_raw(log: DataFrame, parsed: Column) -> DataFrame:
+    # Behind a generator the text is parsed once: Catalyst cannot copy it into later filters.
+    return log.withColumn("_raw", F.explode(F.array(parsed)))
+
+
 def _canonical_escapes(json: Column) -> Column:
     # Escaped backslashes are parked as NUL, which JSON never holds raw, so that the text after
     # one cannot be mistaken for an escape.

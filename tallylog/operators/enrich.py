@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,15 +43,16 @@ def enrich(
     fields of the struct that it returns are the result's columns. See
     :func:`~tallylog.operators.joins.as_of_join` for ``order`` and ``initial``.
     """
-    joined = as_of_join(
-        facts if keep is None else facts.where(keep),
-        upserts,
-        "msg_key",
-        "_value",
-        prepare=lambda rows: keyed(rekey(prepare(rows), key)),
-        order=order,
-        initial=initial,
-    )
+
+    def rekeyed(rows: DataFrame) -> DataFrame:
+        return keyed(rekey(prepare(rows), key))
+
+    kept = facts if keep is None else facts.where(keep)
+    join = partial(as_of_join, key="msg_key", alias="_value", order=order, initial=initial)
+    if prepare is unchanged:
+        joined = join(rekeyed(kept), upserts)
+    else:
+        joined = join(kept, upserts, prepare=rekeyed)
     fact = F.struct(*(name for name in joined.columns if name not in ("msg_key", "_value")))
     matched = joined.where(F.col("_value").isNotNull())
     return matched.select(joiner(fact, F.col("_value")).alias("_joined")).select("_joined.*")

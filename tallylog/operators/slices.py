@@ -12,20 +12,22 @@ results are exact.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 FIRST, LAST = -(2**63), 2**63 - 1
 
-MIN_ROWS_SETTING = "spark.tallylog.slices.minRows"
-_DEFAULT_MIN_ROWS = 100_000
+HOT_KEY_SETTING = "spark.tallylog.hotKey.minRows"
+_DEFAULT_HOT_KEY_ROWS = 50_000
 _SLICES_PER_PARTITION = 8
+# These two bound the sample to about half a million short tuples, whatever the input.
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
 
@@ -58,23 +60,29 @@ class Slices:
 
     @classmethod
     def plan(cls, keys: Sequence[str], *inputs: Sampled) -> Slices:
-        """Sample the inputs, and cut each key that would fill two slices or more."""
+        """Sample the inputs, and cut each key that is large enough to hold up its task."""
+        spark = inputs[0].rows.sparkSession
+        least_hot = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
         total = reduce(DataFrame.union, (side.rows.select() for side in inputs)).count()
-        slice_rows = _slice_rows(inputs[0].rows.sparkSession, total)
-        if total < 2 * slice_rows:
+        if total < 2 * least_hot:
             return cls(keys)
 
-        share = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
-        step = round(share * slice_rows)
+        # Several slices to a shuffle partition, so that hashing them evens out.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * min(partitions, total // least_hot))
+        share = min(1.0, _SAMPLES_PER_SLICE * slices / total)
+        step = math.ceil(min(_SAMPLES_PER_SLICE, total / slices))
         samples = (
             side.prepare(side.rows.sample(share, seed=0)).select(_point(keys, side.place))
             for side in inputs
         )
         sample = sorted(tuple(row[0]) for row in reduce(DataFrame.union, samples).collect())
+
         points = []
         for _, group in groupby(sample, key=lambda point: point[0]):
             of_key = list(group)
-            points += of_key[step : len(of_key) - step + 1 : step] if len(of_key) > step else []
+            if len(of_key) >= max(2 * step, share * least_hot):
+                points += of_key[step : len(of_key) - step + 1 : step]
         return cls(keys, points)
 
     @property
@@ -134,10 +142,3 @@ class Slices:
 def _point(keys: Sequence[str], place: Sequence[Column]) -> Column:
     numbers = (F.coalesce(number.cast("long"), F.lit(FIRST)) for number in place)
     return F.array(F.xxhash64(*keys), *numbers)
-
-
-def _slice_rows(spark: SparkSession, total: int) -> int:
-    """Rows per slice: a fraction of an average shuffle partition, but enough to be worth a task."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * partitions)
-    return max(int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), -(-total // slices))

@@ -14,14 +14,13 @@ from tallylog.functions.json_records import (
     RecordFormat,
     TextField,
     fail_on_invalid,
-    field_names,
     reporting_invalid_records,
 )
 from tallylog.operators.enrich import rekey
 from tallylog.plans.deployment import Deployment
 from tallylog.sources.output import Output
 from tallylog.sources.scratch import cached
-from tallylog.sources.tables import POSITION, read_table, spread
+from tallylog.sources.tables import ENVELOPE, POSITION, read_table, spread
 from tallylog.streaming.archive import ArchiveJob
 from tallylog.streaming.replay import Replay
 
@@ -36,8 +35,6 @@ BOOKING = RecordFormat(
 BOOKING_COLUMNS = (*POSITION, *BOOKING.columns)
 QUARANTINE = "booking_quarantine"
 
-_REJECT_COLUMNS = (*POSITION, "msg_key", "msg_value", "reason")
-
 
 def valid_bookings(log: DataFrame) -> DataFrame:
     """The valid rows of a booking log, with their typed fields added."""
@@ -54,15 +51,13 @@ def checked_bookings(
     """
     parsed = BOOKING.parse(spread(log))
     if strict:
-        parsed = fail_on_invalid(parsed)
-    reject = F.when(F.col("reason").isNotNull(), F.struct(*_REJECT_COLUMNS))
-    with cached(parsed.select(*columns, reject.alias("reject"))) as rows:
-        if strict:
+        with cached(fail_on_invalid(parsed).select(*columns)) as bookings:
             with reporting_invalid_records():
-                rows.count()
-        else:
-            out.save(QUARANTINE, rows.where(F.col("reject").isNotNull()).select("reject.*"))
-        yield rows.where(F.col("reject").isNull()).drop("reject")
+                bookings.count()
+            yield bookings
+    else:
+        with out.quarantining(QUARANTINE, parsed, ENVELOPE, columns) as bookings:
+            yield bookings
 
 
 def booking_json_parse(
@@ -77,7 +72,7 @@ def booking_json_parse(
 def booking_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List every booking message that would stop a strict job, unchanged and with the reason."""
     parsed = BOOKING.parse(spread(read_table(spark, tables, "booking_log")))
-    rejects = parsed.where(F.col("reason").isNotNull()).select(*_REJECT_COLUMNS)
+    rejects = parsed.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason")
     return Output(spark, output).save(QUARANTINE, rejects)
 
 
@@ -88,24 +83,24 @@ def booking_rekey_export(spark: SparkSession, tables: str, output: str | None =
     the written value as text, in ``payload``.
     """
     out = Output(spark, output)
-    log = read_table(spark, tables, "booking_log")
+    parsed = BOOKING.parse(spread(read_table(spark, tables, "booking_log")))
     has_value = F.col("msg_value").isNotNull()
-    with checked_bookings(log.where(has_value), out) as bookings:
-        encoded = rekey(bookings, "delivery_id").select(
-            *POSITION, "msg_key", BOOKING.to_json().cast("binary").alias("msg_value")
-        )
-        valueless = log.where(~has_value).select(*POSITION)
-        records = encoded.unionByName(valueless, allowMissingColumns=True)
-        written = out.save("bookings_by_delivery", records)
+    parsed = parsed.withColumns(
+        {"has_value": has_value, "reason": F.when(has_value, F.col("reason"))}
+    )
+    with out.quarantining(QUARANTINE, parsed, ENVELOPE, [*BOOKING_COLUMNS, "has_value"]) as rows:
+        value = F.when(F.col("has_value"), BOOKING.to_json().cast("binary"))
+        records = rekey(rows, "delivery_id").withColumn("msg_value", value)
+        written = out.save("bookings_by_delivery", records.select(*ENVELOPE))
     return written.select(*POSITION, "msg_key", decode_text("msg_value").alias("payload"))
 
 
 def booking_field_census(spark: SparkSession, tables: str) -> DataFrame:
     """Find the payload fields that the booking format ignores, and since when they are sent."""
-    bookings = valid_bookings(spread(read_table(spark, tables, "booking_log")))
+    bookings = BOOKING.with_field_names(spread(read_table(spark, tables, "booking_log")))
     declared = F.col("field").isin([field.name for field in BOOKING.fields])
     return (
-        bookings.select(F.explode(field_names("msg_value")).alias("field"), "ts")
+        bookings.select(F.explode("field_names").alias("field"), "ts")
         .groupBy("field")
         .agg(
             declared.alias("declared"),

@@ -27,7 +27,6 @@ from tallylog.plans.lookups import identified_bookings, read_inputs
 from tallylog.plans.reference_table import REFERENCE_STORE
 from tallylog.plans.saved_state import SavedState
 from tallylog.sources.output import Output
-from tallylog.sources.scratch import cached
 from tallylog.sources.tables import POSITION, read_table
 
 # The automatic names that the retired deployment's state had when it stopped.
@@ -139,11 +138,10 @@ def handoff_drain(spark: SparkSession, tables: str, output: str | None = None) -
     in_flight = F.col("stage").isin(OLD_JOIN_HANDOFF, OLD_GROUP_HANDOFF)
     decoded = _decode_handoffs(handoffs.where(in_flight))
     reason = F.coalesce("reason", F.when(F.col("msg_key").isNull(), "no_key"))
-    reject = F.when(reason.isNotNull(), F.struct(*handoffs.columns, reason.alias("reason")))
-    with cached(decoded.select("stage", "msg_key", reject.alias("reject"))) as rows:
-        out.save("handoff_quarantine", rows.where(F.col("reject").isNotNull()).select("reject.*"))
+    checked, waiting_at = decoded.withColumn("reason", reason), ["stage", "msg_key"]
+    with out.quarantining("handoff_quarantine", checked, handoffs.columns, waiting_at) as rows:
         # Counting first leaves one row per key, so the join has no hot key.
-        waiting = count_by(rows.where(F.col("reject").isNull()), "stage", "msg_key")
+        waiting = count_by(rows, *waiting_at)
         items = stored_items(records_of(changelog, OLD_REFERENCE_STORE))
         awaits_lookup = F.col("stage") == OLD_JOIN_HANDOFF
         drained = waiting.join(items, "msg_key", "left").select(

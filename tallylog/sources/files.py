@@ -93,3 +93,7 @@ class PrivateFolder(Folder):
 
     def discard(self) -> None:
         self._fs.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when this application ends."""
+        self._fs.deleteOnExit(self._path)

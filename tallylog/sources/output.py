@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.sources.files import Folder
-from tallylog.sources.scratch import scratch_folder
+from tallylog.sources.scratch import cached, scratch_folder
 
 
 class Output:
@@ -32,3 +35,16 @@ class Output:
         """
         folder = f"{name}_folder"
         return self.save(table, rows.withColumn(folder, F.url_encode(name)), folder).drop(folder)
+
+    @contextmanager
+    def quarantining(
+        self, table: str, rows: DataFrame, raw: Sequence[str], columns: Sequence[str]
+    ) -> Iterator[DataFrame]:
+        """Save ``raw`` of the rows that have a ``reason``, and lend ``columns`` of the others.
+
+        ``rows`` is computed once for both, and only as much of it is cached as they need.
+        """
+        reject = F.when(F.col("reason").isNotNull(), F.struct(*raw, "reason"))
+        with cached(rows.select(*columns, reject.alias("_reject"))) as both:
+            self.save(table, both.where(F.col("_reject").isNotNull()).select("_reject.*"))
+            yield both.where(F.col("_reject").isNull()).drop("_reject")

@@ -28,12 +28,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back, for results that are used several times.
 
     Unlike a checkpoint, the table is columnar and has a known size, so later steps can prune
-    columns, count rows from footers and choose join strategies.
+    columns, count rows from footers and choose join strategies. It lasts as long as the session.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder.path)
+    folder.discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

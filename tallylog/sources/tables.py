@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallylog.sources.files import Folder
 
 POSITION = ("part_no", "seq", "ts")
+ENVELOPE = (*POSITION, "msg_key", "msg_value")
 
 _POSITION = "part_no BIGINT, seq BIGINT, ts TIMESTAMP"
 TEXT_LOG = f"{_POSITION}, msg_key STRING, msg_value STRING"

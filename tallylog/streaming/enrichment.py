@@ -21,7 +21,7 @@ from tallylog.functions.json_records import RecordFormat, fail_on_invalid
 from tallylog.operators.enrich import Joiner, enrich, rekey
 from tallylog.operators.upserts import keyed
 from tallylog.sources.scratch import cached
-from tallylog.sources.tables import POSITION, spread
+from tallylog.sources.tables import ENVELOPE, POSITION, spread
 from tallylog.streaming.application import Application
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.handoff import Handoff
@@ -29,8 +29,6 @@ from tallylog.streaming.job import Job, Stage, side_by_side
 from tallylog.streaming.sinks import FolderSink, Sink
 from tallylog.streaming.table_store import TableStore
 
-_ENVELOPE = (*POSITION, "msg_key", "msg_value")
-
 
 @dataclass(frozen=True)
 class Names:
@@ -88,7 +86,7 @@ class EnrichJob(Job):
         self.rekeyed = Handoff(app, names.join_handoff, rekeyed, key=lookup.key)
         self.table = TableStore.declare(app, names.table_store, rekeyed, self.rekeyed.state)
         self.enriched = Handoff(app, names.group_handoff, enriched, written_by=self.table.state)
-        rejected = parsed.select(*_ENVELOPE, "reason").schema
+        rejected = parsed.select(*ENVELOPE, "reason").schema
         self._rejects = quarantine and quarantine.table(self.rekeyed.state, rejected)
 
         arrivals = self.rekeyed.stream().select("batch").writeStream
@@ -124,7 +122,7 @@ class EnrichJob(Job):
         # So the stream only says which folders are new, and each pass reads what it needs of them.
         records = self.rekeyed.read(sorted(arrivals.agg(F.collect_set("batch")).first()[0]))
         facts = records.where("is_fact").select("msg_key", *self._fact_columns)
-        upserts = records.where("NOT is_fact").select(*_ENVELOPE)
+        upserts = records.where("NOT is_fact").select(*ENVELOPE)
 
         def join() -> None:
             known = self.table.records_for(facts, before=batch)
@@ -170,4 +168,4 @@ class EnrichCountJob(EnrichJob):
 
 
 def _tagged(log: DataFrame, is_fact: bool) -> DataFrame:
-    return log.select(*_ENVELOPE, F.lit(is_fact).alias("is_fact"))
+    return log.select(*ENVELOPE, F.lit(is_fact).alias("is_fact"))

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallylog.operators.slices import MIN_ROWS_SETTING
+from tallylog.operators.slices import HOT_KEY_SETTING
 from tallylog.session import build_session
 from tallylog.streaming.application import Application
 from tests.awkward_tables import write_awkward_tables
@@ -25,9 +25,9 @@ def spark():
 @pytest.fixture
 def tiny_slices(spark):
     """Treat a key with a handful of rows as hot, so that small inputs take the sliced paths."""
-    spark.conf.set(MIN_ROWS_SETTING, "2")
+    spark.conf.set(HOT_KEY_SETTING, "2")
     yield
-    spark.conf.unset(MIN_ROWS_SETTING)
+    spark.conf.unset(HOT_KEY_SETTING)
 
 
 @pytest.fixture(params=["whole keys", "sliced keys"])

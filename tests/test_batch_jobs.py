@@ -127,10 +127,14 @@ def test_cuts_outside_the_changelog_give_everything_or_nothing(spark, awkward_ta
     assert rebuild(changelog, before=datetime(2020, 1, 1)).isEmpty()
 
 
-def test_a_faithful_backup_has_no_differences(spark, awkward_tables):
+def test_a_faithful_backup_differs_only_where_it_has_no_rows(spark, awkward_tables):
     changelog = read_table(spark, awkward_tables, "store_changelog")
-    state = fold(changelog.where("seq <= 15"), ["store", "part_no", "msg_key"])
-    assert check_backup(state.selectExpr("*", "15L AS upto_seq"), changelog).isEmpty()
+    key = ["store", "part_no", "msg_key"]
+    state = fold(changelog.where("seq <= 15"), key)
+    differences = check_backup(state.selectExpr("*", "15L AS upto_seq"), changelog)
+    # A partition that was still empty leaves no mark, so it cannot be told from a lost one.
+    unmarked = fold(changelog, key).join(state, ["store", "part_no"], "left_anti")
+    assert bag(differences.select(*key, "status")) == bag(unmarked.selectExpr(*key, "'missing'"))
 
 
 def test_reconciling_finds_every_kind_of_damage(spark):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime
+from itertools import chain
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylog.errors import InvalidRecordError
 from tallylog.functions.binary import decode_count, decode_text, encode_count
-from tallylog.functions.json_records import fail_on_invalid, field_names, reporting_invalid_records
+from tallylog.functions.json_records import fail_on_invalid, reporting_invalid_records
 from tallylog.functions.times import utc_day, within
 from tallylog.plans.bookings import BOOKING
 from tests.support import frame, record, tuples
@@ -47,8 +48,12 @@ UNREADABLE = {
 }
 
 
+def log_of(spark, texts):
+    return frame(spark, [record(seq, 0, "k", text) for seq, text in enumerate(texts)])
+
+
 def parse(spark, texts):
-    return BOOKING.parse(frame(spark, [record(n, 0, "k", text) for n, text in enumerate(texts)]))
+    return BOOKING.parse(log_of(spark, texts))
 
 
 def test_lenient_payloads_are_read(spark):
@@ -81,8 +86,13 @@ def test_other_failures_are_not_reported_as_invalid_records(spark):
 
 
 def test_field_names_are_top_level_decoded_and_distinct(spark):
-    text = F.lit("{a:1, 'b':{\"c\":2}, \"\\u0061\":null}")
-    assert tuples(spark.range(1).select(field_names(text))) == [(["a", "b"],)]
+    named = BOOKING.with_field_names(log_of(spark, ["{a:1, 'b':{c:2}, '\\u0061':null}"]))
+    assert tuples(named.select("field_names")) == [(["a", "b"],)]
+
+
+def test_field_names_come_from_exactly_the_valid_payloads(spark):
+    log = log_of(spark, [*READABLE, *chain(*UNREADABLE.values())])
+    assert tuples(BOOKING.with_field_names(log).select("msg_value")) == [(t,) for t in READABLE]
 
 
 def canonical(fields):

@@ -13,7 +13,7 @@ from tallylog.operators.running import (
     running_max,
     running_sum,
 )
-from tallylog.operators.slices import Sampled, Slices
+from tallylog.operators.slices import HOT_KEY_SETTING, Sampled, Slices
 from tests.support import bag
 
 ROWS = 60_000
@@ -34,7 +34,7 @@ def skewed(spark, hot_key="'hot'", hot_seq="id"):
 def wide(spark):
     """A session that shuffles as a cluster would: many partitions, none merged, no broadcast."""
     session = spark.newSession()
-    session.conf.set("spark.tallylog.slices.minRows", "100")
+    session.conf.set(HOT_KEY_SETTING, "100")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
