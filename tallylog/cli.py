@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import inspect
 import logging
+import signal
 import sys
+import threading
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
@@ -135,7 +137,7 @@ def _list_state(args: Namespace) -> None:
 
 
 def _export_state(args: Namespace) -> None:
-    """Write both stores of a drained delivery count as tables, for --start-from."""
+    """Write the stores and read positions of a drained delivery count, for --start-from."""
     app = _application(args)
     SavedState.export(app, Output(app.spark, args.output), _names(args))
 
@@ -171,8 +173,11 @@ def _operate(job: Job, args: Namespace) -> None:
     if args.drain:
         job.drain()
         return
+    stop = threading.Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stop.set())
     with job.running(args.interval) as running:
-        running.wait()
+        running.wait(until=stop)
 
 
 def _summary(documented: object) -> str:

@@ -18,7 +18,7 @@ class StateMismatchError(TallylogError):
 
 
 class StateLossError(TallylogError):
-    """Moved state differs from the state that it was moved from."""
+    """State is missing, or would be once it was moved."""
 
 
 class UnnamedStateWarning(UserWarning):

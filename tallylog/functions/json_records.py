@@ -51,7 +51,7 @@ class IntField:
 
     def convert(self, raw: Column) -> Column:
         # Nearly all values are a few digits, which need no pattern matching.
-        plain = F.octet_length(raw).between(1, 9) & (F.ltrim(raw, F.lit(string.digits)) == "")
+        plain = F.octet_length(raw).between(1, 9) & (F.btrim(raw, F.lit(string.digits)) == "")
         number = raw.try_cast("double")
         whole = raw.rlike(_NUMBER) & (number == F.rint(number))
         return F.when(plain, raw.cast("int")).when(whole, number.try_cast("int"))
@@ -64,6 +64,11 @@ class RecordFormat:
         self.fields = fields
         self.columns = [field.column for field in fields]
 
+    def only(self, *columns: str) -> RecordFormat:
+        """The format that judges payloads alike, but skips the text fields that are not named."""
+        kept = (f for f in self.fields if f.column in columns or isinstance(f, IntField))
+        return RecordFormat(*kept)
+
     def parse(self, log: DataFrame, text: Column | None = None) -> DataFrame:
         """Add one typed column per field, and ``reason``: why a row is invalid, null if it is not.
 

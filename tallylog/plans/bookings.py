@@ -32,13 +32,19 @@ BOOKING = RecordFormat(
     TextField("destination", "destination"),
     TextField("item", "item"),
 )
+BOOKING_ID = BOOKING.only("delivery_id")
 BOOKING_COLUMNS = (*POSITION, *BOOKING.columns)
 QUARANTINE = "booking_quarantine"
 
 
-def valid_bookings(log: DataFrame) -> DataFrame:
+def valid_bookings(log: DataFrame, payload: RecordFormat = BOOKING) -> DataFrame:
     """The valid rows of a booking log, with their typed fields added."""
-    return BOOKING.parse(log).where(F.col("reason").isNull()).drop("reason")
+    return payload.parse(log).where(F.col("reason").isNull()).drop("reason")
+
+
+def booked_deliveries(log: DataFrame) -> DataFrame:
+    """The valid rows that name a delivery, with ``delivery_id``: all that a lookup needs."""
+    return valid_bookings(log, BOOKING_ID).where(F.col("delivery_id").isNotNull())
 
 
 @contextmanager
@@ -49,7 +55,7 @@ def checked_bookings(
 
     With ``strict``, an invalid row raises ``InvalidRecordError`` before the block is entered.
     """
-    parsed = BOOKING.parse(spread(log))
+    parsed = BOOKING.only(*columns).parse(spread(log))
     if strict:
         with cached(fail_on_invalid(parsed).select(*columns)) as bookings:
             with reporting_invalid_records():
@@ -71,7 +77,7 @@ def booking_json_parse(
 
 def booking_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """List every booking message that would stop a strict job, unchanged and with the reason."""
-    parsed = BOOKING.parse(spread(read_table(spark, tables, "booking_log")))
+    parsed = BOOKING.only().parse(spread(read_table(spark, tables, "booking_log")))
     rejects = parsed.where(F.col("reason").isNotNull()).select(*ENVELOPE, "reason")
     return Output(spark, output).save(QUARANTINE, rejects)
 

@@ -13,8 +13,8 @@ from tallylog.functions.times import within
 from tallylog.operators.counts import count_by, count_updates, encode_counts
 from tallylog.operators.joins import as_of_join
 from tallylog.operators.upserts import with_effective_time
-from tallylog.plans.bookings import checked_bookings
-from tallylog.plans.lookups import identified_bookings, matched_bookings, read_inputs
+from tallylog.plans.bookings import booked_deliveries, checked_bookings
+from tallylog.plans.lookups import booked_items, read_inputs
 from tallylog.plans.reference_table import REFERENCE_STORE
 from tallylog.sources.output import Output
 from tallylog.sources.scratch import materialize
@@ -50,14 +50,14 @@ def deliveries_per_item_batch(
 
 def count_log_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write the counts per item as binary records, and show the written bytes in hex."""
-    counts = count_by(matched_bookings(*read_inputs(spark, tables)), "item")
+    counts = count_by(booked_items(*read_inputs(spark, tables)), "item")
     written = Output(spark, output).save("item_count_records", encode_counts(counts, "item"))
     return written.select(F.hex("msg_key").alias("key_hex"), F.hex("msg_value").alias("value_hex"))
 
 
 def item_count_updates(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the full update stream: the item's new count after every matched booking."""
-    matched = materialize(matched_bookings(*read_inputs(spark, tables)).select("item", *POSITION))
+    matched = materialize(booked_items(*read_inputs(spark, tables)))
     return count_updates(matched, "item", ["ts", "part_no", "seq"]).select("item", "n", *POSITION)
 
 
@@ -68,7 +68,7 @@ def item_count_inflation(spark: SparkSession, tables: str) -> DataFrame:
         # 32 bytes stand in for key and payload, which may be large, in the shuffles.
         key_length = F.coalesce(F.octet_length("msg_key"), F.lit(-1))
         message = F.concat_ws(":", key_length, "msg_key", "msg_value")
-        return identified_bookings(log).withColumn("digest", F.unhex(F.sha2(message, 256)))
+        return booked_deliveries(log).withColumn("digest", F.unhex(F.sha2(message, 256)))
 
     return (
         as_of_join(*read_inputs(spark, tables), "delivery_id", "item", prepare=with_message_digest)
@@ -107,6 +107,6 @@ def item_counts_incremental_merge(
             booking_log.where(within("ts", start, end)),
             timed_references.where(within("effective_ts", start, end)).drop("effective_ts"),
             key="delivery_id",
-            prepare=identified_bookings,
+            prepare=booked_deliveries,
         )
     return stored.counts("item")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallylog.functions.times import utc_day
 from tallylog.operators.offsets import backlog, committed_cuts, order_audit, stack_positions
 from tallylog.operators.sketches import distinct_so_far, heavy_hitters
-from tallylog.plans.bookings import valid_bookings
+from tallylog.plans.bookings import booked_deliveries
 from tallylog.sources.tables import read_table, spread
 
 INPUT_LOGS = ("booking_log", "item_ref_log", "click_log")
@@ -41,7 +41,7 @@ def state_key_estimate(spark: SparkSession, tables: str) -> DataFrame:
 
 def hot_keys_estimate(spark: SparkSession, tables: str, *, share: float = 0.01) -> DataFrame:
     """Find the deliveries and visitors that hold at least ``share`` of the rows of their log."""
-    bookings = valid_bookings(spread(read_table(spark, tables, "booking_log")))
+    bookings = booked_deliveries(spread(read_table(spark, tables, "booking_log")))
     clicks = read_table(spark, tables, "click_log").where(F.col("msg_value").isNotNull())
     deliveries = bookings.selectExpr("'delivery' AS kind", "delivery_id AS hot_key")
     keys = deliveries.union(clicks.selectExpr("'visitor'", "msg_key"))

@@ -12,7 +12,13 @@ from tallylog.functions.times import micros, utc_day
 from tallylog.operators.enrich import enrich, overwrite
 from tallylog.operators.joins import as_of_join, lookup_join, next_change_join
 from tallylog.operators.upserts import LOG_ORDER, fold, keyed
-from tallylog.plans.bookings import BOOKING, BOOKING_COLUMNS, valid_bookings
+from tallylog.plans.bookings import (
+    BOOKING,
+    BOOKING_COLUMNS,
+    BOOKING_ID,
+    booked_deliveries,
+    valid_bookings,
+)
 from tallylog.sources.output import Output
 from tallylog.sources.scratch import materialize
 from tallylog.sources.tables import POSITION, read_table
@@ -23,32 +29,26 @@ def read_inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables, "booking_log"), read_table(spark, tables, "item_ref_log")
 
 
-def identified_bookings(log: DataFrame) -> DataFrame:
-    """The valid bookings that name a delivery; no others can match."""
-    return valid_bookings(log).where(F.col("delivery_id").isNotNull())
-
-
-def matched_bookings(booking_log: DataFrame, reference_log: DataFrame) -> DataFrame:
-    """Each valid booking whose delivery had an item at the time, with that as its ``item``."""
-    return enrich(
-        booking_log,
-        reference_log,
-        prepare=valid_bookings,
-        key="delivery_id",
-        joiner=overwrite("item"),
+def booked_items(booking_log: DataFrame, reference_log: DataFrame) -> DataFrame:
+    """The position and ``item`` of each valid booking whose delivery had an item at the time."""
+    joined = as_of_join(
+        booking_log, reference_log, "delivery_id", "item", prepare=booked_deliveries
     )
+    return joined.where(F.col("item").isNotNull()).select(*POSITION, "item")
 
 
 def enrich_bookings_as_of(spark: SparkSession, tables: str) -> DataFrame:
     """Give each booking the item that its delivery had at that moment; drop those without one."""
-    return matched_bookings(*read_inputs(spark, tables)).select(*BOOKING_COLUMNS)
+    logs = read_inputs(spark, tables)
+    enriched = enrich(*logs, prepare=valid_bookings, key="delivery_id", joiner=overwrite("item"))
+    return enriched.select(*BOOKING_COLUMNS)
 
 
 def enrich_bookings_fixed_table(spark: SparkSession, tables: str) -> DataFrame:
     """Give each booking the item that its delivery has in the final reference table."""
     booking_log, reference_log = read_inputs(spark, tables)
     joined = lookup_join(
-        booking_log, _final_items(reference_log), "delivery_id", prepare=identified_bookings
+        booking_log, _final_items(reference_log), "delivery_id", prepare=valid_bookings
     )
     return joined.withColumn("item", F.col("final_item")).select(*BOOKING_COLUMNS)
 
@@ -90,7 +90,7 @@ def dropped_booking_redrive(
 ) -> DataFrame:
     """Recover the bookings that were dropped only because their item came within ``grace``."""
     joined = next_change_join(
-        *read_inputs(spark, tables), "delivery_id", "change", prepare=identified_bookings
+        *read_inputs(spark, tables), "delivery_id", "change", prepare=booked_deliveries
     )
     # The next change starts from no item exactly if the booking found none.
     was_dropped = F.col("change.old_value").isNull()
@@ -108,7 +108,7 @@ def as_of_vs_final_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Show how each item's count would change if history were run against the final table."""
     booking_log, reference_log = read_inputs(spark, tables)
     looked_up = as_of_join(
-        booking_log, reference_log, "delivery_id", "then_item", prepare=identified_bookings
+        booking_log, reference_log, "delivery_id", "then_item", prepare=booked_deliveries
     )
     per_delivery = materialize(looked_up.groupBy("delivery_id", "then_item").count())
     both = lookup_join(per_delivery, _final_items(reference_log), "delivery_id", "left")
@@ -132,8 +132,9 @@ def payload_item_overwrites(spark: SparkSession, tables: str) -> DataFrame:
     """Show where the reference table overrules the item that a booking itself named."""
 
     def naming_an_item(log: DataFrame) -> DataFrame:
-        bookings = identified_bookings(log).withColumnRenamed("item", "payload_item")
-        return bookings.where(F.col("payload_item").isNotNull())
+        bookings = valid_bookings(log, BOOKING.only("delivery_id", "item"))
+        named = bookings.dropna(subset=["delivery_id", "item"])
+        return named.withColumnRenamed("item", "payload_item")
 
     return (
         as_of_join(*read_inputs(spark, tables), "delivery_id", "item", prepare=naming_an_item)
@@ -155,7 +156,7 @@ def reference_wait_quantiles(
     )
     wait = F.unix_micros("first_ts") - F.unix_micros("ts")
     summary = (
-        lookup_join(booking_log, first_entries, "delivery_id", prepare=identified_bookings)
+        lookup_join(booking_log, first_entries, "delivery_id", prepare=booked_deliveries)
         .where(wait > 0)
         .agg(
             F.percentile_approx(wait, [pct / 100 for pct in percents], 1000).alias("wait_us"),
@@ -183,7 +184,7 @@ def _outcomes(booking_log: DataFrame, reference_log: DataFrame) -> DataFrame:
         reference_log.withColumn("msg_value", applied),
         "delivery_id",
         "outcome",
-        prepare=BOOKING.parse,
+        prepare=BOOKING_ID.parse,
         initial=known.withColumn("msg_value", F.lit("not_yet")),
     )
     outcome = (

@@ -18,12 +18,12 @@ from tallylog.operators.counts import (
 from tallylog.operators.joins import as_of_join
 from tallylog.operators.renames import rename_once
 from tallylog.operators.upserts import LOG_ORDER, fold
-from tallylog.plans.bookings import BOOKING
+from tallylog.plans.bookings import BOOKING, booked_deliveries
 from tallylog.plans.changelogs import migrate_log
 from tallylog.plans.deployment import Deployment
 from tallylog.plans.item_counts import COUNT_STORE
 from tallylog.plans.live_counts import APP_ID, deploy, stream_inputs
-from tallylog.plans.lookups import identified_bookings, read_inputs
+from tallylog.plans.lookups import read_inputs
 from tallylog.plans.reference_table import REFERENCE_STORE
 from tallylog.plans.saved_state import SavedState
 from tallylog.sources.output import Output
@@ -95,7 +95,7 @@ def state_loss_impact(spark: SparkSession, tables: str) -> DataFrame:
         tagged(reference_log, migrated=False),
         "delivery_id",
         "entry",
-        prepare=identified_bookings,
+        prepare=booked_deliveries,
         initial=tagged(old.references, migrated=True),
     )
     matches = (

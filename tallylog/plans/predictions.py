@@ -14,7 +14,7 @@ from tallylog.operators.decision_list import DecisionList
 from tallylog.operators.forecast import weekly_trend_forecast
 from tallylog.operators.joins import as_of_join, lookup_join
 from tallylog.plans.bookings import valid_bookings
-from tallylog.plans.lookups import matched_bookings, read_inputs
+from tallylog.plans.lookups import booked_items, read_inputs
 from tallylog.sources.output import Output
 from tallylog.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ _MODELS = {
 
 def item_count_forecast(spark: SparkSession, tables: str, *, days: int = 7) -> DataFrame:
     """Forecast each item's bookings for the next ``days`` from its weekly pattern and trend."""
-    matched = matched_bookings(*read_inputs(spark, tables))
+    matched = booked_items(*read_inputs(spark, tables))
     daily = materialize(count_by(matched, "item", utc_day("ts").alias("day")))
     return weekly_trend_forecast(daily, "item", days)
 

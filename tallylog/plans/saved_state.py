@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylog.errors import StateMismatchError
 from tallylog.functions.times import within
 from tallylog.operators.counts import beside_earlier
 from tallylog.operators.offsets import PARTITION, committed_cuts, mark_consumed, stack_positions
@@ -19,33 +20,45 @@ from tallylog.plans.item_counts import COUNT_STORE, count_deliveries
 from tallylog.plans.live_counts import APP_ID, NAMES, deploy, stream_inputs
 from tallylog.plans.lookups import read_inputs
 from tallylog.plans.reference_table import REFERENCE_STORE
+from tallylog.sources.files import Folder
 from tallylog.sources.output import Output
 from tallylog.sources.tables import read_table
 from tallylog.streaming.application import Application
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.enrichment import EnrichCountJob, Names
+from tallylog.streaming.job import require_drained
 from tallylog.streaming.replay import Replay
 from tallylog.streaming.table_store import TableStore
 
+_OFFSETS, _CUTS = "offsets", "cuts"
+
 
 @dataclass(frozen=True)
 class SavedState:
-    """``references`` has each delivery's last record, even a delete; ``counts`` has item and n."""
+    """``references`` has each delivery's last record, even a delete; ``counts`` has item and n.
+
+    How much input they cover, where that is known, is in ``offsets``, the saved read positions of a
+    live job, or in ``cuts``, a ``cut_seq`` per ``log_name`` and ``part_no``.
+    """
 
     references: DataFrame
     counts: DataFrame
+    offsets: Folder | None = None
+    cuts: DataFrame | None = None
 
     @classmethod
     def export(cls, app: Application, out: Output, names: Names = NAMES) -> SavedState:
-        """Write the stores of a drained and stopped job, one table each. The state is only read."""
-        references = last_records(TableStore.open(app, names.table_store).records())
-        counts = CountStore.open(app, names.count_store).contents()
-        return cls(references, counts).save(out)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> SavedState:
-        """Read the tables that :meth:`save` wrote."""
-        return cls(*(spark.read.parquet(f"{folder}/{n}") for n in (REFERENCE_STORE, COUNT_STORE)))
+        """Write a drained job's stores and read positions to a new folder, leaving it as is."""
+        table = TableStore.open(app, names.table_store)
+        counts = CountStore.open(app, names.count_store)
+        reader = app.find(names.join_handoff)
+        require_drained(reader, counts.state)
+        offsets = out.folder / _OFFSETS
+        if offsets.exists():
+            raise StateMismatchError(f"{out.folder.path} already holds an export")
+        # Positions go first, so that an export that dies half way cannot pass for one without any.
+        reader.checkpoint.copy(offsets)
+        return cls(last_records(table.records()), counts.contents(), offsets).save(out)
 
     @classmethod
     def recompute(cls, booking_log: DataFrame, reference_log: DataFrame, out: Output) -> SavedState:
@@ -53,15 +66,31 @@ class SavedState:
         references = out.save(REFERENCE_STORE, last_records(keyed(reference_log).drop("ts")))
         return cls(references, count_deliveries(booking_log, reference_log, out, COUNT_STORE))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SavedState:
+        """Read state that was exported, recomputed or migrated into a folder."""
+        folder = Folder(spark, path)
+        offsets, cuts = folder / _OFFSETS, folder / _CUTS
+        return cls(
+            spark.read.parquet((folder / REFERENCE_STORE).path),
+            spark.read.parquet((folder / COUNT_STORE).path),
+            offsets if offsets.exists() else None,
+            spark.read.parquet(cuts.path) if cuts.exists() else None,
+        )
+
     def save(self, out: Output) -> SavedState:
         """Write one table per store, and return the state as written."""
         references = out.save(REFERENCE_STORE, self.references)
-        return SavedState(references, out.save(COUNT_STORE, self.counts))
+        return replace(self, references=references, counts=out.save(COUNT_STORE, self.counts))
 
     def seed(self, job: EnrichCountJob) -> None:
-        """Make this the starting state of a job. Doing so again, on a restart, adds nothing."""
+        """Start a job from this state, after the input that it covers. Repeats add nothing."""
         job.table.seed(self.references)
         job.counts.seed(self.counts)
+        if self.offsets is not None:
+            job.continue_from(self.offsets)
+        if self.cuts is not None:
+            job.skip_below(self.cuts.withColumn("is_fact", F.col("log_name") == "booking_log"))
 
     def require_held_by(self, job: EnrichCountJob) -> None:
         """Raise ``StateLossError`` unless a seeded job, before any input, holds just this state."""
@@ -133,10 +162,9 @@ def reprocess_history_to_commits(
         mark_consumed(log, cuts, name).where("consumed").drop("consumed")
         for name, log in logs.items()
     )
-    state = SavedState.recompute(*consumed, out)
     partitions = stack_positions(logs).select(*PARTITION).distinct()
-    out.save("cuts", partitions.join(cuts, PARTITION, "left"))
-    return state.as_rows()
+    out.save(_CUTS, partitions.join(cuts, PARTITION, "left"))
+    return SavedState.recompute(*consumed, out).as_rows()
 
 
 def backfill_then_stream(

@@ -70,7 +70,6 @@ def deliveries_state_handover(
         replay.run(deploy(site, replay.streams), segments=1)
         exported = SavedState.export(site.app, site.out)
 
-        replay.skip_released()
         successor = deploy(site, replay.streams, names=Names(*(n + suffix for n in astuple(NAMES))))
         exported.seed(successor)
         exported.require_held_by(successor)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on shared storage. Only names and small JSON notes pass through here, never rows."""
+    """A path on shared storage. Only names and small notes pass through here, never rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -59,6 +59,13 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
+    def copy(self, target: Folder) -> None:
+        """Copy a folder of small files to a name that is still free, whole or not at all."""
+        draft = PrivateFolder(Folder(self.spark, target._path.getParent().toString()), "_draft")
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(self._fs, self._path, draft._fs, draft._path, False, self._fs.getConf())
+        draft.rename(target)
+
     def read_note(self, name: str) -> dict | None:
         """The JSON file ``name`` in this folder, or None if there is none."""
         note = self / name

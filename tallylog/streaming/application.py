@@ -43,6 +43,23 @@ class NamedState:
         """The checkpoint of the query that writes this state."""
         return self.folder / "checkpoint"
 
+    @property
+    def start_mark(self) -> Folder:
+        """Exists once that query has been started."""
+        return self.folder / "started"
+
+    def last_begun(self) -> int | None:
+        """The last batch that the query has taken input for."""
+        return self._last_in("offsets")
+
+    def last_committed(self) -> int | None:
+        """The last batch that the query has finished."""
+        return self._last_in("commits")
+
+    def _last_in(self, log: str) -> int | None:
+        names = (self.checkpoint / log).children()
+        return max((int(name) for name in names if name.isdigit()), default=None)
+
 
 @dataclass(frozen=True)
 class Application:

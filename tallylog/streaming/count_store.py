@@ -67,7 +67,7 @@ class CountStore:
 
         Seeding again, as a restarted program does, changes nothing.
         """
-        if not self._seed.has(0) and self.last_batch() is not None:
+        if not self._seed.has(0) and self.state.last_committed() is not None:
             raise StateMismatchError(f"{self.state.name} has already run without starting counts")
         self._seed.append(counts.to(self.schema), 0)
         return self._seed.read().drop("batch")
@@ -90,14 +90,9 @@ class CountStore:
         )
         return Stage(self.state, sink.writer(updates, self.state).outputMode("update"))
 
-    def last_batch(self) -> int | None:
-        """The last batch that the saved state includes."""
-        commits = (self.state.checkpoint / "commits").children()
-        return max((int(name) for name in commits if name.isdigit()), default=None)
-
     def contents(self) -> DataFrame:
         """Key and ``n`` as saved now, read in parallel from the checkpoint."""
-        last = self.last_batch()
+        last = self.state.last_committed()
         if last is None:
             return empty_table(self.state.folder.spark, self.schema)
         return self._read_state(batchId=last).select(*self._entry())
@@ -107,7 +102,7 @@ class CountStore:
 
         Spark keeps this for the last ``spark.sql.streaming.minBatchesToRetain`` batches.
         """
-        last = self.last_batch()
+        last = self.state.last_committed()
         if last is None:
             return self.contents().withColumn("batch", F.lit(None).cast("long"))
         feed = self._read_state(

@@ -16,19 +16,24 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylog.functions.json_records import RecordFormat, fail_on_invalid
 from tallylog.operators.enrich import Joiner, enrich, rekey
 from tallylog.operators.upserts import keyed
+from tallylog.sources.files import Folder
 from tallylog.sources.scratch import cached
 from tallylog.sources.tables import ENVELOPE, POSITION, spread
 from tallylog.streaming.application import Application
+from tallylog.streaming.batch_table import BatchTable
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.handoff import Handoff
 from tallylog.streaming.job import Job, Stage, side_by_side
 from tallylog.streaming.sinks import FolderSink, Sink
 from tallylog.streaming.table_store import TableStore
 
+_CUTS = "is_fact BOOLEAN, part_no BIGINT, cut_seq BIGINT"
+
 
 @dataclass(frozen=True)
 class Names:
@@ -88,12 +93,23 @@ class EnrichJob(Job):
         self.enriched = Handoff(app, names.group_handoff, enriched, written_by=self.table.state)
         rejected = parsed.select(*ENVELOPE, "reason").schema
         self._rejects = quarantine and quarantine.table(self.rekeyed.state, rejected)
+        self._cuts = BatchTable(self.rekeyed.state.folder / "cuts", StructType.fromDDL(_CUTS))
 
         arrivals = self.rekeyed.stream().select("batch").writeStream
         self.rekey_stage = Stage(self.rekeyed.state, inputs.writeStream.foreachBatch(self._hand_on))
         self.lookup_stage = Stage(self.table.state, arrivals.foreachBatch(self._look_up))
         super().__init__([self.rekey_stage, self.lookup_stage])
 
+    def continue_from(self, offsets: Folder) -> None:
+        """Go on reading where another job stopped, given the checkpoint of its first stage."""
+        reader = self.rekeyed.state
+        if not (reader.start_mark.exists() or reader.checkpoint.exists()):
+            offsets.copy(reader.checkpoint)
+
+    def skip_below(self, cuts: DataFrame) -> None:
+        """For good, ignore input below ``cut_seq``, per ``part_no`` of either log (``is_fact``)."""
+        self._cuts.append(cuts, 0)
+
     def _parse(self, inputs: DataFrame) -> DataFrame:
         """Parse the facts. Their raw value, which may be large, is kept only if it is invalid."""
         is_fact, value = F.col("is_fact"), F.col("msg_value")
@@ -109,7 +125,11 @@ class EnrichJob(Job):
         return keyed(rekey(parsed.where(F.col("reason").isNull()), key)).drop("reason")
 
     def _hand_on(self, inputs: DataFrame, batch: int) -> None:
-        parsed = self._parse(spread(inputs))
+        inputs = spread(inputs)
+        if self._cuts.has(0):
+            with_cuts = inputs.join(self._cuts.read(), ["is_fact", "part_no"], "left")
+            inputs = with_cuts.where("cut_seq IS NULL OR seq >= cut_seq").select(*inputs.columns)
+        parsed = self._parse(inputs)
         if self._rejects is None:
             self.rekeyed.append(self._rekey(fail_on_invalid(parsed)), batch)
             return

@@ -12,19 +12,23 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallylog.errors import StateLossError
 from tallylog.functions.json_records import reporting_invalid_records
 from tallylog.session import is_local
 from tallylog.sources.files import Folder
 from tallylog.streaming.application import NamedState
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
-_STATE_SETTINGS = {
+_QUERY_SETTINGS = {
     # State never expires, so it has to live on disk, and a batch must upload only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An idle stage would otherwise list its hand-off a hundred times a second.
+    "spark.sql.streaming.pollingDelay": "1s",
 }
+_AT_ONCE = "0 seconds"
 _STARTING = threading.Lock()
 
 
@@ -36,14 +40,15 @@ class Stage:
     writer: DataStreamWriter
 
     def start(self, **trigger) -> StreamingQuery:
-        spark = self.state.folder.spark
-        writer = (
-            self.writer.queryName(self.state.identity)
-            .option("checkpointLocation", self.state.checkpoint.path)
-            .trigger(**trigger)
-        )
-        with _unless_set(spark, {**_STATE_SETTINGS, **_local_settings(self.state.checkpoint)}):
-            return writer.start()
+        checkpoint, started = self.state.checkpoint, self.state.start_mark
+        if started.exists() and not checkpoint.exists():
+            # Spark would begin again at batch 0, whose output counts as written already.
+            raise StateLossError(f"{self.state.name} has lost its checkpoint. Give it a new name.")
+        writer = self.writer.queryName(self.state.identity).trigger(**trigger)
+        with _unless_set(checkpoint.spark, {**_QUERY_SETTINGS, **_local_settings(checkpoint)}):
+            query = writer.start(checkpointLocation=checkpoint.path)
+        started.create()
+        return query
 
     def drain(self) -> None:
         """Resume, process all input that is there now, and stop."""
@@ -65,14 +70,18 @@ class Job:
         """Drain each stage in turn. Afterwards nothing is in flight, and state is consistent."""
         for stage in self.stages:
             stage.drain()
+        _drain_mark(self.stages[0].state, self.stages[-1].state).create()
 
     @contextmanager
-    def running(self, interval: str = "0 seconds") -> Iterator[RunningJob]:
-        """Run all stages side by side, with a batch every ``interval``, until the block ends."""
+    def running(self, interval: str = _AT_ONCE) -> Iterator[RunningJob]:
+        """Run all stages side by side until the block ends.
+
+        The first takes input every ``interval``, and the others follow as soon as it hands on.
+        """
         queries: list[StreamingQuery] = []
         try:
             for stage in self.stages:
-                queries.append(stage.start(processingTime=interval))
+                queries.append(stage.start(processingTime=_AT_ONCE if queries else interval))
             with reporting_invalid_records():
                 yield RunningJob(queries)
         finally:
@@ -91,10 +100,17 @@ class RunningJob:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Wait until any stage stops, and raise its error if it failed."""
+    def wait(self, until: threading.Event | None = None) -> None:
+        """Wait until the event is set or any stage stops, and raise that stage's error, if any."""
         while not any(query.awaitTermination(1) for query in self.queries):
-            pass
+            if until is not None and until.is_set():
+                return
+
+
+def require_drained(first: NamedState, last: NamedState) -> None:
+    """Refuse unless all that a job's first stage has read has been drained through its last."""
+    if first.last_begun() is not None and not _drain_mark(first, last).exists():
+        raise StateLossError(f"Records may be under way to {last.name}. Drain the job first.")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
@@ -106,13 +122,20 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
             outcome.result()
 
 
+def _drain_mark(first: NamedState, last: NamedState) -> Folder:
+    return last.folder / "drained" / f"batch={first.last_begun()}"
+
+
 def _local_settings(checkpoint: Folder) -> dict[str, str]:
     """Defaults that only suit a session on one machine."""
     if not is_local(checkpoint.spark):
         return {}
     # State partitions are never merged, and Spark would make 200.
     cores = checkpoint.spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.shuffle.partitions": str(cores)}
+    settings = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.streaming.pollingDelay": "50ms",
+    }
     if checkpoint.is_on_local_disk():
         # On a local disk, the default manager starts several processes for each file it renames.
         settings["spark.sql.streaming.checkpointFileManagerClass"] = (

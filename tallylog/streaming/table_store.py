@@ -133,8 +133,9 @@ class TableStore:
         if upto is None:
             return [], []
         base = [batch for batch in self._snapshots.batches() if batch <= upto][-1:]
-        later = range(base[0] + 1 if base else _SEED_BATCH, upto + 1)
-        return base, [batch for batch in later if self._changelog.has(batch)]
+        if base:
+            return base, list(range(base[0] + 1, upto + 1))
+        return [], list(range(_SEED_BATCH if self.has(_SEED_BATCH) else 0, upto + 1))
 
 
 def _net_changes(changelog: DataFrame) -> DataFrame:

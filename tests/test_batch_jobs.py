@@ -14,8 +14,7 @@ from tallylog.operators.reconcile import reconcile, require_same_state
 from tallylog.operators.renames import follow_renames
 from tallylog.operators.upserts import fold
 from tallylog.plans import changelogs, item_counts, migration, published_counts, saved_state
-from tallylog.plans.bookings import booking_json_parse, booking_rekey_export
-from tallylog.plans.lookups import identified_bookings
+from tallylog.plans.bookings import booked_deliveries, booking_json_parse, booking_rekey_export
 from tallylog.sources import scratch
 from tallylog.sources.tables import SCHEMAS, read_table
 from tallylog.streaming.increments import IncrementalCounts
@@ -88,7 +87,7 @@ def test_increments_are_safe_to_repeat_but_not_to_skip(spark, app):
         logs = (STORY_BOOKINGS, STORY_REFERENCES)
         inputs = (frame(spark, [r for r in log if at(start) <= r.ts < at(end)]) for log in logs)
         stored = IncrementalCounts(app, "ITEMS", "COUNTS")
-        stored.run(number, *inputs, key="delivery_id", prepare=identified_bookings)
+        stored.run(number, *inputs, key="delivery_id", prepare=booked_deliveries)
         return sorted(tuples(stored.counts("item")))
 
     assert run(1, 0, 5) == run(1, 0, 5) == [("winter", 2, 1, 1)]

@@ -1,5 +1,8 @@
 """Slices keep tasks small, and windows over slices equal windows over whole keys."""
 
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -108,3 +111,34 @@ def test_results_do_not_depend_on_the_sample(wide):
     badly_cut = KeyOrder(["seq"], Slices(["msg_key"], useless_points))
     total = running_sum("seq")
     assert bag(badly_cut.scan(rows, total=total)) == bag(whole.scan(rows, total=total))
+
+
+def lose_every_other_map_output(spark):
+    """Make Spark forget half of all shuffle files, as it does when executors are lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = tracker.shuffleStatuses().toList()
+    for index in range(shuffles.size()):
+        shuffle = shuffles.apply(index)
+        for task in range(0, len(shuffle._2().mapStatuses()), 2):
+            shuffle._2().removeMapOutput(task, executor)
+    tracker.incrementEpoch()
+
+
+def test_salted_rows_are_neither_lost_nor_doubled_when_tasks_run_again(wide):
+    log = skewed(wide, hot_seq="9L").where("seq < 6000")
+    seen = wide.sparkContext.accumulator(0)
+
+    def in_another_order_each_time(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    numbered = log.withColumn("row", F.monotonically_increasing_id())
+    facts = numbered.mapInArrow(in_another_order_each_time, numbered.schema)
+    joined = as_of_join(facts, log, "msg_key", "found").select("row", "found")
+    first = Counter(joined.collect())
+    seen.value = 0
+    lose_every_other_map_output(wide)
+    assert Counter(joined.collect()) == first
+    assert 0 < seen.value < first.total()

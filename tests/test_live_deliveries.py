@@ -1,5 +1,6 @@
 """The main job on two independent streams: names, restarts, crashes, edits and handovers."""
 
+import shutil
 import warnings
 from dataclasses import astuple, dataclass, replace
 from pathlib import Path
@@ -15,7 +16,7 @@ from tallylog.errors import (
     UnnamedStateWarning,
 )
 from tallylog.plans.live_counts import NAMES, deliveries_job
-from tallylog.plans.saved_state import SavedState
+from tallylog.plans.saved_state import SavedState, reprocess_history_to_commits
 from tallylog.sources.output import Output
 from tallylog.streaming.application import Application
 from tallylog.streaming.enrichment import Names
@@ -31,6 +32,7 @@ from tests.support import (
     forget_last_commit,
     record,
     tuples,
+    write_tables,
 )
 
 ROLES = "join_handoff, table_store, group_handoff, count_store"
@@ -185,6 +187,27 @@ def test_state_is_refused_to_a_job_that_means_something_else(service):
             service.job(names=replace(NAMES, **{role: f"NEW_{role}"}))
 
 
+def test_a_lost_checkpoint_is_noticed(service):
+    job = service.job()
+    job.drain()
+    shutil.rmtree(job.counts.state.checkpoint.path)
+    with pytest.raises(StateLossError, match="ITEM_COUNT_STORE has lost its checkpoint"):
+        job.drain()
+
+
+def test_only_a_drained_job_is_exported_and_only_to_a_new_folder(spark, service, tmp_path):
+    job, out = service.job(), Output(spark, tmp_path / "export")
+    job.drain()
+    service.tell_story()
+    job.rekey_stage.drain()
+    with pytest.raises(StateLossError, match="Drain the job first"):
+        SavedState.export(service.app, out)
+    job.drain()
+    assert as_dict(SavedState.export(service.app, out).counts) == STORY_COUNTS
+    with pytest.raises(StateMismatchError, match="already holds an export"):
+        SavedState.export(service.app, out)
+
+
 def test_a_handover_is_checked_seeded_once_and_leaves_the_old_job_able_to_resume(
     spark, service, tmp_path
 ):
@@ -192,8 +215,7 @@ def test_a_handover_is_checked_seeded_once_and_leaves_the_old_job_able_to_resume
     service.job().drain()
     exported = SavedState.export(service.app, Output(spark, tmp_path / "export"))
 
-    inboxes = (Inbox(spark, tmp_path / name) for name in ("new bookings", "new references"))
-    successor = Service(service.app, *inboxes, FolderSink(spark, tmp_path / "new"), None)
+    successor = replace(service, sink=FolderSink(spark, tmp_path / "new updates"))
     new_names = Names(*(f"NEW_{name}" for name in astuple(NAMES)))
     job = successor.job(names=new_names)
     exported.seed(job)
@@ -201,16 +223,31 @@ def test_a_handover_is_checked_seeded_once_and_leaves_the_old_job_able_to_resume
     with pytest.raises(StateLossError, match="NEW_ITEM_COUNT_STORE.*2 changed"):
         replace(exported, counts=exported.counts.withColumn("n", F.lit(9))).require_held_by(job)
 
-    successor.tell_story(start=9)
-    successor.references.send([STORY_REFERENCES[1]])
+    service.tell_story(start=9)
+    service.references.send([STORY_REFERENCES[1]])
     restarted = successor.job(names=new_names)
     exported.seed(restarted)
     restarted.drain()
     assert successor.counts == STORY_COUNTS
+    assert restarted.enriched.read().count() == 1
 
-    service.tell_story(start=9)
     old = service.job()
     old.drain()
     assert service.counts == STORY_COUNTS
     with pytest.raises(StateMismatchError, match="already run"):
         exported.seed(old)
+
+
+def test_a_job_started_from_recomputed_state_skips_what_that_covers(spark, service, tmp_path):
+    tables = write_tables(
+        tmp_path / "history",
+        booking_log=STORY_BOOKINGS,
+        item_ref_log=STORY_REFERENCES,
+        offset_commits=[("booking_log", 0, at(5), 4), ("item_ref_log", 0, at(5), 2)],
+    )
+    reprocess_history_to_commits(spark, tables, str(tmp_path / "recomputed"))
+    SavedState.load(spark, tmp_path / "recomputed").seed(service.job())
+
+    service.tell_story()
+    service.job().drain()
+    assert service.counts == STORY_COUNTS
