@@ -16,8 +16,8 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -72,17 +72,13 @@ class Slices:
         slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * min(partitions, total // least_hot))
         share = min(1.0, _SAMPLES_PER_SLICE * slices / total)
         step = math.ceil(min(_SAMPLES_PER_SLICE, total / slices))
-        samples = (
-            side.prepare(side.rows.sample(share, seed=0)).select(_point(keys, side.place))
-            for side in inputs
-        )
-        sample = sorted(tuple(row[0]) for row in reduce(DataFrame.union, samples).collect())
+        sample = _sorted_sample(keys, inputs, share)
 
+        _, starts, sizes = np.unique(sample[:, 0], return_index=True, return_counts=True)
+        hot = sizes >= max(2 * step, share * least_hot)
         points = []
-        for _, group in groupby(sample, key=lambda point: point[0]):
-            of_key = list(group)
-            if len(of_key) >= max(2 * step, share * least_hot):
-                points += of_key[step : len(of_key) - step + 1 : step]
+        for start, end in zip(starts[hot], (starts + sizes)[hot]):
+            points += map(tuple, sample[start + step : end - step + 1 : step].tolist())
         return cls(keys, points)
 
     @property
@@ -100,7 +96,10 @@ class Slices:
         return [*self.keys, SLICE] if self.any_hot else list(self.keys)
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted({point[0] for point in self.points}))
+        # As SQL text, thousands of hashes reach the JVM in one call.
+        hashes = ", ".join(f"{value}L" for value in sorted({point[0] for point in self.points}))
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({keys}) IN ({hashes})")
 
     def number(self, *place: Column) -> Column:
         """The slice at ``place``: how many split points lie up to it, or 0 for a cold key."""
@@ -114,7 +113,7 @@ class Slices:
 
             return F.aggregate(strides, F.lit(0), advance)
 
-        found = F.transform(F.array(_point(self.keys, place)), bisect)[0]
+        found = F.transform(F.array(F.array(*_point(self.keys, place))), bisect)[0]
         return F.when(self.is_hot(), found).otherwise(0)
 
     def first_number(self) -> Column:
@@ -139,6 +138,16 @@ class Slices:
         return rows.repartition(*self.group), window
 
 
-def _point(keys: Sequence[str], place: Sequence[Column]) -> Column:
+def _point(keys: Sequence[str], place: Sequence[Column]) -> list[Column]:
     numbers = (F.coalesce(number.cast("long"), F.lit(FIRST)) for number in place)
-    return F.array(F.xxhash64(*keys), *numbers)
+    return [F.xxhash64(*keys), *numbers]
+
+
+def _sorted_sample(keys: Sequence[str], inputs: Sequence[Sampled], share: float) -> np.ndarray:
+    """The points of about ``share`` of the rows, one to a row of the array."""
+    samples = (
+        side.prepare(side.rows.sample(share, seed=0)).select(*_point(keys, side.place))
+        for side in inputs
+    )
+    columns = [column.to_numpy() for column in reduce(DataFrame.union, samples).toArrow().columns]
+    return np.column_stack(columns)[np.lexsort(columns[::-1])]

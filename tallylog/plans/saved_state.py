@@ -134,7 +134,7 @@ def state_change_history(
             for _ in replay:
                 running.catch_up()
                 table_ends.append(job.table.last_batch())
-                count_ends.append(job.counts.last_batch())
+                count_ends.append(job.counts.state.last_committed())
 
     references = TableStore.open(site.app, REFERENCE_STORE).history()
     references = references.select("msg_key", _batch_no(table_ends), "msg_value")

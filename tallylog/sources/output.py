@@ -24,7 +24,8 @@ class Output:
 
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write the table ``name`` in place of its last version, and return it as written."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def save_per_name(self, table: str, rows: DataFrame, name: str = "store") -> DataFrame:

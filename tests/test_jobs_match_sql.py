@@ -1,7 +1,11 @@
 """Every job with an exact result returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
+from tallylog.operators.slices import HOT_KEY_SETTING
 from tallylog.plans import (
     bookings,
     bookings_sql,
@@ -116,26 +120,42 @@ ESTIMATES = {
     predictions.dropped_booking_item_guess,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+# In the awkward tables nearly every key counts as hot.
+HOT_KEY_ROWS = {"small_tables": "50000", "awkward_tables": "2"}
 
 
-def assert_matches_statement(job, spark, tables):
-    actual, expected = job(spark, tables).toArrow(), duck(tables, STATEMENTS[job])
-    assert actual.column_names == expected.column_names
-    assert expected.num_rows > 0
-    assert bag(actual) == bag(expected)
-    assert not spark.streams.active
+def run_alone(spark, job, tables, hot_key_rows):
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, hot_key_rows)
+    result = job(session, tables).toArrow()
+    assert not session.streams.active
+    return result
 
 
-def test_every_job_is_stated_or_is_an_estimate():
-    assert set(catalog.JOBS.values()) == set(STATEMENTS) | ESTIMATES
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs, run a few at a time: on tables this small, one leaves most cores idle."""
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, tables): pool.submit(
+            run_alone, spark, job, request.getfixturevalue(tables), HOT_KEY_ROWS[tables]
+        )
+        for job, tables in map(itemgetter("job", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_the_sample_tables(job, spark, small_tables):
-    assert_matches_statement(job, spark, small_tables)
+def test_every_job_is_stated_or_is_an_estimate():
+    assert set(catalog.JOBS.values()) == set(STATEMENTS) | ESTIMATES
 
 
-@every_job
-def test_on_awkward_tables_with_hot_keys(job, spark, awkward_tables, tiny_slices):
-    assert_matches_statement(job, spark, awkward_tables)
+@pytest.mark.parametrize("tables", HOT_KEY_ROWS)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(job, tables, results, request):
+    expected = duck(request.getfixturevalue(tables), STATEMENTS[job])
+    actual = results[job, tables].result()
+    assert actual.column_names == expected.column_names
+    assert expected.num_rows > 0
+    assert bag(actual) == bag(expected)
