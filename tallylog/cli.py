@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallylog.errors import TallylogError
 from tallylog.plans import catalog
+from tallylog.plans.bookings import BOOKING
 from tallylog.plans.clicks import CLICK_STORE
 from tallylog.plans.item_counts import count_deliveries
 from tallylog.plans.live_counts import NAMES, deliveries_job
@@ -102,6 +103,7 @@ def _stream_deliveries(args: Namespace) -> None:
         _sink(args),
         _names(args),
         args.group_by,
+        args.carry,
         keep=args.keep and F.expr(args.keep),
         quarantine=args.quarantine and FolderSink(app.spark, args.quarantine),
     )
@@ -177,7 +179,7 @@ def _operate(job: Job, args: Namespace) -> None:
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
     with job.running(args.interval) as running:
-        running.wait(until=stop)
+        running.wait(until=stop, purge=args.purge)
 
 
 def _summary(documented: object) -> str:
@@ -222,7 +224,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tallylog", description=__doc__)
-    parser.set_defaults(topics={}, allow_unnamed=False)
+    parser.set_defaults(topics={}, allow_unnamed=False, purge=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
@@ -250,8 +252,11 @@ def _parser() -> ArgumentParser:
     invalid.add_argument("--quarantine", metavar="FOLDER", help="where invalid payloads go")
     invalid.add_argument("--strict", action="store_true", help="fail at an invalid payload")
     live.add_argument("--keep", metavar="SQL", help="a filter on raw bookings")
-    live.add_argument("--group-by", default="item", help="the field to count by (default: item)")
+    field = {"choices": BOOKING.columns, "metavar": "FIELD"}
+    live.add_argument("--group-by", default="item", help="default: item", **field)
+    live.add_argument("--carry", nargs="+", default=[], help="more fields to hand on", **field)
     live.add_argument("--start-from", metavar="FOLDER", help="exported state to begin with")
+    live.add_argument("--purge", action="store_true", help="remove hand-off batches once read")
 
     clicks = command("stream-clicks", _stream_clicks)
     _add_locations(clicks, CLICK_TOPICS)

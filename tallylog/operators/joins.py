@@ -3,7 +3,7 @@
 Facts are shuffled once, and a hot key, null included, is spread over many tasks. To find hot keys
 the joins count and sample their inputs, which should therefore be scans of stored or cached rows.
 Costly row-by-row work on the facts, such as parsing, goes in ``prepare``, so that it is not
-repeated in full for the sample.
+repeated in full for the sample. As in any log, ``ts`` is never null.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
 
 _SALTS = 1 << 32
+# Steps of the golden ratio fill the range evenly, however many partitions there are.
 _GOLDEN_STEP = 0x9E3779B9
 _BEFORE_ANY_SALT = -1
 
@@ -89,11 +90,12 @@ def lookup_join(
     and its one table row is copied to each of its slices.
     """
     slices = Slices.plan([key], Sampled(facts, [_sample_salt()], prepare))
+    facts = _prepared(facts, prepare)
+    _require_one_key_type(facts, table, key)
     if slices.any_hot:
         every_slice = F.sequence(slices.first_number(), slices.last_number())
         table = table.withColumn(SLICE, F.explode(every_slice))
-    salted = slices.assign(_prepared(facts, prepare), _salt())
-    return salted.join(table, slices.group, how).drop(SLICE)
+    return slices.assign(facts, _salt()).join(table, slices.group, how).drop(SLICE)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -105,10 +107,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table if small is None else F.broadcast(small)
 
 
-def narrow_if_few(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that match ``keys`` if those prove few enough to broadcast; else keep all."""
-    few = _small_copy(keys)
-    return rows if few is None else rows.join(F.broadcast(few), keys.columns, "left_semi")
+def narrow_if_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows with a ``wanted`` key, and hardly any others if those keys prove few."""
+    few = _small_copy(wanted.select(F.xxhash64(key).alias("_wanted")))
+    if few is None:
+        return rows
+    return rows.join(F.broadcast(few), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def _small_copy(table: DataFrame) -> DataFrame | None:
@@ -122,6 +126,13 @@ def _prepared(facts: DataFrame, prepare: RowWise) -> DataFrame:
     return facts if prepare is unchanged else prepare(spread(facts))
 
 
+def _require_one_key_type(facts: DataFrame, table: DataFrame, key: str) -> None:
+    # Equal values of different types hash differently, so they would be sliced differently.
+    own, other = (side.schema[key].dataType.simpleString() for side in (facts, table))
+    if own != other:
+        raise TypeError(f"The key is {own} in the facts but {other} in the table; cast one of them")
+
+
 def _salt() -> Column:
     """Spreads facts that share key and time, even exact copies, evenly over the range of salts.
 
@@ -152,6 +163,7 @@ def _attach_greatest_entry(
     facts: DataFrame, entries: DataFrame, time: Column, slices: Slices
 ) -> DataFrame:
     """Sort facts and entries together, and give each fact the greatest entry up to its time."""
+    _require_one_key_type(facts, entries, *slices.keys)
     facts = slices.assign(facts, time, _salt())
     entries = slices.assign(entries, F.col("_time"), F.lit(_BEFORE_ANY_SALT))
     if slices.any_hot:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from tallylog.streaming.sinks import BinaryFolderSink, Sink
 log = logging.getLogger(__name__)
 
 APP_ID = "deliveries"
-ITEM_LOOKUP = Lookup(BOOKING, key="delivery_id", joiner=overwrite("item"))
+ITEM_LOOKUP = Lookup(BOOKING, key="delivery_id", joiner=overwrite("item"), carry=BOOKING.columns)
 # The names under which deployments of the main job keep their state.
 NAMES = Names(
     join_handoff="JOIN_DELIVERY_BOOKED_ITEM",
@@ -45,12 +46,18 @@ def deliveries_job(
     sink: Sink,
     names: Names = NAMES,
     group_by: str = "item",
+    carry: Collection[str] = (),
+    distinct: str | None = None,
     **options,
 ) -> EnrichCountJob:
-    """Declare the main job on two streams. See :class:`EnrichCountJob` for the ``options``."""
-    return EnrichCountJob(
-        app, bookings, references, ITEM_LOOKUP, names, group_by=group_by, sink=sink, **options
-    )
+    """Declare the main job on two streams. See :class:`EnrichCountJob` for the ``options``.
+
+    Its hand-offs hold the fields that it counts, and those in ``carry`` that it may count later.
+    """
+    counted = {group_by, distinct} - {"item", None}
+    lookup = replace(ITEM_LOOKUP, carry={*counted, *carry})
+    options = {"group_by": group_by, "sink": sink, "distinct": distinct, **options}
+    return EnrichCountJob(app, bookings, references, lookup, names, **options)
 
 
 def deploy(site: Deployment, streams: Streams, **options) -> EnrichCountJob:
@@ -143,7 +150,7 @@ def staged_item_counts_stream(
     """
     site = Deployment(spark, output, APP_ID)
     with Replay.in_time_order(*read_inputs(spark, tables), 2) as replay:
-        job = deploy(site, replay.streams)
+        job = deploy(site, replay.streams, carry=BOOKING.columns)
         with Job([job.rekey_stage, job.lookup_stage]).running() as upstream:
             for _ in replay:
                 upstream.catch_up()

@@ -52,9 +52,9 @@ def reference_state_growth(spark: SparkSession, tables: str) -> DataFrame:
 def split_reference_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Find keys written to several partitions, where offsets cannot tell which value is newest."""
     log = keyed(read_table(spark, tables, "item_ref_log"))
-    spread = log.groupBy("msg_key").agg((F.min("part_no") < F.max("part_no")).alias("is_split"))
+    keys = log.groupBy("msg_key").agg((F.min("part_no") < F.max("part_no")).alias("is_split"))
     endings = (
-        narrow_if_few(log, spread.where("is_split").select("msg_key"))
+        narrow_if_few(log, keys.where("is_split"), "msg_key")
         .groupBy("msg_key", "part_no")
         .agg(
             F.count_distinct("seq").alias("records"),

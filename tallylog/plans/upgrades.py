@@ -82,11 +82,11 @@ def regroup_by_destination_stream(
 ) -> DataFrame:
     """Change the grouping from item to destination: the old counts are refused, and stay intact.
 
-    The new store counts the whole hand-off of matched bookings, so nothing is looked up again.
+    The new store counts all matched bookings afresh from the hand-off, which carries the field.
     """
     site = Deployment(spark, output, APP_ID)
     streams = stream_inputs(spark, tables)
-    deploy(site, streams).drain()
+    deploy(site, streams, carry=["destination"]).drain()
 
     regrouped = {"group_by": "destination", "sink": site.sink("destination_updates")}
     try:

@@ -23,6 +23,7 @@ class BatchTable:
         self.folder = folder
         self.schema = schema
         self._schema_with_batch = StructType(list(schema)).add("batch", "long")
+        self._written: dict[int, PrivateFolder] = {}
 
     def has(self, batch: int) -> bool:
         return self._batch(batch).exists()
@@ -30,10 +31,10 @@ class BatchTable:
     def batches(self) -> list[int]:
         return self.folder.numbered("batch")
 
-    def append(self, rows: DataFrame, batch: int) -> PrivateFolder | None:
-        """Write ``batch`` and return its new folder; None if the batch was there already."""
+    def append(self, rows: DataFrame, batch: int) -> bool:
+        """Write ``batch`` unless it is there already, and say whether it was written."""
         if self.has(batch):
-            return None
+            return False
         draft = PrivateFolder(self.folder, "_draft")
         try:
             rows.select(*self.schema.names).write.parquet(draft.path)
@@ -41,7 +42,13 @@ class BatchTable:
         except Exception:
             draft.discard()
             raise
-        return draft
+        self._written[batch] = draft
+        return True
+
+    def discard_own(self, before: int) -> None:
+        """Remove the earlier batches that this very object wrote. Those of other runs stay."""
+        for batch in [batch for batch in list(self._written) if batch < before]:
+            self._written.pop(batch).discard()
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some existing batches, with the column ``batch`` added."""

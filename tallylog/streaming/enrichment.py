@@ -12,6 +12,7 @@ arrive: an upsert never changes or revives a fact of an earlier batch.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -47,11 +48,15 @@ class Names:
 
 @dataclass(frozen=True)
 class Lookup:
-    """How to read facts, which of their fields is the table's key, and what to do with a match."""
+    """How to read facts, which of their fields is the table's key, and what to do with a match.
+
+    Of a fact, only its position and the fields in ``carry`` are handed on and reach the joiner.
+    """
 
     payload: RecordFormat
     key: str
     joiner: Joiner
+    carry: Collection[str] = ()
 
 
 class EnrichJob(Job):
@@ -76,7 +81,8 @@ class EnrichJob(Job):
         roles = {role: name for role, name in asdict(names).items() if role != "count_store"}
         names = Names(**app.resolve_names(roles, f"{keep} {lookup.key}"))
         self._lookup = lookup
-        self._fact_columns = [*POSITION, *lookup.payload.columns]
+        self._payload = lookup.payload.only(lookup.key, *lookup.carry)
+        self._fact_columns = [*POSITION, *(c for c in self._payload.columns if c in lookup.carry)]
 
         # Upserts pass through the hand-off too. Read by the lookup directly, they would overtake
         # the facts whenever the first stage is behind or has failed.
@@ -98,7 +104,7 @@ class EnrichJob(Job):
         arrivals = self.rekeyed.stream().select("batch").writeStream
         self.rekey_stage = Stage(self.rekeyed.state, inputs.writeStream.foreachBatch(self._hand_on))
         self.lookup_stage = Stage(self.table.state, arrivals.foreachBatch(self._look_up))
-        super().__init__([self.rekey_stage, self.lookup_stage])
+        super().__init__([self.rekey_stage, self.lookup_stage], [self.rekeyed, self.enriched])
 
     def continue_from(self, offsets: Folder) -> None:
         """Go on reading where another job stopped, given the checkpoint of its first stage."""
@@ -114,7 +120,7 @@ class EnrichJob(Job):
         """Parse the facts. Their raw value, which may be large, is kept only if it is invalid."""
         is_fact, value = F.col("is_fact"), F.col("msg_value")
         return (
-            self._lookup.payload.parse(inputs, F.when(is_fact, value))
+            self._payload.parse(inputs, F.when(is_fact, value))
             .withColumn("reason", F.when(is_fact, F.col("reason")))
             .withColumn("msg_value", F.when(~is_fact | F.col("reason").isNotNull(), value))
         )
@@ -122,7 +128,8 @@ class EnrichJob(Job):
     def _rekey(self, parsed: DataFrame) -> DataFrame:
         fact_key = F.col(self._lookup.key).cast("string")
         key = F.when(F.col("is_fact"), fact_key).otherwise(F.col("msg_key"))
-        return keyed(rekey(parsed.where(F.col("reason").isNull()), key)).drop("reason")
+        records = keyed(rekey(parsed.where(F.col("reason").isNull()), key))
+        return records.select("is_fact", "msg_key", "msg_value", *self._fact_columns)
 
     def _hand_on(self, inputs: DataFrame, batch: int) -> None:
         inputs = spread(inputs)

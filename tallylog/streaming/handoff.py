@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallylog.streaming.application import Application, NamedState
@@ -12,7 +15,8 @@ class Handoff(BatchTable):
     """One stage appends to it and the next streams from it, so either can be stopped alone.
 
     Its batches are numbered by the query that writes them. A query with new state would count from
-    0 again and find its batches taken, so a hand-off is tied to the state ``written_by``.
+    0 again and find its batches taken, so a hand-off is tied to the state ``written_by``. It is
+    tied to its columns too, since older batches would read as null in a new one.
     """
 
     KIND = "hand-off"
@@ -26,6 +30,22 @@ class Handoff(BatchTable):
         key: str | None = None,
         written_by: NamedState | None = None,
     ):
-        source = written_by and written_by.identity
-        self.state = app.claim(name, kind=self.KIND, key=key, source=source)
+        self.state = app.claim(
+            name,
+            kind=self.KIND,
+            key=key,
+            columns=schema.simpleString(),
+            source=written_by and written_by.identity,
+        )
         super().__init__(self.state.folder / "records", schema)
+
+    def stream(self) -> DataFrame:
+        """The records as a stream, whose query reports the oldest batch that it has last taken."""
+        return super().stream().observe(self.state.identity, F.min("batch").alias("oldest"))
+
+    def purge(self, query: StreamingQuery) -> None:
+        """If ``query`` reads this hand-off, remove this run's batches that it has left behind."""
+        progress = query.lastProgress
+        taken = progress and progress.observedMetrics.get(self.state.identity)
+        if taken and taken["oldest"] is not None:
+            self.discard_own(before=taken["oldest"])

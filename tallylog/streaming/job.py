@@ -17,6 +17,7 @@ from tallylog.functions.json_records import reporting_invalid_records
 from tallylog.session import is_local
 from tallylog.sources.files import Folder
 from tallylog.streaming.application import NamedState
+from tallylog.streaming.handoff import Handoff
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _QUERY_SETTINGS = {
@@ -61,10 +62,11 @@ class Stage:
 
 
 class Job:
-    """Stages in the order in which records pass through them."""
+    """Stages in the order in which records pass through them, and the hand-offs between them."""
 
-    def __init__(self, stages: Sequence[Stage]):
+    def __init__(self, stages: Sequence[Stage], handoffs: Sequence[Handoff] = ()):
         self.stages = list(stages)
+        self.handoffs = handoffs
 
     def drain(self) -> None:
         """Drain each stage in turn. Afterwards nothing is in flight, and state is consistent."""
@@ -83,7 +85,7 @@ class Job:
             for stage in self.stages:
                 queries.append(stage.start(processingTime=_AT_ONCE if queries else interval))
             with reporting_invalid_records():
-                yield RunningJob(queries)
+                yield RunningJob(queries, self.handoffs)
         finally:
             for query in queries:
                 query.stop()
@@ -94,17 +96,26 @@ class RunningJob:
     """The queries of a job while they run."""
 
     queries: Sequence[StreamingQuery]
+    handoffs: Sequence[Handoff]
 
     def catch_up(self) -> None:
         """Wait until all input so far has passed every stage."""
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self, until: threading.Event | None = None) -> None:
+    def purge_handoffs(self) -> None:
+        """Remove what this run has handed on, once the next stage has committed it and moved on."""
+        for query in self.queries:
+            for handoff in self.handoffs:
+                handoff.purge(query)
+
+    def wait(self, until: threading.Event | None = None, purge: bool = False) -> None:
         """Wait until the event is set or any stage stops, and raise that stage's error, if any."""
         while not any(query.awaitTermination(1) for query in self.queries):
             if until is not None and until.is_set():
                 return
+            if purge:
+                self.purge_handoffs()
 
 
 def require_drained(first: NamedState, last: NamedState) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from tallylog.errors import StateMismatchError
 from tallylog.operators.upserts import LOG_ORDER, fold, keyed, last_records
-from tallylog.sources.files import PrivateFolder
 from tallylog.streaming.application import Application, NamedState
 from tallylog.streaming.batch_table import BatchTable
 
@@ -43,7 +42,6 @@ class TableStore:
         self._snapshot_every = int(state.folder.spark.conf.get(SNAPSHOT_SETTING, "32"))
         self._changelog = BatchTable(state.folder / "changelog", self.schema)
         self._snapshots = BatchTable(state.folder / "snapshots", self.schema)
-        self._own_snapshots: list[PrivateFolder] = []
 
     @classmethod
     def declare(
@@ -78,18 +76,9 @@ class TableStore:
         """Apply batch 0, 1, 2 and so on. Applying a batch again changes nothing."""
         self._changelog.append(last_records(keyed(upserts).select(*self.schema.names)), batch)
         if (batch + 1) % self._snapshot_every == 0:
-            self.snapshot(batch)
-
-    def snapshot(self, batch: int) -> None:
-        """Write the whole table as of a merged batch, so that later reads can start from there.
-
-        Of the snapshots that this object has written, the last two stay, since a reader may still
-        be on the older one. Snapshots of earlier runs are never touched.
-        """
-        if written := self._snapshots.append(last_records(self.records(batch)), batch):
-            self._own_snapshots.append(written)
-        while len(self._own_snapshots) > 2:
-            self._own_snapshots.pop(0).discard()
+            self._snapshots.append(last_records(self.records(batch)), batch)
+            # The snapshot before stays, since this batch's join may still be reading it.
+            self._snapshots.discard_own(before=batch - self._snapshot_every)
 
     def has(self, batch: int) -> bool:
         return self._changelog.has(batch)

@@ -53,7 +53,7 @@ class ValueCountJob(Job):
         )
         moving = Stage(self.table.state, upserts.writeStream.foreachBatch(self._move))
         counting = self.counts.stage(self.moves.stream(), sink, weight=F.col("move"))
-        super().__init__([moving, counting])
+        super().__init__([moving, counting], [self.moves])
 
     def _move(self, upserts: DataFrame, batch: int) -> None:
         self.table.merge(upserts, batch)

@@ -136,6 +136,15 @@ def test_enrich_takes_filter_key_and_joiner_from_the_caller(spark):
     assert tuples(enriched) == [("d1summer",)]
 
 
+def test_keys_of_different_types_are_refused(spark):
+    log = frame(spark, [record(0, 0, "1", "v")])
+    narrow, wide = (log.withColumn("msg_key", F.lit(1).cast(kind)) for kind in ("int", "long"))
+    with pytest.raises(TypeError, match="int in the facts but bigint in the table"):
+        as_of_join(narrow, wide, "msg_key", "found")
+    with pytest.raises(TypeError):
+        lookup_join(narrow, wide, "msg_key")
+
+
 @pytest.mark.parametrize("bound", ["_BROADCAST_ROWS", "_BROADCAST_BYTES"])
 def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch, capsys, bound):
     keys = spark.range(10)
@@ -144,7 +153,7 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch, capsys, b
         joins.broadcast_if_small(keys).explain(extended=True)
         return "broadcast" in capsys.readouterr().out
 
-    assert is_marked() and joins.narrow_if_few(spark.range(50), keys).count() == 10
+    assert is_marked() and joins.narrow_if_few(spark.range(50), keys, "id").count() == 10
     monkeypatch.setattr(joins, bound, 9)
-    assert not is_marked() and joins.narrow_if_few(spark.range(50), keys).count() == 50
+    assert not is_marked() and joins.narrow_if_few(spark.range(50), keys, "id").count() == 50
     assert joins.broadcast_if_small(keys).count() == 10

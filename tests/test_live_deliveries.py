@@ -3,6 +3,7 @@
 import shutil
 import warnings
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -176,15 +177,34 @@ def test_a_lookup_that_fell_behind_still_merges_by_time(service):
     assert service.counts == STORY_COUNTS
 
 
+def test_purging_removes_only_what_this_run_wrote_and_the_next_stage_is_done_with(service):
+    service.tell_story(end=4)
+    service.job().drain()
+    job = service.job()
+    with job.running() as running:
+        for start, end in [(4, 6), (6, 9)]:
+            service.bookings.send([r for r in STORY_BOOKINGS if at(start) <= r.ts < at(end)])
+            running.catch_up()
+            running.purge_handoffs()
+    assert job.rekeyed.batches() == job.enriched.batches() == [0, 2]
+
+    service.bookings.send([booking(30, 30, "D1")])
+    service.job().drain()
+    assert service.counts == {"winter": 4}
+
+
 def test_state_is_refused_to_a_job_that_means_something_else(service):
-    service.job()
+    job = partial(service.job, carry=["delivery_id", "destination"])
+    job()
     with pytest.raises(StateMismatchError, match="key was 'item' and is now 'destination'"):
-        service.job(group_by="destination")
+        job(group_by="destination")
     with pytest.raises(StateMismatchError, match="distinct was None"):
-        service.job(distinct="delivery_id")
+        job(distinct="delivery_id")
+    with pytest.raises(StateMismatchError, match="columns was"):
+        job(group_by="truck_id", names=replace(NAMES, count_store="TRUCK_COUNT_STORE"))
     for role in ("join_handoff", "table_store", "group_handoff"):
         with pytest.raises(StateMismatchError, match="source was"):
-            service.job(names=replace(NAMES, **{role: f"NEW_{role}"}))
+            job(names=replace(NAMES, **{role: f"NEW_{role}"}))
 
 
 def test_a_lost_checkpoint_is_noticed(service):

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallylog.plans import catalog
+from tallylog.plans.changelogs import state_reconcile
 from tallylog.plans.log_health import consumer_backlog
 from tallylog.plans.lookups import enrich_bookings_as_of
 from tallylog.plans.published_counts import published_counts_reconcile
@@ -60,6 +61,10 @@ def test_the_fold_aggregates_before_it_shuffles(plan_of):
     assert re.search("Exchange.*partial_max", plan_of(item_ref_latest), re.DOTALL)
 
 
+def test_a_join_reuses_the_shuffle_of_the_fold_before_it(plan_of):
+    assert plan_of(state_reconcile).count("Exchange hashpartitioning") == 2
+
+
 def test_scans_get_filters_and_skip_unused_columns(plan_of):
     assert "EqualTo(store,auto-count-0000000014)" in plan_of(published_counts_reconcile)
     assert "msg_" not in plan_of(consumer_backlog)
