@@ -13,17 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylog.operators.slices import FIRST, SLICE, RowWise, Sampled, Slices, unchanged
+from tallylog.operators.slices import FIRST, SLICE, TASK, RowWise, Sampled, Slices, unchanged
 from tallylog.operators.upserts import LOG_ORDER, keyed, transitions, versions
 from tallylog.sources.tables import spread
 
 _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
 
-_SALTS = 1 << 32
-# Steps of the golden ratio fill the range evenly, however many partitions there are.
-_GOLDEN_STEP = 0x9E3779B9
-_BEFORE_ANY_SALT = -1
+# Within one key and instant, table entries are placed before facts.
+_ENTRY, _FACT = 0, 1
 
 
 def as_of_join(
@@ -89,13 +87,14 @@ def lookup_join(
     folded log is. So the facts of a hot key are spread by the input partition that they come from,
     and its one table row is copied to each of its slices.
     """
-    slices = Slices.plan([key], Sampled(facts, [_sample_salt()], prepare))
+    low, high = F.lit(_ENTRY), F.lit(_FACT)
+    slices = Slices.plan([key], Sampled(facts, [high], prepare))
     facts = _prepared(facts, prepare)
     _require_one_key_type(facts, table, key)
     if slices.any_hot:
-        every_slice = F.sequence(slices.first_number(), slices.last_number())
+        every_slice = F.sequence(slices.number(low), slices.number(high))
         table = table.withColumn(SLICE, F.explode(every_slice))
-    return slices.assign(facts, _salt()).join(table, slices.group, how).drop(SLICE)
+    return slices.scatter(facts, [low], [high]).join(table, slices.group, how).drop(SLICE)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -133,19 +132,6 @@ def _require_one_key_type(facts: DataFrame, table: DataFrame, key: str) -> None:
         raise TypeError(f"The key is {own} in the facts but {other} in the table; cast one of them")
 
 
-def _salt() -> Column:
-    """Spreads facts that share key and time, even exact copies, evenly over the range of salts.
-
-    It comes from the input partition, so unlike a random number it is the same when a lost task is
-    run again.
-    """
-    return F.pmod(F.spark_partition_id().cast("long") * _GOLDEN_STEP, _SALTS)
-
-
-def _sample_salt() -> Column:
-    return F.floor(F.rand(0) * _SALTS)
-
-
 def _plan_time_slices(
     facts: DataFrame, upserts: DataFrame, key: str, time: Column, prepare: RowWise
 ) -> Slices:
@@ -154,8 +140,8 @@ def _plan_time_slices(
 
     return Slices.plan(
         [key],
-        Sampled(facts, [time, _sample_salt()], prepare),
-        Sampled(upserts, [time, F.lit(_BEFORE_ANY_SALT)], under_fact_key),
+        Sampled(facts, [time, F.lit(_FACT)], prepare),
+        Sampled(upserts, [time, F.lit(_ENTRY)], under_fact_key),
     )
 
 
@@ -164,8 +150,11 @@ def _attach_greatest_entry(
 ) -> DataFrame:
     """Sort facts and entries together, and give each fact the greatest entry up to its time."""
     _require_one_key_type(facts, entries, *slices.keys)
-    facts = slices.assign(facts, time, _salt())
-    entries = slices.assign(entries, F.col("_time"), F.lit(_BEFORE_ANY_SALT))
+    if slices.any_pile:
+        facts = slices.scatter(facts, [time, F.lit(_ENTRY)], [time, F.lit(_FACT)])
+    else:
+        facts = slices.assign(facts, time, F.lit(_FACT))
+    entries = slices.assign(entries, F.col("_time"), F.lit(_ENTRY))
     if slices.any_hot:
         entries = entries.unionByName(_opening_entries(entries, slices))
     merged = facts.withColumns({"_time": time, "_is_fact": F.lit(True)}).unionByName(
@@ -176,7 +165,7 @@ def _attach_greatest_entry(
     return (
         merged.withColumn("_entry", F.max("_entry").over(so_far))
         .where("_is_fact")
-        .drop("_time", "_is_fact", SLICE)
+        .drop("_time", "_is_fact", SLICE, TASK)
     )
 
 

@@ -21,12 +21,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE = "_slice"
+SLICE, TASK = "_slice", "_task"
 FIRST, LAST = -(2**63), 2**63 - 1
 
 HOT_KEY_SETTING = "spark.tallylog.hotKey.minRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
-_SLICES_PER_PARTITION = 8
+_SLICES_PER_TASK = 8
 # These two bound the sample to about half a million short tuples, whatever the input.
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 16
@@ -53,10 +53,11 @@ class Sampled:
 
 @dataclass(frozen=True)
 class Slices:
-    """Sorted split points of the hot ``keys``; there are at most about 32,768 at any scale."""
+    """Sorted split points of the hot ``keys``, about 32,768 at most, and the ``tasks`` to fill."""
 
     keys: Sequence[str]
     points: Sequence[tuple[int, ...]] = ()
+    tasks: int = 1
 
     @classmethod
     def plan(cls, keys: Sequence[str], *inputs: Sampled) -> Slices:
@@ -67,9 +68,9 @@ class Slices:
         if total < 2 * least_hot:
             return cls(keys)
 
-        # Several slices to a shuffle partition, so that hashing them evens out.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * min(partitions, total // least_hot))
+        worthwhile = max(spark.sparkContext.defaultParallelism, total // least_hot)
+        tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
+        slices = min(_MAX_SLICES, _SLICES_PER_TASK * tasks)
         share = min(1.0, _SAMPLES_PER_SLICE * slices / total)
         step = math.ceil(min(_SAMPLES_PER_SLICE, total / slices))
         sample = _sorted_sample(keys, inputs, share)
@@ -79,7 +80,7 @@ class Slices:
         points = []
         for start, end in zip(starts[hot], (starts + sizes)[hot]):
             points += map(tuple, sample[start + step : end - step + 1 : step].tolist())
-        return cls(keys, points)
+        return cls(keys, points, tasks)
 
     @property
     def any_hot(self) -> bool:
@@ -116,10 +117,6 @@ class Slices:
         found = F.transform(F.array(F.array(*_point(self.keys, place))), bisect)[0]
         return F.when(self.is_hot(), found).otherwise(0)
 
-    def first_number(self) -> Column:
-        """The lowest slice of the row's key."""
-        return self.number()
-
     def last_number(self) -> Column:
         """The highest slice of the row's key."""
         return self.number(*[F.lit(LAST)] * (len(self.points[0]) - 1))
@@ -128,14 +125,31 @@ class Slices:
         """Add the slice column, if any key is hot."""
         return rows.withColumn(SLICE, self.number(*place)) if self.any_hot else rows
 
+    def scatter(self, rows: DataFrame, low: Sequence[Column], high: Sequence[Column]) -> DataFrame:
+        """Like :meth:`assign`, for rows that may go to any slice from one place to another.
+
+        This spreads a pile, even of exact copies. The choice follows the row's input partition,
+        which unlike a random salt is the same when a lost task is run again.
+        """
+        if not self.any_hot:
+            return rows
+        choices = self.number(*high) - F.col(SLICE) + 1
+        chosen = F.col(SLICE) + F.pmod(F.spark_partition_id(), choices)
+        return self.assign(rows, *low).withColumn(SLICE, chosen)
+
     def windowed(self, rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
         """Shuffle assigned rows by slice, and give the window partitioning that goes with it.
 
         The partitioning leads with a hash because Spark sorts on an 8-byte prefix of the first
         column, and real keys tend to share their first 8 bytes.
         """
-        window = Window.partitionBy(F.xxhash64(*self.group), *self.group)
-        return rows.repartition(*self.group), window
+        group = [F.xxhash64(*self.group), *self.group]
+        if not self.any_hot:
+            return rows.repartition(*self.keys), Window.partitionBy(*group)
+        # A key's slices are dealt to the tasks in turn; hashing would give some task several more.
+        task = F.pmod(F.hash(*self.keys), self.tasks) + F.col(SLICE)
+        dealt = rows.withColumn(TASK, task).repartitionById(self.tasks, TASK)
+        return dealt, Window.partitionBy(*group, TASK)
 
 
 def _point(keys: Sequence[str], place: Sequence[Column]) -> list[Column]:

@@ -26,14 +26,14 @@ def parsed(table: str, text: str = "msg_value") -> str:
     return rf"""
     WITH texts AS (SELECT *, {text} AS text FROM {table}),
     standard AS (
-        SELECT *, array_to_string(list_transform(
+        SELECT *, if(json_valid(text), text, array_to_string(list_transform(
             regexp_extract_all(text, '{_TOKEN}'),
             lambda token: CASE
                 WHEN token LIKE '''%''' THEN '"' || array_to_string(list_transform(
                     regexp_extract_all(token[2:-2], '(?s)\\.|.'),
                     lambda c: CASE c WHEN '"' THEN '\"' WHEN '\''' THEN '''' ELSE c END), '') || '"'
                 ELSE regexp_replace(token, '^([A-Za-z_$][\w$]*)\s*:$', '"\1":')
-            END), '') AS rewritten
+            END), '')) AS rewritten
         FROM texts),
     objects AS (
         SELECT *, CASE WHEN json_valid(rewritten) AND regexp_matches(rewritten, '^\s*\{{')
