@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallylog.errors import TallylogError
 from tallylog.plans import catalog
 from tallylog.plans.bookings import BOOKING
-from tallylog.plans.clicks import CLICK_STORE
+from tallylog.plans.clicks import CLICK_STORE, COUNT_ONCE_NAMES
 from tallylog.plans.item_counts import count_deliveries
 from tallylog.plans.live_counts import NAMES, deliveries_job
 from tallylog.plans.migration import migrate_state
@@ -31,7 +31,7 @@ from tallylog.sources.output import Output
 from tallylog.sources.topics import read_log, stream_log
 from tallylog.streaming.application import Application
 from tallylog.streaming.archive import ArchiveJob
-from tallylog.streaming.counting import CountJob
+from tallylog.streaming.counting import CountJob, CountOnceJob
 from tallylog.streaming.enrichment import Names
 from tallylog.streaming.job import Job
 from tallylog.streaming.sinks import FolderSink, Sink, sink_at
@@ -114,14 +114,12 @@ def _stream_deliveries(args: Namespace) -> None:
 
 def _stream_clicks(args: Namespace) -> None:
     """Publish a running count of clicks per key."""
-    job = CountJob(
-        _application(args),
-        _stream(args, args.clicks),
-        _sink(args),
-        args.count_store or None,
-        keep=args.keep and F.expr(args.keep),
-        once=args.once,
-    )
+    declared = (_application(args), _stream(args, args.clicks), _sink(args))
+    store, keep = args.count_store or None, args.keep and F.expr(args.keep)
+    if args.once:
+        job = CountOnceJob(*declared, keep=keep, **{**COUNT_ONCE_NAMES, "count_store": store})
+    else:
+        job = CountJob(*declared, store, keep=keep)
     _operate(job, args)
 
 

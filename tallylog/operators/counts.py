@@ -60,22 +60,19 @@ def unreadable_counts(log: DataFrame) -> DataFrame:
     return log.where(~_is_readable()).withColumn("reason", reason)
 
 
-def count_drops(counts: DataFrame, last_seen: DataFrame | None = None) -> DataFrame:
+def count_drops(counts: DataFrame, last_seen: DataFrame) -> DataFrame:
     """Each record whose count is below the one before it, once, with that ``previous_n``.
 
     ``counts`` is a decoded log without deletes. ``last_seen`` continues an earlier part of the
     log: it has each key's last record there, and records up to that one are not looked at again.
     """
     ordered = KeyOrder.plan(counts, ["msg_key"], LOG_ORDER)
-    if last_seen is None:
-        steps = _with_previous_count(counts, ordered)
-    else:
-        position = F.struct(*LOG_ORDER)
-        seen = last_seen.select("msg_key", position.alias("_seen"), F.col("msg_value").alias("_n"))
-        fresh = lookup_join(counts, seen, "msg_key", "left")
-        fresh = fresh.where(F.col("_seen").isNull() | (position > F.col("_seen"))).drop("_seen")
-        steps = _with_previous_count(fresh, ordered)
-        steps = steps.withColumn("previous_n", F.coalesce("previous_n", "_n")).drop("_n")
+    position = F.struct(*LOG_ORDER)
+    seen = last_seen.select("msg_key", position.alias("_seen"), F.col("msg_value").alias("_n"))
+    joined = lookup_join(counts, seen, "msg_key", "left")
+    fresh = joined.where(F.col("_seen").isNull() | (position > F.col("_seen"))).drop("_seen")
+    steps = _with_previous_count(fresh, ordered)
+    steps = steps.withColumn("previous_n", F.coalesce("previous_n", "_n")).drop("_n")
     return steps.where(F.col("msg_value") < F.col("previous_n"))
 
 

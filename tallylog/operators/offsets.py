@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import micros
@@ -20,6 +20,16 @@ from tallylog.operators.running import KeyOrder, previous, running_max
 PARTITION = ["log_name", "part_no"]
 
 
+def offset_block() -> Column:
+    """Which run of 64 offsets a row lies in. A set of offsets is a 64-bit mask per block."""
+    return F.shiftright("seq", 6)
+
+
+def offset_bit() -> Column:
+    """The row's bit in the mask of its :func:`offset_block`."""
+    return F.expr("shiftleft(1L, CAST(seq & 63 AS INT))")
+
+
 def stack_positions(logs: Mapping[str, DataFrame]) -> DataFrame:
     """``log_name``, ``part_no``, ``seq`` and ``ts`` of every row of the named logs."""
     named = (
@@ -49,10 +59,10 @@ def backlog(positions: DataFrame, cuts: DataFrame) -> DataFrame:
     sends one row for every 64 offsets instead of one for each.
     """
     pending = F.coalesce(F.col("seq") >= F.col("cut_seq"), F.lit(True))
-    bit = F.expr("shiftleft(1L, CAST(seq & 63 AS INT))")
+    bit = offset_bit()
     blocks = (
         positions.join(cuts, PARTITION, "left")
-        .groupBy(*PARTITION, F.shiftright("seq", 6))
+        .groupBy(*PARTITION, offset_block())
         .agg(
             F.max("cut_seq").alias("cut_seq"),
             F.max("seq").alias("max_seq"),

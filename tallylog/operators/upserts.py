@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylog.functions.times import within
 from tallylog.operators.running import KeyOrder, Running, following, previous, running_max
 from tallylog.operators.slices import Slices
+from tallylog.sources.scratch import materialize
 
 LOG_ORDER = ("seq", "part_no")
 
@@ -45,6 +49,20 @@ def with_effective_time(log: DataFrame, **functions: Running) -> DataFrame:
     return _scan_records(log, KeyOrder.plan(keyed(log), ["msg_key"], LOG_ORDER), **functions)
 
 
+def split_in_time(
+    facts: DataFrame, upserts: DataFrame, cuts: Sequence[datetime]
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Facts and upserts of each period between ``cuts``, by ``ts`` and by effective time."""
+    timed = materialize(with_effective_time(upserts))
+    return [
+        (
+            facts.where(within("ts", start, end)),
+            timed.where(within("effective_ts", start, end)).drop("effective_ts"),
+        )
+        for start, end in pairwise([None, *sorted(cuts), None])
+    ]
+
+
 def versions(
     log: DataFrame, order: Sequence[str] = LOG_ORDER, may_be_hot: bool = True
 ) -> DataFrame:

@@ -12,11 +12,16 @@ from tallylog.plans.deployment import Deployment
 from tallylog.plans.migration import COUNT_QUARANTINE, OLD_CLICK_STORE, records_of, stored_counts
 from tallylog.sources.output import Output
 from tallylog.sources.tables import POSITION, read_table, stream_table
-from tallylog.streaming.counting import CountJob
+from tallylog.streaming.counting import CountJob, CountOnceJob
 from tallylog.streaming.replay import SEGMENT, Replay
 
 APP_ID = "clicks"
 CLICK_STORE = "CLICK_COUNT_STORE"
+COUNT_ONCE_NAMES = {
+    "seen_store": "SEEN_CLICK_STORE",
+    "handoff": "NEW_CLICKS",
+    "count_store": CLICK_STORE,
+}
 IS_PATH = "startswith(msg_value, '/')"
 
 
@@ -68,7 +73,7 @@ def click_counts_once_stream(
     """Count clicks from an at-least-once feed so that each record counts once, across restarts."""
     site = Deployment(spark, output, APP_ID)
     with Replay.in_any_order(read_table(spark, tables, "click_log"), runs) as replay:
-        replay.run(CountJob(site.app, *replay.streams, site.updates, CLICK_STORE, once=True))
+        replay.run(CountOnceJob(site.app, *replay.streams, site.updates, **COUNT_ONCE_NAMES))
     return site.updates.latest("msg_key")
 
 

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylog.functions.times import within
 from tallylog.operators.counts import count_by, count_updates, encode_counts
 from tallylog.operators.joins import as_of_join
-from tallylog.operators.upserts import with_effective_time
+from tallylog.operators.upserts import split_in_time
 from tallylog.plans.bookings import booked_deliveries, checked_bookings
 from tallylog.plans.lookups import booked_items, read_inputs
 from tallylog.plans.reference_table import REFERENCE_STORE
@@ -97,16 +95,8 @@ def item_counts_incremental_merge(
 
     ``cuts`` divide the periods. Runs that ``output`` already holds are not repeated.
     """
-    booking_log, reference_log = read_inputs(spark, tables)
-    timed_references = materialize(with_effective_time(reference_log))
     app = Application(spark, "deliveries", Output(spark, output).path("state"))
     stored = IncrementalCounts(app, REFERENCE_STORE, COUNT_STORE)
-    for number, (start, end) in enumerate(pairwise([None, *cuts, None]), 1):
-        stored.run(
-            number,
-            booking_log.where(within("ts", start, end)),
-            timed_references.where(within("effective_ts", start, end)).drop("effective_ts"),
-            key="delivery_id",
-            prepare=booked_deliveries,
-        )
+    for number, inputs in enumerate(split_in_time(*read_inputs(spark, tables), cuts), 1):
+        stored.run(number, *inputs, key="delivery_id", prepare=booked_deliveries)
     return stored.counts("item")

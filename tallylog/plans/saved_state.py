@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.errors import StateMismatchError
-from tallylog.functions.times import within
 from tallylog.operators.counts import beside_earlier
 from tallylog.operators.offsets import PARTITION, committed_cuts, mark_consumed, stack_positions
 from tallylog.operators.reconcile import require_same_state
-from tallylog.operators.upserts import keyed, last_records, with_effective_time
+from tallylog.operators.upserts import keyed, last_records, split_in_time
 from tallylog.plans.deployment import Deployment
 from tallylog.plans.item_counts import COUNT_STORE, count_deliveries
 from tallylog.plans.live_counts import APP_ID, NAMES, deploy, stream_inputs
@@ -177,14 +176,9 @@ def backfill_then_stream(
 ) -> DataFrame:
     """Recover from total state loss: recompute up to ``cut`` in batch, then go live from there."""
     site = Deployment(spark, output, APP_ID)
-    booking_log, reference_log = read_inputs(spark, tables)
-    earlier_references = with_effective_time(reference_log).where(within("effective_ts", None, cut))
-    backfilled = SavedState.recompute(
-        booking_log.where(within("ts", None, cut)),
-        earlier_references.drop("effective_ts"),
-        site.out,
-    )
-    with Replay.in_time_order(booking_log, reference_log, runs, since=cut) as replay:
+    history, rest = split_in_time(*read_inputs(spark, tables), [cut])
+    backfilled = SavedState.recompute(*history, site.out)
+    with Replay.in_time_order(*rest, runs) as replay:
         for _ in replay:
             job = deploy(site, replay.streams)
             backfilled.seed(job)

@@ -39,12 +39,11 @@ class CountStore:
         *,
         fed_by: NamedState | None = None,
         distinct: str | None = None,
-        once: bool = False,
     ) -> CountStore:
         """Claim ``name`` for counts per ``key``. Resuming with other arguments is refused.
 
-        ``fed_by`` is the hand-off that the store reads, ``distinct`` a column whose distinct
-        values it also estimates, and ``once`` whether its input is freed of copies first.
+        ``fed_by`` is the hand-off that the store reads, and ``distinct`` a column whose distinct
+        values it also estimates. Starting counts add nothing to that estimate.
         """
         state = app.claim(
             name,
@@ -53,7 +52,6 @@ class CountStore:
             key_type=key.dataType.simpleString(),
             source=fed_by and fed_by.identity,
             distinct=distinct,
-            once=once,
         )
         return cls(state)
 

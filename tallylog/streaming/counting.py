@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.operators.upserts import keyed
+from tallylog.operators.counts import count_by
+from tallylog.operators.offsets import offset_bit, offset_block
+from tallylog.operators.upserts import keyed, last_records
+from tallylog.sources.scratch import cached
 from tallylog.streaming.application import Application
 from tallylog.streaming.count_store import CountStore
-from tallylog.streaming.job import Job
+from tallylog.streaming.handoff import Handoff
+from tallylog.streaming.job import Job, Stage
 from tallylog.streaming.sinks import Sink
+from tallylog.streaming.table_store import TableStore
 
 
 class CountJob(Job):
-    """Publish a running count per ``msg_key`` of the records that have a key and a value.
+    """Publish a running count per ``msg_key`` of the rows that have a key and a value.
 
-    ``keep`` filters the records, and may be edited between runs. With ``once``, rows at the same
-    partition and offset count once, however far apart they arrive; that keeps every position seen.
+    ``keep`` filters the rows, and may be edited between runs.
     """
 
     def __init__(
@@ -28,30 +31,65 @@ class CountJob(Job):
         store: str | None = None,
         *,
         keep: Column | None = None,
-        once: bool = False,
     ):
-        name = app.resolve_names({"count_store": store}, f"{keep} {once}")["count_store"]
-        records = keyed(log).where(F.col("msg_value").isNotNull())
-        if keep is not None:
-            records = records.where(keep)
-        if once:
-            positions = _thin_copies(records.select("part_no", "seq", "msg_key"))
-            records = positions.dropDuplicates(["part_no", "seq"])
-        self.counts = CountStore.declare(app, name, log.schema["msg_key"], once=once)
-        super().__init__([self.counts.stage(records, sink)])
-
-
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows within each Arrow batch.
-
-    Streaming deduplication has no partial step, so without this all copies of a record that is
-    delivered over and over would meet in one task.
+        name = app.resolve_names({"count_store": store}, f"{keep}")["count_store"]
+        self.counts = CountStore.declare(app, name, log.schema["msg_key"])
+        super().__init__([self.counts.stage(_countable(log, keep), sink)])
+
+
+class CountOnceJob(Job):
+    """Like :class:`CountJob`, but rows at one partition and offset count once, however far apart.
+
+    That takes remembering every position for good. Spark's streaming deduplication would keep a
+    state row for each, and send all copies of a record to one task. Here copies are merged before
+    the shuffle, and the store ``seen`` keeps one bit per offset.
     """
 
-    def distinct(batches):
-        for batch in batches:
-            table = pyarrow.Table.from_batches([batch])
-            groups = table.group_by(table.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    def __init__(
+        self,
+        app: Application,
+        log: DataFrame,
+        sink: Sink,
+        *,
+        seen_store: str | None = None,
+        handoff: str | None = None,
+        count_store: str | None = None,
+        keep: Column | None = None,
+    ):
+        roles = {"seen_store": seen_store, "handoff": handoff, "count_store": count_store}
+        names = app.resolve_names(roles, f"{keep} once")
+        block = F.struct("part_no", offset_block().alias("block")).alias("block")
+        records = _countable(log, keep).select(block, offset_bit().alias("bit"), "msg_key")
+        masks = records.select("block", "bit").toDF("msg_key", "msg_value").schema
+        additions = count_by(records, "msg_key").schema
+
+        self.seen = TableStore.declare(app, names["seen_store"], masks)
+        self.additions = Handoff(app, names["handoff"], additions, written_by=self.seen.state)
+        self.counts = CountStore.declare(
+            app, names["count_store"], additions["msg_key"], fed_by=self.additions.state
+        )
+        sifting = Stage(self.seen.state, records.writeStream.foreachBatch(self._sift))
+        counting = self.counts.stage(self.additions.stream(), sink, weight=F.col("n"))
+        super().__init__([sifting, counting], [self.additions])
+
+    def _sift(self, records: DataFrame, batch: int) -> None:
+        # A block has at most 64 distinct records.
+        grouped = records.groupBy(F.col("block").alias("msg_key")).agg(
+            F.collect_set(F.struct("bit", "msg_key")).alias("records"),
+            F.bit_or("bit").alias("mask"),
+        )
+        with cached(grouped) as blocks:
+            known = last_records(self.seen.records_for(blocks, before=batch))
+            merged = blocks.join(known, "msg_key", "left")
+            old_mask = F.zeroifnull("msg_value")
+
+            arrived = merged.select(F.inline("records"), old_mask.alias("old_mask"))
+            fresh = arrived.where("bit & old_mask = 0")
+            self.additions.append(count_by(fresh, "msg_key"), batch)
+            new_mask = old_mask.bitwiseOR(F.col("mask"))
+            self.seen.put(merged.select("msg_key", new_mask.alias("msg_value")), batch)
+
 
-    return rows.mapInArrow(distinct, rows.schema)
+def _countable(log: DataFrame, keep: Column | None) -> DataFrame:
+    rows = keyed(log).where(F.col("msg_value").isNotNull())
+    return rows if keep is None else rows.where(keep)

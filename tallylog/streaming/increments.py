@@ -51,10 +51,9 @@ class IncrementalCounts:
             F.coalesce("msg_value.first_run", F.lit(number)).alias("first_run"),
             F.lit(number).alias("last_run"),
         )
-        position = {"seq": F.lit(number).cast("long"), "part_no": F.lit(0).cast("long")}
         totals = added.join(self._counts.contents(batch - 1), "msg_key", "left")
         self.table.merge(upserts, batch)
-        self._counts.merge(totals.withColumns({"msg_value": total, **position}), batch)
+        self._counts.put(totals.withColumn("msg_value", total), batch)
 
     def counts(self, key: str) -> DataFrame:
         """Per value, as ``key``: its count ``n``, and the first and last run that added to it."""

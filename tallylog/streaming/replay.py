@@ -16,7 +16,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.functions.times import instant, within
+from tallylog.functions.times import instant
 from tallylog.operators.upserts import with_effective_time
 from tallylog.sources.files import PrivateFolder
 from tallylog.sources.scratch import scratch_folder
@@ -46,18 +46,13 @@ class Replay:
 
     @classmethod
     def in_time_order(
-        cls,
-        facts: DataFrame,
-        upserts: DataFrame,
-        cuts: Sequence[datetime] | int,
-        since: datetime | None = None,
+        cls, facts: DataFrame, upserts: DataFrame, cuts: Sequence[datetime] | int
     ) -> Replay:
-        """The streams ``facts`` and ``upserts``, by ``ts`` and effective time, from ``since`` on.
+        """The streams ``facts`` and ``upserts``, in step by ``ts`` and by effective time.
 
         ``cuts`` are the times that start a new segment, or a number of evenly filled segments.
         """
-        facts = facts.where(within("ts", since, None))
-        upserts = with_effective_time(upserts).where(within("effective_ts", since, None))
+        upserts = with_effective_time(upserts)
         if isinstance(cuts, int):
             quantiles = _quantiles(facts, F.unix_micros("ts"), cuts)
             starts = [F.timestamp_micros(start) for start in quantiles]

@@ -80,6 +80,11 @@ class TableStore:
             # The snapshot before stays, since this batch's join may still be reading it.
             self._snapshots.discard_own(before=batch - self._snapshot_every)
 
+    def put(self, entries: DataFrame, batch: int) -> None:
+        """Like :meth:`merge`, for entries without offsets: those of a later batch win."""
+        position = {"seq": F.lit(batch).cast("long"), "part_no": F.lit(0).cast("long")}
+        self.merge(entries.withColumns(position), batch)
+
     def has(self, batch: int) -> bool:
         return self._changelog.has(batch)
 
@@ -91,12 +96,10 @@ class TableStore:
         base, later = self._parts(self.last_batch() if upto is None else upto)
         return self._snapshots.read(base).unionByName(self._changelog.read(later)).drop("batch")
 
-    def records_for(self, rows: DataFrame, before: int) -> DataFrame | None:
-        """The :meth:`records` ahead of a batch, for at least the keys of ``rows``; None if none."""
-        if not any(self._parts(before - 1)):
-            return None
+    def records_for(self, rows: DataFrame, before: int) -> DataFrame:
+        """The :meth:`records` ahead of a batch, for at least the keys of ``rows``."""
         records = self.records(before - 1)
-        if rows.count() > _MAX_PROBE_ROWS:
+        if not any(self._parts(before - 1)) or rows.count() > _MAX_PROBE_ROWS:
             return records
         wanted = rows.select(F.xxhash64("msg_key").alias("_wanted"))
         return records.join(F.broadcast(wanted), F.xxhash64("msg_key") == F.col("_wanted"), "semi")
@@ -108,10 +111,8 @@ class TableStore:
     def changes(self, batch: int) -> DataFrame:
         """What one merged batch changed: ``msg_key``, ``batch``, ``old_value``, ``msg_value``."""
         merged = self._changelog.read([batch])
-        known = self.records_for(merged, before=batch)
-        if known is not None:
-            merged = merged.unionByName(known.withColumn("batch", F.lit(batch - 1)))
-        return _net_changes(merged).where(F.col("batch") == batch)
+        known = self.records_for(merged, before=batch).withColumn("batch", F.lit(batch - 1))
+        return _net_changes(merged.unionByName(known)).where(F.col("batch") == batch)
 
     def history(self) -> DataFrame:
         """The :meth:`changes` of all batches. Starting entries are batch -1."""

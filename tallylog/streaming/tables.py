@@ -87,7 +87,6 @@ class DropAlertJob(Job):
 
     def _watch(self, counts: DataFrame, batch: int) -> None:
         with cached(counts):
-            known = self.last_seen.records_for(counts, before=batch)
-            drops = count_drops(counts, None if known is None else last_records(known))
-            self._alerts.append(drops, batch)
+            known = last_records(self.last_seen.records_for(counts, before=batch))
+            self._alerts.append(count_drops(counts, known), batch)
             self.last_seen.merge(counts, batch)

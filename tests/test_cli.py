@@ -93,9 +93,12 @@ def test_migrate_state(spark, run, tmp_path):
 
 
 def test_stream_clicks_and_archive(spark, run, tmp_path):
-    write_tables(tmp_path / "web", click_log=[record(0, 0, "a", "/"), record(1, 0, "a", "junk")])
+    clicks = [record(0, 0, "a", "/"), record(1, 0, "a", "junk"), record(1, 0, "a", "junk")]
+    write_tables(tmp_path / "web", click_log=clicks)
     state = "--app-id web --state-dir ~/state --drain"
     assert run(f"stream-clicks --clicks ~/web --sink ~/counts --keep msg_value='/' {state}") == 0
+    assert run(f"stream-clicks --clicks ~/web --sink ~/once --once --count-store ONCE {state}") == 0
     assert run(f"archive --log ~/web --output ~/archive {state}") == 0
     assert as_dict(FolderSink(spark, tmp_path / "counts").latest("msg_key")) == {"a": 1}
-    assert spark.read.parquet(f"{tmp_path}/archive").count() == 2
+    assert as_dict(FolderSink(spark, tmp_path / "once").latest("msg_key")) == {"a": 2}
+    assert spark.read.parquet(f"{tmp_path}/archive").count() == 3

@@ -11,7 +11,7 @@ from tallylog.errors import StateMismatchError
 from tallylog.plans.clicks import valid_clicks_stream
 from tallylog.streaming.archive import ArchiveJob
 from tallylog.streaming.count_store import CountStore
-from tallylog.streaming.counting import CountJob
+from tallylog.streaming.counting import CountJob, CountOnceJob
 from tallylog.streaming.replay import Replay
 from tallylog.streaming.sinks import FolderSink
 from tallylog.streaming.table_store import SNAPSHOT_SETTING, TableStore
@@ -61,13 +61,16 @@ def test_counts_publish_only_what_changed_and_keep_their_history(spark, app, inb
     assert spark.conf.getAll == settings
 
 
-def test_a_record_counts_once_across_batches_and_restarts(app, inbox, sink):
-    click = record(0, 0, "a", "/")
-    for batch in ([click] * 3, [click, click._replace(part_no=1)], [click]):
+def test_a_record_counts_once_across_batches_restarts_and_crashes(app, inbox, sink):
+    clicks = [record(seq, 0, "a", "/") for seq in (0, 1, 63, 64, -1, 2**40 + 63)]
+    elsewhere = clicks[0]._replace(part_no=1, msg_key="b")
+    for batch in (clicks[::2] * 3, [*clicks[1:], elsewhere], clicks):
         inbox.send(batch)
-        job = CountJob(app, inbox.stream, sink, "COUNTS", once=True)
+        job = CountOnceJob(app, inbox.stream, sink, seen_store="S", handoff="H", count_store="C")
         job.drain()
-    assert as_dict(sink.latest("msg_key")) == as_dict(job.counts.contents()) == {"a": 2}
+        forget_last_commit(job.stages[0])
+    assert as_dict(sink.latest("msg_key")) == as_dict(job.counts.contents()) == {"a": 6, "b": 1}
+    assert job.seen.contents().count() == 5
 
 
 def test_updates_of_newer_state_come_after_those_of_older_state(app, inbox, sink):
@@ -166,7 +169,7 @@ def test_the_archive_holds_each_row_as_often_as_it_came(app, inbox, tmp_path):
 
 def test_a_replay_releases_upserts_by_effective_time_and_removes_its_copy(spark, app):
     logs = (frame(spark, STORY_BOOKINGS), frame(spark, STORY_REFERENCES))
-    with Replay.in_time_order(*logs, [at(3), at(4), at(12)], since=at(2)) as replay:
+    with Replay.in_time_order(*logs, [at(3), at(4), at(12)]) as replay:
         job = UpsertJob(app, replay.streams[1], "TABLE")
         tables = []
         for _ in replay:
