@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ _READ_OPTIONS = {
 }
 _BLANK = r"\A[ \t\r\n]*\z"
 _NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
-_INVALID_RECORD = "Invalid record at partition "
+_INVALID_RECORD = "Invalid record at partition %s, offset %s: %s"
 
 # Characters that consumers expect as \u escapes: those unsafe in HTML, and the two line separators.
 _ALWAYS_ESCAPED = "&'<=>\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
@@ -121,7 +122,7 @@ class RecordFormat:
 
 def fail_on_invalid(parsed: DataFrame) -> DataFrame:
     """Make any action on parsed rows fail at an invalid one, whichever columns it reads."""
-    message = F.format_string(_INVALID_RECORD + "%d, offset %d: %s", "part_no", "seq", "reason")
+    message = F.format_string(_INVALID_RECORD, "part_no", "seq", "reason")
     return parsed.where(F.assert_true(F.col("reason").isNull(), message).isNull())
 
 
@@ -131,10 +132,10 @@ def reporting_invalid_records() -> Iterator[None]:
     try:
         yield
     except PySparkException as error:
-        _, found, rest = str(error).partition(_INVALID_RECORD)
+        found = re.search(_INVALID_RECORD.replace("%s", r"-?\w+"), str(error))
         if not found:
             raise
-        raise InvalidRecordError(found + rest.splitlines()[0].split(" SQLSTATE")[0]) from error
+        raise InvalidRecordError(found[0]) from error
 
 
 def _with_raw(log: DataFrame, parsed: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from tallylog.sources.tables import spread
 
 _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
+_FILTER_ADDRESS_BITS = 22
 
 # Within one key and instant, table entries are placed before facts.
 _ENTRY, _FACT = 0, 1
@@ -102,23 +103,26 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     This is for aggregates with a row per log partition, whose size Catalyst cannot foresee.
     """
-    small = _small_copy(table)
-    return table if small is None else F.broadcast(small)
-
+    head = table.limit(_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > _BROADCAST_ROWS or head.nbytes > _BROADCAST_BYTES:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
-def narrow_if_few(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """At least the rows with a ``wanted`` key, and hardly any others if those keys prove few."""
-    few = _small_copy(wanted.select(F.xxhash64(key).alias("_wanted")))
-    if few is None:
-        return rows
-    return rows.join(F.broadcast(few), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
+def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without shuffling ``rows``, keep all that have a ``wanted`` key, and few of the others.
 
-def _small_copy(table: DataFrame) -> DataFrame | None:
-    head = table.limit(_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > _BROADCAST_ROWS or head.nbytes > _BROADCAST_BYTES:
-        return None
-    return table.sparkSession.createDataFrame(head, table.schema)
+    The keys go into a blocked Bloom filter, a table of at most 2**22 words, so its broadcast is
+    bounded however many there are. Of the other rows, about 1% get through at ten million keys and
+    10% at fifty million.
+    """
+    _require_one_key_type(rows, wanted, key)
+    hashed = f"xxhash64(`{key}`)"
+    word = F.shiftrightunsigned(F.expr(hashed), 64 - _FILTER_ADDRESS_BITS)
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def _prepared(facts: DataFrame, prepare: RowWise) -> DataFrame:
@@ -129,7 +133,7 @@ def _require_one_key_type(facts: DataFrame, table: DataFrame, key: str) -> None:
     # Equal values of different types hash differently, so they would be sliced differently.
     own, other = (side.schema[key].dataType.simpleString() for side in (facts, table))
     if own != other:
-        raise TypeError(f"The key is {own} in the facts but {other} in the table; cast one of them")
+        raise TypeError(f"The key is {own} on one side but {other} on the other; cast one of them")
 
 
 def _plan_time_slices(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import utc_day
-from tallylog.operators.joins import narrow_if_few
+from tallylog.operators.joins import narrow
 from tallylog.operators.upserts import effects, fold, keyed, periods
 from tallylog.plans.deployment import Deployment
 from tallylog.sources.tables import read_table
@@ -54,7 +54,7 @@ def split_reference_keys(spark: SparkSession, tables: str) -> DataFrame:
     log = keyed(read_table(spark, tables, "item_ref_log"))
     keys = log.groupBy("msg_key").agg((F.min("part_no") < F.max("part_no")).alias("is_split"))
     endings = (
-        narrow_if_few(log, keys.where("is_split"), "msg_key")
+        narrow(log, keys.where("is_split"), "msg_key")
         .groupBy("msg_key", "part_no")
         .agg(
             F.count_distinct("seq").alias("records"),

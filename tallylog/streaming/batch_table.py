@@ -58,9 +58,9 @@ class BatchTable:
             return empty_table(spark, schema)
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: str) -> DataFrame:
         """The rows as a stream, which takes batches whole, with the column ``batch`` added."""
-        reader = self.folder.spark.readStream.schema(self._schema_with_batch)
+        reader = self.folder.spark.readStream.schema(self._schema_with_batch).options(**options)
         return reader.parquet(self.folder.create().path)
 
     def _batch(self, batch: int) -> Folder:

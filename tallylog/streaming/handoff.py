@@ -39,9 +39,11 @@ class Handoff(BatchTable):
         )
         super().__init__(self.state.folder / "records", schema)
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: str) -> DataFrame:
         """The records as a stream, whose query reports the oldest batch that it has last taken."""
-        return super().stream().observe(self.state.identity, F.min("batch").alias("oldest"))
+        # An old batch may be purged while the folder is being listed.
+        records = super().stream(ignoreMissingFiles="true", **options)
+        return records.observe(self.state.identity, F.min("batch").alias("oldest"))
 
     def purge(self, query: StreamingQuery) -> None:
         """If ``query`` reads this hand-off, remove this run's batches that it has left behind."""

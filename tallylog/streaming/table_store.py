@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylog.errors import StateMismatchError
+from tallylog.operators.joins import narrow
 from tallylog.operators.upserts import LOG_ORDER, fold, keyed, last_records
 from tallylog.streaming.application import Application, NamedState
 from tallylog.streaming.batch_table import BatchTable
@@ -18,8 +19,6 @@ from tallylog.streaming.batch_table import BatchTable
 SNAPSHOT_SETTING = "spark.tallylog.tableStore.snapshotEvery"
 
 _SEED_BATCH = -1
-# Up to this many rows, their key hashes (8 bytes each) are broadcast to narrow the stored table.
-_MAX_PROBE_ROWS = 4_000_000
 
 
 class TableStore:
@@ -97,12 +96,15 @@ class TableStore:
         return self._snapshots.read(base).unionByName(self._changelog.read(later)).drop("batch")
 
     def records_for(self, rows: DataFrame, before: int) -> DataFrame:
-        """The :meth:`records` ahead of a batch, for at least the keys of ``rows``."""
+        """The :meth:`records` ahead of a batch, for at least the keys of ``rows``.
+
+        A table larger than ``rows`` is filtered as it is read, so that a batch does not have to
+        shuffle all of it.
+        """
         records = self.records(before - 1)
-        if not any(self._parts(before - 1)) or rows.count() > _MAX_PROBE_ROWS:
-            return records
-        wanted = rows.select(F.xxhash64("msg_key").alias("_wanted"))
-        return records.join(F.broadcast(wanted), F.xxhash64("msg_key") == F.col("_wanted"), "semi")
+        if any(self._parts(before - 1)) and records.count() > rows.count():
+            return narrow(records, rows, "msg_key")
+        return records
 
     def contents(self, upto: int | None = None) -> DataFrame:
         """The table as saved now, or as it was after batch ``upto``."""

@@ -7,6 +7,7 @@ from itertools import chain
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallylog.errors import InvalidRecordError
@@ -85,6 +86,11 @@ def test_other_failures_are_not_reported_as_invalid_records(spark):
     assert not isinstance(raised.value, InvalidRecordError)
 
 
+def test_an_error_that_only_quotes_the_plan_is_not_an_invalid_record(spark):
+    with pytest.raises(AnalysisException), reporting_invalid_records():
+        fail_on_invalid(parse(spark, ["{}"])).select("no_such_column")
+
+
 def test_field_names_are_top_level_decoded_and_distinct(spark):
     named = BOOKING.with_field_names(log_of(spark, ["{a:1, 'b':{c:2}, '\\u0061':null}"]))
     assert tuples(named.select("field_names")) == [(["a", "b"],)]

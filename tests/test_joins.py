@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylog.operators import joins
 from tallylog.operators.counts import count_by
 from tallylog.operators.enrich import enrich
-from tallylog.operators.joins import as_of_join, lookup_join, next_change_join
+from tallylog.operators.joins import as_of_join, lookup_join, narrow, next_change_join
 from tallylog.operators.upserts import effects, fold, periods
 from tallylog.plans.item_counts import deliveries_per_item_batch, item_count_updates
 from tallylog.plans.lookups import dropped_bookings, enrich_bookings_fixed_table
@@ -139,7 +139,7 @@ def test_enrich_takes_filter_key_and_joiner_from_the_caller(spark):
 def test_keys_of_different_types_are_refused(spark):
     log = frame(spark, [record(0, 0, "1", "v")])
     narrow, wide = (log.withColumn("msg_key", F.lit(1).cast(kind)) for kind in ("int", "long"))
-    with pytest.raises(TypeError, match="int in the facts but bigint in the table"):
+    with pytest.raises(TypeError, match="int on one side but bigint on the other"):
         as_of_join(narrow, wide, "msg_key", "found")
     with pytest.raises(TypeError):
         lookup_join(narrow, wide, "msg_key")
@@ -153,7 +153,14 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch, capsys, b
         joins.broadcast_if_small(keys).explain(extended=True)
         return "broadcast" in capsys.readouterr().out
 
-    assert is_marked() and joins.narrow_if_few(spark.range(50), keys, "id").count() == 10
+    assert is_marked()
     monkeypatch.setattr(joins, bound, 9)
-    assert not is_marked() and joins.narrow_if_few(spark.range(50), keys, "id").count() == 50
+    assert not is_marked()
     assert joins.broadcast_if_small(keys).count() == 10
+
+
+def test_narrowing_keeps_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(0, 2_000_000, 4)
+    kept = narrow(spark.range(2_000_000), wanted.union(wanted), "id")
+    assert kept.where("id % 4 = 0").count() == 500_000
+    assert kept.where("id % 4 > 0").count() < 1_500
