@@ -19,22 +19,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.errors import TallylogError
+from tallylog.operators.counts import decode_counts
 from tallylog.plans import catalog
 from tallylog.plans.bookings import BOOKING
 from tallylog.plans.clicks import CLICK_STORE, COUNT_ONCE_NAMES
 from tallylog.plans.item_counts import count_deliveries
 from tallylog.plans.live_counts import NAMES, deliveries_job
 from tallylog.plans.migration import migrate_state
+from tallylog.plans.published_counts import LAST_COUNT_STORE
 from tallylog.plans.saved_state import SavedState
 from tallylog.session import build_session
 from tallylog.sources.output import Output
-from tallylog.sources.topics import read_log, stream_log
+from tallylog.sources.topics import read_log, stream_binary_log, stream_log
 from tallylog.streaming.application import Application
 from tallylog.streaming.archive import ArchiveJob
 from tallylog.streaming.counting import CountJob, CountOnceJob
 from tallylog.streaming.enrichment import Names
 from tallylog.streaming.job import Job
 from tallylog.streaming.sinks import FolderSink, Sink, sink_at
+from tallylog.streaming.tables import DropAlertJob
 
 # The topics that existing producers and consumers use, by the option that they stand in for.
 DELIVERY_TOPICS = {
@@ -123,6 +126,13 @@ def _stream_clicks(args: Namespace) -> None:
     _operate(job, args)
 
 
+def _watch_counts(args: Namespace) -> None:
+    """Follow a binary log of counts, and append an alert to OUTPUT whenever one falls."""
+    app = _application(args)
+    counts = decode_counts(stream_binary_log(app.spark, args.counts, **dict(args.source_option)))
+    _operate(DropAlertJob(app, counts, FolderSink(app.spark, args.output), args.name), args)
+
+
 def _archive(args: Namespace) -> None:
     """Append a log, unchanged, to a table divided by day."""
     _operate(ArchiveJob(_application(args), _stream(args, args.log), args.output, args.name), args)
@@ -263,6 +273,12 @@ def _parser() -> ArgumentParser:
     clicks.add_argument("--keep", metavar="SQL", help="which clicks are valid")
     clicks.add_argument("--once", action="store_true", help="count copies of a record once")
 
+    watch = command("watch-counts", _watch_counts)
+    _add_locations(watch, {"counts": DELIVERY_TOPICS["sink"]})
+    _add_folders(watch, "output")
+    _add_streaming(watch)
+    watch.add_argument("--name", default=LAST_COUNT_STORE, help="the name of its store")
+
     archive = command("archive", _archive)
     _add_locations(archive, {"log": DELIVERY_TOPICS["bookings"]})
     _add_folders(archive, "output")

@@ -15,6 +15,8 @@ from tallylog.sources.tables import POSITION, read_table
 from tallylog.streaming.replay import Replay
 from tallylog.streaming.tables import DropAlertJob
 
+LAST_COUNT_STORE = "LAST_COUNT_STORE"
+
 _AS_ITEM_COUNTS = {"msg_key": "item", "msg_value": "n"}
 
 
@@ -58,6 +60,6 @@ def count_drop_alerts_stream(
     log = read_table(spark, tables, "published_counts")
     with Replay.in_order_of(log, F.col("seq"), runs) as replay:
         counts = decode_counts(*replay.streams)
-        replay.run(DropAlertJob(site.app, counts, alerts, "LAST_COUNT_STORE"))
+        replay.run(DropAlertJob(site.app, counts, alerts, LAST_COUNT_STORE))
     raised = alerts.read().withColumnsRenamed(_AS_ITEM_COUNTS)
     return raised.select(*POSITION, "item", "previous_n", "n")

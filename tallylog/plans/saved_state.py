@@ -154,16 +154,19 @@ def reprocess_history_to_commits(
 
     The table ``cuts`` records the position used in each partition; null means that none was saved.
     """
-    out = Output(spark, output)
-    cuts = committed_cuts(read_table(spark, tables, "offset_commits"))
-    logs = {name: read_table(spark, tables, name) for name in ("booking_log", "item_ref_log")}
-    consumed = (
-        mark_consumed(log, cuts, name).where("consumed").drop("consumed")
-        for name, log in logs.items()
-    )
-    partitions = stack_positions(logs).select(*PARTITION).distinct()
-    out.save(_CUTS, partitions.join(cuts, PARTITION, "left"))
-    return SavedState.recompute(*consumed, out).as_rows()
+    return _recompute_to_commits(spark, tables, Output(spark, output)).as_rows()
+
+
+def deliveries_resume_from_commits(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
+    """Recompute the lost stores up to the saved read positions, and go live on the rest."""
+    site = Deployment(spark, output, APP_ID)
+    recomputed = _recompute_to_commits(spark, tables, site.out)
+    job = deploy(site, stream_inputs(spark, tables))
+    recomputed.seed(job)
+    job.drain()
+    return beside_earlier(site.updates.latest("item"), recomputed.counts, "n_at_commits")
 
 
 def backfill_then_stream(
@@ -186,6 +189,18 @@ def backfill_then_stream(
     return beside_earlier(site.updates.latest("item"), backfilled.counts, "n_backfilled")
 
 
+def _recompute_to_commits(spark: SparkSession, tables: str, out: Output) -> SavedState:
+    cuts = committed_cuts(read_table(spark, tables, "offset_commits"))
+    logs = {name: read_table(spark, tables, name) for name in ("booking_log", "item_ref_log")}
+    partitions = stack_positions(logs).select(*PARTITION).distinct()
+    used = out.save(_CUTS, partitions.join(cuts, PARTITION, "left"))
+    consumed = (
+        mark_consumed(log, cuts, name).where("consumed").drop("consumed")
+        for name, log in logs.items()
+    )
+    return replace(SavedState.recompute(*consumed, out), cuts=used)
+
+
 def _batch_no(ends: Sequence[int | None]) -> Column:
     """Number a store's batches by period. A period that brought the store nothing has no batch."""
     passed = (F.lit(True) if end is None else F.col("batch") > end for end in ends)

@@ -1,5 +1,6 @@
 """DuckDB SQL that states the results of :mod:`tallylog.plans.saved_state`."""
 
+from tallylog.plans.bookings_sql import BOOKINGS
 from tallylog.plans.log_health_sql import CUTS
 from tallylog.plans.lookups_sql import LOOKUP
 from tallylog.plans.upgrades_sql import counts_around
@@ -29,6 +30,30 @@ SELECT * FROM (
     WITH booking_log AS (FROM consumed_bookings), item_ref_log AS (FROM consumed_references)
     SELECT * FROM ({STORE_CONTENTS}))"""
 
+COUNTS_AROUND_COMMITS = f"""
+WITH {CUTS}, {BOOKINGS},
+stored AS (
+    SELECT * FROM ({_consumed("item_ref_log")})
+    QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY seq DESC, part_no DESC) = 1),
+later AS (
+    SELECT * FROM (
+        SELECT *, max(ts) OVER (PARTITION BY msg_key ORDER BY seq, part_no) AS effective_ts
+        FROM item_ref_log ANTI JOIN ({_consumed("item_ref_log")}) USING (part_no, seq))
+    QUALIFY row_number() OVER (
+        PARTITION BY msg_key, effective_ts ORDER BY seq DESC, part_no DESC) = 1),
+pending AS (FROM bookings ANTI JOIN ({_consumed("booking_log")}) USING (part_no, seq)),
+parts AS (
+    SELECT state_key AS item, n AS earlier, n FROM ({STORE_CONTENTS_AT_COMMITS}) WHERE n > 0
+    UNION ALL
+    SELECT CASE WHEN l.seq IS NULL THEN s.msg_value
+                WHEN s.seq IS NULL OR (l.seq, l.part_no) > (s.seq, s.part_no) THEN l.msg_value
+                ELSE s.msg_value END, 0, 1
+    FROM pending b
+    ASOF LEFT JOIN later l ON b.delivery_id = l.msg_key AND b.ts >= l.effective_ts
+    LEFT JOIN stored s ON b.delivery_id = s.msg_key)
+SELECT item, CAST(sum(earlier) AS BIGINT) AS n_at_commits, CAST(sum(n) AS BIGINT) AS n
+FROM parts WHERE item IS NOT NULL GROUP BY item"""
+
 STORE_CHANGES = f"""
 WITH {LOOKUP},
 entries AS (

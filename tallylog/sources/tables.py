@@ -17,12 +17,13 @@ ENVELOPE = (*POSITION, "msg_key", "msg_value")
 
 _POSITION = "part_no BIGINT, seq BIGINT, ts TIMESTAMP"
 TEXT_LOG = f"{_POSITION}, msg_key STRING, msg_value STRING"
+BINARY_LOG = f"{_POSITION}, msg_key BINARY, msg_value BINARY"
 
 SCHEMAS = {
     "booking_log": TEXT_LOG,
     "item_ref_log": TEXT_LOG,
     "click_log": TEXT_LOG,
-    "published_counts": f"{_POSITION}, msg_key BINARY, msg_value BINARY",
+    "published_counts": BINARY_LOG,
     "store_changelog": f"store STRING, {_POSITION}, msg_key STRING, msg_value BINARY",
     "handoff_log": f"stage STRING, {_POSITION}, msg_key STRING, msg_value BINARY",
     "store_backup": (

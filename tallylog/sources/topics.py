@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.functions.binary import decode_text
-from tallylog.sources.tables import TEXT_LOG, stream_files
+from tallylog.sources.tables import BINARY_LOG, ENVELOPE, TEXT_LOG, stream_files
 
 _SCHEME = "kafka://"
 
@@ -39,12 +39,13 @@ class Topic:
         return self._options(subscribe=self.name, startingOffsets="earliest", minPartitions=tasks)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All that the topic holds now, as a text log."""
-        return as_log(spark.read.load(format=self.connector, **self.read_options(spark)))
+        """All that the topic holds now, as a binary log."""
+        return _in_envelope(spark.read.load(format=self.connector, **self.read_options(spark)))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic as a streaming text log."""
-        return as_log(spark.readStream.load(format=self.connector, **self.read_options(spark)))
+        """The topic as a streaming binary log."""
+        records = spark.readStream.load(format=self.connector, **self.read_options(spark))
+        return _in_envelope(records)
 
     def append(self, records: DataFrame) -> None:
         """Send binary ``msg_key`` and ``msg_value``, at least once."""
@@ -55,26 +56,32 @@ class Topic:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
 
-def as_log(records: DataFrame) -> DataFrame:
-    """Put the connector's records into the log envelope, reading keys and values as UTF-8."""
-    return records.select(
-        F.col("partition").cast("long").alias("part_no"),
-        F.col("offset").alias("seq"),
-        F.col("timestamp").alias("ts"),
-        decode_text("key").alias("msg_key"),
-        decode_text("value").alias("msg_value"),
-    )
-
-
 def read_log(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """The text log in a topic (``kafka://...``) or in Parquet files."""
     if topic := Topic.at(location, **options):
-        return topic.read(spark)
+        return as_text(topic.read(spark))
     return spark.read.schema(TEXT_LOG).options(**options).parquet(location)
 
 
 def stream_log(spark: SparkSession, location: str, **options: str) -> DataFrame:
     """Like :func:`read_log`, as a stream."""
+    if topic := Topic.at(location, **options):
+        return as_text(topic.stream(spark))
+    return stream_files(spark, location, TEXT_LOG, **options)
+
+
+def stream_binary_log(spark: SparkSession, location: str, **options: str) -> DataFrame:
+    """Like :func:`stream_log`, for a log whose keys and values are bytes."""
     if topic := Topic.at(location, **options):
         return topic.stream(spark)
-    return stream_files(spark, location, **options)
+    return stream_files(spark, location, BINARY_LOG, **options)
+
+
+def as_text(log: DataFrame) -> DataFrame:
+    """A binary log with its keys and values read as UTF-8."""
+    return log.withColumns({name: decode_text(name) for name in ("msg_key", "msg_value")})
+
+
+def _in_envelope(records: DataFrame) -> DataFrame:
+    partition = F.col("partition").cast("long")
+    return records.select(partition, "offset", "timestamp", "key", "value").toDF(*ENVELOPE)

@@ -102,3 +102,22 @@ def test_stream_clicks_and_archive(spark, run, tmp_path):
     assert as_dict(FolderSink(spark, tmp_path / "counts").latest("msg_key")) == {"a": 1}
     assert as_dict(FolderSink(spark, tmp_path / "once").latest("msg_key")) == {"a": 2}
     assert spark.read.parquet(f"{tmp_path}/archive").count() == 3
+
+
+def test_an_archive_can_be_counted_again(spark, run, tmp_path):
+    state = "--app-id archiver --state-dir ~/state --drain"
+    assert run(f"archive --log ~/in/booking_log.parquet --output ~/archive {state}") == 0
+    inputs = "--bookings ~/archive --references ~/in/item_ref_log.parquet"
+    assert run(f"count-deliveries {inputs} --output ~/out") == 0
+    assert run(f"stream-deliveries {inputs} --sink ~/counts --strict {state}") == 0
+    assert as_dict(spark.read.parquet(f"{tmp_path}/out/item_counts")) == STORY_COUNTS
+    assert as_dict(FolderSink(spark, tmp_path / "counts").latest("item")) == STORY_COUNTS
+
+
+def test_watch_counts(spark, run, tmp_path):
+    log = [record(seq, 0, b"winter", n.to_bytes(8)) for seq, n in enumerate([200, 201, 1])]
+    write_tables(tmp_path / "published", published_counts=log)
+    state = "--app-id watch --state-dir ~/state --drain"
+    assert run(f"watch-counts --counts ~/published --output ~/alerts {state}") == 0
+    alerts = spark.read.parquet(f"{tmp_path}/alerts").select("msg_key", "previous_n", "msg_value")
+    assert tuples(alerts) == [("winter", 201, 1)]

@@ -80,6 +80,7 @@ STATEMENTS = {
     saved_state.state_store_export: saved_state_sql.STORE_CONTENTS,
     saved_state.state_change_history: saved_state_sql.STORE_CHANGES,
     saved_state.reprocess_history_to_commits: saved_state_sql.STORE_CONTENTS_AT_COMMITS,
+    saved_state.deliveries_resume_from_commits: saved_state_sql.COUNTS_AROUND_COMMITS,
     saved_state.backfill_then_stream: saved_state_sql.COUNTS_AROUND_BACKFILL,
     changelogs.changelog_migrate: changelogs_sql.MIGRATED_CHANGELOG,
     changelogs.changelog_rebuild: changelogs_sql.REBUILT_STORES,

@@ -14,7 +14,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tallylog.sources.topics import Topic
+from tallylog.sources.topics import Topic, as_text
 from tallylog.streaming.counting import CountJob
 from tallylog.streaming.sinks import FolderSink, TopicSink, sink_at
 from tests.support import START, as_dict, tuples
@@ -95,8 +95,9 @@ def test_from_topic_to_topic(spark, app, connector, tmp_path):
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "in" / "0.parquet")
     source, target = (Topic(str(tmp_path), name, connector=connector) for name in ("in", "out"))
 
-    assert tuples(source.read(spark))[1] == (3, 1, START, "é", "/")
-    with CountJob(app, source.stream(spark), TopicSink(target), "COUNTS").running() as job:
+    assert tuples(as_text(source.read(spark)))[1] == (3, 1, START, "é", "/")
+    clicks = as_text(source.stream(spark))
+    with CountJob(app, clicks, TopicSink(target), "COUNTS").running() as job:
         job.catch_up()
     published = pq.read_table(tmp_path / "out", columns=["key", "value"])
     assert as_dict(published) == {
