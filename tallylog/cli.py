@@ -78,7 +78,7 @@ def _list_jobs(_: Namespace) -> None:
 
 
 def _run(args: Namespace) -> None:
-    """Run a job over a folder of stored tables, and write what it returns to OUTPUT/result."""
+    """Run a job over a folder of stored tables, writing below OUTPUT, and show its result."""
     job = catalog.JOBS.get(args.job)
     if job is None:
         raise TallylogError(f"There is no job {args.job}; see `tallylog jobs`")
@@ -86,7 +86,10 @@ def _run(args: Namespace) -> None:
     if "output" in inspect.signature(job).parameters:
         settings["output"] = args.output
     spark = _session()
-    Output(spark, args.output).save("result", job(spark, args.tables, **settings)).show()
+    result = job(spark, args.tables, **settings)
+    if args.save_result or "output" not in settings:
+        result = Output(spark, args.output).save("result", result)
+    result.show()
 
 
 def _count_deliveries(args: Namespace) -> None:
@@ -245,6 +248,11 @@ def _parser() -> ArgumentParser:
     run = command("run", _run)
     run.add_argument("job")
     _add_folders(run, "tables", "output")
+    run.add_argument(
+        "--save-result",
+        action="store_true",
+        help="write OUTPUT/result even if the job writes tables of its own",
+    )
     _add_pairs(run, "--set", "a job's setting: ISO times, spans in hours, lists with commas")
 
     batch = command("count-deliveries", _count_deliveries)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column slows down planning in each micro-batch.
@@ -15,11 +16,13 @@ DEFAULTS = {
     # Micro-batches and restarted queries run the same plans, and can share their compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Caches here last for two or three passes, which does not repay compressing them.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # The default INT96 has no min/max statistics, so filters on ts could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_CHANGING_SETTINGS = threading.Lock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -33,4 +36,22 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     No result depends on these settings: every job also runs on a session of the caller's own.
     """
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply defaults while a query or cache copies the session's settings, then take them back."""
+    with _CHANGING_SETTINGS:
+        missing = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in missing:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylog.errors import TallylogError
-from tallylog.session import is_local
+from tallylog.session import is_local, unless_set
 from tallylog.sources.files import Folder, PrivateFolder
 
 
@@ -40,7 +40,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a ``with`` block. Lost blocks are recomputed from lineage."""
-    rows.persist()
+    # Two or three passes do not repay compressing the cache.
+    with unless_set(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

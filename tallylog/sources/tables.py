@@ -34,6 +34,9 @@ SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, props STRING",
 }
 
+# By default Spark silently skips a file that turns up a week older than the newest one.
+_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read ``<tables>/<name>.parquet``, a file or a folder of files."""
@@ -53,8 +56,7 @@ def stream_files(
         # The file source takes only folders and patterns.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **options}).parquet(path)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylog.errors import StateLossError
 from tallylog.functions.json_records import reporting_invalid_records
-from tallylog.session import is_local
+from tallylog.session import is_local, unless_set
 from tallylog.sources.files import Folder
 from tallylog.streaming.application import NamedState
 from tallylog.streaming.handoff import Handoff
@@ -30,7 +30,6 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.pollingDelay": "1s",
 }
 _AT_ONCE = "0 seconds"
-_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,7 @@ class Stage:
             # Spark would begin again at batch 0, whose output counts as written already.
             raise StateLossError(f"{self.state.name} has lost its checkpoint. Give it a new name.")
         writer = self.writer.queryName(self.state.identity).trigger(**trigger)
-        with _unless_set(checkpoint.spark, {**_QUERY_SETTINGS, **_local_settings(checkpoint)}):
+        with unless_set(checkpoint.spark, {**_QUERY_SETTINGS, **_local_settings(checkpoint)}):
             query = writer.start(checkpointLocation=checkpoint.path)
         started.create()
         return query
@@ -153,17 +152,3 @@ def _local_settings(checkpoint: Folder) -> dict[str, str]:
             f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
         )
     return settings
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply defaults while a query copies the session's settings, then take them back."""
-    with _STARTING:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in missing:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)

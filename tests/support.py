@@ -140,7 +140,7 @@ class Inbox:
         name = f"{uuid.uuid4().hex}.parquet"
         hidden = Path(self.path, f"_{name}")
         pq.write_table(to_arrow(rows, self.schema), hidden)
-        hidden.rename(hidden.with_name(name))
+        return hidden.rename(hidden.with_name(name))
 
 
 def forget_last_commit(stage):

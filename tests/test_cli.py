@@ -40,8 +40,14 @@ def test_count_deliveries(spark, run, tmp_path):
     assert as_dict(spark.read.parquet(f"{tmp_path}/out/item_counts")) == STORY_COUNTS
 
 
+def test_run_saves_the_result_of_a_job_that_writes_nothing(spark, run, tmp_path):
+    assert run("run item_ref_latest --tables ~/in --output ~/o") == 0
+    saved = spark.read.parquet(f"{tmp_path}/o/result").select("delivery_id", "item")
+    assert as_dict(saved) == {"D1": "summer", "D3": "summer"}
+
+
 def test_run_passes_settings(spark, run, tmp_path):
-    redrive = "run dropped_booking_redrive --tables ~/in --output ~/o"
+    redrive = "run dropped_booking_redrive --tables ~/in --output ~/o --save-result"
     for hours, recovered in [("1", [(0,)]), ("0.0001", [])]:
         assert run(f"{redrive} --set grace={hours}") == 0
         assert tuples(spark.read.parquet(f"{tmp_path}/o/result").select("seq")) == recovered

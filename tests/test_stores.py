@@ -1,5 +1,6 @@
 """Count stores, table stores, sinks, replays and the smaller streaming jobs."""
 
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -61,6 +62,15 @@ def test_counts_publish_only_what_changed_and_keep_their_history(spark, app, inb
     assert spark.conf.getAll == settings
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_counted(app, inbox, sink):
+    job = CountJob(app, inbox.stream, sink, "COUNTS")
+    inbox.send([record(0, 0, "a", "/")])
+    job.drain()
+    os.utime(inbox.send([record(1, 0, "a", "/")]), (10**9, 10**9))
+    job.drain()
+    assert as_dict(sink.latest("msg_key")) == {"a": 2}
+
+
 def test_a_record_counts_once_across_batches_restarts_and_crashes(app, inbox, sink):
     clicks = [record(seq, 0, "a", "/") for seq in (0, 1, 63, 64, -1, 2**40 + 63)]
     elsewhere = clicks[0]._replace(part_no=1, msg_key="b")
