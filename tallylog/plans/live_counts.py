@@ -151,7 +151,7 @@ def staged_item_counts_stream(
     site = Deployment(spark, output, APP_ID)
     with Replay.in_time_order(*read_inputs(spark, tables), 2) as replay:
         job = deploy(site, replay.streams, carry=BOOKING.columns)
-        with Job([job.rekey_stage, job.lookup_stage]).running() as upstream:
+        with Job([job.intake.stage, job.lookup_stage]).running() as upstream:
             for _ in replay:
                 upstream.catch_up()
                 job.count_stage.drain()

@@ -87,9 +87,10 @@ class SavedState:
         job.table.seed(self.references)
         job.counts.seed(self.counts)
         if self.offsets is not None:
-            job.continue_from(self.offsets)
+            job.intake.continue_from(self.offsets)
         if self.cuts is not None:
-            job.skip_below(self.cuts.withColumn("is_fact", F.col("log_name") == "booking_log"))
+            is_fact = F.col("log_name") == "booking_log"
+            job.intake.skip_below(self.cuts.withColumn("is_fact", is_fact))
 
     def require_held_by(self, job: EnrichCountJob) -> None:
         """Raise ``StateLossError`` unless a seeded job, before any input, holds just this state."""

@@ -17,24 +17,18 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tallylog.functions.json_records import RecordFormat, fail_on_invalid
-from tallylog.operators.enrich import Joiner, enrich, rekey
-from tallylog.operators.upserts import keyed
-from tallylog.sources.files import Folder
-from tallylog.sources.scratch import cached
-from tallylog.sources.tables import ENVELOPE, POSITION, spread
+
+from tallylog.functions.json_records import RecordFormat
+from tallylog.operators.enrich import Joiner, enrich
+from tallylog.sources.tables import ENVELOPE
 from tallylog.streaming.application import Application
-from tallylog.streaming.batch_table import BatchTable
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.handoff import Handoff
+from tallylog.streaming.intake import Intake
 from tallylog.streaming.job import Job, Stage, side_by_side
 from tallylog.streaming.sinks import FolderSink, Sink
 from tallylog.streaming.table_store import TableStore
 
-_CUTS = "is_fact BOOLEAN, part_no BIGINT, cut_seq BIGINT"
-
 
 @dataclass(frozen=True)
 class Names:
@@ -63,8 +57,7 @@ class EnrichJob(Job):
     """The first two stages, which leave the matched facts in the table ``enriched``.
 
     ``keep`` filters raw facts, and may be edited between runs. Invalid payloads go to
-    ``quarantine``; without one the job is strict and stops at the first, before its batch has any
-    effect. Without ``upserts``, the table stays as it was seeded.
+    ``quarantine``; without one the job is strict. Without ``upserts``, the table stays as seeded.
     """
 
     def __init__(
@@ -80,81 +73,39 @@ class EnrichJob(Job):
     ):
         roles = {role: name for role, name in asdict(names).items() if role != "count_store"}
         names = Names(**app.resolve_names(roles, f"{keep} {lookup.key}"))
-        self._lookup = lookup
-        self._payload = lookup.payload.only(lookup.key, *lookup.carry)
-        self._fact_columns = [*POSITION, *(c for c in self._payload.columns if c in lookup.carry)]
-
-        # Upserts pass through the hand-off too. Read by the lookup directly, they would overtake
-        # the facts whenever the first stage is behind or has failed.
-        inputs = _tagged(facts if keep is None else facts.where(keep), is_fact=True)
-        if upserts is not None:
-            inputs = inputs.union(_tagged(upserts, is_fact=False))
-        parsed = self._parse(inputs)
-        rekeyed = self._rekey(parsed).schema
-        joined = lookup.joiner(F.struct(*self._fact_columns), F.col("msg_value"))
-        enriched = parsed.select(joined).schema[0].dataType
-
-        self.rekeyed = Handoff(app, names.join_handoff, rekeyed, key=lookup.key)
-        self.table = TableStore.declare(app, names.table_store, rekeyed, self.rekeyed.state)
+        self._joiner = lookup.joiner
+        self.intake = Intake(
+            app,
+            names.join_handoff,
+            facts if keep is None else facts.where(keep),
+            upserts,
+            payload=lookup.payload,
+            key=lookup.key,
+            carry=lookup.carry,
+            quarantine=quarantine,
+        )
+
+        rekeyed = self.intake.handoff
+        records = rekeyed.stream()
+        joined = lookup.joiner(F.struct(*self.intake.fact_columns), F.col("msg_value"))
+        enriched = records.select(joined).schema[0].dataType
+        self.table = TableStore.declare(app, names.table_store, rekeyed.schema, rekeyed.state)
         self.enriched = Handoff(app, names.group_handoff, enriched, written_by=self.table.state)
-        rejected = parsed.select(*ENVELOPE, "reason").schema
-        self._rejects = quarantine and quarantine.table(self.rekeyed.state, rejected)
-        self._cuts = BatchTable(self.rekeyed.state.folder / "cuts", StructType.fromDDL(_CUTS))
 
-        arrivals = self.rekeyed.stream().select("batch").writeStream
-        self.rekey_stage = Stage(self.rekeyed.state, inputs.writeStream.foreachBatch(self._hand_on))
+        arrivals = records.select("batch").writeStream
         self.lookup_stage = Stage(self.table.state, arrivals.foreachBatch(self._look_up))
-        super().__init__([self.rekey_stage, self.lookup_stage], [self.rekeyed, self.enriched])
-
-    def continue_from(self, offsets: Folder) -> None:
-        """Go on reading where another job stopped, given the checkpoint of its first stage."""
-        reader = self.rekeyed.state
-        if not (reader.start_mark.exists() or reader.checkpoint.exists()):
-            offsets.copy(reader.checkpoint)
-
-    def skip_below(self, cuts: DataFrame) -> None:
-        """For good, ignore input below ``cut_seq``, per ``part_no`` of either log (``is_fact``)."""
-        self._cuts.append(cuts, 0)
-
-    def _parse(self, inputs: DataFrame) -> DataFrame:
-        """Parse the facts. Their raw value, which may be large, is kept only if it is invalid."""
-        is_fact, value = F.col("is_fact"), F.col("msg_value")
-        return (
-            self._payload.parse(inputs, F.when(is_fact, value))
-            .withColumn("reason", F.when(is_fact, F.col("reason")))
-            .withColumn("msg_value", F.when(~is_fact | F.col("reason").isNotNull(), value))
-        )
-
-    def _rekey(self, parsed: DataFrame) -> DataFrame:
-        fact_key = F.col(self._lookup.key).cast("string")
-        key = F.when(F.col("is_fact"), fact_key).otherwise(F.col("msg_key"))
-        records = keyed(rekey(parsed.where(F.col("reason").isNull()), key))
-        return records.select("is_fact", "msg_key", "msg_value", *self._fact_columns)
-
-    def _hand_on(self, inputs: DataFrame, batch: int) -> None:
-        inputs = spread(inputs)
-        if self._cuts.has(0):
-            with_cuts = inputs.join(self._cuts.read(), ["is_fact", "part_no"], "left")
-            inputs = with_cuts.where("cut_seq IS NULL OR seq >= cut_seq").select(*inputs.columns)
-        parsed = self._parse(inputs)
-        if self._rejects is None:
-            self.rekeyed.append(self._rekey(fail_on_invalid(parsed)), batch)
-            return
-        with cached(parsed):
-            self._rejects.append(parsed.where(F.col("reason").isNotNull()), batch)
-            self.rekeyed.append(self._rekey(parsed), batch)
+        super().__init__([self.intake.stage, self.lookup_stage], [rekeyed, self.enriched])
 
     def _look_up(self, arrivals: DataFrame, batch: int) -> None:
         # The join makes several passes, and Spark cannot prune the frame that it hands to a batch.
         # So the stream only says which folders are new, and each pass reads what it needs of them.
-        records = self.rekeyed.read(sorted(arrivals.agg(F.collect_set("batch")).first()[0]))
-        facts = records.where("is_fact").select("msg_key", *self._fact_columns)
+        records = self.intake.handoff.read(sorted(arrivals.agg(F.collect_set("batch")).first()[0]))
+        facts = records.where("is_fact").select("msg_key", *self.intake.fact_columns)
         upserts = records.where("NOT is_fact").select(*ENVELOPE)
 
         def join() -> None:
             known = self.table.records_for(facts, before=batch)
-            joiner = self._lookup.joiner
-            matched = enrich(facts, upserts, key="msg_key", joiner=joiner, initial=known)
+            matched = enrich(facts, upserts, key="msg_key", joiner=self._joiner, initial=known)
             self.enriched.append(matched, batch)
 
         side_by_side(records.sparkSession, join, lambda: self.table.merge(upserts, batch))

@@ -142,7 +142,7 @@ def test_every_stage_can_die_after_writing_and_before_committing(service):
 def test_a_half_written_batch_is_never_read(service):
     service.tell_story()
     job = service.job()
-    for table in (job.rekeyed, job.enriched):
+    for table in (job.intake.handoff, job.enriched):
         draft = Path(table.folder.path, "_draft-of-a-dead-run")
         draft.mkdir(parents=True)
         (draft / "part-0.parquet").write_text("made up for the test: not even Parquet")
@@ -172,7 +172,7 @@ def test_a_lookup_that_fell_behind_still_merges_by_time(service):
     job = service.job()
     for start, end in [(0, 4), (4, 8), (8, 99)]:
         service.tell_story(start, end)
-        job.rekey_stage.drain()
+        job.intake.stage.drain()
     job.drain()
     assert service.counts == STORY_COUNTS
 
@@ -186,7 +186,7 @@ def test_purging_removes_only_what_this_run_wrote_and_the_next_stage_is_done_wit
             service.bookings.send([r for r in STORY_BOOKINGS if at(start) <= r.ts < at(end)])
             running.catch_up()
             running.purge_handoffs()
-    assert job.rekeyed.batches() == job.enriched.batches() == [0, 2]
+    assert job.intake.handoff.batches() == job.enriched.batches() == [0, 2]
 
     service.bookings.send([booking(30, 30, "D1")])
     service.job().drain()
@@ -219,7 +219,7 @@ def test_only_a_drained_job_is_exported_and_only_to_a_new_folder(spark, service,
     job, out = service.job(), Output(spark, tmp_path / "export")
     job.drain()
     service.tell_story()
-    job.rekey_stage.drain()
+    job.intake.stage.drain()
     with pytest.raises(StateLossError, match="Drain the job first"):
         SavedState.export(service.app, out)
     job.drain()
