@@ -159,7 +159,7 @@ def _migrate_state(args: Namespace) -> None:
     """Rebuild both stores from a retired deployment's changelogs, as tables for --start-from."""
     spark = _session()
     out = Output(spark, args.output)
-    migrate_state(spark, args.tables, out).save(out)
+    migrate_state(spark, args.tables, out, args.with_handoffs).save(out)
 
 
 def _session() -> SparkSession:
@@ -300,7 +300,9 @@ def _parser() -> ArgumentParser:
     _add_folders(export, "output")
     _add_names(export)
 
-    _add_folders(command("migrate-state", _migrate_state), "tables", "output")
+    migrate = command("migrate-state", _migrate_state)
+    _add_folders(migrate, "tables", "output")
+    migrate.add_argument("--with-handoffs", action="store_true", help="count bookings in flight")
     return parser
 
 

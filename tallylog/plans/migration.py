@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +23,22 @@ from tallylog.plans.bookings import BOOKING, booked_deliveries
 from tallylog.plans.changelogs import migrate_log
 from tallylog.plans.deployment import Deployment
 from tallylog.plans.item_counts import COUNT_STORE
-from tallylog.plans.live_counts import APP_ID, deploy, stream_inputs
+from tallylog.plans.live_counts import APP_ID, NAMES, deploy, stream_inputs
 from tallylog.plans.lookups import read_inputs
 from tallylog.plans.reference_table import REFERENCE_STORE
 from tallylog.plans.saved_state import SavedState
 from tallylog.sources.output import Output
 from tallylog.sources.tables import POSITION, read_table
+from tallylog.streaming.enrichment import Names
 
 # The automatic names that the retired deployment's state had when it stopped.
-OLD_REFERENCE_STORE = "auto-table-0000000004"
-OLD_COUNT_STORE = "auto-count-0000000014"
+OLD_NAMES = Names(
+    join_handoff="auto-rekey-0000000002",
+    table_store="auto-table-0000000004",
+    group_handoff="auto-group-0000000014",
+    count_store="auto-count-0000000014",
+)
 OLD_CLICK_STORE = "auto-count-0000000006"
-OLD_JOIN_HANDOFF = "auto-rekey-0000000002"
-OLD_GROUP_HANDOFF = "auto-group-0000000014"
 
 COUNT_QUARANTINE = "count_quarantine"
 
@@ -59,13 +63,22 @@ def stored_items(records: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFr
     return table.select("msg_key", decode_text("msg_value").alias("msg_value"))
 
 
-def migrate_state(spark: SparkSession, tables: str, out: Output) -> SavedState:
-    """Write the old changelogs under their explicit names, and rebuild both stores from that."""
+def migrate_state(
+    spark: SparkSession, tables: str, out: Output, with_handoffs: bool = False
+) -> SavedState:
+    """Write the old changelogs under their explicit names, and rebuild both stores from that.
+
+    ``with_handoffs`` also counts the bookings that the old job had read but not yet finished.
+    """
     changelog = read_table(spark, tables, "store_changelog")
     renames = read_table(spark, tables, "store_renames")
     migrated = migrate_log(changelog, renames, out, "migrated_changelog")
     out.save(COUNT_QUARANTINE, unreadable_counts(records_of(migrated, COUNT_STORE)))
-    return _rebuild_state(migrated)
+    state = _rebuild_state(migrated)
+    if not with_handoffs:
+        return state
+    handoffs = rename_once(read_table(spark, tables, "handoff_log"), renames, "stage")
+    return replace(state, counts=_finish_in_flight(handoffs, NAMES, state, out).select("item", "n"))
 
 
 def migrate_deliveries_to_named_state(
@@ -131,25 +144,29 @@ def handoff_drain(spark: SparkSession, tables: str, output: str | None = None) -
     """Finish the bookings that were in flight when the retired deployment stopped."""
     out = Output(spark, output)
     changelog = read_table(spark, tables, "store_changelog")
-    count_records = records_of(changelog, OLD_COUNT_STORE)
+    count_records = records_of(changelog, OLD_NAMES.count_store)
     out.save(COUNT_QUARANTINE, unreadable_counts(count_records))
+    state = SavedState(
+        stored_items(records_of(changelog, OLD_NAMES.table_store)),
+        stored_counts(count_records, "item"),
+    )
+    return _finish_in_flight(read_table(spark, tables, "handoff_log"), OLD_NAMES, state, out)
 
-    handoffs = read_table(spark, tables, "handoff_log")
-    in_flight = F.col("stage").isin(OLD_JOIN_HANDOFF, OLD_GROUP_HANDOFF)
-    decoded = _decode_handoffs(handoffs.where(in_flight))
+
+def _finish_in_flight(
+    handoffs: DataFrame, names: Names, state: SavedState, out: Output
+) -> DataFrame:
+    """Write, per item, the ``carried`` count, the ``drained`` bookings and their sum ``n``."""
+    in_flight = handoffs.where(F.col("stage").isin(names.join_handoff, names.group_handoff))
     reason = F.coalesce("reason", F.when(F.col("msg_key").isNull(), "no_key"))
-    checked, waiting_at = decoded.withColumn("reason", reason), ["stage", "msg_key"]
-    with out.quarantining("handoff_quarantine", checked, handoffs.columns, waiting_at) as rows:
+    checked = _decode_handoffs(in_flight).withColumn("reason", reason)
+    place = ["stage", "msg_key"]
+    with out.quarantining("handoff_quarantine", checked, handoffs.columns, place) as rows:
         # Counting first leaves one row per key, so the join has no hot key.
-        waiting = count_by(rows, *waiting_at)
-        items = stored_items(records_of(changelog, OLD_REFERENCE_STORE))
-        awaits_lookup = F.col("stage") == OLD_JOIN_HANDOFF
-        drained = waiting.join(items, "msg_key", "left").select(
-            F.when(awaits_lookup, F.col("msg_value")).otherwise(F.col("msg_key")).alias("item"),
-            F.col("n").alias("drained"),
-        )
-        carried = stored_counts(count_records, "item").withColumnRenamed("n", "carried")
-        counts = add_up("item", carried, drained.where(F.col("item").isNotNull()))
+        waiting = count_by(rows, *place).join(state.references, "msg_key", "left")
+        item = F.when(F.col("stage") == names.join_handoff, F.col("msg_value"))
+        drained = waiting.select(item.otherwise(F.col("msg_key")), "n").toDF("item", "drained")
+        counts = add_up("item", state.counts.withColumnRenamed("n", "carried"), drained.dropna())
         return out.save("item_counts", counts.withColumn("n", F.col("carried") + F.col("drained")))
 
 

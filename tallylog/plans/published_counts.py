@@ -9,7 +9,7 @@ from tallylog.operators.counts import decode_counts, repair_restarts, unreadable
 from tallylog.operators.reconcile import reconcile
 from tallylog.operators.upserts import fold
 from tallylog.plans.deployment import Deployment
-from tallylog.plans.migration import COUNT_QUARANTINE, OLD_COUNT_STORE, records_of, stored_counts
+from tallylog.plans.migration import COUNT_QUARANTINE, OLD_NAMES, records_of, stored_counts
 from tallylog.sources.output import Output
 from tallylog.sources.tables import POSITION, read_table
 from tallylog.streaming.replay import Replay
@@ -29,9 +29,11 @@ def count_log_import(spark: SparkSession, tables: str, output: str | None = None
     return out.save("item_counts", counts.select("item", "n", "ts"))
 
 
-def published_counts_reconcile(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the items for which consumers last saw another count than the old store holds."""
-    records = records_of(read_table(spark, tables, "store_changelog"), OLD_COUNT_STORE)
+def published_counts_reconcile(
+    spark: SparkSession, tables: str, *, store: str = OLD_NAMES.count_store
+) -> DataFrame:
+    """Find the items for which consumers last saw another count than ``store`` holds."""
+    records = records_of(read_table(spark, tables, "store_changelog"), store)
     published = stored_counts(read_table(spark, tables, "published_counts"), "item")
     differences = reconcile(stored_counts(records, "item"), published, ["item"], "n")
     statuses = {"missing": "unpublished", "extra": "stale", "changed": "differs"}

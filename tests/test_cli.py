@@ -81,21 +81,29 @@ def test_stream_export_and_start_elsewhere(spark, run, tmp_path, capsys):
     assert as_dict(published) == {"winter": 3, "summer": 3}
 
 
-def test_migrate_state(spark, run, tmp_path):
+@pytest.mark.parametrize("flag, count", [("", 40), ("--with-handoffs", 42)])
+def test_migrate_state(spark, run, tmp_path, flag, count):
     write_tables(
         tmp_path / "old",
         store_changelog=[
             ("auto-table-1", 0, 0, at(0), "D1", b"winter"),
             ("auto-count-2", 0, 0, at(0), "winter", (40).to_bytes(8)),
         ],
+        handoff_log=[
+            ("auto-rekey-3", 0, 0, at(0), "D1", b"{}"),
+            ("auto-rekey-3", 0, 1, at(0), "unknown", b"{}"),
+            ("auto-group-4", 0, 0, at(0), "winter", b"{}"),
+        ],
         store_renames=[
             ("auto-table-1", "ITEM_REF_STORE", "named"),
             ("auto-count-2", "ITEM_COUNT_STORE", "named"),
+            ("auto-rekey-3", "JOIN_DELIVERY_BOOKED_ITEM", "named"),
+            ("auto-group-4", "GROUP_BY_ITEM", "named"),
         ],
     )
-    assert run("migrate-state --tables ~/old --output ~/out") == 0
+    assert run(f"migrate-state --tables ~/old --output ~/out {flag}") == 0
     assert as_dict(spark.read.parquet(f"{tmp_path}/out/ITEM_REF_STORE")) == {"D1": "winter"}
-    assert as_dict(spark.read.parquet(f"{tmp_path}/out/ITEM_COUNT_STORE")) == {"winter": 40}
+    assert as_dict(spark.read.parquet(f"{tmp_path}/out/ITEM_COUNT_STORE")) == {"winter": count}
 
 
 def test_stream_clicks_and_archive(spark, run, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylog.operators import joins
 from tallylog.operators.counts import count_by
-from tallylog.operators.enrich import enrich
+from tallylog.operators.enrich import enrich, overwrite
 from tallylog.operators.joins import as_of_join, lookup_join, narrow, next_change_join
 from tallylog.operators.upserts import effects, fold, periods
 from tallylog.plans.item_counts import deliveries_per_item_batch, item_count_updates
@@ -136,6 +136,12 @@ def test_enrich_takes_filter_key_and_joiner_from_the_caller(spark):
     assert tuples(enriched) == [("d1summer",)]
 
 
+def test_enrich_takes_facts_that_have_no_envelope(spark):
+    orders = frame(spark, [(at(3), "D1"), (at(7), "D1"), (at(7), None)], "ts TIMESTAMP, id STRING")
+    enriched = enrich(orders, frame(spark, STORY_REFERENCES), key="id", joiner=overwrite("plan"))
+    assert as_dict(count_by(enriched, "plan")) == {"winter": 1, "summer": 1}
+
+
 def test_keys_of_different_types_are_refused(spark):
     log = frame(spark, [record(0, 0, "1", "v")])
     narrow, wide = (log.withColumn("msg_key", F.lit(1).cast(kind)) for kind in ("int", "long"))

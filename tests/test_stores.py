@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylog.errors import StateMismatchError
+from tallylog.functions.json_records import IntField, RecordFormat, TextField
 from tallylog.plans.clicks import valid_clicks_stream
 from tallylog.streaming.archive import ArchiveJob
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.counting import CountJob, CountOnceJob
+from tallylog.streaming.enrichment import EnrichCountJob, Lookup, Names
 from tallylog.streaming.replay import Replay
 from tallylog.streaming.sinks import FolderSink
 from tallylog.streaming.table_store import SNAPSHOT_SETTING, TableStore
@@ -177,6 +179,21 @@ def test_the_archive_holds_each_row_as_often_as_it_came(app, inbox, tmp_path):
     assert bag(job.read()) == Counter((*row, row.ts.date()) for row in rows)
 
 
+def test_the_live_join_takes_another_payload_key_joiner_and_grouping(spark, app, inbox, sink):
+    order = RecordFormat(IntField("customer", "customer", "bad_customer"), TextField("in", "shop"))
+
+    def joiner(fact, plan):
+        return F.struct(F.concat_ws("/", fact["shop"], plan).alias("segment"))
+
+    plans = Inbox(spark, Path(inbox.path).with_name("plans"))
+    plans.send([record(0, 0, "7", "free"), record(1, 5, "7", "paid")])
+    inbox.send([record(seq, 2 * seq, None, "{customer: 7.0, in: 'web'}") for seq in range(4)])
+    lookup = Lookup(order, "customer", joiner, carry=["shop"])
+    streams = (inbox.stream, plans.stream)
+    EnrichCountJob(app, *streams, lookup, Names(*"ABCD"), group_by="segment", sink=sink).drain()
+    assert as_dict(sink.latest("segment")) == {"web/free": 3, "web/paid": 1}
+
+
 def test_a_replay_releases_upserts_by_effective_time_and_removes_its_copy(spark, app):
     logs = (frame(spark, STORY_BOOKINGS), frame(spark, STORY_REFERENCES))
     with Replay.in_time_order(*logs, [at(3), at(4), at(12)]) as replay:
