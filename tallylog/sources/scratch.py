@@ -12,6 +12,13 @@ from tallylog.errors import TallylogError
 from tallylog.session import is_local, unless_set
 from tallylog.sources.files import Folder, PrivateFolder
 
+_CACHE_SETTINGS = {
+    # Two or three passes do not repay compressing a cache.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small batch keeps every shuffle partition, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> PrivateFolder:
     """A new folder below ``spark.checkpoint.dir``, which only a local session may leave unset."""
@@ -40,8 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a ``with`` block. Lost blocks are recomputed from lineage."""
-    # Two or three passes do not repay compressing the cache.
-    with unless_set(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with unless_set(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows
