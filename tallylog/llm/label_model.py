@@ -31,14 +31,18 @@ class LabelModel:
     accuracies: np.ndarray
     correlations: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The chance of class 1 for each row of boolean votes."""
-        odds = np.full(len(votes), np.log(self.prevalence / (1 - self.prevalence)))
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """A row per class: the log probability of that class together with each row of votes."""
+        total = np.log([[1 - self.prevalence], [self.prevalence]]).repeat(len(votes), axis=1)
         for voter, parent in enumerate(self.parents):
             firing = self.firing[:, voter, (votes[:, parent] & (parent >= 0)).astype(int)]
-            clean, toxic = np.log(np.where(votes[:, voter], firing, 1 - firing))
-            odds += toxic - clean
-        return logistic(odds)
+            total += np.log(np.where(votes[:, voter], firing, 1 - firing))
+        return total
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The chance of class 1 for each row of boolean votes."""
+        clean, toxic = self.log_joint(votes)
+        return logistic(toxic - clean)
 
 
 def logistic(odds: np.ndarray) -> np.ndarray:
@@ -49,11 +53,26 @@ def logistic(odds: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit by expectation-maximization to patterns of ``votes``, seen ``weights`` times each.
 
-    A pattern's label is NaN where it is unknown, as all may be. The first steps treat voters as
-    independent, so that the class, not the tree, explains what most of them have in common.
+    A pattern's label is NaN where it is unknown, as all may be. A few voters that echo each other
+    can pass themselves off as the class, so fitting starts from all votes together and from each
+    voter alone, and the likeliest outcome wins.
     """
+    starts = [votes.sum(axis=1), *(5 * own for own in votes.T if own.any())]
+    models = (_climb(votes, weights, labels, 1 - 0.99 * 0.3**start) for start in starts)
+
+    def likelihood(model: LabelModel) -> float:
+        clean, toxic = model.log_joint(votes)
+        known = np.where(labels == 1, toxic, clean)
+        return weights @ np.where(np.isnan(labels), np.logaddexp(clean, toxic), known)
+
+    return max(models, key=likelihood)
+
+
+def _climb(
+    votes: np.ndarray, weights: np.ndarray, labels: np.ndarray, guess: np.ndarray
+) -> LabelModel:
     is_unknown = np.isnan(labels)
-    belief = np.where(is_unknown, 1 - 0.99 * 0.3 ** votes.sum(axis=1), labels)
+    belief = np.where(is_unknown, guess, labels)
     for step in range(_MAX_STEPS):
         model = _maximize(votes, weights, belief, with_tree=step > 0)
         before, belief = belief, np.where(is_unknown, model.posterior(votes), labels)

@@ -209,5 +209,6 @@ def _entries(batches: Batches, max_bytes: int) -> Iterator[dict]:
 
 def _open(uri: str) -> pa.NativeFile:
     scheme, _, rest = uri.partition(":")
-    files, name = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    files, name = FileSystem.from_uri(f"{scheme}:{quote(rest, '/:@')}")
     return files.open_input_file(name)
