@@ -19,10 +19,11 @@ _READ_OPTIONS = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
     "allowComments": "true",
+    "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 _BLANK = r"\A[ \t\r\n]*\z"
-_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"\A[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _INVALID_RECORD = "Invalid record at partition %s, offset %s: %s"
 
 # Characters that consumers expect as \u escapes: those unsafe in HTML, and the two line separators.
@@ -39,6 +40,7 @@ class TextField:
     column: str
 
     def convert(self, raw: Column) -> Column:
+        """The value, given its text."""
         return raw
 
 
@@ -51,11 +53,25 @@ class IntField:
     fault: str
 
     def convert(self, raw: Column) -> Column:
-        # Nearly all values are a few digits, which need no pattern matching.
-        plain = F.octet_length(raw).between(1, 9) & (F.btrim(raw, F.lit(string.digits)) == "")
-        number = raw.try_cast("double")
-        whole = raw.rlike(_NUMBER) & (number == F.rint(number))
-        return F.when(plain, raw.cast("int")).when(whole, number.try_cast("int"))
+        """The value, given a text that :meth:`accepts` has passed."""
+        return raw.try_cast("double").try_cast("int")
+
+    def accepts(self, raw: Column, payload: Column) -> Column:
+        """Whether the field's text in a payload is such a number, judged by its digits."""
+        # Spark has rounded an unquoted fraction to a double, so its digits are in the payload only.
+        member = F.lit(rf"""{re.escape(self.name)}["']?\s*:\s*["']?([+-]?[0-9][-+.0-9eE]*)""")
+        spellings = F.filter(
+            F.regexp_extract_all(payload, member),
+            lambda spelling: spelling.try_cast("double") == raw.try_cast("double"),
+        )
+        written = F.coalesce(F.try_element_at(spellings, F.lit(-1)), raw)
+        units, fraction, exponent = (F.regexp_extract(written, _NUMBER, part) for part in (1, 2, 3))
+        digits = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
+        point = F.greatest(F.length(units) + F.zeroifnull(exponent.try_cast("double")), F.lit(0))
+        is_whole = raw.rlike(_NUMBER) & self.convert(raw).isNotNull() & (digits <= point)
+        # Nearly all values are a few digits, which need none of that.
+        is_plain = F.octet_length(raw).between(1, 9) & (F.btrim(raw, F.lit(string.digits)) == "")
+        return F.when(is_plain, True).otherwise(is_whole)
 
 
 class RecordFormat:
@@ -84,7 +100,7 @@ class RecordFormat:
         missing = F.when(text.isNull(), "no_value").when(text.rlike(_BLANK), "blank")
         reason = F.when(raw.isNull(), missing.otherwise("not_object"))
         reason = reason.when(raw[_UNPARSED].isNotNull(), "not_object")
-        reason = reason.otherwise(self._first_fault(raw.getField))
+        reason = reason.otherwise(self._first_fault(raw.getField, text))
 
         rows = _with_raw(log, parsed).withColumn("reason", reason)
         valid = F.col("reason").isNull()
@@ -100,7 +116,8 @@ class RecordFormat:
             position = F.array_position(F.reverse(names), name).cast("int")
             return F.get(F.reverse(values), position - 1)
 
-        valid = F.col("_raw").isNotNull() & self._first_fault(last_value).isNull()
+        fault = self._first_fault(last_value, F.col("msg_value"))
+        valid = F.col("_raw").isNotNull() & fault.isNull()
         rows = _with_raw(log, members).where(valid)
         return rows.withColumn("field_names", F.array_distinct(names)).drop("_raw")
 
@@ -111,9 +128,9 @@ class RecordFormat:
         special = all_text.rlike(f"[{_ALWAYS_ESCAPED}{_LETTER_ESCAPED}]")
         return F.when(special, _canonical_escapes(text)).otherwise(text)
 
-    def _first_fault(self, raw: Callable[[str], Column]) -> Column:
+    def _first_fault(self, raw: Callable[[str], Column], payload: Column) -> Column:
         faults = (
-            F.when(raw(f.name).isNotNull() & f.convert(raw(f.name)).isNull(), f.fault)
+            F.when(raw(f.name).isNotNull() & ~f.accepts(raw(f.name), payload), f.fault)
             for f in self.fields
             if isinstance(f, IntField)
         )

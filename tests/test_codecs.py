@@ -34,6 +34,10 @@ READABLE = {
     '{"numberOfTires":"4"}': (None, 4),
     '{"numberOfTires":4.0}': (None, 4),
     '{"numberOfTires":1e2}': (None, 100),
+    '{"numberOfTires":1200e-2}': (None, 12),
+    '{"numberOfTires":-0.0e-400}': (None, 0),
+    '{"numberOfTires":"0.012E3"}': (None, 12),
+    '{"numberOfTires":4.0,"x":{"numberOfTires":4.5}}': (None, 4),
     '{"numberOfTires":2147483647.0}': (None, 2**31 - 1),
     '{"numberOfTires":-2147483648}': (None, -(2**31)),
     '{"_unparsed":"only a name"}': (None, None),
@@ -44,9 +48,13 @@ UNREADABLE = {
     "not_object": ["null", "4", '"{}"', "[]", "[{}]", "text", "\f", "{", '{"deliveryId":"D"'],
     "bad_tires": [
         f'{{"deliveryId":"D","numberOfTires":{tires}}}'
-        for tires in ("4.5", "2147483648", "1e400", '"four"', '""', '"4d"', "true", "[4]", "{}")
+        for tires in (
+            *("4.5", "2147483648", "1e400", '"four"', '""', '"4d"', "true", "[4]", "{}"),
+            *("4.0000000000000000001", '"4.0000000000000000001"', "1e-400", '"1e-400"'),
+        )
     ],
 }
+UNREADABLE["not_object"] += ['{"deliveryId":"D","x":NaN}', '{"x":-Infinity}']
 
 
 def log_of(spark, texts):
