@@ -10,10 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylog.operators.slices import FIRST, SLICE, TASK, RowWise, Sampled, Slices, unchanged
+from tallylog.operators.running import KeyOrder, order_place
+from tallylog.operators.slices import (
+    FIRST,
+    SLICE,
+    TASK,
+    RowWise,
+    Sample,
+    Sampled,
+    Slices,
+    unchanged,
+)
 from tallylog.operators.upserts import LOG_ORDER, keyed, transitions, versions
 from tallylog.sources.tables import spread
 
@@ -42,9 +53,10 @@ def as_of_join(
     if they come from the same log, their ``order`` columns, so that older upserts do not undo them.
     """
     time = F.unix_micros("ts")
-    slices = _plan_time_slices(facts, upserts, key, time, prepare)
+    slices, in_log_order = _plan_slices(facts, upserts, key, time, prepare, order)
 
-    entries = versions(upserts, order, may_be_hot=slices.any_hot)
+    # Slices need the versions twice: to be merged with the facts, and to open each slice.
+    entries = versions(upserts, in_log_order, stored=slices.any_hot)
     entries = entries.withColumn("_time", F.unix_micros("effective_ts"))
     if initial is not None:
         from_the_start = initial.withColumn("_time", F.lit(FIRST))
@@ -69,7 +81,7 @@ def next_change_join(
     entries = entries.select(F.col("msg_key").alias(key), "_time", entry)
 
     time = -F.unix_micros("ts")
-    slices = _plan_time_slices(facts, upserts, key, time, prepare)
+    slices, _ = _plan_slices(facts, upserts, key, time, prepare, LOG_ORDER)
     joined = _attach_greatest_entry(_prepared(facts, prepare), entries, time, slices)
     return joined.withColumn(alias, F.col("_entry").dropFields("_time")).drop("_entry")
 
@@ -136,17 +148,28 @@ def _require_one_key_type(facts: DataFrame, table: DataFrame, key: str) -> None:
         raise TypeError(f"The key is {own} on one side but {other} on the other; cast one of them")
 
 
-def _plan_time_slices(
-    facts: DataFrame, upserts: DataFrame, key: str, time: Column, prepare: RowWise
-) -> Slices:
+def _plan_slices(
+    facts: DataFrame,
+    upserts: DataFrame,
+    key: str,
+    time: Column,
+    prepare: RowWise,
+    order: Sequence[str],
+) -> tuple[Slices, KeyOrder]:
+    """From one sample: how to cut facts and upserts by time, and the upserts by their ``order``."""
+
     def under_fact_key(rows: DataFrame) -> DataFrame:
-        return keyed(rows).select(F.col("msg_key").alias(key), "ts")
+        return keyed(rows).select(F.col("msg_key").alias(key), *dict.fromkeys(["ts", *order]))
 
-    return Slices.plan(
+    place = order_place(upserts, order)
+    sample = Sample.take(
         [key],
-        Sampled(facts, [time, F.lit(_FACT)], prepare),
-        Sampled(upserts, [time, F.lit(_ENTRY)], under_fact_key),
+        Sampled(facts, [time, F.lit(_FACT), *[F.lit(None)] * len(place)], prepare),
+        Sampled(upserts, [time, F.lit(_ENTRY), *place], under_fact_key),
     )
+    by_time, is_entry = sample.points[:, :3], sample.points[:, 2] == _ENTRY
+    by_order = np.delete(sample.points[is_entry], [1, 2], axis=1)
+    return sample.cut([key], by_time), KeyOrder(order, sample.cut(["msg_key"], by_order))
 
 
 def _attach_greatest_entry(

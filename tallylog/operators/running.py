@@ -84,14 +84,20 @@ class KeyOrder:
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> KeyOrder:
         """Count and sample ``rows``, which should therefore be cheap to read."""
-        return cls(order, Slices.plan(keys, Sampled(rows, _place(rows, order))))
+        return cls(order, Slices.plan(keys, Sampled(rows, order_place(rows, order))))
 
-    def scan(self, rows: DataFrame, **functions: Running) -> DataFrame:
-        """Add one column per function. Rows of hot keys are read twice; see :meth:`settle`."""
-        assigned = self.slices.assign(rows, *_place(rows, self.order))
+    def scan(self, rows: DataFrame, stored: bool = False, **functions: Running) -> DataFrame:
+        """Add one column per function. Rows of hot keys are read twice; see :meth:`settle`.
+
+        With ``stored``, the sorted rows go to a scratch table. Then the input is read only once,
+        however often the result is used.
+        """
+        assigned = self.slices.assign(rows, *order_place(rows, self.order))
         shuffled, window = self.slices.windowed(assigned)
         window = window.orderBy(*self.order)
         scanned = shuffled.withColumns({name: f.in_slice(window) for name, f in functions.items()})
+        if stored:
+            assigned = scanned = materialize(scanned)
         if not self.slices.any_hot:
             return scanned
 
@@ -130,7 +136,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return ordered.scan(rows, **{name: running_sum(F.lit(1))}).drop("_copy")
 
 
-def _place(rows: DataFrame, order: Sequence[str]) -> list[Column]:
+def order_place(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     """The leading columns of the order that are whole numbers or timestamps, as numbers."""
     place = []
     for name in order:

@@ -52,35 +52,62 @@ class Sampled:
 
 
 @dataclass(frozen=True)
-class Slices:
-    """Sorted split points of the hot ``keys``, about 32,768 at most, and the ``tasks`` to fill."""
+class Sample:
+    """The ``points`` of some rows, one to a row of the array, and how to cut by them.
 
-    keys: Sequence[str]
-    points: Sequence[tuple[int, ...]] = ()
+    A slice takes ``step`` points, and a key is hot from ``least_hot`` points on.
+    """
+
+    points: np.ndarray
     tasks: int = 1
+    step: int = 1
+    least_hot: float = 2
 
     @classmethod
-    def plan(cls, keys: Sequence[str], *inputs: Sampled) -> Slices:
-        """Sample the inputs, and cut each key that is large enough to hold up its task."""
+    def take(cls, keys: Sequence[str], *inputs: Sampled) -> Sample:
+        """Count the inputs, and sample them unless they are too small to have a hot key."""
         spark = inputs[0].rows.sparkSession
         least_hot = int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
         total = reduce(DataFrame.union, (side.rows.select() for side in inputs)).count()
         if total < 2 * least_hot:
-            return cls(keys)
+            return cls(np.zeros((0, 1 + len(inputs[0].place)), np.int64))
 
         worthwhile = max(spark.sparkContext.defaultParallelism, total // least_hot)
         tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
         slices = min(_MAX_SLICES, _SLICES_PER_TASK * tasks)
         share = min(1.0, _SAMPLES_PER_SLICE * slices / total)
         step = math.ceil(min(_SAMPLES_PER_SLICE, total / slices))
-        sample = _sorted_sample(keys, inputs, share)
-
-        _, starts, sizes = np.unique(sample[:, 0], return_index=True, return_counts=True)
-        hot = sizes >= max(2 * step, share * least_hot)
-        points = []
+        samples = (
+            side.prepare(side.rows.sample(share, seed=0)).select(*_point(keys, side.place))
+            for side in inputs
+        )
+        columns = reduce(DataFrame.union, samples).toArrow().columns
+        points = np.column_stack([column.to_numpy() for column in columns])
+        return cls(points, tasks, step, max(2 * step, share * least_hot))
+
+    def cut(self, keys: Sequence[str], points: np.ndarray) -> Slices:
+        """Slices from some rows and columns of the points, so one sample serves several orders."""
+        points = points[np.lexsort(points.T[::-1])]
+        _, starts, sizes = np.unique(points[:, 0], return_index=True, return_counts=True)
+        hot, step, splits = sizes >= self.least_hot, self.step, []
         for start, end in zip(starts[hot], (starts + sizes)[hot]):
-            points += map(tuple, sample[start + step : end - step + 1 : step].tolist())
-        return cls(keys, points, tasks)
+            splits += map(tuple, points[start + step : end - step + 1 : step].tolist())
+        return Slices(keys, splits, self.tasks)
+
+
+@dataclass(frozen=True)
+class Slices:
+    """Sorted split points of the hot ``keys``, about 32,768 at most, and the ``tasks`` to fill."""
+
+    keys: Sequence[str]
+    points: Sequence[tuple[int, ...]] = ()
+    tasks: int = 1
+
+    @classmethod
+    def plan(cls, keys: Sequence[str], *inputs: Sampled) -> Slices:
+        """Sample the inputs, and cut each key that is large enough to hold up its task."""
+        sample = Sample.take(keys, *inputs)
+        return sample.cut(keys, sample.points)
 
     @property
     def any_hot(self) -> bool:
@@ -155,13 +182,3 @@ class Slices:
 def _point(keys: Sequence[str], place: Sequence[Column]) -> list[Column]:
     numbers = (F.coalesce(number.cast("long"), F.lit(FIRST)) for number in place)
     return [F.xxhash64(*keys), *numbers]
-
-
-def _sorted_sample(keys: Sequence[str], inputs: Sequence[Sampled], share: float) -> np.ndarray:
-    """The points of about ``share`` of the rows, one to a row of the array."""
-    samples = (
-        side.prepare(side.rows.sample(share, seed=0)).select(*_point(keys, side.place))
-        for side in inputs
-    )
-    columns = [column.to_numpy() for column in reduce(DataFrame.union, samples).toArrow().columns]
-    return np.column_stack(columns)[np.lexsort(columns[::-1])]

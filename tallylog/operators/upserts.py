@@ -45,8 +45,10 @@ def fold(
 
 
 def with_effective_time(log: DataFrame, **functions: Running) -> DataFrame:
-    """Add ``effective_ts`` and any other functions of the same order. Copies may be merged."""
-    return _scan_records(log, KeyOrder.plan(keyed(log), ["msg_key"], LOG_ORDER), **functions)
+    """Each keyed record once, with ``effective_ts`` and any other functions of the same order."""
+    ordered = KeyOrder.plan(keyed(log), ["msg_key"], LOG_ORDER)
+    timed = _scan_records(log, ordered, _position=previous(*LOG_ORDER), **functions)
+    return timed.where(~F.col("_position").eqNullSafe(F.struct(*LOG_ORDER))).drop("_position")
 
 
 def split_in_time(
@@ -63,18 +65,14 @@ def split_in_time(
     ]
 
 
-def versions(
-    log: DataFrame, order: Sequence[str] = LOG_ORDER, may_be_hot: bool = True
-) -> DataFrame:
+def versions(log: DataFrame, ordered: KeyOrder | None = None, stored: bool = False) -> DataFrame:
     """The records that can ever be seen: per key and ``effective_ts``, the last one.
 
-    A caller that has already found no hot key can spare a second look with ``may_be_hot``.
+    A caller that has sampled the log already can give its plan. See :meth:`KeyOrder.scan` for
+    ``stored``.
     """
-    if may_be_hot:
-        ordered = KeyOrder.plan(keyed(log), ["msg_key"], order)
-    else:
-        ordered = KeyOrder(order, Slices(["msg_key"]))
-    timed = _scan_records(log, ordered, _next=following("ts"))
+    ordered = ordered or KeyOrder.plan(keyed(log), ["msg_key"], LOG_ORDER)
+    timed = _scan_records(log, ordered, stored, _next=following("ts"))
     outlasts_its_instant = F.col("_next").isNull() | (F.col("_next.ts") > F.col("effective_ts"))
     return timed.where(outlasts_its_instant).drop("_next")
 
@@ -102,8 +100,7 @@ def periods(log: DataFrame) -> DataFrame:
 
 def effects(log: DataFrame) -> DataFrame:
     """Each record once, with its ``effect``: inserted, updated, deleted or unchanged."""
-    timed = with_effective_time(log, _before=previous(*LOG_ORDER, "msg_value"))
-    is_copy = F.col("_before").eqNullSafe(F.struct(*LOG_ORDER, "msg_value"))
+    timed = with_effective_time(log, _before=previous("msg_value"))
     old, new = F.col("_before.msg_value"), F.col("msg_value")
     effect = (
         F.when(old.eqNullSafe(new), "unchanged")
@@ -111,12 +108,15 @@ def effects(log: DataFrame) -> DataFrame:
         .when(new.isNull(), "deleted")
         .otherwise("updated")
     )
-    return timed.where(~is_copy).withColumn("effect", effect).drop("_before")
+    return timed.withColumn("effect", effect).drop("_before")
 
 
-def _scan_records(log: DataFrame, ordered: KeyOrder, **functions: Running) -> DataFrame:
+def _scan_records(
+    log: DataFrame, ordered: KeyOrder, stored: bool = False, **functions: Running
+) -> DataFrame:
+    # Callers drop copies after the sort. A pile of them would fill one task, so it goes before.
     records = keyed(log).distinct() if ordered.slices.any_pile else keyed(log)
-    return ordered.scan(records, effective_ts=running_max("ts"), **functions)
+    return ordered.scan(records, stored, effective_ts=running_max("ts"), **functions)
 
 
 def _time_order(log: DataFrame) -> KeyOrder:

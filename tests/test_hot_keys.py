@@ -17,6 +17,7 @@ from tallylog.operators.running import (
     running_sum,
 )
 from tallylog.operators.slices import HOT_KEY_SETTING, Sampled, Slices
+from tallylog.operators.upserts import with_effective_time
 from tests.support import bag
 
 ROWS = 60_000
@@ -80,6 +81,25 @@ def test_a_hot_key_is_numbered_without_gaps_by_many_tasks(wide, hot_seq):
     assert sorted(numbers) == list(range(1, ROWS // 3 + 1))
 
 
+def test_the_sliced_join_reads_the_upserts_three_times(wide):
+    log, seen = skewed(wide).coalesce(4), wide.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    joined = as_of_join(log, log.mapInArrow(counting, log.schema), "msg_key", "found")
+    assert largest_share(joined) < 0.1
+    assert seen.value == 3 * ROWS
+
+
+def test_effective_times_have_each_record_once_with_or_without_a_pile(spark, wide):
+    whole, sliced = (with_effective_time(skewed(own, hot_seq="9L")) for own in (spark, wide))
+    assert bag(whole) == bag(sliced)
+    assert whole.count() == 2 * ROWS // 3 + 1
+
+
 def test_sliced_windows_equal_plain_ones(wide):
     rows = skewed(wide).where("seq < 9000").drop("ts")
     ordered = KeyOrder.plan(rows, ["msg_key"], ["seq"])
