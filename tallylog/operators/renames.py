@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylog.operators.joins import broadcast_if_small
 from tallylog.sources.scratch import materialize
 
 AUTOMATIC_PREFIX = "auto-"
@@ -17,7 +18,8 @@ def explicit_names(renames: DataFrame) -> DataFrame:
 
 def rename_once(log: DataFrame, renames: DataFrame, column: str = "store") -> DataFrame:
     """Replace ``column`` by its explicit name, if it has one; the old goes to ``old_<column>``."""
-    joined = log.join(explicit_names(renames), F.col(column) == F.col("old_name"), "left")
+    names = broadcast_if_small(explicit_names(renames))
+    joined = log.join(names, F.col(column) == F.col("old_name"), "left")
     return joined.select(
         F.coalesce("new_name", column).alias(column),
         F.col(column).alias(f"old_{column}"),

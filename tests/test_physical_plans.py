@@ -43,7 +43,9 @@ def plan_of(spark, small_tables, capsys):
 def test_payloads_are_parsed_once_in_the_jvm_and_no_join_pairs_all_rows(plan_of, name):
     plan = plan_of(catalog.JOBS[name])
     assert plan.count("from_json(") == 1
-    assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange", plan)
+    assert not re.search("Python|Cartesian|NestedLoop", plan)
+    # Only a table that broadcast_if_small has measured is local, and only that may be broadcast.
+    assert not re.search("BroadcastExchange.*\n(?!.*LocalTableScan)", plan)
 
 
 def test_the_as_of_join_shuffles_bookings_by_key_once(plan_of):
