@@ -12,8 +12,10 @@ import sys
 import threading
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime, timedelta
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,17 +30,23 @@ from tallylog.plans.live_counts import NAMES, deliveries_job
 from tallylog.plans.migration import migrate_state
 from tallylog.plans.published_counts import LAST_COUNT_STORE
 from tallylog.plans.saved_state import SavedState
+from tallylog.plans.takeovers import restore_state
 from tallylog.session import build_session
 from tallylog.sources.output import Output
-from tallylog.sources.topics import read_log, stream_binary_log, stream_log
+from tallylog.sources.topics import Topic, read_log, stream_binary_log, stream_log
 from tallylog.streaming.application import Application
 from tallylog.streaming.archive import ArchiveJob
-from tallylog.streaming.counting import CountJob, CountOnceJob
+from tallylog.streaming.changelog import Changelog
+from tallylog.streaming.counting import CountJob, CountOnceJob, SavedCounts
 from tallylog.streaming.enrichment import Names
 from tallylog.streaming.job import Job
 from tallylog.streaming.sinks import FolderSink, Sink, sink_at
 from tallylog.streaming.tables import DropAlertJob
 
+log = logging.getLogger(__name__)
+
+Saved = TypeVar("Saved", SavedState, SavedCounts)
+
 # The topics that existing producers and consumers use, by the option that they stand in for.
 DELIVERY_TOPICS = {
     "bookings": "delivery_booked_topic",
@@ -102,6 +110,7 @@ def _count_deliveries(args: Namespace) -> None:
 def _stream_deliveries(args: Namespace) -> None:
     """Publish a running count of bookings per item."""
     app = _application(args)
+    merge = args.merge or ("arrival" if Topic.at(args.bookings) else "time")
     job = deliveries_job(
         app,
         _stream(args, args.bookings),
@@ -112,20 +121,32 @@ def _stream_deliveries(args: Namespace) -> None:
         args.carry,
         keep=args.keep and F.expr(args.keep),
         quarantine=args.quarantine and FolderSink(app.spark, args.quarantine),
+        in_step=merge == "time",
+        changelog=args.changelog and Changelog(app.spark, args.changelog),
     )
-    if args.start_from:
-        SavedState.load(app.spark, args.start_from).seed(job)
-    _operate(job, args)
+    if saved := _saved(SavedState, args):
+        saved.seed(job)
+        saved.require_held_by(job)
+    if not job.alignment:
+        _operate(job, args)
+        return
+    if args.final:
+        job.alignment.flush()
+    _operate(job, args, partial(job.alignment.flush_if_stalled, args.flush_after))
+    if waiting := job.alignment.waiting().count():
+        log.info("%d records wait for the other input to catch up; --final takes them.", waiting)
 
 
 def _stream_clicks(args: Namespace) -> None:
     """Publish a running count of clicks per key."""
     declared = (_application(args), _stream(args, args.clicks), _sink(args))
     store, keep = args.count_store or None, args.keep and F.expr(args.keep)
-    if args.once:
-        job = CountOnceJob(*declared, keep=keep, **{**COUNT_ONCE_NAMES, "count_store": store})
+    if not args.once:
+        job = CountJob(*declared, store, keep=keep, start_from=_saved(SavedCounts, args))
+    elif args.start_from:
+        raise TallylogError("--once cannot start from counts, which do not say what has been seen")
     else:
-        job = CountJob(*declared, store, keep=keep)
+        job = CountOnceJob(*declared, keep=keep, **{**COUNT_ONCE_NAMES, "count_store": store})
     _operate(job, args)
 
 
@@ -150,9 +171,18 @@ def _list_state(args: Namespace) -> None:
 
 
 def _export_state(args: Namespace) -> None:
-    """Write the stores and read positions of a drained delivery count, for --start-from."""
-    app = _application(args)
-    SavedState.export(app, Output(app.spark, args.output), _names(args))
+    """Write the stores and read positions of a drained job, for --start-from."""
+    app, out = _application(args), Output(_session(), args.output)
+    if args.click_store:
+        SavedCounts.export(app, out, args.click_store)
+    else:
+        SavedState.export(app, out, _names(args))
+
+
+def _restore_state(args: Namespace) -> None:
+    """Rebuild the lost stores of a drained count per item from its changelog, for --start-from."""
+    app, out = _application(args), Output(_session(), args.output)
+    restore_state(Changelog(app.spark, args.changelog), app, out, _names(args))
 
 
 def _migrate_state(args: Namespace) -> None:
@@ -182,15 +212,20 @@ def _names(args: Namespace) -> Names:
     return Names(**{role: getattr(args, role) or None for role in asdict(NAMES)})
 
 
-def _operate(job: Job, args: Namespace) -> None:
-    if args.drain:
+def _saved(kind: type[Saved], args: Namespace) -> Saved | None:
+    saved = args.start_from and kind.load(_session(), args.start_from)
+    return replace(saved, positions=None) if saved and args.new_input else saved
+
+
+def _operate(job: Job, args: Namespace, *chores: Callable[[], None]) -> None:
+    if args.drain or args.final:
         job.drain()
         return
     stop = threading.Event()
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: stop.set())
     with job.running(args.interval) as running:
-        running.wait(until=stop, purge=args.purge)
+        running.wait(stop, [*chores, running.purge_handoffs] if args.purge else chores)
 
 
 def _summary(documented: object) -> str:
@@ -235,7 +270,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tallylog", description=__doc__)
-    parser.set_defaults(topics={}, allow_unnamed=False, purge=False)
+    parser.set_defaults(topics={}, allow_unnamed=False, purge=False, final=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable[[Namespace], None]) -> ArgumentParser:
@@ -256,7 +291,7 @@ def _parser() -> ArgumentParser:
     _add_pairs(run, "--set", "a job's setting: ISO times, spans in hours, lists with commas")
 
     batch = command("count-deliveries", _count_deliveries)
-    _add_locations(batch, {log: DELIVERY_TOPICS[log] for log in ("bookings", "references")})
+    _add_locations(batch, {name: DELIVERY_TOPICS[name] for name in ("bookings", "references")})
     _add_folders(batch, "output")
     batch.add_argument("--strict", action="store_true", help="fail at an invalid payload")
 
@@ -270,9 +305,23 @@ def _parser() -> ArgumentParser:
     live.add_argument("--keep", metavar="SQL", help="a filter on raw bookings")
     field = {"choices": BOOKING.columns, "metavar": "FIELD"}
     live.add_argument("--group-by", default="item", help="default: item", **field)
-    live.add_argument("--carry", nargs="+", default=[], help="more fields to hand on", **field)
-    live.add_argument("--start-from", metavar="FOLDER", help="exported state to begin with")
+    live.add_argument("--carry", nargs="*", default=BOOKING.columns, help="default: all", **field)
     live.add_argument("--purge", action="store_true", help="remove hand-off batches once read")
+    live.add_argument("--changelog", metavar="FOLDER", help="where to log the stores' changes")
+    live.add_argument(
+        "--merge",
+        choices=["time", "arrival"],
+        help="hold back the input that runs ahead (default for files), or not (default for topics)",
+    )
+    live.add_argument("--final", action="store_true", help="like --drain, but hold nothing back")
+    live.add_argument(
+        "--flush-after",
+        type=float,
+        default=300,
+        metavar="SECONDS",
+        help="how long a running job waits for a silent input; default: 300",
+    )
+    _add_start(live)
 
     clicks = command("stream-clicks", _stream_clicks)
     _add_locations(clicks, CLICK_TOPICS)
@@ -280,6 +329,7 @@ def _parser() -> ArgumentParser:
     clicks.add_argument("--count-store", default=CLICK_STORE, metavar="NAME")
     clicks.add_argument("--keep", metavar="SQL", help="which clicks are valid")
     clicks.add_argument("--once", action="store_true", help="count copies of a record once")
+    _add_start(clicks)
 
     watch = command("watch-counts", _watch_counts)
     _add_locations(watch, {"counts": DELIVERY_TOPICS["sink"]})
@@ -299,6 +349,12 @@ def _parser() -> ArgumentParser:
     _add_application(export)
     _add_folders(export, "output")
     _add_names(export)
+    export.add_argument("--click-store", metavar="NAME", help="export this click count instead")
+
+    restore = command("restore-state", _restore_state)
+    _add_application(restore)
+    _add_folders(restore, "changelog", "output")
+    _add_names(restore)
 
     migrate = command("migrate-state", _migrate_state)
     _add_folders(migrate, "tables", "output")
@@ -339,6 +395,15 @@ def _add_streaming(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", default="1 minute", help="time between batches")
 
 
+def _add_start(parser: ArgumentParser) -> None:
+    parser.add_argument("--start-from", metavar="FOLDER", help="exported state to begin with")
+    parser.add_argument(
+        "--new-input",
+        action="store_true",
+        help="the input is not the one that the exported job read, and has none of its records",
+    )
+
+
 def _add_names(parser: ArgumentParser) -> None:
     for role, name in asdict(NAMES).items():
         option = f"--{role.replace('_', '-')}"

@@ -6,20 +6,30 @@ never decoded here.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylog.functions.times import instant
 from tallylog.operators.joins import broadcast_if_small
 from tallylog.operators.reconcile import reconcile
+from tallylog.operators.running import number_rows
 from tallylog.operators.upserts import LOG_ORDER, fold, last_records
+from tallylog.sources.scratch import materialize
 
 STORE_KEY = ["store", "msg_key"]
 _PARTITION = ["store", "part_no"]
 _PARTITION_KEY = [*_PARTITION, "msg_key"]
 
+Placement = Callable[[Column, int], Column]
+
+
+def by_key_checksum(key: Column, partitions: int) -> Column:
+    """The usual placement: the unsigned CRC-32 of a key's UTF-8 bytes, modulo the partitions."""
+    return F.crc32(key.cast("string").cast("binary")) % partitions
+
 
 def rebuild(changelog: DataFrame, before: datetime | None = None) -> DataFrame:
     """The contents of every store: each key's winning record.
@@ -42,6 +52,25 @@ def compact(changelog: DataFrame, horizon: datetime) -> DataFrame:
     return changelog.where(recent).distinct().unionByName(old_but_last)
 
 
+def repartition(
+    changelog: DataFrame, partitions: int, place: Placement = by_key_checksum
+) -> DataFrame:
+    """Each record once, in the partition that ``place`` gives its key, and with a new ``seq``.
+
+    A store's partitions are numbered from 0 without gaps, in the records' old order, which remains
+    as ``old_seq`` and ``old_part_no``. A large partition is numbered by many tasks.
+    """
+    if partitions < 1:
+        raise ValueError("There must be at least one partition")
+    part_no = place(F.col("msg_key"), partitions).cast("long")
+    complaint = F.raise_error(f"A key was not placed in a partition from 0 to {partitions - 1}")
+    part_no = F.when(part_no.between(0, partitions - 1), part_no).otherwise(complaint)
+    old_names = {name: f"old_{name}" for name in LOG_ORDER}
+    placed = changelog.distinct().withColumnsRenamed(old_names).withColumn("part_no", part_no)
+    numbered = number_rows(materialize(placed), _PARTITION, list(old_names.values()), "seq")
+    return numbered.withColumn("seq", F.col("seq") - 1)
+
+
 def restore(backup: DataFrame, changelog: DataFrame) -> DataFrame:
     """Catch backed-up stores up with the changelog, giving each key's value and its ``origin``.
 

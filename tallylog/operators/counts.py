@@ -80,7 +80,7 @@ def repair_restarts(counts: DataFrame) -> DataFrame:
     """Each record once, with the ``restarts`` so far and the ``repaired_n`` that undoes them.
 
     A count that falls is taken to have begun again from zero, so the count before the fall is
-    added to all that follow. ``repaired_n`` is null where that sum does not fit in 64 bits.
+    added to all that follow. ``repaired_n`` is a decimal, since that sum may exceed 64 bits.
     """
     ordered = KeyOrder.plan(counts, ["msg_key"], LOG_ORDER)
     steps = ordered.settle(_with_previous_count(counts, ordered))
@@ -90,7 +90,7 @@ def repair_restarts(counts: DataFrame) -> DataFrame:
         restarts=running_sum(F.when(fell, 1).otherwise(0)),
         _lost=running_sum(F.when(fell, F.col("previous_n")).otherwise(0).cast("decimal(28,0)")),
     )
-    repaired = (F.col("_lost") + F.col("msg_value")).try_cast("long")
+    repaired = (F.col("_lost") + F.col("msg_value")).cast("decimal(38,0)")
     return summed.withColumn("repaired_n", repaired).drop("_lost", "previous_n")
 
 

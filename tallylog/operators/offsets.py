@@ -7,13 +7,13 @@ and ``seq`` are copies of one record.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.functions.times import micros
+from tallylog.functions.times import instant, micros
 from tallylog.operators.joins import broadcast_if_small
 from tallylog.operators.running import KeyOrder, previous, running_max
 
@@ -30,6 +30,12 @@ def offset_bit() -> Column:
     return F.expr("shiftleft(1L, CAST(seq & 63 AS INT))")
 
 
+def count_records(logs: DataFrame, name: str) -> DataFrame:
+    """The number ``n`` of distinct records in each log, as the column ``name`` names them."""
+    masks = logs.groupBy(name, "part_no", offset_block()).agg(F.bit_or(offset_bit()).alias("mask"))
+    return masks.groupBy(name).agg(F.sum(F.bit_count("mask")).alias("n"))
+
+
 def stack_positions(logs: Mapping[str, DataFrame]) -> DataFrame:
     """``log_name``, ``part_no``, ``seq`` and ``ts`` of every row of the named logs."""
     named = (
@@ -45,6 +51,12 @@ def committed_cuts(commits: DataFrame) -> DataFrame:
     return broadcast_if_small(commits.groupBy(*PARTITION).agg(latest.alias("cut_seq")))
 
 
+def furthest_cuts(commits: DataFrame, before: datetime) -> DataFrame:
+    """Each partition's ``cut_seq``: the furthest position that was saved before a moment."""
+    earlier = commits.where(F.col("committed_at") < instant(before))
+    return earlier.groupBy(*PARTITION).agg(F.max("next_seq").alias("cut_seq"))
+
+
 def mark_consumed(log: DataFrame, cuts: DataFrame, log_name: str) -> DataFrame:
     """Add ``consumed``: whether a row of one log lies below its partition's cut, if it has one."""
     own_cuts = cuts.where(F.col("log_name") == log_name).drop("log_name")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tallylog.functions.json_records import (
 from tallylog.operators.enrich import rekey
 from tallylog.plans.deployment import Deployment
 from tallylog.sources.output import Output
-from tallylog.sources.scratch import cached
+from tallylog.sources.scratch import materialize, scratch_scope
 from tallylog.sources.tables import ENVELOPE, POSITION, read_table, spread
 from tallylog.streaming.archive import ArchiveJob
 from tallylog.streaming.replay import Replay
@@ -57,9 +58,9 @@ def checked_bookings(
     """
     parsed = BOOKING.only(*columns).parse(spread(log))
     if strict:
-        with cached(fail_on_invalid(parsed).select(*columns)) as bookings:
+        with scratch_scope():
             with reporting_invalid_records():
-                bookings.count()
+                bookings = materialize(fail_on_invalid(parsed).select(*columns))
             yield bookings
     else:
         with out.quarantining(QUARANTINE, parsed, ENVELOPE, columns) as bookings:
@@ -69,10 +70,18 @@ def checked_bookings(
 def booking_json_parse(
     spark: SparkSession, tables: str, output: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Turn the JSON booking log into the typed table ``bookings``, and quarantine the rest."""
-    out = Output(spark, output)
-    with checked_bookings(read_table(spark, tables, "booking_log"), out, strict=strict) as bookings:
-        return out.save("bookings", bookings)
+    """Turn the JSON booking log into a typed table, and quarantine the rest.
+
+    The table is the partition ``is_valid=true`` of ``bookings``. A ``strict`` run checks all rows
+    before it replaces that.
+    """
+    out, log = Output(spark, output), read_table(spark, tables, "booking_log")
+    if not strict:
+        parsed = BOOKING.parse(spread(log))
+        return out.save_valid("bookings", QUARANTINE, parsed, ENVELOPE, BOOKING_COLUMNS)
+    with checked_bookings(log, out, strict=True) as bookings:
+        marked = bookings.withColumn("is_valid", F.lit(True))
+        return out.save("bookings", marked, "is_valid").drop("is_valid")
 
 
 def booking_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -123,9 +132,8 @@ def booking_log_archive_stream(
     """Archive the raw booking stream by day, over several runs, and summarize the archive."""
     site = Deployment(spark, output, "booking-archive")
     log = read_table(spark, tables, "booking_log")
-    with Replay.in_order_of(log, F.unix_micros("ts"), runs) as replay:
-        job = ArchiveJob(site.app, *replay.streams, site.out.path("archive"), "BOOKING_ARCHIVE")
-        replay.run(job)
+    archive = partial(ArchiveJob, site.app, path=site.out.path("archive"), name="BOOKING_ARCHIVE")
+    job = Replay.in_order_of(site.replay, log, "ts", runs).run(archive)
     return (
         job.read()
         .groupBy("day", "part_no")

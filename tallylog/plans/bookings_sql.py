@@ -88,15 +88,16 @@ REJECTED_BOOKINGS = f"""
 WITH {BOOKINGS}
 SELECT part_no, seq, ts, msg_key, msg_value, reason FROM parsed WHERE reason IS NOT NULL"""
 
+PAYLOAD = f"""'{{' || concat_ws(',',
+    {_member("deliveryId", "delivery_id")},
+    {_member("truckId", "truck_id")},
+    '"numberOfTires":' || number_of_tires,
+    {_member("destination", "destination")},
+    {_member("item", "item")}) || '}}'"""
+
 REKEYED_BOOKINGS = f"""
 WITH {BOOKINGS}
-SELECT part_no, seq, ts, delivery_id AS msg_key,
-       CASE WHEN reason IS NULL THEN '{{' || concat_ws(',',
-           {_member("deliveryId", "delivery_id")},
-           {_member("truckId", "truck_id")},
-           '"numberOfTires":' || number_of_tires,
-           {_member("destination", "destination")},
-           {_member("item", "item")}) || '}}' END AS payload
+SELECT part_no, seq, ts, delivery_id AS msg_key, if(reason IS NULL, {PAYLOAD}, NULL) AS payload
 FROM parsed WHERE reason IS NULL OR reason = 'no_value'"""
 
 FIELD_CENSUS = f"""

@@ -22,6 +22,7 @@ from tallylog.plans import (
     published_counts,
     reference_table,
     saved_state,
+    takeovers,
     upgrades,
 )
 
@@ -30,6 +31,7 @@ MODULES = (
     live_counts,
     upgrades,
     saved_state,
+    takeovers,
     migration,
     changelogs,
     published_counts,

@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from tallylog.operators.changelogs import (
     STORE_KEY,
+    Placement,
+    by_key_checksum,
     check_backup,
     compact,
     count_stranded_keys,
     rebuild,
+    repartition,
     restore,
 )
 from tallylog.operators.counts import count_by, decode_counts
 from tallylog.operators.joins import broadcast_if_small
+from tallylog.operators.offsets import count_records
 from tallylog.operators.reconcile import require_same_state
 from tallylog.operators.renames import (
     AUTOMATIC_PREFIX,
@@ -27,6 +31,7 @@ from tallylog.operators.renames import (
 )
 from tallylog.operators.upserts import LOG_ORDER
 from tallylog.sources.output import Output
+from tallylog.sources.scratch import scratch_scope
 from tallylog.sources.tables import POSITION, read_table
 
 
@@ -59,6 +64,28 @@ def changelog_migrate(spark: SparkSession, tables: str, output: str | None = Non
     return written.select("store", "old_store", *POSITION, "msg_key", _value_hex())
 
 
+def changelog_repartition(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    place: Placement = by_key_checksum,
+    *,
+    partitions: int = 32,
+) -> DataFrame:
+    """Spread every store's changelog over new ``partitions``, keeping each key's order.
+
+    ``place`` gives a key's partition. The records per store are checked against the source.
+    """
+    changelog, table = _changelog(spark, tables), "repartitioned_changelog"
+    with scratch_scope():
+        spread_out = repartition(changelog, partitions, place)
+        written = Output(spark, output).save_per_name(table, spread_out, "store", "part_no")
+    expected = count_records(changelog, "store")
+    require_same_state(table, expected, count_by(written, "store"), "store", "n")
+    old_and_new = "part_no", "seq", "old_part_no", "old_seq"
+    return written.select("store", *old_and_new, "ts", "msg_key", _value_hex())
+
+
 def changelog_rebuild(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Recover the final contents of every store from its changelog."""
     contents = rebuild(_changelog(spark, tables))

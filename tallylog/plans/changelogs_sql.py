@@ -108,3 +108,18 @@ counts AS (
     QUALIFY {_IS_LAST} AND msg_value IS NOT NULL)
 SELECT final_name, msg_key, CAST(sum(n) AS BIGINT) AS n, CAST(count(*) AS INT) AS generations
 FROM counts JOIN ends USING (store) GROUP BY final_name, msg_key"""
+
+REPARTITIONED_CHANGELOG = """
+WITH keys AS (
+    SELECT msg_key, hex(encode(msg_key)) AS digits,
+           [('0x' || digits[2 * (i // 8) + 1:2 * (i // 8) + 2])::BIGINT >> (i % 8) & 1
+            FOR i IN range(4 * length(digits))] AS bits
+    FROM (SELECT DISTINCT msg_key FROM store_changelog)),
+placed AS (
+    SELECT msg_key, xor(4294967295, list_reduce(list_prepend(4294967295::BIGINT, bits),
+        lambda crc, b: xor(crc >> 1, 3988292384 * (xor(crc, b) & 1)))) % 32 AS new_part
+    FROM keys)
+SELECT store, new_part AS part_no,
+       row_number() OVER (PARTITION BY store, new_part ORDER BY c.seq, c.part_no) - 1 AS seq,
+       c.part_no AS old_part_no, c.seq AS old_seq, ts, msg_key, hex(msg_value) AS value_hex
+FROM (SELECT DISTINCT * FROM store_changelog) c JOIN placed USING (msg_key)"""

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.operators.counts import beside_earlier, count_updates, unreadable_counts
-from tallylog.operators.offsets import committed_cuts, mark_consumed
+from tallylog.operators.offsets import committed_cuts
 from tallylog.operators.upserts import LOG_ORDER, keyed
 from tallylog.plans.deployment import Deployment
 from tallylog.plans.migration import COUNT_QUARANTINE, OLD_CLICK_STORE, records_of, stored_counts
 from tallylog.sources.output import Output
 from tallylog.sources.tables import POSITION, read_table, stream_table
-from tallylog.streaming.counting import CountJob, CountOnceJob
-from tallylog.streaming.replay import SEGMENT, Replay
+from tallylog.streaming.counting import CountJob, CountOnceJob, SavedCounts
+from tallylog.streaming.replay import Replay
 
 APP_ID = "clicks"
 CLICK_STORE = "CLICK_COUNT_STORE"
@@ -25,6 +27,18 @@ COUNT_ONCE_NAMES = {
 IS_PATH = "startswith(msg_value, '/')"
 
 
+def count_clicks(site: Deployment, clicks: DataFrame, **options) -> CountJob:
+    """Declare the named click count. See :class:`CountJob` for the ``options``."""
+    return CountJob(site.app, clicks, site.updates, CLICK_STORE, **options)
+
+
+def replay_around_commits(site: Deployment, tables: str) -> Replay:
+    """The click log in two segments: what the saved offsets cover, and the rest."""
+    log, commits = (read_table(site.app.spark, tables, t) for t in ("click_log", "offset_commits"))
+    cuts = {"at the last commits": committed_cuts(commits)}
+    return Replay.in_offset_order(site.replay, {"click_log": log}, cuts)
+
+
 def _clicks(spark: SparkSession, tables: str) -> DataFrame:
     return keyed(read_table(spark, tables, "click_log")).where(F.col("msg_value").isNotNull())
 
@@ -52,8 +66,8 @@ def total_clicks_stream(
 ) -> DataFrame:
     """Publish a running count of clicks per visitor, restarting the job between ``runs``."""
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_any_order(read_table(spark, tables, "click_log"), runs) as replay:
-        replay.run(CountJob(site.app, *replay.streams, site.updates, CLICK_STORE))
+    replay = Replay.in_any_order(site.replay, read_table(spark, tables, "click_log"), runs)
+    replay.run(partial(count_clicks, site))
     return site.updates.latest("msg_key")
 
 
@@ -62,8 +76,7 @@ def valid_clicks_stream(
 ) -> DataFrame:
     """Publish a running count per visitor of the clicks that pass the SQL test ``valid``."""
     site = Deployment(spark, output, APP_ID)
-    clicks = stream_table(spark, tables, "click_log")
-    CountJob(site.app, clicks, site.updates, CLICK_STORE, keep=F.expr(valid)).drain()
+    count_clicks(site, stream_table(spark, tables, "click_log"), keep=F.expr(valid)).drain()
     return site.updates.latest("msg_key")
 
 
@@ -72,8 +85,8 @@ def click_counts_once_stream(
 ) -> DataFrame:
     """Count clicks from an at-least-once feed so that each record counts once, across restarts."""
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_any_order(read_table(spark, tables, "click_log"), runs) as replay:
-        replay.run(CountOnceJob(site.app, *replay.streams, site.updates, **COUNT_ONCE_NAMES))
+    replay = Replay.in_any_order(site.replay, read_table(spark, tables, "click_log"), runs)
+    replay.run(partial(CountOnceJob, site.app, sink=site.updates, **COUNT_ONCE_NAMES))
     return site.updates.latest("msg_key")
 
 
@@ -82,32 +95,13 @@ def clicks_resume_with_filter(
 ) -> DataFrame:
     """Stop the click count at its saved offsets, add the filter ``valid``, and resume."""
     site = Deployment(spark, output, APP_ID)
-    with _replay_around_commits(spark, tables) as replay:
-        declared = (site.app, *replay.streams, site.updates, CLICK_STORE)
-        replay.run(CountJob(*declared), segments=1)
-        at_stop = site.updates.latest("msg_key")
-        replay.run(CountJob(*declared, keep=F.expr(valid)))
+    replay = replay_around_commits(site, tables)
+    replay.run(partial(count_clicks, site), until=1)
+    at_stop = site.counts_so_far("at_stop", "msg_key")
+    replay.run(partial(count_clicks, site, keep=F.expr(valid)))
     return beside_earlier(site.updates.latest("msg_key"), at_stop, "n_at_stop")
 
 
-def clicks_unnamed_edit_loss(
-    spark: SparkSession, tables: str, output: str | None = None, *, valid: str = IS_PATH
-) -> DataFrame:
-    """Rehearse adding the filter to a count without a name, and show the counts that it strands.
-
-    The edit changes the automatic name. ``stranded`` is what the old store still holds, and ``n``
-    what the new one has counted from nothing; a named store would hold their sum.
-    """
-    site = Deployment(spark, output, APP_ID, require_names=False)
-    with _replay_around_commits(spark, tables) as replay:
-        original = CountJob(site.app, *replay.streams, site.updates)
-        replay.run(original, segments=1)
-        replay.skip_released()
-        edited = CountJob(site.app, *replay.streams, site.updates, keep=F.expr(valid))
-        replay.run(edited)
-    return beside_earlier(edited.counts.contents(), original.counts.contents(), "stranded")
-
-
 def click_counts_from_old_state(
     spark: SparkSession,
     tables: str,
@@ -121,17 +115,7 @@ def click_counts_from_old_state(
     site = Deployment(spark, output, APP_ID)
     old_records = records_of(read_table(spark, tables, "store_changelog"), old_store)
     site.out.save(COUNT_QUARANTINE, unreadable_counts(old_records))
-    with Replay.in_any_order(read_table(spark, tables, "click_log"), runs) as replay:
-        for _ in replay:
-            job = CountJob(site.app, *replay.streams, site.updates, CLICK_STORE, keep=F.expr(valid))
-            carried = job.counts.seed(stored_counts(old_records, "msg_key"))
-            job.drain()
+    carried = stored_counts(old_records, "msg_key")
+    replay = Replay.in_any_order(site.replay, read_table(spark, tables, "click_log"), runs)
+    replay.run(partial(count_clicks, site, keep=F.expr(valid), start_from=SavedCounts(carried)))
     return beside_earlier(site.updates.latest("msg_key"), carried, "carried")
-
-
-def _replay_around_commits(spark: SparkSession, tables: str) -> Replay:
-    """The click log in two segments: what the saved offsets cover, and the rest."""
-    cuts = committed_cuts(read_table(spark, tables, "offset_commits"))
-    log = mark_consumed(read_table(spark, tables, "click_log"), cuts, "click_log")
-    segmented = log.withColumn(SEGMENT, (~F.col("consumed")).cast("int")).drop("consumed")
-    return Replay([segmented], segments=2)

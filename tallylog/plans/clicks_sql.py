@@ -33,9 +33,6 @@ SELECT msg_key, count(*) FILTER (seq < cut_seq) AS n_at_stop, count(*) AS n
 FROM clicks c LEFT JOIN cuts ON log_name = 'click_log' AND c.part_no = cuts.part_no
 WHERE seq < cut_seq OR is_valid GROUP BY msg_key"""
 
-CLICKS_STRANDED_BY_EDIT = f"""
-SELECT msg_key, n_at_stop AS stranded, n - n_at_stop AS n FROM ({CLICKS_AROUND_EDIT})"""
-
 CLICKS_WITH_CARRIED = f"""
 WITH {_CLICKS}
 SELECT msg_key, CAST(sum(carried) AS BIGINT) AS carried, CAST(sum(n) AS BIGINT) AS n

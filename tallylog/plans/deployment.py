@@ -2,30 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from tallylog.errors import StateMismatchError
+from pyspark.sql import DataFrame, SparkSession
+
+from tallylog.errors import TallylogError
 from tallylog.sources.output import Output
 from tallylog.streaming.application import Application
 from tallylog.streaming.sinks import FolderSink
 
+log = logging.getLogger(__name__)
+
 
 class Deployment:
-    """``state``, ``updates`` and ``quarantine`` below ``output``, with naming enforced by default.
+    """``state``, ``replay``, ``updates`` and ``quarantine`` below ``output``.
 
-    These jobs take stored logs from their beginning, so they refuse a folder that has state from
-    an earlier run: it would count the same history twice.
+    All progress is kept there, so a job that is called again with the same folder goes on where it
+    stopped, and counts nothing twice. Naming is enforced by default.
     """
 
     def __init__(
-        self, spark: SparkSession, output: str | None, app_id: str, require_names: bool = True
+        self,
+        spark: SparkSession,
+        output: str | None,
+        app_id: str,
+        require_names: bool = True,
+        state: str = "state",
     ):
         self.out = Output(spark, output)
-        self.app = Application(spark, app_id, self.out.path("state"), require_names)
-        if existing := self.app.names():
-            raise StateMismatchError(f"{output} already holds {existing}; choose a new folder")
+        self.app = Application(spark, app_id, self.out.path(state), require_names)
+        self.replay = self.out.folder / "replay"
         self.updates = self.sink("updates")
         self.quarantine = self.sink("quarantine")
 
     def sink(self, name: str) -> FolderSink:
         return FolderSink(self.out.spark, self.out.path(name))
+
+    def once(self, name: str, step: Callable[[Output], object]) -> str:
+        """The path of a folder that ``step`` fills, unless an earlier call got that far."""
+        folder = self.out.folder / name
+        return folder.build_once(lambda draft: step(Output(draft.spark, draft.path))).path
+
+    def counts_so_far(self, name: str, key: str) -> DataFrame:
+        """The counts that had been published when a job first came to the point ``name``."""
+        saved = self.once(name, lambda out: out.save("counts", self.updates.latest(key)))
+        return self.out.spark.read.parquet(f"{saved}/counts")
+
+
+@contextmanager
+def expect_refusal(kind: type[TallylogError]) -> Iterator[None]:
+    """Try a step that a safeguard must stop. Log the refusal, and fail if there is none."""
+    try:
+        yield
+    except kind as refusal:
+        log.info("Refused, as it must be: %s", refusal)
+    else:
+        raise TallylogError(f"A step that should have raised {kind.__name__} was accepted")

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylog.errors import UnnamedStateError
+from tallylog.functions.binary import decode_text
 from tallylog.operators.counts import count_by, decode_counts
-from tallylog.operators.enrich import overwrite
+from tallylog.operators.enrich import overwrite, rekey
+from tallylog.operators.offsets import furthest_cuts
 from tallylog.operators.upserts import fold
 from tallylog.plans.bookings import BOOKING, BOOKING_COLUMNS
-from tallylog.plans.deployment import Deployment
+from tallylog.plans.deployment import Deployment, expect_refusal
 from tallylog.plans.item_counts import COUNT_STORE
 from tallylog.plans.lookups import read_inputs
 from tallylog.plans.reference_table import REFERENCE_STORE
-from tallylog.sources.tables import read_table, stream_table
+from tallylog.sources.tables import POSITION, read_table, stream_table
+from tallylog.sources.topics import Topic, stream_log
 from tallylog.streaming.application import Application
 from tallylog.streaming.enrichment import EnrichCountJob, EnrichJob, Lookup, Names
+from tallylog.streaming.handoff import Handoff
 from tallylog.streaming.job import Job
 from tallylog.streaming.replay import Replay
-from tallylog.streaming.sinks import BinaryFolderSink, Sink
-
-log = logging.getLogger(__name__)
+from tallylog.streaming.sinks import BinaryFolderSink, Sink, TopicSink
 
 APP_ID = "deliveries"
 ITEM_LOOKUP = Lookup(BOOKING, key="delivery_id", joiner=overwrite("item"), carry=BOOKING.columns)
@@ -36,8 +40,6 @@ NAMES = Names(
     count_store=COUNT_STORE,
 )
 
-Streams = tuple[DataFrame, DataFrame | None]
-
 
 def deliveries_job(
     app: Application,
@@ -46,13 +48,14 @@ def deliveries_job(
     sink: Sink,
     names: Names = NAMES,
     group_by: str = "item",
-    carry: Collection[str] = (),
+    carry: Collection[str] = tuple(BOOKING.columns),
     distinct: str | None = None,
     **options,
 ) -> EnrichCountJob:
     """Declare the main job on two streams. See :class:`EnrichCountJob` for the ``options``.
 
-    Its hand-offs hold the fields that it counts, and those in ``carry`` that it may count later.
+    Its hand-offs hold whole bookings, so that they can be exported or counted by another field.
+    With a shorter ``carry`` they hold only those fields, and the ones that are counted.
     """
     counted = {group_by, distinct} - {"item", None}
     lookup = replace(ITEM_LOOKUP, carry={*counted, *carry})
@@ -60,17 +63,31 @@ def deliveries_job(
     return EnrichCountJob(app, bookings, references, lookup, names, **options)
 
 
-def deploy(site: Deployment, streams: Streams, **options) -> EnrichCountJob:
+def deploy(
+    site: Deployment, bookings: DataFrame, references: DataFrame | None, **options
+) -> EnrichCountJob:
     """Declare the main job with the sink and quarantine of ``site``, unless others are given."""
     options = {"sink": site.updates, "quarantine": site.quarantine, **options}
-    return deliveries_job(site.app, *streams, **options)
+    return deliveries_job(site.app, bookings, references, **options)
 
 
-def stream_inputs(spark: SparkSession, tables: str) -> Streams:
+def stream_inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """The stored booking and reference logs as streams, read where they lie."""
     return stream_table(spark, tables, "booking_log"), stream_table(spark, tables, "item_ref_log")
 
 
+def handoff_records(app: Application, names: Names = NAMES) -> DataFrame:
+    """All bookings that a job's two hand-offs have carried, as a binary JSON log per ``stage``."""
+
+    def as_log(stage: str, bookings: DataFrame) -> DataFrame:
+        value = BOOKING.to_json().cast("binary").alias("msg_value")
+        return bookings.select(F.lit(stage).alias("stage"), *POSITION, "msg_key", value)
+
+    rekeyed = Handoff.open(app, names.join_handoff).read_all().where("is_fact AND reason IS NULL")
+    matched = rekey(Handoff.open(app, names.group_handoff).read_all(), "item")
+    return as_log(names.join_handoff, rekeyed).union(as_log(names.group_handoff, matched))
+
+
 def deliveries_per_item_stream(
     spark: SparkSession,
     tables: str,
@@ -81,8 +98,32 @@ def deliveries_per_item_stream(
 ) -> DataFrame:
     """Stream both logs through the main job in time order, restarting it between ``runs``."""
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_time_order(*read_inputs(spark, tables), runs) as replay:
-        replay.run(deploy(site, replay.streams, quarantine=None if strict else site.quarantine))
+    replay = Replay.in_time_order(site.replay, *read_inputs(spark, tables), runs=runs)
+    replay.run(partial(deploy, site, quarantine=None if strict else site.quarantine))
+    return site.updates.latest("item")
+
+
+def deliveries_per_item_offset_order(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    cuts: Sequence[datetime] = (
+        datetime(2024, 3, 17, tzinfo=UTC),
+        datetime(2024, 3, 19, tzinfo=UTC),
+        datetime(2024, 3, 22, tzinfo=UTC),
+    ),
+) -> DataFrame:
+    """Run the main job on input as a broker delivers it: by offset, however late or early.
+
+    Each batch reaches as far as any position saved before one of the ``cuts``, and a last one takes
+    the rest. A booking sees all upserts of earlier batches, and those of its own up to its time.
+    """
+    site = Deployment(spark, output, APP_ID)
+    commits = read_table(spark, tables, "offset_commits")
+    logs = {name: read_table(spark, tables, name) for name in ("booking_log", "item_ref_log")}
+    bounds = {f"before {cut}": furthest_cuts(commits, cut) for cut in sorted(cuts)}
+    Replay.in_offset_order(site.replay, logs, bounds).run(partial(deploy, site))
     return site.updates.latest("item")
 
 
@@ -92,31 +133,37 @@ def deliveries_per_item_unnamed(
     """Declare the main job without names: refused if naming is enforced, else warned about."""
     site = Deployment(spark, output, APP_ID, require_names=False)
     streams = stream_inputs(spark, tables)
-    try:
+    with expect_refusal(UnnamedStateError):
         deliveries_job(replace(site.app, require_names=True), *streams, site.updates, Names())
-    except UnnamedStateError as refusal:
-        log.info("Refused while naming is enforced: %s", refusal)
-    deploy(site, streams, names=Names()).drain()
+    deploy(site, *streams, names=Names()).drain()
     return site.updates.latest("item")
 
 
 def deliveries_per_item_live_topics(
-    spark: SparkSession, tables: str, output: str | None = None, *, arrivals: int = 3
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    *,
+    bookings: str = "",
+    references: str = "",
+    sink: str = "",
 ) -> DataFrame:
-    """Keep all stages running while input arrives, and publish the counts as binary records.
+    """Keep all stages running until they have caught up, and publish the counts as binary records.
 
-    This is the command ``stream-deliveries`` with folders in the place of broker topics. The result
-    is what a consumer of the records ends up with.
+    ``bookings``, ``references`` and ``sink`` are topics (``kafka://...``) or folders; by default
+    the stored logs and ``count_records``. Input applies as it happens to arrive. The result is what
+    a consumer of the sink ends up with.
     """
     site = Deployment(spark, output, APP_ID)
-    topic = BinaryFolderSink(spark, site.out.path("count_records"))
-    with (
-        Replay.in_time_order(*read_inputs(spark, tables), arrivals) as replay,
-        deploy(site, replay.streams, sink=topic).running() as job,
-    ):
-        for _ in replay:
-            job.catch_up()
-    return decode_counts(topic.latest("msg_key")).toDF("item", "n")
+    bookings = bookings or f"{tables}/booking_log.parquet"
+    references = references or f"{tables}/item_ref_log.parquet"
+    topic = Topic.at(sink)
+    folder = None if topic else BinaryFolderSink(spark, sink or site.out.path("count_records"))
+    streams = (stream_log(spark, source) for source in (bookings, references))
+    with deploy(site, *streams, sink=folder or TopicSink(topic)).running() as job:
+        job.catch_up()
+    records = fold(topic.read(spark)) if topic else folder.latest("msg_key")
+    return decode_counts(records).select("msg_key", "msg_value").toDF("item", "n")
 
 
 def deliveries_per_item_fixed_table_stream(
@@ -124,7 +171,7 @@ def deliveries_per_item_fixed_table_stream(
 ) -> DataFrame:
     """Count the booking stream per item against a table that is loaded first and never changes."""
     site = Deployment(spark, output, APP_ID)
-    job = deploy(site, (stream_table(spark, tables, "booking_log"), None))
+    job = deploy(site, stream_table(spark, tables, "booking_log"), None)
     job.table.seed(fold(read_table(spark, tables, "item_ref_log").drop("ts")))
     job.drain()
     return site.updates.latest("item")
@@ -135,10 +182,22 @@ def enrich_bookings_stream(
 ) -> DataFrame:
     """Append each live booking, with the item that its delivery has then, to a table."""
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_time_order(*read_inputs(spark, tables), runs) as replay:
-        job = EnrichJob(site.app, *replay.streams, ITEM_LOOKUP, NAMES, quarantine=site.quarantine)
-        replay.run(job)
-    return job.enriched.read().select(*BOOKING_COLUMNS)
+    declare = partial(
+        EnrichJob, site.app, lookup=ITEM_LOOKUP, names=NAMES, quarantine=site.quarantine
+    )
+    job = Replay.in_time_order(site.replay, *read_inputs(spark, tables), runs=runs).run(declare)
+    return job.enriched.read_all().select(*BOOKING_COLUMNS)
+
+
+def handoff_log_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Run the main job, and write the whole bookings in its two hand-offs as a binary JSON log.
+
+    The result shows the written value as text, in ``payload``. The job is left fit to resume.
+    """
+    site = Deployment(spark, output, APP_ID)
+    deploy(site, *stream_inputs(spark, tables)).drain()
+    written = site.out.save_per_name("handoff_log", handoff_records(site.app), "stage")
+    return written.select("stage", *POSITION, "msg_key", decode_text("msg_value").alias("payload"))
 
 
 def staged_item_counts_stream(
@@ -149,13 +208,13 @@ def staged_item_counts_stream(
     ``staged`` is each item's number of rows in the hand-off that the count reads.
     """
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_time_order(*read_inputs(spark, tables), 2) as replay:
-        job = deploy(site, replay.streams, carry=BOOKING.columns)
-        with Job([job.intake.stage, job.lookup_stage]).running() as upstream:
-            for _ in replay:
-                upstream.catch_up()
-                job.count_stage.drain()
-    staged = count_by(job.enriched.read(), "item").withColumnRenamed("n", "staged")
+    replay = Replay.in_time_order(site.replay, *read_inputs(spark, tables), runs=2)
+    job = deploy(site, *replay.streams())
+    with Job([job.intake.stage, job.lookup_stage]).running() as upstream:
+        for _ in replay:
+            upstream.catch_up()
+            job.count_stage.drain()
+    staged = count_by(job.enriched.read_all(), "item").withColumnRenamed("n", "staged")
     return staged.join(site.updates.latest("item"), "item", "full_outer")
 
 
@@ -164,6 +223,6 @@ def distinct_deliveries_per_item_stream(
 ) -> DataFrame:
     """Publish an estimate of each item's distinct deliveries beside its exact booking count."""
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_time_order(*read_inputs(spark, tables), runs) as replay:
-        replay.run(deploy(site, replay.streams, distinct="delivery_id"))
+    replay = Replay.in_time_order(site.replay, *read_inputs(spark, tables), runs=runs)
+    replay.run(partial(deploy, site, distinct="delivery_id"))
     return site.updates.latest("item").withColumnRenamed("est_distinct", "est_deliveries")

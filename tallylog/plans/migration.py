@@ -86,10 +86,10 @@ def migrate_deliveries_to_named_state(
 ) -> DataFrame:
     """Migrate the old state, check that none of it was lost, and run the main job from it."""
     site = Deployment(spark, output, APP_ID)
-    job = deploy(site, stream_inputs(spark, tables))
+    job = deploy(site, *stream_inputs(spark, tables))
     migrate_state(spark, tables, site.out).seed(job)
     _old_state(spark, tables).require_held_by(job)
-    carried = site.updates.latest("item")
+    carried = site.counts_so_far("carried", "item")
     job.drain()
     return beside_earlier(site.updates.latest("item"), carried, "carried")
 

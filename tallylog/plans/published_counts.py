@@ -60,8 +60,7 @@ def count_drop_alerts_stream(
     site = Deployment(spark, output, "count-watch")
     alerts = site.sink("alerts")
     log = read_table(spark, tables, "published_counts")
-    with Replay.in_order_of(log, F.col("seq"), runs) as replay:
-        counts = decode_counts(*replay.streams)
-        replay.run(DropAlertJob(site.app, counts, alerts, LAST_COUNT_STORE))
+    replay = Replay.in_order_of(site.replay, log, "seq", runs)
+    replay.run(lambda sent: DropAlertJob(site.app, decode_counts(sent), alerts, LAST_COUNT_STORE))
     raised = alerts.read().withColumnsRenamed(_AS_ITEM_COUNTS)
     return raised.select(*POSITION, "item", "previous_n", "n")

@@ -33,5 +33,5 @@ WITH {_PUBLISHED} SELECT part_no, seq, ts, item, previous_n, n FROM steps WHERE
 REPAIRED_COUNTS = f"""
 WITH {_PUBLISHED}
 SELECT part_no, seq, item, n, count(*) FILTER (n < previous_n) OVER so_far AS restarts,
-       try_cast(n + sum(if(n < previous_n, previous_n, 0)) OVER so_far AS BIGINT) AS repaired_n
+       CAST(n + sum(if(n < previous_n, previous_n, 0)) OVER so_far AS DECIMAL(38, 0)) AS repaired_n
 FROM steps WINDOW so_far AS (PARTITION BY item ORDER BY seq, part_no)"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,9 +79,8 @@ def item_ref_upsert_stream(
 ) -> DataFrame:
     """Keep a stored reference table current from a stream whose upserts come in any order."""
     site = Deployment(spark, output, "reference-table")
-    with Replay.in_any_order(read_table(spark, tables, "item_ref_log"), runs) as replay:
-        job = UpsertJob(site.app, *replay.streams, REFERENCE_STORE)
-        replay.run(job)
+    replay = Replay.in_any_order(site.replay, read_table(spark, tables, "item_ref_log"), runs)
+    job = replay.run(partial(UpsertJob, site.app, store=REFERENCE_STORE))
     return job.table.contents().select(_delivery_id(), _item())
 
 
@@ -88,15 +89,12 @@ def live_deliveries_per_item_stream(
 ) -> DataFrame:
     """Publish how many deliveries each item has, as upserts and deletes move them."""
     site = Deployment(spark, output, "live-deliveries")
-    with Replay.in_any_order(read_table(spark, tables, "item_ref_log"), runs) as replay:
-        job = ValueCountJob(
-            site.app,
-            *replay.streams,
-            site.updates,
-            table_store=REFERENCE_STORE,
-            handoff="ITEM_MOVES",
-            count_store="LIVE_DELIVERY_COUNT_STORE",
-        )
-        replay.run(job)
+    names = {
+        "table_store": REFERENCE_STORE,
+        "handoff": "ITEM_MOVES",
+        "count_store": "LIVE_DELIVERY_COUNT_STORE",
+    }
+    replay = Replay.in_any_order(site.replay, read_table(spark, tables, "item_ref_log"), runs)
+    replay.run(partial(ValueCountJob, site.app, sink=site.updates, **names))
     published = site.updates.latest("msg_value").where(F.col("n") > 0)
     return published.select(_item(), F.col("n").alias("n_deliveries"))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.errors import StateMismatchError
 from tallylog.operators.counts import beside_earlier
 from tallylog.operators.offsets import PARTITION, committed_cuts, mark_consumed, stack_positions
 from tallylog.operators.reconcile import require_same_state
-from tallylog.operators.upserts import keyed, last_records, split_in_time
+from tallylog.operators.upserts import keyed, last_records
 from tallylog.plans.deployment import Deployment
 from tallylog.plans.item_counts import COUNT_STORE, count_deliveries
 from tallylog.plans.live_counts import APP_ID, NAMES, deploy, stream_inputs
@@ -22,42 +23,40 @@ from tallylog.plans.reference_table import REFERENCE_STORE
 from tallylog.sources.files import Folder
 from tallylog.sources.output import Output
 from tallylog.sources.tables import read_table
-from tallylog.streaming.application import Application
+from tallylog.streaming.alignment import TimeAlignment
+from tallylog.streaming.application import Application, require_columns
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.enrichment import EnrichCountJob, Names
+from tallylog.streaming.handoff import Handoff
 from tallylog.streaming.job import require_drained
+from tallylog.streaming.positions import ReadPositions
 from tallylog.streaming.replay import Replay
 from tallylog.streaming.table_store import TableStore
 
-_OFFSETS, _CUTS = "offsets", "cuts"
+_CUTS, _WAITING = "cuts", "waiting"
 
 
 @dataclass(frozen=True)
 class SavedState:
     """``references`` has each delivery's last record, even a delete; ``counts`` has item and n.
 
-    How much input they cover, where that is known, is in ``offsets``, the saved read positions of a
-    live job, or in ``cuts``, a ``cut_seq`` per ``log_name`` and ``part_no``.
+    How much input they cover, where that is known, is in the read ``positions`` of a live job, or
+    in ``cuts``, a ``cut_seq`` per ``log_name`` and ``part_no``. ``waiting`` has any records
+    that the job had read but was holding back to keep its inputs in step.
     """
 
     references: DataFrame
     counts: DataFrame
-    offsets: Folder | None = None
+    positions: ReadPositions | None = None
     cuts: DataFrame | None = None
+    waiting: DataFrame | None = None
 
     @classmethod
     def export(cls, app: Application, out: Output, names: Names = NAMES) -> SavedState:
         """Write a drained job's stores and read positions to a new folder, leaving it as is."""
         table = TableStore.open(app, names.table_store)
         counts = CountStore.open(app, names.count_store)
-        reader = app.find(names.join_handoff)
-        require_drained(reader, counts.state)
-        offsets = out.folder / _OFFSETS
-        if offsets.exists():
-            raise StateMismatchError(f"{out.folder.path} already holds an export")
-        # Positions go first, so that an export that dies half way cannot pass for one without any.
-        reader.checkpoint.copy(offsets)
-        return cls(last_records(table.records()), counts.contents(), offsets).save(out)
+        return cls(last_records(table.records()), counts.contents()).export_for(app, out, names)
 
     @classmethod
     def recompute(cls, booking_log: DataFrame, reference_log: DataFrame, out: Output) -> SavedState:
@@ -69,13 +68,22 @@ class SavedState:
     def load(cls, spark: SparkSession, path: str) -> SavedState:
         """Read state that was exported, recomputed or migrated into a folder."""
         folder = Folder(spark, path)
-        offsets, cuts = folder / _OFFSETS, folder / _CUTS
-        return cls(
-            spark.read.parquet((folder / REFERENCE_STORE).path),
-            spark.read.parquet((folder / COUNT_STORE).path),
-            offsets if offsets.exists() else None,
-            spark.read.parquet(cuts.path) if cuts.exists() else None,
+        if not {REFERENCE_STORE, COUNT_STORE} <= set(present := folder.children()):
+            raise StateMismatchError(f"{path} does not hold {REFERENCE_STORE} and {COUNT_STORE}")
+        references, counts, cuts, waiting = (
+            spark.read.parquet((folder / name).path) if name in present else None
+            for name in (REFERENCE_STORE, COUNT_STORE, _CUTS, _WAITING)
         )
+        return cls(references, counts, ReadPositions.load(folder), cuts, waiting)
+
+    def export_for(self, app: Application, out: Output, names: Names = NAMES) -> SavedState:
+        """Write these stores to a new folder, with how far the named, drained job has read."""
+        intake = Handoff.open(app, names.join_handoff)
+        require_drained(intake.state, names.count_store)
+        positions = ReadPositions.of(intake.state).save(out.folder)
+        waiting = TimeAlignment(intake, names.table_store).waiting()
+        waiting = None if waiting.isEmpty() else out.save(_WAITING, waiting)
+        return replace(self, positions=positions, waiting=waiting).save(out)
 
     def save(self, out: Output) -> SavedState:
         """Write one table per store, and return the state as written."""
@@ -83,35 +91,66 @@ class SavedState:
         return replace(self, references=references, counts=out.save(COUNT_STORE, self.counts))
 
     def seed(self, job: EnrichCountJob) -> None:
-        """Start a job from this state, after the input that it covers. Repeats add nothing."""
+        """Start a job from this state, after the input that it covers. Repeats add nothing.
+
+        A job with another grouping, lookup or input is refused before any of the state is written.
+        """
+        reader = job.intake.stage.state
+        job.table.check_seed(self.references)
+        job.counts.check_seed(self.counts)
+        if self.positions:
+            own = reader.definition
+            self.positions.require_fit(source=own["source"], key=own["key"])
+        if self.waiting is not None:
+            if not job.alignment:
+                raise StateMismatchError("Records are waiting, so the job must merge by time")
+            require_columns(reader.name, self.waiting, job.intake.handoff.schema)
+            job.alignment.seed(self.waiting)
+
         job.table.seed(self.references)
         job.counts.seed(self.counts)
-        if self.offsets is not None:
-            job.intake.continue_from(self.offsets)
+        if self.positions:
+            self.positions.hand_to(reader)
         if self.cuts is not None:
             is_fact = F.col("log_name") == "booking_log"
             job.intake.skip_below(self.cuts.withColumn("is_fact", is_fact))
 
     def require_held_by(self, job: EnrichCountJob) -> None:
-        """Raise ``StateLossError`` unless a seeded job, before any input, holds just this state."""
-        job.count_stage.drain()
+        """Raise ``StateLossError`` if a seeded job that has had no input lacks this state."""
         table, counts = job.table, job.counts
-        require_same_state(table.state.name, self._live(), table.contents(), "msg_key", "msg_value")
-        require_same_state(counts.state.name, self.counts, counts.contents(), "item", "n")
+        if table.state.last_begun() is not None:
+            return
+        job.count_stage.drain()
+        entries = self.entries()
+        require_same_state(table.state.name, entries, table.contents(), "msg_key", "msg_value")
+        require_same_state(counts.state.name, self.counts, counts.contents(), counts.key, "n")
+
+    def deploy(
+        self, site: Deployment, *streams: DataFrame, verify: bool = False, **options
+    ) -> EnrichCountJob:
+        """Declare the main job, seed it with this state, and check that if asked to ``verify``."""
+        job = deploy(site, *streams, **options)
+        self.seed(job)
+        if verify:
+            self.require_held_by(job)
+        return job
+
+    def entries(self) -> DataFrame:
+        """``msg_key`` and ``msg_value`` of the deliveries that have an item."""
+        return self.references.select("msg_key", "msg_value").where("msg_value IS NOT NULL")
 
     def as_rows(self) -> DataFrame:
         """Both stores in one table: ``store``, ``state_key``, and ``item`` or ``n``."""
-        return _stack_stores(self._live().select("msg_key", "msg_value"), self.counts)
-
-    def _live(self) -> DataFrame:
-        return self.references.where(F.col("msg_value").isNotNull())
+        return _stack_stores(self.entries(), self.counts)
 
 
 def state_store_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Run the main job, stop it, and export what its two named stores hold."""
+    """Run the main job, stop it, and export its two named stores to ``export-<last batch>``."""
     site = Deployment(spark, output, APP_ID)
-    deploy(site, stream_inputs(spark, tables)).drain()
-    return SavedState.export(site.app, site.out).as_rows()
+    job = deploy(site, *stream_inputs(spark, tables))
+    job.drain()
+    name = f"export-{job.intake.stage.state.last_committed()}"
+    return SavedState.load(spark, site.once(name, partial(SavedState.export, site.app))).as_rows()
 
 
 def state_change_history(
@@ -127,19 +166,12 @@ def state_change_history(
 ) -> DataFrame:
     """Run the main job in batches divided at ``cuts``, and export how each changed the stores."""
     site = Deployment(spark, output, APP_ID)
-    table_ends, count_ends = [], []
-    with Replay.in_time_order(*read_inputs(spark, tables), cuts) as replay:
-        job = deploy(site, replay.streams)
-        with job.running() as running:
-            for _ in replay:
-                running.catch_up()
-                table_ends.append(job.table.last_batch())
-                count_ends.append(job.counts.state.last_committed())
+    Replay.in_time_order(site.replay, *read_inputs(spark, tables), cuts).run(partial(deploy, site))
 
+    batch_no = F.col("batch").cast("int").alias("batch_no")
     references = TableStore.open(site.app, REFERENCE_STORE).history()
-    references = references.select("msg_key", _batch_no(table_ends), "msg_value")
-    counts = CountStore.open(site.app, COUNT_STORE).history()
-    counts = counts.select("item", _batch_no(count_ends), "n")
+    references = references.select("msg_key", batch_no, "msg_value")
+    counts = CountStore.open(site.app, COUNT_STORE).history().select("item", batch_no, "n")
     changes = _stack_stores(
         site.out.save(f"{REFERENCE_STORE}-changelog", references),
         site.out.save(f"{COUNT_STORE}-changelog", counts),
@@ -161,12 +193,14 @@ def reprocess_history_to_commits(
 def deliveries_resume_from_commits(
     spark: SparkSession, tables: str, output: str | None = None
 ) -> DataFrame:
-    """Recompute the lost stores up to the saved read positions, and go live on the rest."""
+    """Recompute the lost stores up to the saved read positions, and go live on the rest.
+
+    Saved offsets are not a cut in time. A booking that lies on one side of them, while an upsert of
+    about its time lies on the other, can count differently than in a run that was never cut.
+    """
     site = Deployment(spark, output, APP_ID)
     recomputed = _recompute_to_commits(spark, tables, site.out)
-    job = deploy(site, stream_inputs(spark, tables))
-    recomputed.seed(job)
-    job.drain()
+    recomputed.deploy(site, *stream_inputs(spark, tables)).drain()
     return beside_earlier(site.updates.latest("item"), recomputed.counts, "n_at_commits")
 
 
@@ -180,13 +214,10 @@ def backfill_then_stream(
 ) -> DataFrame:
     """Recover from total state loss: recompute up to ``cut`` in batch, then go live from there."""
     site = Deployment(spark, output, APP_ID)
-    history, rest = split_in_time(*read_inputs(spark, tables), [cut])
-    backfilled = SavedState.recompute(*history, site.out)
-    with Replay.in_time_order(*rest, runs) as replay:
-        for _ in replay:
-            job = deploy(site, replay.streams)
-            backfilled.seed(job)
-            job.drain()
+    replay = Replay.in_time_order(site.replay, *read_inputs(spark, tables), [cut], runs)
+    recompute = partial(SavedState.recompute, *replay.take_first())
+    backfilled = SavedState.load(spark, site.once("backfill", recompute))
+    replay.run(partial(backfilled.deploy, site))
     return beside_earlier(site.updates.latest("item"), backfilled.counts, "n_backfilled")
 
 
@@ -202,12 +233,6 @@ def _recompute_to_commits(spark: SparkSession, tables: str, out: Output) -> Save
     return replace(SavedState.recompute(*consumed, out), cuts=used)
 
 
-def _batch_no(ends: Sequence[int | None]) -> Column:
-    """Number a store's batches by period. A period that brought the store nothing has no batch."""
-    passed = (F.lit(True) if end is None else F.col("batch") > end for end in ends)
-    return sum((over.cast("int") for over in passed), F.lit(0)).alias("batch_no")
-
-
 def _stack_stores(references: DataFrame, counts: DataFrame) -> DataFrame:
     references = references.withColumnsRenamed({"msg_key": "state_key", "msg_value": "item"})
     counts = counts.withColumnRenamed("item", "state_key")

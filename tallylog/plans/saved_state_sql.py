@@ -1,14 +1,34 @@
 """DuckDB SQL that states the results of :mod:`tallylog.plans.saved_state`."""
 
+from collections.abc import Sequence
+
 from tallylog.plans.bookings_sql import BOOKINGS
 from tallylog.plans.log_health_sql import CUTS
 from tallylog.plans.lookups_sql import LOOKUP
 from tallylog.plans.upgrades_sql import counts_around
 
 
-def _batch_no(ts: str) -> str:
-    days = ("2024-03-08", "2024-03-15", "2024-03-22")
-    return " + ".join(f"CAST({ts} >= TIMESTAMPTZ '{day} 00:00:00+00' AS INT)" for day in days)
+def store_changes(days: Sequence[str]) -> str:
+    """A query for how both stores change in batches that are divided at the start of these days."""
+
+    def batch_no(ts: str) -> str:
+        return " + ".join(f"CAST({ts} >= TIMESTAMPTZ '{day} 00:00:00+00' AS INT)" for day in days)
+
+    return f"""
+    WITH {LOOKUP},
+    entries AS (
+        SELECT msg_key, {batch_no("effective_ts")} AS batch_no, msg_value FROM versions
+        QUALIFY row_number() OVER (PARTITION BY msg_key, batch_no ORDER BY effective_ts DESC) = 1),
+    additions AS (
+        SELECT item, {batch_no("ts")} AS batch_no, count(*) AS n FROM matched GROUP BY ALL)
+    SELECT 'ITEM_REF_STORE' AS store, msg_key AS state_key, batch_no, msg_value IS NULL AS deleted,
+           msg_value AS item, CAST(NULL AS BIGINT) AS n
+    FROM entries
+    QUALIFY msg_value IS DISTINCT FROM lag(msg_value) OVER (PARTITION BY msg_key ORDER BY batch_no)
+    UNION ALL
+    SELECT 'ITEM_COUNT_STORE', item, batch_no, false, NULL,
+           CAST(sum(n) OVER (PARTITION BY item ORDER BY batch_no) AS BIGINT)
+    FROM additions"""
 
 
 def _consumed(log: str) -> str:
@@ -54,19 +74,6 @@ parts AS (
 SELECT item, CAST(sum(earlier) AS BIGINT) AS n_at_commits, CAST(sum(n) AS BIGINT) AS n
 FROM parts WHERE item IS NOT NULL GROUP BY item"""
 
-STORE_CHANGES = f"""
-WITH {LOOKUP},
-entries AS (
-    SELECT msg_key, {_batch_no("effective_ts")} AS batch_no, msg_value FROM versions
-    QUALIFY row_number() OVER (PARTITION BY msg_key, batch_no ORDER BY effective_ts DESC) = 1),
-additions AS (SELECT item, {_batch_no("ts")} AS batch_no, count(*) AS n FROM matched GROUP BY ALL)
-SELECT 'ITEM_REF_STORE' AS store, msg_key AS state_key, batch_no, msg_value IS NULL AS deleted,
-       msg_value AS item, CAST(NULL AS BIGINT) AS n
-FROM entries
-QUALIFY msg_value IS DISTINCT FROM lag(msg_value) OVER (PARTITION BY msg_key ORDER BY batch_no)
-UNION ALL
-SELECT 'ITEM_COUNT_STORE', item, batch_no, false, NULL,
-       CAST(sum(n) OVER (PARTITION BY item ORDER BY batch_no) AS BIGINT)
-FROM additions"""
+STORE_CHANGES = store_changes(["2024-03-08", "2024-03-15", "2024-03-22"])
 
 COUNTS_AROUND_BACKFILL = counts_around("2024-03-22", "n_backfilled")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import astuple, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.errors import InvalidRecordError, StateMismatchError
 from tallylog.operators.counts import beside_earlier
-from tallylog.plans.deployment import Deployment
+from tallylog.plans.deployment import Deployment, expect_refusal
 from tallylog.plans.live_counts import APP_ID, NAMES, deploy, stream_inputs
 from tallylog.plans.lookups import read_inputs
 from tallylog.plans.saved_state import SavedState
@@ -31,10 +32,10 @@ def deliveries_resume_after_edit(
 ) -> DataFrame:
     """Stop the main job at ``cut``, insert the SQL filter ``keep``, and resume on its state."""
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_time_order(*read_inputs(spark, tables), [cut]) as replay:
-        replay.run(deploy(site, replay.streams), segments=1)
-        at_stop = site.updates.latest("item")
-        replay.run(deploy(site, replay.streams, keep=F.expr(keep)))
+    replay = Replay.in_time_order(site.replay, *read_inputs(spark, tables), [cut])
+    replay.run(partial(deploy, site), until=1)
+    at_stop = site.counts_so_far("at_stop", "item")
+    replay.run(partial(deploy, site, keep=F.expr(keep)))
     return beside_earlier(site.updates.latest("item"), at_stop, "n_at_stop")
 
 
@@ -43,16 +44,13 @@ def deliveries_resume_after_failure(
 ) -> DataFrame:
     """Run the main job strictly and, if a payload stops it, finish with a quarantine."""
     site = Deployment(spark, output, APP_ID)
-    quarantined = 0
-    with Replay.in_time_order(*read_inputs(spark, tables), runs) as replay:
-        try:
-            replay.run(deploy(site, replay.streams, quarantine=None))
-        except InvalidRecordError as failure:
-            log.warning("%s. Resuming with a quarantine.", failure)
-            lenient = deploy(site, replay.streams)
-            lenient.drain()
-            replay.run(lenient)
-            quarantined = site.quarantine.read().count()
+    replay = Replay.in_time_order(site.replay, *read_inputs(spark, tables), runs=runs)
+    try:
+        replay.run(partial(deploy, site, quarantine=None))
+    except InvalidRecordError as failure:
+        log.warning("%s. Resuming with a quarantine.", failure)
+        replay.run(partial(deploy, site))
+    quarantined = site.quarantine.read().count() if site.quarantine.folder.children() else 0
     return site.updates.latest("item").withColumn("quarantined", F.lit(quarantined).cast("long"))
 
 
@@ -66,14 +64,11 @@ def deliveries_state_handover(
 ) -> DataFrame:
     """Move the running job at ``cut`` to state with new names, without reprocessing history."""
     site = Deployment(spark, output, APP_ID)
-    with Replay.in_time_order(*read_inputs(spark, tables), [cut]) as replay:
-        replay.run(deploy(site, replay.streams), segments=1)
-        exported = SavedState.export(site.app, site.out)
-
-        successor = deploy(site, replay.streams, names=Names(*(n + suffix for n in astuple(NAMES))))
-        exported.seed(successor)
-        exported.require_held_by(successor)
-        replay.run(successor)
+    replay = Replay.in_time_order(site.replay, *read_inputs(spark, tables), [cut])
+    replay.run(partial(deploy, site), until=1)
+    exported = SavedState.load(spark, site.once("export", partial(SavedState.export, site.app)))
+    new_names = Names(*(name + suffix for name in astuple(NAMES)))
+    replay.run(partial(exported.deploy, site, verify=True, names=new_names))
     return beside_earlier(site.updates.latest("item"), exported.counts, "carried")
 
 
@@ -82,18 +77,15 @@ def regroup_by_destination_stream(
 ) -> DataFrame:
     """Change the grouping from item to destination: the old counts are refused, and stay intact.
 
-    The new store counts all matched bookings afresh from the hand-off, which carries the field.
+    The new store counts all matched bookings afresh from the hand-off, which holds them whole.
     """
     site = Deployment(spark, output, APP_ID)
     streams = stream_inputs(spark, tables)
-    deploy(site, streams, carry=["destination"]).drain()
+    deploy(site, *streams).drain()
 
     regrouped = {"group_by": "destination", "sink": site.sink("destination_updates")}
-    try:
-        job = deploy(site, streams, **regrouped)
-    except StateMismatchError as refusal:
-        log.info("%s", refusal)
-        names = replace(NAMES, count_store="DESTINATION_COUNT_STORE")
-        job = deploy(site, streams, names=names, **regrouped)
-    job.drain()
+    with expect_refusal(StateMismatchError):
+        deploy(site, *streams, **regrouped)
+    names = replace(NAMES, count_store="DESTINATION_COUNT_STORE")
+    deploy(site, *streams, names=names, **regrouped).drain()
     return regrouped["sink"].latest("destination")

@@ -43,15 +43,21 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply defaults during a block. Another thread may end them early, so they must only tune."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply defaults while a query or cache copies the session's settings, then take them back."""
-    with _CHANGING_SETTINGS:
-        missing = [key for key in defaults if spark.conf.get(key, None) is None]
-        try:
-            for key in missing:
-                spark.conf.set(key, defaults[key])
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)
+    with _CHANGING_SETTINGS, preferring(spark, defaults):
+        yield

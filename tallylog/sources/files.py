@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,14 @@ class Folder:
     def is_on_local_disk(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    def uri(self) -> str:
+        """The path in full, which is the same however it was spelled."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create(self) -> Folder:
         self._fs.mkdirs(self._path)
         return self
@@ -59,12 +68,31 @@ class Folder:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def copy(self, target: Folder) -> None:
-        """Copy a folder of small files to a name that is still free, whole or not at all."""
-        draft = PrivateFolder(Folder(self.spark, target._path.getParent().toString()), "_draft")
+    def build_once(self, fill: Callable[[Folder], object]) -> Folder:
+        """Unless this folder exists, have a draft filled, which then appears whole in its place."""
+        if not self.exists():
+            draft = PrivateFolder(Folder(self.spark, self._path.getParent().toString()), "_draft")
+            try:
+                fill(draft)
+                draft.rename(self)
+            except Exception:
+                draft.discard()
+                raise
+        return self
+
+    def copy(self, target: Folder, without: str) -> None:
+        """Copy a folder of small files, but for one child, to a name that is still free."""
         files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        files.copy(self._fs, self._path, draft._fs, draft._path, False, self._fs.getConf())
-        draft.rename(target)
+
+        def fill(draft: Folder) -> None:
+            draft.create()
+            for name in set(self.children()) - {without}:
+                old, new = self / name, draft / name
+                files.copy(old._fs, old._path, new._fs, new._path, False, old._fs.getConf())
+
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        target.build_once(fill)
 
     def read_note(self, name: str) -> dict | None:
         """The JSON file ``name`` in this folder, or None if there is none."""

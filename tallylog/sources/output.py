@@ -8,8 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylog.session import preferring
 from tallylog.sources.files import Folder
-from tallylog.sources.scratch import cached, scratch_folder
+from tallylog.sources.scratch import materialize, scratch_folder, scratch_scope
+
+# A task that may keep a few files open need not sort its rows by folder first.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class Output:
@@ -28,14 +32,17 @@ class Output:
         writer.partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
-    def save_per_name(self, table: str, rows: DataFrame, name: str = "store") -> DataFrame:
+    def save_per_name(
+        self, table: str, rows: DataFrame, name: str = "store", *below: str
+    ) -> DataFrame:
         """Like :meth:`save`, with one ``<name>_folder=...`` per value of the text column ``name``.
 
         The column also stays in the files, since a path cannot hold every text faithfully. Rows
         are not shuffled by name first, so a large store is written by many tasks.
         """
         folder = f"{name}_folder"
-        return self.save(table, rows.withColumn(folder, F.url_encode(name)), folder).drop(folder)
+        labelled = rows.withColumn(folder, F.url_encode(name))
+        return self.save(table, labelled, folder, *below).drop(folder)
 
     @contextmanager
     def quarantining(
@@ -43,9 +50,25 @@ class Output:
     ) -> Iterator[DataFrame]:
         """Save ``raw`` of the rows that have a ``reason``, and lend ``columns`` of the others.
 
-        ``rows`` is computed once for both, and only as much of it is cached as they need.
+        ``rows`` is computed once, into a scratch table of only what these two need. That table, and
+        any other that is materialized in the block, is removed at its end.
         """
-        reject = F.when(F.col("reason").isNotNull(), F.struct(*raw, "reason"))
-        with cached(rows.select(*columns, reject.alias("_reject"))) as both:
+        with scratch_scope():
+            both = materialize(_with_reject(rows, raw, columns))
             self.save(table, both.where(F.col("_reject").isNotNull()).select("_reject.*"))
-            yield both.where(F.col("_reject").isNull()).drop("_reject")
+            yield both.where("is_valid").select(*columns)
+
+    def save_valid(
+        self, name: str, table: str, rows: DataFrame, raw: Sequence[str], columns: Sequence[str]
+    ) -> DataFrame:
+        """Like :meth:`quarantining`, where the one write is the result: ``name/is_valid=true``."""
+        with preferring(self.spark, _WRITE_SETTINGS):
+            both = self.save(name, _with_reject(rows, raw, columns), "is_valid")
+        self.save(table, both.where("NOT is_valid").select("_reject.*"))
+        return both.where("is_valid").select(*columns)
+
+
+def _with_reject(rows: DataFrame, raw: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    is_valid = F.col("reason").isNull()
+    reject = F.when(~is_valid, F.struct(*raw, "reason"))
+    return rows.select(*columns, reject.alias("_reject"), is_valid.alias("is_valid"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ _CACHE_SETTINGS = {
     # Otherwise a small batch keeps every shuffle partition, and is written as that many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_SCOPED_TABLES: ContextVar[list[PrivateFolder] | None] = ContextVar("tables", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> PrivateFolder:
@@ -26,8 +29,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> PrivateFolder:
     if not root:
         if not is_local(spark):
             raise TallylogError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = f"file://{tempfile.mkdtemp(prefix='tallylog-')}"
-        spark.sparkContext.setCheckpointDir(root)
+        root = _local_root()
     return PrivateFolder(Folder(spark, root) / "tallylog", purpose)
 
 
@@ -35,15 +37,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table and read them back, for results that are used several times.
 
     Unlike a checkpoint, the table is columnar and has a known size, so later steps can prune
-    columns, count rows from footers and choose join strategies. It lasts as long as the session.
+    columns, count rows from footers and choose join strategies. It lasts as long as the session, or
+    the :func:`scratch_scope` that it is made in.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
     rows.write.parquet(folder.path)
-    folder.discard_at_exit()
+    if (scoped := _SCOPED_TABLES.get()) is None:
+        folder.discard_at_exit()
+    else:
+        scoped.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends, remove the tables that this thread has materialized in it."""
+    token = _SCOPED_TABLES.set(tables := [])
+    try:
+        yield
+    finally:
+        _SCOPED_TABLES.reset(token)
+        for table in tables:
+            table.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions in a ``with`` block. Lost blocks are recomputed from lineage."""
@@ -53,3 +71,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _local_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='tallylog-')}"

@@ -52,11 +52,23 @@ def stream_files(
     spark: SparkSession, path: str, schema: StructType | str = TEXT_LOG, **options: str
 ) -> DataFrame:
     """Stream one Parquet file, or all that appear under a folder, with file source ``options``."""
-    if Folder(spark, path).is_file():
+    location = Folder(spark, path)
+    if location.is_file():
         # The file source takes only folders and patterns.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **options}).parquet(path)
+    reader = spark.readStream.schema(schema).options(**{**_STREAM_OPTIONS, **options})
+    return with_origin(reader.parquet(path), location.uri())
+
+
+def with_origin(log: DataFrame, origin: str) -> DataFrame:
+    """Note on a log's offsets where they are from. Saved read positions mean nothing elsewhere."""
+    return log.withMetadata("seq", {"origin": origin})
+
+
+def origin_of(log: DataFrame) -> str | None:
+    """Where a stream is read from, if this library opened it."""
+    return log.schema["seq"].metadata.get("origin") if "seq" in log.columns else None
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.functions.binary import decode_text
-from tallylog.sources.tables import BINARY_LOG, ENVELOPE, TEXT_LOG, stream_files
+from tallylog.sources.tables import BINARY_LOG, ENVELOPE, TEXT_LOG, stream_files, with_origin
 
 _SCHEME = "kafka://"
 
@@ -45,7 +45,7 @@ class Topic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a streaming binary log."""
         records = spark.readStream.load(format=self.connector, **self.read_options(spark))
-        return _in_envelope(records)
+        return with_origin(_in_envelope(records), f"topic {self.name}")
 
     def append(self, records: DataFrame) -> None:
         """Send binary ``msg_key`` and ``msg_value``, at least once."""

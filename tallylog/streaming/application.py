@@ -12,10 +12,11 @@ import re
 import time
 import warnings
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
 from tallylog.errors import StateMismatchError, UnnamedStateError, UnnamedStateWarning
 from tallylog.operators.renames import AUTOMATIC_PREFIX
@@ -95,11 +96,19 @@ class Application:
             )
             if self.require_names:
                 raise UnnamedStateError(message)
-            warnings.warn(message, UnnamedStateWarning, stacklevel=3)
+            generated = ", ".join(f"{role} is {name}" for role, name in automatic.items())
+            warnings.warn(f"{message} For now, {generated}.", UnnamedStateWarning, stacklevel=3)
         return {**names, **automatic}
 
-    def claim(self, name: str, **definition: str | int | None) -> NamedState:
-        """Create the state ``name``, or take it up again if it has the same ``definition``."""
+    def claim(
+        self, name: str, source: NamedState | str | None, **definition: str | int | None
+    ) -> NamedState:
+        """Create the state ``name``, or take it up again if it has the same ``definition``.
+
+        That includes its ``source``: other state, or the origin of an input. To Spark, everything
+        in another source would be new, even if it were the same records.
+        """
+        definition["source"] = source.identity if isinstance(source, NamedState) else source
         folder = self._folder(name)
         note = folder.read_note(_NOTE)
         if note is None:
@@ -137,6 +146,14 @@ class Application:
         return self._root / _check_name(name)
 
 
+def require_columns(name: str, rows: DataFrame, fields: Iterable[StructField]) -> None:
+    """Refuse to start the state ``name`` unless rows have its columns' names and types."""
+    wanted = [(field.name, field.dataType.simpleString()) for field in fields]
+    if not set(wanted) <= set(rows.dtypes):
+        needs, has = (", ".join(map(" ".join, columns)) for columns in (wanted, rows.dtypes))
+        raise StateMismatchError(f"Cannot start {name} from ({has}): it needs ({needs}).")
+
+
 def _check_name(name: str) -> str:
     if not _LEGAL_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a name: use letters, digits, '.', '_' and '-'")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylog.functions.times import utc_day
+from tallylog.sources.tables import origin_of
 from tallylog.streaming.application import Application
 from tallylog.streaming.job import Job, Stage
 
@@ -12,16 +14,27 @@ from tallylog.streaming.job import Job, Stage
 class ArchiveJob(Job):
     """Append every row, unchanged and exactly once, to a Parquet table divided by UTC ``day``.
 
-    Nothing is shuffled: a busy day is written by as many tasks as read it.
+    A batch gives a day at most ``files_per_day`` files, however many tasks read that day's rows,
+    and a busy day is still written by that many tasks.
     """
 
-    def __init__(self, app: Application, log: DataFrame, path: str, name: str | None = None):
+    def __init__(
+        self,
+        app: Application,
+        log: DataFrame,
+        path: str,
+        name: str | None = None,
+        files_per_day: int = 64,
+    ):
         name = app.resolve_names({"archive": name}, path)["archive"]
         dated = log.withColumn("day", utc_day("ts"))
         self._reader = app.spark.read.schema(dated.schema)
         self._path = path
-        writer = dated.writeStream.format("parquet").partitionBy("day").option("path", path)
-        super().__init__([Stage(app.claim(name, kind="archive", path=path), writer)])
+        # Unlike a hash of the position, the input task also spreads a pile of copies.
+        laned = dated.withColumn("_lane", F.spark_partition_id() % files_per_day)
+        writer = laned.repartition("day", "_lane").drop("_lane").writeStream.partitionBy("day")
+        state = app.claim(name, origin_of(log), kind="archive", path=path)
+        super().__init__([Stage(state, writer.format("parquet").option("path", path))])
 
     def read(self) -> DataFrame:
         """The archive. Files of batches that were never committed are left out."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tallylog.sources.files import Folder, PrivateFolder
 from tallylog.sources.tables import empty_table
 
+# The number under which a store keeps what it starts with.
+SEED_BATCH = -1
+
 
 class BatchTable:
     """A Parquet table with a folder ``batch=N`` per micro-batch.
@@ -19,26 +22,44 @@ class BatchTable:
     file system with atomic renames.
     """
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, **write_options: str):
         self.folder = folder
         self.schema = schema
+        self._write_options = write_options
+        self._sizes: dict[int, int] = {}
         self._schema_with_batch = StructType(list(schema)).add("batch", "long")
         self._written: dict[int, PrivateFolder] = {}
 
+    def place(self, batch: int) -> Folder:
+        return self.folder / f"batch={batch}"
+
     def has(self, batch: int) -> bool:
-        return self._batch(batch).exists()
+        return self.place(batch).exists()
+
+    def size(self, batch: int) -> int:
+        """The bytes of a written batch."""
+        if batch not in self._sizes:
+            self._sizes[batch] = self.place(batch).size()
+        return self._sizes[batch]
 
     def batches(self) -> list[int]:
         return self.folder.numbered("batch")
 
-    def append(self, rows: DataFrame, batch: int) -> bool:
-        """Write ``batch`` unless it is there already, and say whether it was written."""
+    def append(
+        self, rows: DataFrame, batch: int, seal: Callable[[Folder], None] | None = None
+    ) -> bool:
+        """Write ``batch`` unless it is there already, and say whether it was written.
+
+        ``seal`` gets the written folder while it is still hidden, to add to it or to raise.
+        """
         if self.has(batch):
             return False
         draft = PrivateFolder(self.folder, "_draft")
         try:
-            rows.select(*self.schema.names).write.parquet(draft.path)
-            draft.rename(self._batch(batch))
+            rows.select(*self.schema.names).write.options(**self._write_options).parquet(draft.path)
+            if seal:
+                seal(draft)
+            draft.rename(self.place(batch))
         except Exception:
             draft.discard()
             raise
@@ -53,7 +74,7 @@ class BatchTable:
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some existing batches, with the column ``batch`` added."""
         spark, schema = self.folder.spark, self._schema_with_batch
-        paths = [self._batch(n).path for n in (self.batches() if batches is None else batches)]
+        paths = [self.place(n).path for n in (self.batches() if batches is None else batches)]
         if not paths:
             return empty_table(spark, schema)
         return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
@@ -62,6 +83,3 @@ class BatchTable:
         """The rows as a stream, which takes batches whole, with the column ``batch`` added."""
         reader = self.folder.spark.readStream.schema(self._schema_with_batch).options(**options)
         return reader.parquet(self.folder.create().path)
-
-    def _batch(self, batch: int) -> Folder:
-        return self.folder / f"batch={batch}"

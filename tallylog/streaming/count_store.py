@@ -9,8 +9,10 @@ from pyspark.sql.types import StructField, StructType
 from tallylog.errors import StateMismatchError
 from tallylog.operators.sketches import distinct_sketch
 from tallylog.sources.tables import empty_table
-from tallylog.streaming.application import Application, NamedState
-from tallylog.streaming.batch_table import BatchTable
+from tallylog.streaming.application import Application, NamedState, require_columns
+from tallylog.streaming.batch_table import SEED_BATCH, BatchTable
+from tallylog.streaming.changelog import Changelog
+from tallylog.streaming.handoff import Handoff, Reading
 from tallylog.streaming.job import Stage
 from tallylog.streaming.sinks import Sink
 
@@ -20,6 +22,7 @@ class CountStore:
 
     It is a streaming ``sum`` of weights, so each task sends one row per key however hot that is.
     Starting counts are weighted rows of a second file source, which the checkpoint reads once.
+    Spark keeps few past versions of its state, so each batch's updates also go to a table.
     """
 
     KIND = "count store"
@@ -29,6 +32,7 @@ class CountStore:
         self.key = state.definition["key"]
         self.schema = StructType.fromDDL(f"`{self.key}` {state.definition['key_type']}, n BIGINT")
         self._seed = BatchTable(state.folder / "seed", self.schema)
+        self._updates = BatchTable(state.folder / "changelog", self.schema)
 
     @classmethod
     def declare(
@@ -36,21 +40,20 @@ class CountStore:
         app: Application,
         name: str,
         key: StructField,
-        *,
-        fed_by: NamedState | None = None,
+        source: NamedState | str | None,
         distinct: str | None = None,
     ) -> CountStore:
         """Claim ``name`` for counts per ``key``. Resuming with other arguments is refused.
 
-        ``fed_by`` is the hand-off that the store reads, and ``distinct`` a column whose distinct
-        values it also estimates. Starting counts add nothing to that estimate.
+        ``source`` is the hand-off or input that the store reads, and ``distinct`` a column whose
+        distinct values it also estimates. Starting counts add nothing to that estimate.
         """
         state = app.claim(
             name,
             kind=cls.KIND,
             key=key.name,
             key_type=key.dataType.simpleString(),
-            source=fed_by and fed_by.identity,
+            source=source,
             distinct=distinct,
         )
         return cls(state)
@@ -60,18 +63,72 @@ class CountStore:
         """The saved store ``name``, for reading."""
         return cls(app.find(name, cls.KIND))
 
+    def check_seed(self, counts: DataFrame) -> None:
+        """Refuse counts by another key or of another type, and any once the store has run."""
+        require_columns(self.state.name, counts, self.schema)
+        if not self._seed.has(0) and self.state.last_begun() is not None:
+            raise StateMismatchError(f"{self.state.name} has already run without starting counts")
+
     def seed(self, counts: DataFrame) -> DataFrame:
         """Start from a table of key and ``n``, and return the starting counts as saved.
 
         Seeding again, as a restarted program does, changes nothing.
         """
-        if not self._seed.has(0) and self.state.last_committed() is not None:
-            raise StateMismatchError(f"{self.state.name} has already run without starting counts")
-        self._seed.append(counts.to(self.schema), 0)
+        self.check_seed(counts)
+        self._seed.append(counts, 0)
         return self._seed.read().drop("batch")
 
-    def stage(self, rows: DataFrame, sink: Sink, weight: Column | None = None) -> Stage:
-        """The query that counts the stream ``rows``, and publishes the keys of each batch."""
+    def stage(
+        self,
+        source: DataFrame | Handoff,
+        sink: Sink,
+        weight: Column | None = None,
+        changelog: Changelog | None = None,
+    ) -> Stage:
+        """The query that counts a stream or a hand-off, and publishes the keys of each batch."""
+        reading = Reading(source, self.state) if isinstance(source, Handoff) else None
+        totals = self._totals(source.stream() if reading else source, weight)
+        kept = BatchTable(self._updates.folder, totals.schema)
+        publish = sink.publisher(totals, self.state)
+
+        def finish(updates: DataFrame, batch: int) -> None:
+            def confirm(*_) -> None:
+                if reading:
+                    reading.confirm(batch)
+
+            if not kept.append(updates, batch, confirm):
+                # Spark commits a batch's state only when the batch is read to its end.
+                updates.write.format("noop").mode("append").save()
+                confirm()
+            publish(kept.read([batch]).drop("batch"), batch)
+            if changelog:
+                changelog.follow(self, batch)
+
+        writer = totals.writeStream.outputMode("update").foreachBatch(finish)
+        return Stage(self.state, writer, reading)
+
+    def contents(self) -> DataFrame:
+        """Key and ``n`` as saved now, read in parallel from the checkpoint."""
+        spark, last = self.state.folder.spark, self.state.last_committed()
+        if last is None:
+            return empty_table(spark, self.schema)
+        state = spark.read.load(self.state.checkpoint.path, "statestore", batchId=last)
+        return state.select(F.col("key")[self.key].alias(self.key), F.col("value.sum").alias("n"))
+
+    def history(self, since: int = 0) -> DataFrame:
+        """Key, ``n`` and ``batch`` for each count that a batch from ``since`` on has written."""
+        last = self.state.last_committed()
+        return self._updates.read(range(since, 0 if last is None else last + 1))
+
+    def changes(self, batch: int) -> DataFrame:
+        """``msg_key`` and ``msg_value`` of the counts that a batch, or the seed, changed."""
+        seeded = self._seed.read().groupBy(self.key).agg(F.sum("n").alias("n")).dropna()
+        changed = seeded if batch == SEED_BATCH else self._updates.read([batch]).drop("batch")
+        if batch == 0:
+            changed = changed.join(seeded, self.schema.names, "left_anti")
+        return changed.toDF("msg_key", "msg_value")
+
+    def _totals(self, rows: DataFrame, weight: Column | None) -> DataFrame:
         distinct = self.state.definition["distinct"]
         weight = F.lit(1) if weight is None else weight
         columns = [F.col(self.key), weight.cast("long").alias("n")]
@@ -79,38 +136,10 @@ class CountStore:
         if distinct:
             columns.append(F.col(distinct).alias("_distinct"))
             totals.append(F.hll_sketch_estimate(distinct_sketch("_distinct")).alias("est_distinct"))
-        updates = (
+        return (
             rows.select(*columns)
             .unionByName(self._seed.stream().drop("batch"), allowMissingColumns=True)
             .where(F.col(self.key).isNotNull())
             .groupBy(self.key)
             .agg(*totals)
         )
-        return Stage(self.state, sink.writer(updates, self.state).outputMode("update"))
-
-    def contents(self) -> DataFrame:
-        """Key and ``n`` as saved now, read in parallel from the checkpoint."""
-        last = self.state.last_committed()
-        if last is None:
-            return empty_table(self.state.folder.spark, self.schema)
-        return self._read_state(batchId=last).select(*self._entry())
-
-    def history(self, since: int = 0) -> DataFrame:
-        """Key, ``n`` and ``batch`` for each count that a batch from ``since`` on has written.
-
-        Spark keeps this for the last ``spark.sql.streaming.minBatchesToRetain`` batches.
-        """
-        last = self.state.last_committed()
-        if last is None:
-            return self.contents().withColumn("batch", F.lit(None).cast("long"))
-        feed = self._read_state(
-            readChangeFeed=True, changeStartBatchId=since, changeEndBatchId=last
-        )
-        return feed.select(*self._entry(), F.col("batch_id").alias("batch"))
-
-    def _read_state(self, **options: int | bool) -> DataFrame:
-        reader = self.state.folder.spark.read.format("statestore").options(**options)
-        return reader.load(self.state.checkpoint.path)
-
-    def _entry(self) -> list[Column]:
-        return [F.col("key")[self.key].alias(self.key), F.col("value.sum").alias("n")]

@@ -2,25 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylog.errors import StateLossError, StateMismatchError
 from tallylog.operators.counts import count_by
 from tallylog.operators.offsets import offset_bit, offset_block
+from tallylog.operators.reconcile import require_same_state
 from tallylog.operators.upserts import keyed, last_records
+from tallylog.sources.files import Folder
+from tallylog.sources.output import Output
 from tallylog.sources.scratch import cached
-from tallylog.streaming.application import Application
+from tallylog.sources.tables import origin_of, stream_files
+from tallylog.streaming.application import Application, NamedState, require_columns
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.handoff import Handoff
-from tallylog.streaming.job import Job, Stage
+from tallylog.streaming.job import Job, Stage, require_drained
+from tallylog.streaming.positions import ReadPositions
 from tallylog.streaming.sinks import Sink
 from tallylog.streaming.table_store import TableStore
 
+_COUNTS = "counts"
+_RELAY_SUFFIX = "-input"
+
+
+@dataclass(frozen=True)
+class SavedCounts:
+    """What a :class:`CountJob` has counted and, if known, how much of its input that covers."""
+
+    counts: DataFrame
+    positions: ReadPositions | None = None
+
+    @classmethod
+    def export(cls, app: Application, out: Output, store: str) -> SavedCounts:
+        """Write a drained job's counts and read positions to a new folder, leaving it as is."""
+        counts = CountStore.open(app, store)
+        reader = _feeder(app, store) or counts.state
+        if reader.name not in (store, store + _RELAY_SUFFIX):
+            raise StateMismatchError(f"{store} cannot move without the state behind {reader.name}")
+        require_drained(reader, store)
+        positions = ReadPositions.of(reader).save(out.folder)
+        return cls(out.save(_COUNTS, counts.contents()), positions)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SavedCounts:
+        """Read an export."""
+        folder = Folder(spark, path)
+        if not (folder / _COUNTS).exists():
+            raise StateMismatchError(f"{folder.path} is not an export of counts alone")
+        return cls(spark.read.parquet((folder / _COUNTS).path), ReadPositions.load(folder))
+
 
 class CountJob(Job):
     """Publish a running count per ``msg_key`` of the rows that have a key and a value.
 
-    ``keep`` filters the rows, and may be edited between runs.
+    ``keep`` filters the rows, and may be edited between runs. ``start_from`` takes over another
+    job's counts, checks them, and goes on reading where that job stopped; giving it again, or not,
+    makes no difference. Spark lets only a query without state take over read positions, so such a
+    job reads through a hand-off ``<store>-input``.
     """
 
     def __init__(
@@ -31,10 +72,40 @@ class CountJob(Job):
         store: str | None = None,
         *,
         keep: Column | None = None,
+        start_from: SavedCounts | None = None,
     ):
         name = app.resolve_names({"count_store": store}, f"{keep}")["count_store"]
-        self.counts = CountStore.declare(app, name, log.schema["msg_key"])
-        super().__init__([self.counts.stage(_countable(log, keep), sink)])
+        rows, origin = _countable(log, keep), origin_of(log)
+        schema = count_by(rows, "msg_key").schema
+        positions = start_from and start_from.positions
+        if start_from:
+            require_columns(name, start_from.counts, schema)
+        if positions:
+            positions.require_fit(source=origin)
+
+        if _feeder(app, name) if name in app.names() else positions:
+            relay = Handoff.declare(app, name + _RELAY_SUFFIX, schema, origin)
+            if not (positions or relay.state.checkpoint.exists()):
+                raise StateLossError(f"{name} has yet to take over the export that it starts from")
+            self.counts = CountStore.declare(app, name, schema["msg_key"], relay.state)
+            counting = self.counts.stage(relay, sink, weight=F.col("n"))
+            super().__init__([_relay_stage(rows, relay), counting], [relay])
+        elif positions:
+            raise StateMismatchError(f"{name} already reads its input from the beginning")
+        else:
+            self.counts = CountStore.declare(app, name, schema["msg_key"], origin)
+            super().__init__([self.counts.stage(rows, sink)])
+        if start_from:
+            self._take_over(start_from)
+
+    def _take_over(self, saved: SavedCounts) -> None:
+        self.counts.seed(saved.counts)
+        reader = self.stages[0].state
+        if saved.positions and not reader.checkpoint.exists():
+            self.stages[-1].drain()
+            held = self.counts.contents()
+            require_same_state(self.counts.state.name, saved.counts, held, "msg_key", "n")
+            saved.positions.hand_to(reader)
 
 
 class CountOnceJob(Job):
@@ -63,13 +134,13 @@ class CountOnceJob(Job):
         masks = records.select("block", "bit").toDF("msg_key", "msg_value").schema
         additions = count_by(records, "msg_key").schema
 
-        self.seen = TableStore.declare(app, names["seen_store"], masks)
-        self.additions = Handoff(app, names["handoff"], additions, written_by=self.seen.state)
+        self.seen = TableStore.declare(app, names["seen_store"], masks, origin_of(log))
+        self.additions = Handoff.declare(app, names["handoff"], additions, self.seen.state)
         self.counts = CountStore.declare(
-            app, names["count_store"], additions["msg_key"], fed_by=self.additions.state
+            app, names["count_store"], additions["msg_key"], self.additions.state
         )
         sifting = Stage(self.seen.state, records.writeStream.foreachBatch(self._sift))
-        counting = self.counts.stage(self.additions.stream(), sink, weight=F.col("n"))
+        counting = self.counts.stage(self.additions, sink, weight=F.col("n"))
         super().__init__([sifting, counting], [self.additions])
 
     def _sift(self, records: DataFrame, batch: int) -> None:
@@ -78,16 +149,32 @@ class CountOnceJob(Job):
             F.collect_set(F.struct("bit", "msg_key")).alias("records"),
             F.bit_or("bit").alias("mask"),
         )
+        old_mask = F.zeroifnull("msg_value")
+        new_mask = old_mask.bitwiseOR(F.col("mask"))
         with cached(grouped) as blocks:
             known = last_records(self.seen.records_for(blocks, before=batch))
-            merged = blocks.join(known, "msg_key", "left")
-            old_mask = F.zeroifnull("msg_value")
-
-            arrived = merged.select(F.inline("records"), old_mask.alias("old_mask"))
-            fresh = arrived.where("bit & old_mask = 0")
-            self.additions.append(count_by(fresh, "msg_key"), batch)
-            new_mask = old_mask.bitwiseOR(F.col("mask"))
-            self.seen.put(merged.select("msg_key", new_mask.alias("msg_value")), batch)
+            with cached(blocks.join(known, "msg_key", "left")) as merged:
+                arrived = merged.select(F.inline("records"), old_mask.alias("old_mask"))
+                fresh = arrived.where("bit & old_mask = 0")
+                self.additions.hand_on(count_by(fresh, "msg_key"), batch)
+                self.seen.put(merged.select("msg_key", new_mask.alias("msg_value")), batch)
+
+
+def _feeder(app: Application, store: str) -> NamedState | None:
+    """The hand-off that a saved count store reads, unless it reads its input itself."""
+    source = app.find(store).definition["source"] or ""
+    name = source.partition("@")[0]
+    return app.find(name) if name in app.names() else None
+
+
+def _relay_stage(rows: DataFrame, relay: Handoff) -> Stage:
+    def hand_on(arrived: DataFrame, batch: int) -> None:
+        relay.hand_on(count_by(arrived, "msg_key"), batch)
+
+    # The positions are those of a query with two sources; the second held its starting counts.
+    no_seed = (relay.state.folder / "seed").create()
+    both = rows.union(stream_files(rows.sparkSession, no_seed.path, rows.schema))
+    return Stage(relay.state, both.select("msg_key").writeStream.foreachBatch(hand_on))
 
 
 def _countable(log: DataFrame, keep: Column | None) -> DataFrame:

@@ -7,7 +7,8 @@
     upserts ────────────────┘                  table store                 count store
 
 Within a micro-batch, facts and upserts are merged by time. Across batches they apply as they
-arrive: an upsert never changes or revives a fact of an earlier batch.
+arrive, unless the job keeps them in step. An upsert never changes or revives a fact that has been
+looked up.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.json_records import RecordFormat
 from tallylog.operators.enrich import Joiner, enrich
+from tallylog.sources.scratch import scratch_scope
 from tallylog.sources.tables import ENVELOPE
+from tallylog.streaming.alignment import FLUSH, TimeAlignment
 from tallylog.streaming.application import Application
+from tallylog.streaming.changelog import Changelog
 from tallylog.streaming.count_store import CountStore
-from tallylog.streaming.handoff import Handoff
+from tallylog.streaming.handoff import Handoff, Reading
 from tallylog.streaming.intake import Intake
 from tallylog.streaming.job import Job, Stage, side_by_side
 from tallylog.streaming.sinks import FolderSink, Sink
@@ -58,6 +62,8 @@ class EnrichJob(Job):
 
     ``keep`` filters raw facts, and may be edited between runs. Invalid payloads go to
     ``quarantine``; without one the job is strict. Without ``upserts``, the table stays as seeded.
+    With ``in_step``, the job has an ``alignment`` that holds back the input that runs ahead, until
+    the other catches up or it is flushed. A ``changelog`` gets every change to the job's stores.
     """
 
     def __init__(
@@ -70,10 +76,13 @@ class EnrichJob(Job):
         *,
         keep: Column | None = None,
         quarantine: FolderSink | None = None,
+        in_step: bool = False,
+        changelog: Changelog | None = None,
     ):
         roles = {role: name for role, name in asdict(names).items() if role != "count_store"}
         names = Names(**app.resolve_names(roles, f"{keep} {lookup.key}"))
         self._joiner = lookup.joiner
+        self._changelog = changelog
         self.intake = Intake(
             app,
             names.join_handoff,
@@ -89,33 +98,50 @@ class EnrichJob(Job):
         records = rekeyed.stream()
         joined = lookup.joiner(F.struct(*self.intake.fact_columns), F.col("msg_value"))
         enriched = records.select(joined).schema[0].dataType
-        self.table = TableStore.declare(app, names.table_store, rekeyed.schema, rekeyed.state)
-        self.enriched = Handoff(app, names.group_handoff, enriched, written_by=self.table.state)
-
-        arrivals = records.select("batch").writeStream
-        self.lookup_stage = Stage(self.table.state, arrivals.foreachBatch(self._look_up))
+        merge = "by time" if in_step else "by arrival"
+        self.table = TableStore.declare(
+            app, names.table_store, rekeyed.schema, rekeyed.state, merge=merge
+        )
+        self.enriched = Handoff.declare(app, names.group_handoff, enriched, self.table.state)
+        self.alignment = TimeAlignment(rekeyed, names.table_store) if in_step else None
+        self._reading = Reading(rekeyed, self.table.state)
+
+        arrivals = records.select("batch")
+        if self.alignment:
+            arrivals = arrivals.union(self.alignment.requests())
+        writer = arrivals.writeStream.foreachBatch(self._look_up)
+        self.lookup_stage = Stage(self.table.state, writer, self._reading)
         super().__init__([self.intake.stage, self.lookup_stage], [rekeyed, self.enriched])
 
+    @scratch_scope()
     def _look_up(self, arrivals: DataFrame, batch: int) -> None:
         # The join makes several passes, and Spark cannot prune the frame that it hands to a batch.
         # So the stream only says which folders are new, and each pass reads what it needs of them.
-        records = self.intake.handoff.read(sorted(arrivals.agg(F.collect_set("batch")).first()[0]))
+        new = set(arrivals.agg(F.collect_set("batch")).first()[0])
+        records = self.intake.handoff.read(sorted(new - {FLUSH})).where("reason IS NULL")
+        self._reading.confirm(batch)
+        if self.alignment:
+            records = self.alignment.release(records.drop("batch"), batch, flush=FLUSH in new)
         facts = records.where("is_fact").select("msg_key", *self.intake.fact_columns)
         upserts = records.where("NOT is_fact").select(*ENVELOPE)
 
+        @scratch_scope()
         def join() -> None:
             known = self.table.records_for(facts, before=batch)
             matched = enrich(facts, upserts, key="msg_key", joiner=self._joiner, initial=known)
-            self.enriched.append(matched, batch)
+            self.enriched.hand_on(matched, batch)
 
         side_by_side(records.sparkSession, join, lambda: self.table.merge(upserts, batch))
+        if self._changelog:
+            self._changelog.follow(self.table, batch)
 
 
 class EnrichCountJob(EnrichJob):
     """All three stages: also count the matched facts per ``group_by``, and publish to ``sink``.
 
     With ``distinct``, updates also have ``est_distinct``, an estimate of that column's distinct
-    values per key. A new count store on an existing hand-off counts all of its history afresh.
+    values per key. A new count store on an existing hand-off counts all of its history afresh, or
+    is refused if some has been purged. See :class:`EnrichJob` for the other ``options``.
     """
 
     def __init__(
@@ -130,20 +156,12 @@ class EnrichCountJob(EnrichJob):
         sink: Sink,
         distinct: str | None = None,
         keep: Column | None = None,
-        quarantine: FolderSink | None = None,
+        **options,
     ):
         names = Names(**app.resolve_names(asdict(names), f"{keep} {lookup.key} {group_by}"))
-        super().__init__(app, facts, upserts, lookup, names, keep=keep, quarantine=quarantine)
-        self.counts = CountStore.declare(
-            app,
-            names.count_store,
-            self.enriched.schema[group_by],
-            fed_by=self.enriched.state,
-            distinct=distinct,
-        )
-        self.count_stage = self.counts.stage(self.enriched.stream(), sink)
+        super().__init__(app, facts, upserts, lookup, names, keep=keep, **options)
+        self.names = names
+        key = self.enriched.schema[group_by]
+        self.counts = CountStore.declare(app, names.count_store, key, self.enriched.state, distinct)
+        self.count_stage = self.counts.stage(self.enriched, sink, changelog=self._changelog)
         self.stages.append(self.count_stage)
-
-
-def _tagged(log: DataFrame, is_fact: bool) -> DataFrame:
-    return log.select(*ENVELOPE, F.lit(is_fact).alias("is_fact"))

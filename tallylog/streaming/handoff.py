@@ -7,41 +7,89 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallylog.errors import StateLossError
+from tallylog.sources.files import Folder
 from tallylog.streaming.application import Application, NamedState
 from tallylog.streaming.batch_table import BatchTable
 
+_FIRST, _MANIFEST = "_first.json", "_files.json"
+
 
 class Handoff(BatchTable):
     """One stage appends to it and the next streams from it, so either can be stopped alone.
 
     Its batches are numbered by the query that writes them. A query with new state would count from
-    0 again and find its batches taken, so a hand-off is tied to the state ``written_by``. It is
-    tied to its columns too, since older batches would read as null in a new one.
+    0 again and find its batches taken, so a hand-off is tied to the state of its ``writer``. It is
+    tied to its columns too, since older batches would read as null in a new one. Each batch lists
+    its own files, so that a reader can tell when one is gone.
     """
 
     KIND = "hand-off"
 
-    def __init__(
-        self,
+    def __init__(self, state: NamedState, writer: NamedState):
+        super().__init__(state.folder / "records", StructType.fromDDL(state.definition["columns"]))
+        self.state = state
+        self._writer = writer
+
+    @classmethod
+    def declare(
+        cls,
         app: Application,
         name: str,
         schema: StructType,
-        *,
+        source: NamedState | str | None,
         key: str | None = None,
-        written_by: NamedState | None = None,
-    ):
-        self.state = app.claim(
+    ) -> Handoff:
+        """Claim ``name``, for the query of the state ``source`` or else for one of its own."""
+        writer = source if isinstance(source, NamedState) else None
+        state = app.claim(
             name,
-            kind=self.KIND,
+            kind=cls.KIND,
             key=key,
-            columns=schema.simpleString(),
-            source=written_by and written_by.identity,
+            columns=schema.toNullable().toDDL(),
+            source=source,
+            writer=writer and writer.name,
         )
-        super().__init__(self.state.folder / "records", schema)
+        return cls(state, writer or state)
+
+    @classmethod
+    def open(cls, app: Application, name: str) -> Handoff:
+        """The saved hand-off ``name``, for reading."""
+        state = app.find(name, cls.KIND)
+        return cls(state, app.find(state.definition["writer"] or name))
+
+    def hand_on(self, rows: DataFrame, batch: int) -> bool:
+        """Like :meth:`append`, and leave what :meth:`require_intact` goes by."""
+        if not (self.state.folder / _FIRST).exists():
+            self.state.folder.write_note(_FIRST, {"batch": batch})
+        return self.append(rows, batch, _list_files)
+
+    def read_all(self) -> DataFrame:
+        """All that was ever handed on. Raises ``StateLossError`` if some of it is gone."""
+        self.require_intact()
+        return self.read()
+
+    def require_intact(self, start: int | None = None) -> int | None:
+        """The next batch to be written. Refuses if any from ``start`` on is gone, even in part."""
+        committed = self._writer.last_committed()
+        batch = start
+        if batch is None:
+            if not (first := self.state.folder.read_note(_FIRST)):
+                return None
+            batch = first["batch"]
+        while self.has(batch) or (committed is not None and batch <= committed):
+            manifest = self.place(batch).read_note(_MANIFEST)
+            if not manifest or not set(manifest["files"]) <= set(self.place(batch).children()):
+                raise StateLossError(
+                    f"Batch {batch} of {self.state.name} is needed, but was purged or has lost a"
+                    " file. Restore it, or read the input again under new names."
+                )
+            batch += 1
+        return batch
 
     def stream(self, **options: str) -> DataFrame:
         """The records as a stream, whose query reports the oldest batch that it has last taken."""
-        # An old batch may be purged while the folder is being listed.
+        # An old batch may be purged while the folder is listed. A Reading notices any other loss.
         records = super().stream(ignoreMissingFiles="true", **options)
         return records.observe(self.state.identity, F.min("batch").alias("oldest"))
 
@@ -51,3 +99,40 @@ class Handoff(BatchTable):
         taken = progress and progress.observedMetrics.get(self.state.identity)
         if taken and taken["oldest"] is not None:
             self.discard_own(before=taken["oldest"])
+
+
+class Reading:
+    """Stops the query of ``reader`` if records that it has yet to take have left a hand-off.
+
+    A file stream never misses a file that it has not seen. So each batch notes up to where the
+    hand-off has surely been read, and all from there on must be intact.
+    """
+
+    def __init__(self, handoff: Handoff, reader: NamedState):
+        self._handoff = handoff
+        self._reader = reader
+        self._notes = reader.folder / "read"
+        self._offered: int | None = None
+
+    def begin(self) -> None:
+        """Call before the query starts."""
+        done = self._reader.last_committed()
+        end = self._handoff.require_intact(self._position_after(done))
+        # A batch that is run again takes what it took before, not all that is there now.
+        self._offered = end if self._reader.last_begun() == done else None
+
+    def confirm(self, batch: int) -> None:
+        """Call once a batch has read its input, and before anything that it made is visible."""
+        start = self._position_after(batch - 1)
+        taken, self._offered = self._offered or start, self._handoff.require_intact(start)
+        if not (self._notes / f"{batch}.json").exists():
+            self._notes.write_note(f"{batch}.json", {"next": taken})
+
+    def _position_after(self, batch: int | None) -> int | None:
+        note = self._notes.read_note(f"{batch}.json")
+        return note and note["next"]
+
+
+def _list_files(batch: Folder) -> None:
+    files = [name for name in batch.children() if name.endswith(".parquet")]
+    batch.write_note(_MANIFEST, {"files": files})

@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 
 from tallylog.errors import StateMismatchError
 from tallylog.operators.counts import count_by
+from tallylog.operators.enrich import rekey
 from tallylog.operators.joins import as_of_join
 from tallylog.operators.slices import RowWise, unchanged
-from tallylog.sources.tables import TEXT_LOG
+from tallylog.operators.upserts import fold
+from tallylog.sources.scratch import materialize, scratch_scope
+from tallylog.sources.tables import TEXT_LOG, spread
 from tallylog.streaming.application import Application
 from tallylog.streaming.table_store import TableStore
 
@@ -43,17 +46,20 @@ class IncrementalCounts:
         if batch != 0 and not self._counts.has(batch - 1):
             raise StateMismatchError(f"Run {number} cannot start before run {batch} has finished")
 
-        known = self.table.records(batch - 1)
-        looked_up = as_of_join(facts, upserts, key, "_value", prepare=prepare, initial=known)
-        added = count_by(looked_up, F.col("_value").alias("msg_key"))
         total = F.struct(
             (F.col("n") + F.zeroifnull("msg_value.n")).alias("n"),
             F.coalesce("msg_value.first_run", F.lit(number)).alias("first_run"),
             F.lit(number).alias("last_run"),
         )
-        totals = added.join(self._counts.contents(batch - 1), "msg_key", "left")
-        self.table.merge(upserts, batch)
-        self._counts.put(totals.withColumn("msg_value", total), batch)
+        with scratch_scope():
+            facts = materialize(rekey(prepare(spread(facts)), key).select("msg_key", "ts"))
+            known = self.table.records_for(facts, before=batch)
+            looked_up = as_of_join(facts, upserts, "msg_key", "_value", initial=known)
+            added = materialize(count_by(looked_up, F.col("_value").alias("msg_key")))
+            so_far = fold(self._counts.records_for(added, before=batch))
+            totals = added.join(so_far, "msg_key", "left")
+            self.table.merge(upserts, batch)
+            self._counts.put(totals.withColumn("msg_value", total), batch)
 
     def counts(self, key: str) -> DataFrame:
         """Per value, as ``key``: its count ``n``, and the first and last run that added to it."""

@@ -10,10 +10,8 @@ from pyspark.sql.types import StructType
 
 from tallylog.functions.json_records import RecordFormat, fail_on_invalid
 from tallylog.operators.enrich import rekey
-from tallylog.operators.upserts import keyed
-from tallylog.sources.files import Folder
-from tallylog.sources.scratch import cached
-from tallylog.sources.tables import ENVELOPE, POSITION, spread
+from tallylog.operators.joins import broadcast_if_small
+from tallylog.sources.tables import ENVELOPE, POSITION, origin_of, spread
 from tallylog.streaming.application import Application
 from tallylog.streaming.batch_table import BatchTable
 from tallylog.streaming.handoff import Handoff
@@ -29,8 +27,9 @@ class Intake:
     Upserts go through the hand-off too, marked by ``is_fact`` being false. If the lookup read them
     directly, they would overtake the facts whenever this stage is behind or has failed.
 
-    Invalid payloads go to ``quarantine``. Without one the stage is strict: it stops at the first,
-    before that batch has any effect.
+    Invalid payloads are written with the rest, marked by a ``reason``, and copied from there to
+    ``quarantine``, so that nothing is parsed twice or cached. Without a quarantine the stage is
+    strict: it stops at the first, before that batch has any effect.
     """
 
     def __init__(
@@ -53,7 +52,8 @@ class Intake:
         if upserts is not None:
             inputs = inputs.union(upserts.select(*ENVELOPE, F.lit(False)))
         parsed = self._parse(inputs)
-        self.handoff = Handoff(app, name, self._rekey(parsed).schema, key=key)
+        origins = ", ".join(str(origin_of(log)) for log in (facts, upserts) if log is not None)
+        self.handoff = Handoff.declare(app, name, self._rekey(parsed).schema, origins, key)
 
         state = self.handoff.state
         rejected = parsed.select(*ENVELOPE, "reason")
@@ -61,29 +61,24 @@ class Intake:
         self._cuts = BatchTable(state.folder / "cuts", StructType.fromDDL(_CUTS))
         self.stage = Stage(state, inputs.writeStream.foreachBatch(self._hand_on))
 
-    def continue_from(self, offsets: Folder) -> None:
-        """Go on reading where another intake stopped, given its checkpoint."""
-        state = self.stage.state
-        if not (state.start_mark.exists() or state.checkpoint.exists()):
-            offsets.copy(state.checkpoint)
-
     def skip_below(self, cuts: DataFrame) -> None:
         """For good, ignore input below ``cut_seq``, per ``part_no`` of either log (``is_fact``)."""
         self._cuts.append(cuts, 0)
 
     def _hand_on(self, inputs: DataFrame, batch: int) -> None:
         parsed = self._parse(self._beyond_cuts(spread(inputs)))
-        if self._rejects is None:
-            self.handoff.append(self._rekey(fail_on_invalid(parsed)), batch)
-            return
-        with cached(parsed):
-            self._rejects.append(parsed.where(F.col("reason").isNotNull()), batch)
-            self.handoff.append(self._rekey(parsed), batch)
+        if self._rejects:
+            self.handoff.hand_on(self._rekey(parsed), batch)
+            self._rejects.append(self.handoff.read([batch]).where("reason IS NOT NULL"), batch)
+        elif not self.handoff.hand_on(self._rekey(fail_on_invalid(parsed)), batch):
+            # A run that had a quarantine may have died between its two writes.
+            fail_on_invalid(self.handoff.read([batch])).count()
 
     def _beyond_cuts(self, inputs: DataFrame) -> DataFrame:
         if not self._cuts.has(0):
             return inputs
-        with_cuts = inputs.join(self._cuts.read(), ["is_fact", "part_no"], "left")
+        cuts = broadcast_if_small(self._cuts.read())
+        with_cuts = inputs.join(cuts, ["is_fact", "part_no"], "left")
         return with_cuts.where("cut_seq IS NULL OR seq >= cut_seq").select(*inputs.columns)
 
     def _parse(self, inputs: DataFrame) -> DataFrame:
@@ -96,6 +91,7 @@ class Intake:
         )
 
     def _rekey(self, parsed: DataFrame) -> DataFrame:
-        key = F.when(F.col("is_fact"), F.col(self._key).cast("string")).otherwise(F.col("msg_key"))
-        records = keyed(rekey(parsed.where(F.col("reason").isNull()), key))
-        return records.select("is_fact", "msg_key", "msg_value", *self.fact_columns)
+        is_valid_fact = F.col("is_fact") & F.col("reason").isNull()
+        key = F.when(is_valid_fact, F.col(self._key).cast("string")).otherwise(F.col("msg_key"))
+        records = rekey(parsed, key).where("msg_key IS NOT NULL OR reason IS NOT NULL")
+        return records.select("is_fact", "msg_key", "msg_value", "reason", *self.fact_columns)

@@ -17,7 +17,7 @@ from tallylog.functions.json_records import reporting_invalid_records
 from tallylog.session import is_local, unless_set
 from tallylog.sources.files import Folder
 from tallylog.streaming.application import NamedState
-from tallylog.streaming.handoff import Handoff
+from tallylog.streaming.handoff import Handoff, Reading
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _QUERY_SETTINGS = {
@@ -38,12 +38,15 @@ class Stage:
 
     state: NamedState
     writer: DataStreamWriter
+    reading: Reading | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         checkpoint, started = self.state.checkpoint, self.state.start_mark
         if started.exists() and not checkpoint.exists():
             # Spark would begin again at batch 0, whose output counts as written already.
             raise StateLossError(f"{self.state.name} has lost its checkpoint. Give it a new name.")
+        if self.reading:
+            self.reading.begin()
         writer = self.writer.queryName(self.state.identity).trigger(**trigger)
         with unless_set(checkpoint.spark, {**_QUERY_SETTINGS, **_local_settings(checkpoint)}):
             query = writer.start(checkpointLocation=checkpoint.path)
@@ -71,7 +74,7 @@ class Job:
         """Drain each stage in turn. Afterwards nothing is in flight, and state is consistent."""
         for stage in self.stages:
             stage.drain()
-        _drain_mark(self.stages[0].state, self.stages[-1].state).create()
+        _drain_mark(self.stages[0].state, self.stages[-1].state.name).create()
 
     @contextmanager
     def running(self, interval: str = _AT_ONCE) -> Iterator[RunningJob]:
@@ -108,19 +111,24 @@ class RunningJob:
             for handoff in self.handoffs:
                 handoff.purge(query)
 
-    def wait(self, until: threading.Event | None = None, purge: bool = False) -> None:
-        """Wait until the event is set or any stage stops, and raise that stage's error, if any."""
+    def wait(
+        self, until: threading.Event | None = None, chores: Sequence[Callable[[], None]] = ()
+    ) -> None:
+        """Wait until the event is set or any stage stops, and raise that stage's error, if any.
+
+        Meanwhile the ``chores`` are done every few seconds.
+        """
         while not any(query.awaitTermination(1) for query in self.queries):
             if until is not None and until.is_set():
                 return
-            if purge:
-                self.purge_handoffs()
+            for chore in chores:
+                chore()
 
 
-def require_drained(first: NamedState, last: NamedState) -> None:
-    """Refuse unless all that a job's first stage has read has been drained through its last."""
+def require_drained(first: NamedState, last: str) -> None:
+    """Refuse unless all that a job's first stage has read has been drained into ``last``."""
     if first.last_begun() is not None and not _drain_mark(first, last).exists():
-        raise StateLossError(f"Records may be under way to {last.name}. Drain the job first.")
+        raise StateLossError(f"Records may be under way to {last}. Drain the job first.")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
@@ -132,8 +140,8 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
             outcome.result()
 
 
-def _drain_mark(first: NamedState, last: NamedState) -> Folder:
-    return last.folder / "drained" / f"batch={first.last_begun()}"
+def _drain_mark(first: NamedState, last: str) -> Folder:
+    return first.folder / "drained_into" / last / f"batch={first.last_begun()}"
 
 
 def _local_settings(checkpoint: Folder) -> dict[str, str]:

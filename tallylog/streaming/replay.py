@@ -1,116 +1,215 @@
-"""Feed stored logs to a streaming job one segment at a time.
+"""Feed stored logs to a streaming job one segment at a time, reading them where they lie.
 
-Files of a stored log follow no order, and a file stream cannot stop inside a file. To run history
-through a job in time order, or to stop the job at an exact cut, the rows are copied once into
-segments, which are then released to the stream in turn. A job that may take everything in one batch
-needs no copy: see :func:`tallylog.sources.tables.stream_table`.
+Files of a stored log follow no order, and a file stream cannot stop inside a file. So what is
+streamed here is a folder of segment numbers, each of which is joined with its segment's rows.
+Numbers once released stay in that folder, so a run that was interrupted goes on where it stopped. A
+job that may take everything in one batch needs none of this: see
+:func:`tallylog.sources.tables.stream_table`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from itertools import islice
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from tallylog.functions.times import instant
+from tallylog.errors import StateMismatchError
+from tallylog.functions.times import instant, within
+from tallylog.operators.joins import broadcast_if_small
+from tallylog.operators.offsets import PARTITION
 from tallylog.operators.upserts import with_effective_time
-from tallylog.sources.files import PrivateFolder
-from tallylog.sources.scratch import scratch_folder
+from tallylog.sources.files import Folder
+from tallylog.sources.tables import with_origin
 from tallylog.streaming.job import Job
 
 SEGMENT = "segment"
-_FOLDERS = (SEGMENT, "log")
+
+_PLAN = "_plan.json"
+_FILES_PER_SEGMENT = 8
+
+AnyJob = TypeVar("AnyJob", bound=Job)
+
+
+@dataclass(frozen=True)
+class Segmented:
+    """Rows that each have a ``segment``. If that follows from a ``column``, ``starts`` say how."""
+
+    rows: DataFrame
+    column: str | None = None
+    starts: Sequence[Column] = ()
+
+    @classmethod
+    def at(cls, log: DataFrame, column: str, starts: Sequence[Column]) -> Segmented:
+        """A log in which a new segment begins at each of these values of a column."""
+        passed = ((F.col(column) >= start).cast("int") for start in starts)
+        return cls(log.withColumn(SEGMENT, sum(passed, F.lit(0))), column, starts)
+
+    def only(self, number: int) -> DataFrame:
+        """One segment, with bounds that let the scan skip the files and row groups of others."""
+        rows = self.rows.where(F.col(SEGMENT) == number)
+        if 0 < number <= len(self.starts):
+            rows = rows.where(F.col(self.column) >= self.starts[number - 1])
+        if number < len(self.starts):
+            rows = rows.where(F.col(self.column) < self.starts[number])
+        return rows
 
 
 class Replay:
-    """Logs whose rows each have a ``segment`` from 0 to ``segments - 1``, offered as ``streams``.
+    """Logs in ``segments`` numbered from 0, with the progress through them kept in ``folder``.
 
-    Iterating releases the segments that are left, one per step, in all logs at once. Used as a
-    context manager, it removes its copy at the end.
+    Each way of making one refuses a folder that was used for other files or other cuts.
     """
 
-    def __init__(self, logs: Sequence[DataFrame], segments: int):
-        tagged = (log.withColumn("log", F.lit(number)) for number, log in enumerate(logs))
-        rows = reduce(DataFrame.unionByName, tagged)
-        self._schema = rows.select(*rows.drop(*_FOLDERS).columns, *_FOLDERS).schema
-        self._logs = range(len(logs))
-        self._numbers = iter(range(segments))
-        self.folder = scratch_folder(rows.sparkSession, "replay")
-        self._waiting = self.folder / "waiting"
-        rows.write.partitionBy(*_FOLDERS).parquet(self._waiting.path)
-        self.skip_released()
+    def __init__(self, folder: Folder, logs: Sequence[Segmented], segments: int):
+        self._logs = logs
+        self._segments = segments
+        self._released = (folder / "released").create()
+        # The segment released last may not have been worked off.
+        self._next = max((int(n) for n in self._released.children() if n.isdigit()), default=0)
 
     @classmethod
     def in_time_order(
-        cls, facts: DataFrame, upserts: DataFrame, cuts: Sequence[datetime] | int
+        cls,
+        folder: Folder,
+        facts: DataFrame,
+        upserts: DataFrame,
+        cuts: Sequence[datetime] = (),
+        runs: int = 1,
     ) -> Replay:
-        """The streams ``facts`` and ``upserts``, in step by ``ts`` and by effective time.
+        """Facts by ``ts`` and upserts by effective time, divided at ``cuts``.
 
-        ``cuts`` are the times that start a new segment, or a number of evenly filled segments.
+        What follows the last cut is divided evenly into ``runs``. An effective time takes a sort to
+        find, so the upserts are staged, once; the facts are not.
         """
-        upserts = with_effective_time(upserts)
-        if isinstance(cuts, int):
-            quantiles = _quantiles(facts, F.unix_micros("ts"), cuts)
-            starts = [F.timestamp_micros(start) for start in quantiles]
-        else:
-            starts = [instant(cut) for cut in cuts]
-        logs = [
-            _segmented(facts, F.col("ts"), starts),
-            _segmented(upserts, F.col("effective_ts"), starts).drop("effective_ts"),
-        ]
-        return cls(logs, len(starts) + 1)
-
-    @classmethod
-    def in_order_of(cls, log: DataFrame, position: Column, segments: int) -> Replay:
-        """One log in evenly filled segments of rising ``position``, a whole number."""
-        starts = _quantiles(log, position, segments)
-        return cls([_segmented(log, position, starts)], len(starts) + 1)
-
-    @classmethod
-    def in_any_order(cls, log: DataFrame, segments: int) -> Replay:
-        """One log dealt out evenly, for jobs whose result does not depend on arrival order."""
-        return cls([log.withColumn(SEGMENT, F.floor(F.rand(0) * segments))], segments)
-
-    def skip_released(self) -> None:
-        """Replace ``streams`` by new ones that begin after all that has been released so far."""
-        self._released = PrivateFolder(self.folder, "released").create()
-        merged = self.folder.spark.readStream.schema(self._schema).parquet(self._released.path)
-        self.streams = tuple(merged.where(F.col("log") == n).drop(*_FOLDERS) for n in self._logs)
-
-    def run(self, job: Job, segments: int | None = None) -> None:
-        """Start, drain and stop a job once for each of the next ``segments``, or for all."""
-        for _ in islice(self, segments):
-            job.drain()
+        cuts = sorted(cuts)
+        rest = facts.where(within("ts", cuts[-1] if cuts else None, None))
+        request = f"time order, cut at {[cut.isoformat() for cut in cuts]}, then {runs} runs"
+        chosen = _plan(folder, [facts, upserts], request, lambda: _quantiles(rest, "ts", runs))
+        starts = [*map(instant, cuts), *(F.timestamp_micros(F.lit(start)) for start in chosen)]
 
-    def __iter__(self) -> Iterator[int]:
-        return self
+        def stage(draft: Folder) -> None:
+            timed = Segmented.at(with_effective_time(upserts), "effective_ts", starts).rows
+            timed.drop("effective_ts").write.partitionBy(SEGMENT).parquet(draft.path)
 
-    def __next__(self) -> int:
-        number = next(self._numbers)
-        name = f"{SEGMENT}={number}"
-        if (self._waiting / name).exists():
-            (self._waiting / name).rename(self._released / name)
-        return number
+        reader = folder.spark.read.schema(upserts.withColumn(SEGMENT, F.lit(0)).schema)
+        staged = reader.parquet((folder / "upserts").build_once(stage).path)
+        return cls(folder, [Segmented.at(facts, "ts", starts), Segmented(staged)], len(starts) + 1)
 
-    def __enter__(self) -> Replay:
-        return self
+    @classmethod
+    def in_order_of(cls, folder: Folder, log: DataFrame, column: str, runs: int) -> Replay:
+        """One log in evenly filled segments of a rising whole number or timestamp."""
+        chosen = _plan(folder, [log], f"{runs} by {column}", lambda: _quantiles(log, column, runs))
+        starts = [F.lit(start) for start in chosen]
+        if log.schema[column].dataType == TimestampType():
+            starts = [F.timestamp_micros(start) for start in starts]
+        return cls(folder, [Segmented.at(log, column, starts)], len(starts) + 1)
 
-    def __exit__(self, *_) -> None:
-        self.folder.discard()
+    @classmethod
+    def in_any_order(cls, folder: Folder, log: DataFrame, runs: int) -> Replay:
+        """One stored log dealt out by file or, if it has only a few, by row."""
+        _plan(folder, [log], f"{runs} in any order", list)
+        has_many_files = len(log.inputFiles()) >= _FILES_PER_SEGMENT * runs
+        unit = log.metadataColumn("_metadata")["file_path" if has_many_files else "row_index"]
+        segment = F.pmod(F.hash(unit), runs)
+        return cls(folder, [Segmented(log.withColumn(SEGMENT, segment))], runs)
 
+    @classmethod
+    def in_offset_order(
+        cls, folder: Folder, logs: Mapping[str, DataFrame], cuts: Mapping[str, DataFrame]
+    ) -> Replay:
+        """Named logs as a broker delivers them: a range of offsets per partition and segment.
 
-def _segmented(log: DataFrame, position: Column, starts: Sequence[Column]) -> DataFrame:
-    passed = ((position >= start).cast("int") for start in starts)
-    return log.withColumn(SEGMENT, sum(passed, F.lit(0)))
+        Each of the named ``cuts`` has a ``cut_seq`` per ``log_name`` and ``part_no``. A row is in
+        the segment of the first cut that it lies below, or else in a last one. The cuts are saved,
+        so that commits made meanwhile cannot move them.
+        """
+        _plan(folder, list(logs.values()), f"offset order, cut {list(cuts)}", list)
+
+        def save(draft: Folder) -> None:
+            numbered = (cut.withColumn("number", F.lit(n)) for n, cut in enumerate(cuts.values()))
+            partitions = reduce(DataFrame.union, numbered).groupBy(PARTITION)
+            bounds = F.collect_list(F.struct("number", "cut_seq")).alias("bounds")
+            partitions.agg(bounds).write.parquet(draft.path)
+
+        saved = (folder / "cuts").build_once(save)
+        bounds = broadcast_if_small(folder.spark.read.parquet(saved.path))
+        ahead = F.filter("bounds", lambda bound: F.col("seq") < bound["cut_seq"])
+        segment = F.coalesce(F.array_min(ahead["number"]), F.lit(len(cuts))).alias(SEGMENT)
+
+        def segmented(name: str) -> Segmented:
+            rows = logs[name].join(bounds.where(F.col("log_name") == name), "part_no", "left")
+            return Segmented(rows.select(*logs[name].columns, segment))
+
+        return cls(folder, [segmented(name) for name in logs], len(cuts) + 1)
+
+    def streams(self, segment: int | None = None) -> list[DataFrame]:
+        """A stream per log. Told the one ``segment`` that is to come, they scan only that."""
+        reader = self._released.spark.readStream.schema(f"{SEGMENT} INT")
+        numbers = reader.json(self._released.path, multiLine=True)
+        if segment is not None:
+            complaint = f"The job has not read the segments before {segment}"
+            numbers = numbers.where(F.assert_true(F.col(SEGMENT) == segment, complaint).isNull())
+        logs = (log.rows if segment is None else log.only(segment) for log in self._logs)
+        joined = (log.join(F.broadcast(numbers), SEGMENT).drop(SEGMENT) for log in logs)
+        return [with_origin(log, self._released.uri()) for log in joined]
+
+    def run(self, declare: Callable[..., AnyJob], until: int | None = None) -> AnyJob | None:
+        """For each segment left before ``until``, declare a job on the streams and drain it.
+
+        Returns the last of these jobs, or None if an earlier run has gone beyond ``until``.
+        """
+        job = None
+        for number in range(self._next, self._segments if until is None else until):
+            job = declare(*self.streams(number))
+            self._release(number)
+            job.drain()
+            self._next = number + 1
+        return job
 
+    def take_first(self) -> list[DataFrame]:
+        """Segment 0 of each log, for a batch job. The streams then begin with segment 1."""
+        self._next = max(self._next, 1)
+        return [log.only(0).drop(SEGMENT) for log in self._logs]
 
-def _quantiles(log: DataFrame, position: Column, segments: int) -> list[Column]:
+    def __iter__(self) -> Iterator[int]:
+        """Release the segments that are left, one per step, to a job that keeps running."""
+        for number in range(self._next, self._segments):
+            self._release(number)
+            yield number
+            self._next = number + 1
+
+    def _release(self, number: int) -> None:
+        if not (self._released / str(number)).exists():
+            self._released.write_note(str(number), {SEGMENT: number})
+
+
+def _plan(
+    folder: Folder, logs: Sequence[DataFrame], request: str, choose: Callable[[], list[int]]
+) -> list[int]:
+    """The starts of segments as first chosen for this request and these files."""
+    files = "\n".join(sorted(file for log in logs for file in log.inputFiles()))
+    asked = {"request": request, "files": hashlib.sha256(files.encode()).hexdigest()}
+    if not (plan := folder.read_note(_PLAN)):
+        folder.write_note(_PLAN, plan := {**asked, "starts": choose()})
+    if changed := [part for part in asked if asked[part] != plan[part]]:
+        raise StateMismatchError(
+            f"{folder.path} already holds a replay that differs in its {' and '.join(changed)}"
+            f" ({plan['request']}); choose a new folder"
+        )
+    return plan["starts"]
+
+
+def _quantiles(log: DataFrame, column: str, segments: int) -> list[int]:
     if segments < 2:
         return []
+    is_time = log.schema[column].dataType == TimestampType()
     shares = [number / segments for number in range(1, segments)]
-    starts = log.select(F.percentile_approx(position, shares, 100)).first()[0]
-    return [F.lit(start) for start in starts or []]
+    starts = F.percentile_approx(F.unix_micros(column) if is_time else column, shares, 100)
+    return log.select(starts).first()[0] or []

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tallylog.operators.counts import encode_counts
@@ -18,10 +18,12 @@ from tallylog.streaming.batch_table import BatchTable
 
 _ORDER = ("generation", "batch")
 
+Publisher = Callable[[DataFrame, int], object]
+
 
 class Sink(Protocol):
-    def writer(self, updates: DataFrame, state: NamedState) -> DataStreamWriter:
-        """How to publish the updates of ``state``: rows of a key, then its count ``n``."""
+    def publisher(self, updates: DataFrame, state: NamedState) -> Publisher:
+        """How to publish each batch of the updates of ``state``: a key, then its count ``n``."""
 
 
 class FolderSink:
@@ -40,15 +42,8 @@ class FolderSink:
         self._schema = StructType(list(schema)).add("generation", "long").add("batch", "long")
         return BatchTable(self.folder.create() / f"generation={state.generation}", schema)
 
-    def writer(self, updates: DataFrame, state: NamedState) -> DataStreamWriter:
-        table = self.table(state, updates.schema)
-
-        def publish(rows: DataFrame, batch: int) -> None:
-            if not table.append(rows, batch):
-                # Spark commits a batch's state only when the batch is read to its end.
-                rows.write.format("noop").mode("append").save()
-
-        return updates.writeStream.foreachBatch(publish)
+    def publisher(self, updates: DataFrame, state: NamedState) -> Publisher:
+        return self.table(state, updates.schema).append
 
     def read(self) -> DataFrame:
         """Everything published up to now, with ``generation`` and ``batch``."""
@@ -70,8 +65,10 @@ class FolderSink:
 class BinaryFolderSink(FolderSink):
     """A :class:`FolderSink` that holds the very records that a :class:`TopicSink` would send."""
 
-    def writer(self, updates: DataFrame, state: NamedState) -> DataStreamWriter:
-        return super().writer(encode_counts(updates, updates.columns[0]), state)
+    def publisher(self, updates: DataFrame, state: NamedState) -> Publisher:
+        key = updates.columns[0]
+        append = super().publisher(encode_counts(updates, key), state)
+        return lambda rows, batch: append(encode_counts(rows, key), batch)
 
 
 @dataclass(frozen=True)
@@ -80,11 +77,8 @@ class TopicSink:
 
     topic: Topic
 
-    def writer(self, updates: DataFrame, state: NamedState) -> DataStreamWriter:
-        def publish(rows: DataFrame, _: int) -> None:
-            self.topic.append(encode_counts(rows, rows.columns[0]))
-
-        return updates.writeStream.foreachBatch(publish)
+    def publisher(self, updates: DataFrame, state: NamedState) -> Publisher:
+        return lambda rows, _: self.topic.append(encode_counts(rows, updates.columns[0]))
 
 
 def sink_at(spark: SparkSession, location: str, **options: str) -> Sink:

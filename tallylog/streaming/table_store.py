@@ -13,20 +13,26 @@ from pyspark.sql.types import StructType
 from tallylog.errors import StateMismatchError
 from tallylog.operators.joins import narrow
 from tallylog.operators.upserts import LOG_ORDER, fold, keyed, last_records
-from tallylog.streaming.application import Application, NamedState
-from tallylog.streaming.batch_table import BatchTable
+from tallylog.streaming.application import Application, NamedState, require_columns
+from tallylog.streaming.batch_table import SEED_BATCH, BatchTable
+from tallylog.streaming.snapshots import Snapshots
 
 SNAPSHOT_SETTING = "spark.tallylog.tableStore.snapshotEvery"
+FILE_ROWS_SETTING = "spark.tallylog.tableStore.rowsPerFile"
+SMALL_SETTING = "spark.tallylog.tableStore.smallBytes"
 
-_SEED_BATCH = -1
+_FEW_KEYS = 100_000
+# What it costs to open a batch, in bytes read, and to sort and write a byte, in reads of it.
+_OPEN_COST, _REWRITE_COST = 1 << 20, 4
 
 
 class TableStore:
-    """A changelog with each batch's last record per key, and a snapshot now and then.
+    """A changelog with each batch's last record per key, and a sorted snapshot now and then.
 
-    Merging a batch writes only that batch. Reading takes the newest snapshot and the few batches
-    after it. Records keep their offsets and deletes are kept too, so a record that comes late or
-    again neither overwrites a newer value nor revives a deleted key.
+    Merging a batch writes only that batch. Reading takes the newest snapshot, or the part of it
+    that is asked for, and the batches after it. A new snapshot is due once reading those batches
+    again and again has cost as much as it will. Records keep their offsets and deletes are kept
+    too, so a record that comes late or again neither overwrites a newer value nor revives a key.
     """
 
     KIND = "table store"
@@ -38,21 +44,30 @@ class TableStore:
                 state.definition
             )
         )
-        self._snapshot_every = int(state.folder.spark.conf.get(SNAPSHOT_SETTING, "32"))
+        settings = state.folder.spark.conf
+        self._snapshot_every = int(settings.get(SNAPSHOT_SETTING, "500"))
+        self._small_bytes = int(settings.get(SMALL_SETTING, str(16 << 20)))
+        file_rows = int(settings.get(FILE_ROWS_SETTING, "500000"))
         self._changelog = BatchTable(state.folder / "changelog", self.schema)
-        self._snapshots = BatchTable(state.folder / "snapshots", self.schema)
+        self._snapshots = Snapshots(state.folder, self.schema, file_rows)
 
     @classmethod
     def declare(
-        cls, app: Application, name: str, upserts: StructType, fed_by: NamedState | None = None
+        cls,
+        app: Application,
+        name: str,
+        upserts: StructType,
+        source: NamedState | str | None = None,
+        **rules: str,
     ) -> TableStore:
-        """Claim ``name`` for upserts of this schema, read from the hand-off ``fed_by`` if any."""
+        """Claim ``name`` for upserts of this schema from ``source``, applied by these ``rules``."""
         state = app.claim(
             name,
             kind=cls.KIND,
             key_type=upserts["msg_key"].dataType.simpleString(),
             value_type=upserts["msg_value"].dataType.simpleString(),
-            source=fed_by and fed_by.identity,
+            source=source,
+            **rules,
         )
         return cls(state)
 
@@ -61,23 +76,31 @@ class TableStore:
         """The saved store ``name``, for reading."""
         return cls(app.find(name, cls.KIND))
 
+    def check_seed(self, entries: DataFrame) -> None:
+        """Refuse entries with another key or value, and any once the store has run."""
+        require_columns(self.state.name, entries, self.schema.fields[:2])
+        if not self.has(SEED_BATCH) and self.last_batch() is not None:
+            raise StateMismatchError(f"{self.state.name} has already run without starting entries")
+
     def seed(self, entries: DataFrame) -> None:
         """Start from ``msg_key`` and ``msg_value``. Seeding again changes nothing.
 
         Give ``seq`` and ``part_no`` only if they are offsets of the log that the store goes on to
         read. Entries without them yield to any upsert.
         """
-        if not self._changelog.has(_SEED_BATCH) and self.last_batch() is not None:
-            raise StateMismatchError(f"{self.state.name} has already run without starting entries")
-        self._changelog.append(entries.to(self.schema), _SEED_BATCH)
+        self.check_seed(entries)
+        self._changelog.append(entries.to(self.schema), SEED_BATCH)
 
     def merge(self, upserts: DataFrame, batch: int) -> None:
         """Apply batch 0, 1, 2 and so on. Applying a batch again changes nothing."""
         self._changelog.append(last_records(keyed(upserts).select(*self.schema.names)), batch)
-        if (batch + 1) % self._snapshot_every == 0:
-            self._snapshots.append(last_records(self.records(batch)), batch)
+        base, later = self._parts(batch)
+        spent = sum((self._changelog.size(n) + _OPEN_COST) * (batch - n) for n in later)
+        pays_off = spent >= _REWRITE_COST * max(self._bytes(base, later), self._small_bytes)
+        if pays_off or batch - max(base, default=SEED_BATCH) >= self._snapshot_every:
+            self._snapshots.take(self.records(batch), batch)
             # The snapshot before stays, since this batch's join may still be reading it.
-            self._snapshots.discard_own(before=batch - self._snapshot_every)
+            self._snapshots.discard_own(before=max(base, default=0))
 
     def put(self, entries: DataFrame, batch: int) -> None:
         """Like :meth:`merge`, for entries without offsets: those of a later batch win."""
@@ -98,13 +121,23 @@ class TableStore:
     def records_for(self, rows: DataFrame, before: int) -> DataFrame:
         """The :meth:`records` ahead of a batch, for at least the keys of ``rows``.
 
-        A table larger than ``rows`` is filtered as it is read, so that a batch does not have to
-        shuffle all of it.
+        Unless the table is small, it is filtered as it is read, so that a batch never shuffles all
+        of it. For up to 100,000 keys, only the snapshot's files that may hold one are opened.
         """
-        records = self.records(before - 1)
-        if any(self._parts(before - 1)) and records.count() > rows.count():
-            return narrow(records, rows, "msg_key")
-        return records
+        base, later = self._parts(before - 1)
+        if self._bytes(base, later) <= self._small_bytes:
+            return self.records(before - 1)
+        wanted = keyed(rows).select("msg_key").distinct()
+        few = wanted.limit(_FEW_KEYS + 1).toArrow()
+        if len(few) > _FEW_KEYS:
+            return narrow(self.records(before - 1), rows, "msg_key")
+
+        wanted = rows.sparkSession.createDataFrame(few, wanted.schema)
+        records = self._changelog.read(later).drop("batch")
+        for batch in base:
+            keys = sorted(key for (key,) in wanted.collect())
+            records = records.unionByName(self._snapshots.read_keys(batch, keys))
+        return records.join(F.broadcast(wanted), "msg_key", "left_semi")
 
     def contents(self, upto: int | None = None) -> DataFrame:
         """The table as saved now, or as it was after batch ``upto``."""
@@ -112,7 +145,8 @@ class TableStore:
 
     def changes(self, batch: int) -> DataFrame:
         """What one merged batch changed: ``msg_key``, ``batch``, ``old_value``, ``msg_value``."""
-        merged = self._changelog.read([batch])
+        is_missing_seed = batch == SEED_BATCH and not self.has(batch)
+        merged = self._changelog.read([] if is_missing_seed else [batch])
         known = self.records_for(merged, before=batch).withColumn("batch", F.lit(batch - 1))
         return _net_changes(merged.unionByName(known)).where(F.col("batch") == batch)
 
@@ -120,6 +154,9 @@ class TableStore:
         """The :meth:`changes` of all batches. Starting entries are batch -1."""
         return _net_changes(self._changelog.read())
 
+    def _bytes(self, base: list[int], later: list[int]) -> int:
+        return sum(map(self._snapshots.size, base)) + sum(map(self._changelog.size, later))
+
     def _parts(self, upto: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot up to a batch, if any, and the changelog batches that follow it."""
         if upto is None:
@@ -127,7 +164,7 @@ class TableStore:
         base = [batch for batch in self._snapshots.batches() if batch <= upto][-1:]
         if base:
             return base, list(range(base[0] + 1, upto + 1))
-        return [], list(range(_SEED_BATCH if self.has(_SEED_BATCH) else 0, upto + 1))
+        return [], list(range(SEED_BATCH if self.has(SEED_BATCH) else 0, upto + 1))
 
 
 def _net_changes(changelog: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallylog.operators.counts import count_drops
 from tallylog.operators.upserts import last_records
 from tallylog.sources.scratch import cached
+from tallylog.sources.tables import origin_of
 from tallylog.streaming.application import Application
 from tallylog.streaming.count_store import CountStore
 from tallylog.streaming.handoff import Handoff
@@ -21,7 +22,7 @@ class UpsertJob(Job):
 
     def __init__(self, app: Application, upserts: DataFrame, store: str | None = None):
         name = app.resolve_names({"table_store": store}, "upsert")["table_store"]
-        self.table = TableStore.declare(app, name, upserts.schema)
+        self.table = TableStore.declare(app, name, upserts.schema, origin_of(upserts))
         merging = upserts.writeStream.foreachBatch(self.table.merge)
         super().__init__([Stage(self.table.state, merging)])
 
@@ -46,13 +47,14 @@ class ValueCountJob(Job):
         roles = {"table_store": table_store, "handoff": handoff, "count_store": count_store}
         names = app.resolve_names(roles, "value count")
         schema = upserts.select("msg_value", F.lit(0).cast("long").alias("move")).schema
-        self.table = TableStore.declare(app, names["table_store"], upserts.schema)
-        self.moves = Handoff(app, names["handoff"], schema, written_by=self.table.state)
+        origin = origin_of(upserts)
+        self.table = TableStore.declare(app, names["table_store"], upserts.schema, origin)
+        self.moves = Handoff.declare(app, names["handoff"], schema, self.table.state)
         self.counts = CountStore.declare(
-            app, names["count_store"], schema["msg_value"], fed_by=self.moves.state
+            app, names["count_store"], schema["msg_value"], self.moves.state
         )
         moving = Stage(self.table.state, upserts.writeStream.foreachBatch(self._move))
-        counting = self.counts.stage(self.moves.stream(), sink, weight=F.col("move"))
+        counting = self.counts.stage(self.moves, sink, weight=F.col("move"))
         super().__init__([moving, counting], [self.moves])
 
     def _move(self, upserts: DataFrame, batch: int) -> None:
@@ -64,7 +66,7 @@ class ValueCountJob(Job):
             .groupBy("msg_value")
             .agg(F.sum("move").alias("move"))
         )
-        self.moves.append(moves.where(F.col("move") != 0), batch)
+        self.moves.hand_on(moves.where(F.col("move") != 0), batch)
 
 
 class DropAlertJob(Job):
@@ -79,7 +81,7 @@ class DropAlertJob(Job):
     ):
         name = app.resolve_names({"table_store": store}, "drop alert")["table_store"]
         counts = counts.where(F.col("msg_value").isNotNull())
-        self.last_seen = TableStore.declare(app, name, counts.schema)
+        self.last_seen = TableStore.declare(app, name, counts.schema, origin_of(counts))
         schema = counts.withColumn("previous_n", F.col("msg_value")).schema
         self._alerts = alerts.table(self.last_seen.state, schema)
         watching = counts.writeStream.foreachBatch(self._watch)

@@ -43,13 +43,20 @@ def app(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_tables(sample_tables):
+    return str(sample_tables / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_tables):
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

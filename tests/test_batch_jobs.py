@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallylog.errors import InvalidRecordError, StateLossError, StateMismatchError, TallylogError
-from tallylog.operators.changelogs import check_backup, compact, rebuild
+from tallylog.operators.changelogs import check_backup, compact, rebuild, repartition
 from tallylog.operators.counts import repair_restarts
 from tallylog.operators.reconcile import reconcile, require_same_state
 from tallylog.operators.renames import follow_renames
@@ -120,6 +121,31 @@ def test_compaction_keeps_the_state_and_is_idempotent(spark, awkward_tables):
     assert bag(compact(compacted, horizon)) == bag(compacted)
 
 
+def test_repartitioning_by_the_callers_rule_keeps_the_state(spark, awkward_tables, out):
+    def by_length(key, partitions):
+        return F.length(key) % partitions
+
+    changelogs.changelog_repartition(spark, awkward_tables, out, by_length, partitions=3)
+    assert {path.name[-1] for path in Path(out).glob("*/*/part_no=*")} == {"0", "1", "2"}
+    old = read_table(spark, awkward_tables, "store_changelog")
+    new = spark.read.parquet(f"{out}/repartitioned_changelog")
+    state = ("store", "msg_key", "msg_value")
+    assert bag(rebuild(new).select(*state)) == bag(rebuild(old).select(*state))
+    with pytest.raises(Exception, match="not placed in a partition from 0 to 1"):
+        repartition(old, 2, lambda key, _: F.length(key))
+
+
+@pytest.mark.parametrize(
+    "job", [item_counts.deliveries_per_item_batch, booking_json_parse, booking_rekey_export]
+)
+def test_no_log_is_cached_and_no_scratch_table_is_left(spark, story, out, job, monkeypatch):
+    scratch_root = Path(scratch.scratch_folder(spark, "probe").path.removeprefix("file://")).parent
+    before = set(scratch_root.glob("table-*"))
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    job(spark, story, out).collect()
+    assert set(scratch_root.glob("table-*")) == before
+
+
 def test_cuts_outside_the_changelog_give_everything_or_nothing(spark, awkward_tables):
     changelog = read_table(spark, awkward_tables, "store_changelog")
     assert bag(rebuild(changelog, before=datetime(2030, 1, 1))) == bag(rebuild(changelog))
@@ -165,12 +191,12 @@ def test_stores_in_a_cycle_are_reported(spark, awkward_tables, out):
     assert reported == ["auto-count-into-loop", "auto-count-loop", "auto-count-self"]
 
 
-def test_a_repaired_count_beyond_64_bits_is_null(spark):
+def test_a_repaired_count_beyond_64_bits_is_exact(spark):
     top = 2**63 - 1
     log = [(0, seq, "k", n) for seq, n in enumerate([top, 0, 1, -5])]
     counts = frame(spark, log, "part_no BIGINT, seq BIGINT, msg_key STRING, msg_value BIGINT")
     repaired = repair_restarts(counts).sort("seq").select("restarts", "repaired_n")
-    assert tuples(repaired) == [(0, top), (1, top), (1, None), (2, top - 4)]
+    assert tuples(repaired) == [(0, top), (1, top), (1, top + 1), (2, top - 4)]
 
 
 def test_unreadable_counts_are_quarantined_unchanged(spark, awkward_tables, out):
@@ -217,6 +243,18 @@ def test_scratch_space_follows_the_session():
     assert scratch.scratch_folder(Session, "x").path.startswith("hdfs://cluster/shared/")
 
 
+def test_a_local_session_gets_a_folder_without_any_change_to_its_settings():
+    class Context:
+        master = "local[2]"
+        getCheckpointDir = staticmethod(lambda: None)
+
+    class Session:
+        conf = {}
+        sparkContext = Context
+
+    assert scratch.scratch_folder(Session, "x").path.startswith("file://")
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     class Context:
         master = "yarn"

@@ -1,14 +1,19 @@
 """The command line, from arguments to written tables."""
 
+import re
+import shutil
+
 import pytest
 
 from tallylog.cli import main
+from tallylog.errors import UnnamedStateWarning
 from tallylog.plans.catalog import JOBS
 from tallylog.streaming.sinks import FolderSink
 from tests.support import (
     STORY_BOOKINGS,
     STORY_COUNTS,
     STORY_REFERENCES,
+    Inbox,
     as_dict,
     at,
     booking,
@@ -69,18 +74,53 @@ def test_mistakes_get_a_message_and_a_status(run, capsys, line, complaint):
 
 
 def test_stream_export_and_start_elsewhere(spark, run, tmp_path, capsys):
-    live = "--sink ~/counts --state-dir ~/state --strict --drain"
+    live = "--sink ~/counts --state-dir ~/state --strict --final"
     assert run(f"stream-deliveries {logs('~/in')} {live} --app-id old") == 0
     assert run("list-state --app-id old --state-dir ~/state") == 0
     assert "ITEM_COUNT_STORE: kind=count store, key=item" in capsys.readouterr().out
 
     assert run("export-state --app-id old --state-dir ~/state --output ~/export") == 0
     write_tables(tmp_path / "next", booking_log=[booking(9, 20, "D3")], item_ref_log=[])
-    assert run(f"stream-deliveries {logs('~/next')} {live} --app-id new --start-from ~/export") == 0
+    successor = f"stream-deliveries {logs('~/next')} {live} --app-id new --start-from ~/export"
+    assert run(successor) == 1
+    assert "its source was" in capsys.readouterr().err
+    assert run(f"{successor} --new-input") == 0
     published = FolderSink(spark, tmp_path / "counts").latest("item")
     assert as_dict(published) == {"winter": 3, "summer": 3}
 
 
+def test_uneven_inputs_give_the_batch_result_even_across_lost_stores(spark, run, tmp_path):
+    inboxes = [Inbox(spark, tmp_path / name) for name in ("b", "r")]
+    live = "stream-deliveries --bookings ~/b --references ~/r --sink ~/counts --strict"
+    kept = "--state-dir ~/state --changelog ~/changelog"
+    inboxes[0].send(STORY_BOOKINGS[:3])
+    inboxes[1].send(STORY_REFERENCES[:4])
+    assert run(f"{live} {kept} --app-id old --drain") == 0
+    published = FolderSink(spark, tmp_path / "counts")
+    assert as_dict(published.latest("item")) == {"winter": 1}
+
+    for store in ("ITEM_REF_STORE", "ITEM_COUNT_STORE"):
+        shutil.rmtree(tmp_path / "state" / "old" / store)
+    assert run(f"restore-state {kept} --app-id old --output ~/restored") == 0
+    inboxes[0].send(STORY_BOOKINGS[3:])
+    inboxes[1].send(STORY_REFERENCES[4:])
+    assert run(f"{live} {kept} --app-id new --start-from ~/restored --final") == 0
+    assert as_dict(published.latest("item")) == STORY_COUNTS
+
+
+def test_an_unnamed_click_count_moves_to_a_name(spark, run, tmp_path):
+    inbox, state = Inbox(spark, tmp_path / "web"), "--app-id web --state-dir ~/state"
+    count = f"stream-clicks --clicks ~/web --sink ~/counts --drain {state}"
+    inbox.send([record(0, 0, "a", "/")])
+    with pytest.warns(UnnamedStateWarning) as caught:
+        assert run(f"{count} --count-store= --allow-unnamed") == 0
+    generated = re.search(r"auto-[\w-]+", str(caught[0].message))[0]
+    assert run(f"export-state {state} --click-store {generated} --output ~/export") == 0
+    inbox.send([record(1, 0, "a", "/")])
+    assert run(f"{count} --start-from ~/export") == 0
+    assert as_dict(FolderSink(spark, tmp_path / "counts").latest("msg_key")) == {"a": 2}
+
+
 @pytest.mark.parametrize("flag, count", [("", 40), ("--with-handoffs", 42)])
 def test_migrate_state(spark, run, tmp_path, flag, count):
     write_tables(
@@ -123,7 +163,7 @@ def test_an_archive_can_be_counted_again(spark, run, tmp_path):
     assert run(f"archive --log ~/in/booking_log.parquet --output ~/archive {state}") == 0
     inputs = "--bookings ~/archive --references ~/in/item_ref_log.parquet"
     assert run(f"count-deliveries {inputs} --output ~/out") == 0
-    assert run(f"stream-deliveries {inputs} --sink ~/counts --strict {state}") == 0
+    assert run(f"stream-deliveries {inputs} --sink ~/counts --strict --final {state}") == 0
     assert as_dict(spark.read.parquet(f"{tmp_path}/out/item_counts")) == STORY_COUNTS
     assert as_dict(FolderSink(spark, tmp_path / "counts").latest("item")) == STORY_COUNTS
 

@@ -34,6 +34,8 @@ from tallylog.plans import (
     reference_table_sql,
     saved_state,
     saved_state_sql,
+    takeovers,
+    takeovers_sql,
     upgrades,
     upgrades_sql,
 )
@@ -68,6 +70,8 @@ STATEMENTS = {
     item_counts.item_count_inflation: item_counts_sql.COUNT_INFLATION,
     item_counts.item_counts_incremental_merge: item_counts_sql.COUNTS_WITH_RUNS,
     live_counts.deliveries_per_item_stream: item_counts_sql.BOOKINGS_PER_ITEM,
+    live_counts.deliveries_per_item_offset_order: live_counts_sql.BOOKINGS_PER_ITEM_BY_OFFSET,
+    live_counts.handoff_log_export: live_counts_sql.HANDED_ON_BOOKINGS,
     live_counts.deliveries_per_item_unnamed: item_counts_sql.BOOKINGS_PER_ITEM,
     live_counts.deliveries_per_item_live_topics: item_counts_sql.BOOKINGS_PER_ITEM,
     live_counts.deliveries_per_item_fixed_table_stream: live_counts_sql.BOOKINGS_PER_FINAL_ITEM,
@@ -82,7 +86,9 @@ STATEMENTS = {
     saved_state.reprocess_history_to_commits: saved_state_sql.STORE_CONTENTS_AT_COMMITS,
     saved_state.deliveries_resume_from_commits: saved_state_sql.COUNTS_AROUND_COMMITS,
     saved_state.backfill_then_stream: saved_state_sql.COUNTS_AROUND_BACKFILL,
+    takeovers.unnamed_jobs_to_named_state: takeovers_sql.STATE_AROUND_NAMING,
     changelogs.changelog_migrate: changelogs_sql.MIGRATED_CHANGELOG,
+    changelogs.changelog_repartition: changelogs_sql.REPARTITIONED_CHANGELOG,
     changelogs.changelog_rebuild: changelogs_sql.REBUILT_STORES,
     changelogs.changelog_rebuild_to_cut: changelogs_sql.STORES_AT_CUT,
     changelogs.changelog_compact: changelogs_sql.COMPACTED_CHANGELOG,
@@ -106,7 +112,6 @@ STATEMENTS = {
     clicks.valid_clicks_stream: clicks_sql.VALID_CLICKS,
     clicks.click_counts_once_stream: clicks_sql.DISTINCT_CLICKS,
     clicks.clicks_resume_with_filter: clicks_sql.CLICKS_AROUND_EDIT,
-    clicks.clicks_unnamed_edit_loss: clicks_sql.CLICKS_STRANDED_BY_EDIT,
     clicks.click_counts_from_old_state: clicks_sql.CLICKS_WITH_CARRIED,
     log_health.consumer_backlog: log_health_sql.BACKLOG,
     log_health.log_order_audit: log_health_sql.ORDER_AUDIT,
@@ -120,6 +125,10 @@ ESTIMATES = {
     log_health.hot_keys_estimate,
     predictions.dropped_booking_item_guess,
 }
+# Statements that leave out the last columns, whose values a job is free to choose.
+PARTIAL_STATEMENTS = {
+    takeovers.deliveries_restore_from_own_changelog: takeovers_sql.OWN_CHANGELOG_VALUES,
+}
 
 # In the awkward tables nearly every key counts as hot.
 HOT_KEY_ROWS = {"small_tables": "50000", "awkward_tables": "2"}
@@ -149,14 +158,16 @@ def results(spark, request):
 
 
 def test_every_job_is_stated_or_is_an_estimate():
-    assert set(catalog.JOBS.values()) == set(STATEMENTS) | ESTIMATES
+    assert set(catalog.JOBS.values()) == {*STATEMENTS, *PARTIAL_STATEMENTS, *ESTIMATES}
 
 
 @pytest.mark.parametrize("tables", HOT_KEY_ROWS)
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", STATEMENTS | PARTIAL_STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(job, tables, results, request):
-    expected = duck(request.getfixturevalue(tables), STATEMENTS[job])
+    expected = duck(request.getfixturevalue(tables), (STATEMENTS | PARTIAL_STATEMENTS)[job])
     actual = results[job, tables].result()
+    if job in PARTIAL_STATEMENTS:
+        actual = actual.select(range(expected.num_columns))
     assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert bag(actual) == bag(expected)

@@ -1,7 +1,9 @@
 """The main job on two independent streams: names, restarts, crashes, edits and handovers."""
 
+import random
 import shutil
 import warnings
+from collections import Counter
 from dataclasses import astuple, dataclass, replace
 from functools import partial
 from pathlib import Path
@@ -33,6 +35,7 @@ from tests.support import (
     forget_last_commit,
     record,
     tuples,
+    value_at,
     write_tables,
 )
 
@@ -88,6 +91,7 @@ def test_automatic_names_come_with_a_warning_and_do_not_survive_an_edit(service)
         with pytest.warns(UnnamedStateWarning, match=f"no name for: {ROLES}\\.") as caught:
             job = service.job(require_names=False, names=Names(), **options)
         assert sum(warning.category is UnnamedStateWarning for warning in caught) == 1
+        assert all(name in str(caught[0].message) for name in astuple(job.names))
         return job.counts.state.name
 
     assert store_name() == store_name() != store_name(keep=F.lit(True))
@@ -192,6 +196,111 @@ def test_purging_removes_only_what_this_run_wrote_and_the_next_stage_is_done_wit
     service.job().drain()
     assert service.counts == {"winter": 4}
 
+    recount = service.job(names=replace(NAMES, count_store="RECOUNT"))
+    with pytest.raises(StateLossError, match="Batch 1 of GROUP_BY_ITEM"):
+        recount.drain()
+    assert service.counts == {"winter": 4}
+
+
+@pytest.mark.parametrize("lost", ["file", "folder"])
+def test_an_unread_batch_that_goes_missing_stops_its_reader(service, tmp_path, lost):
+    service.tell_story()
+    job = service.job()
+    for writer, reader, handoff in zip(job.stages, job.stages[1:], job.handoffs):
+        writer.drain()
+        folder = Path(handoff.place(0).path)
+        missing = folder if lost == "folder" else next(folder.glob("*.parquet"))
+        missing.rename(tmp_path / "mislaid")
+        with pytest.raises(StateLossError, match=f"Batch 0 of {handoff.state.name}"):
+            reader.drain()
+        (tmp_path / "mislaid").rename(missing)
+    assert service.counts == {}
+    job.drain()
+    assert service.counts == STORY_COUNTS
+
+
+def test_a_file_that_goes_missing_under_a_running_count_is_never_published(service, monkeypatch):
+    service.tell_story()
+    job = service.job()
+    job.intake.stage.drain()
+    job.lookup_stage.drain()
+    begin = job.count_stage.reading.begin
+
+    def begin_then_lose_a_file():
+        begin()
+        folder = Path(job.enriched.place(0).path)
+        next(folder.glob("*.parquet")).rename(folder / "made-up-for-the-test.parquet")
+
+    monkeypatch.setattr(job.count_stage.reading, "begin", begin_then_lose_a_file)
+    with pytest.raises(Exception, match="Batch 0 of GROUP_BY_ITEM is needed"):
+        job.count_stage.drain()
+    assert service.counts == {}
+
+
+def test_inputs_at_uneven_speeds_are_merged_by_time_across_restarts(spark, service, tmp_path):
+    rng = random.Random(5)
+    times = sorted(rng.choices(range(60), k=120))
+    deliveries = [rng.choice("ABC") for _ in times]
+    bookings = [booking(seq, *pair) for seq, pair in enumerate(zip(times, deliveries))]
+    items = rng.choices([*"xyz", None], k=120)
+    upserts = [record(seq, seq // 2, rng.choice("ABC"), item) for seq, item in enumerate(items)]
+    # A correction with an old time must wait for the upsert ahead of it.
+    upserts[60] = upserts[60]._replace(ts=at(0), msg_key=upserts[59].msg_key, msg_value="corrected")
+    expected = Counter(value_at(upserts, key, at(time)) for key, time in zip(deliveries, times))
+    del expected[None]
+
+    service.bookings.send(bookings[:30])
+    service.job(in_step=True).drain()
+    service.references.send(upserts[:70])
+    job = service.job(in_step=True)
+    job.drain()
+    assert 0 < sum(service.counts.values()) < 30 < job.alignment.waiting().count()
+
+    exported = SavedState.export(service.app, Output(spark, tmp_path / "export"))
+    with pytest.raises(StateMismatchError, match="must merge by time"):
+        exported.seed(service.job(names=Names(*"ABCD")))
+    job = service.job(names=Names(*"EFGH"), in_step=True)
+    exported.seed(job)
+    service.bookings.send(bookings[30:])
+    job.drain()
+    forget_last_commit(job.lookup_stage)
+    service.references.send(upserts[70:])
+    job.alignment.flush()
+    job.drain()
+    assert service.counts == expected
+
+
+def test_a_running_job_gives_up_on_a_silent_input_and_drops_no_late_booking(service):
+    service.references.send(STORY_REFERENCES[:1])
+    service.bookings.send([booking(0, 5, "D1")])
+    job = service.job(in_step=True)
+    with job.running() as running:
+        for patience, expected in [(3600, {}), (0, {"winter": 1})]:
+            job.alignment.flush_if_stalled(patience)
+            running.catch_up()
+            assert service.counts == expected
+    service.references.send([record(1, 9, "D2", "summer")])
+    service.bookings.send([booking(1, 3, "D1"), booking(2, 9, "D2")])
+    job.drain()
+    assert service.counts == {"winter": 2}
+
+
+def test_an_export_that_does_not_fit_is_refused_before_any_of_it_is_taken(spark, service, tmp_path):
+    service.tell_story()
+    service.job().drain()
+    exported = SavedState.export(service.app, Output(spark, tmp_path / "export"))
+    numbered = replace(exported, references=exported.references.withColumn("msg_value", F.lit(1)))
+    elsewhere = replace(service, bookings=Inbox(spark, tmp_path / "copy of the bookings"))
+    misfits = [
+        (exported, service.job(names=Names(*"ABCD"), group_by="destination"), "needs .destination"),
+        (numbered, service.job(names=Names(*"EFGH")), "msg_value int"),
+        (exported, elsewhere.job(names=Names(*"IJKL")), "its source was"),
+    ]
+    for state, job, complaint in misfits:
+        with pytest.raises(StateMismatchError, match=complaint):
+            state.seed(job)
+        assert job.table.last_batch() is None and not job.intake.stage.state.checkpoint.exists()
+
 
 def test_state_is_refused_to_a_job_that_means_something_else(service):
     job = partial(service.job, carry=["delivery_id", "destination"])

@@ -3,6 +3,8 @@
 import os
 import random
 from collections import Counter
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,14 +12,21 @@ from pyspark.sql import functions as F
 
 from tallylog.errors import StateMismatchError
 from tallylog.functions.json_records import IntField, RecordFormat, TextField
-from tallylog.plans.clicks import valid_clicks_stream
+from tallylog.operators.upserts import fold
+from tallylog.sources.files import Folder
+from tallylog.sources.output import Output
 from tallylog.streaming.archive import ArchiveJob
 from tallylog.streaming.count_store import CountStore
-from tallylog.streaming.counting import CountJob, CountOnceJob
+from tallylog.streaming.counting import CountJob, CountOnceJob, SavedCounts
 from tallylog.streaming.enrichment import EnrichCountJob, Lookup, Names
-from tallylog.streaming.replay import Replay
+from tallylog.streaming.replay import Replay, Segmented
 from tallylog.streaming.sinks import FolderSink
-from tallylog.streaming.table_store import SNAPSHOT_SETTING, TableStore
+from tallylog.streaming.table_store import (
+    FILE_ROWS_SETTING,
+    SMALL_SETTING,
+    SNAPSHOT_SETTING,
+    TableStore,
+)
 from tallylog.streaming.tables import DropAlertJob, UpsertJob, ValueCountJob
 from tests.support import (
     STORY_BOOKINGS,
@@ -194,24 +203,76 @@ def test_the_live_join_takes_another_payload_key_joiner_and_grouping(spark, app,
     assert as_dict(sink.latest("segment")) == {"web/free": 3, "web/paid": 1}
 
 
-def test_a_replay_releases_upserts_by_effective_time_and_removes_its_copy(spark, app):
+def test_a_replay_releases_upserts_by_effective_time(spark, app, tmp_path):
     logs = (frame(spark, STORY_BOOKINGS), frame(spark, STORY_REFERENCES))
-    with Replay.in_time_order(*logs, [at(3), at(4), at(12)]) as replay:
-        job = UpsertJob(app, replay.streams[1], "TABLE")
-        tables = []
-        for _ in replay:
-            job.drain()
-            tables.append(entries(job.table))
+    replay = Replay.in_time_order(Folder(spark, tmp_path / "replay"), *logs, [at(3), at(4), at(12)])
+    job, tables = UpsertJob(app, replay.streams()[1], "TABLE"), []
+    for _ in replay:
+        job.drain()
+        tables.append(entries(job.table))
     assert tables == [
         {"D1": "winter"},
         {"D1": "winter"},
         {"D1": "summer"},
         {"D1": "summer", "D3": "summer"},
     ]
-    assert not replay.folder.exists()
+    with pytest.raises(Exception, match="has not read the segments before 3"):
+        UpsertJob(app, replay.streams(3)[0], "LATECOMER").drain()
+
+
+def test_the_bounds_of_a_segment_reach_the_scan(spark, inbox, capsys):
+    inbox.send(STORY_BOOKINGS)
+    Segmented.at(spark.read.parquet(inbox.path), "seq", [F.lit(2), F.lit(5)]).only(1).explain()
+    assert "GreaterThanOrEqual(seq,2), LessThan(seq,5)" in capsys.readouterr().out
 
 
-def test_a_job_over_stored_logs_refuses_a_used_folder(spark, small_tables, tmp_path):
-    valid_clicks_stream(spark, small_tables, str(tmp_path))
-    with pytest.raises(StateMismatchError, match="already holds"):
-        valid_clicks_stream(spark, small_tables, str(tmp_path))
+def test_history_outlasts_the_versions_that_spark_keeps(spark, app, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.minBatchesToRetain", "2")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    inbox, sink = Inbox(session, tmp_path / "in"), FolderSink(session, tmp_path / "out")
+    job = CountJob(replace(app, spark=session), inbox.stream, sink, "COUNTS")
+    with job.running() as running:
+        for seq in range(8):
+            inbox.send([record(seq, 0, "a", "/")])
+            running.catch_up()
+    assert sorted(tuples(job.counts.history())) == [("a", batch + 1, batch) for batch in range(8)]
+
+
+def test_counts_move_from_name_to_name_with_their_read_positions(spark, app, inbox, sink, tmp_path):
+    declare, saved = partial(CountJob, app, inbox.stream, sink), None
+    for seq, name in enumerate(["FIRST", "SECOND", "THIRD"]):
+        inbox.send([record(seq, 0, "a", "/")])
+        declare(name, start_from=saved)
+        declare(name).drain()
+        saved = SavedCounts.export(app, Output(spark, tmp_path / name), name)
+        assert as_dict(saved.counts) == as_dict(sink.latest("msg_key")) == {"a": seq + 1}
+
+    with pytest.raises(StateMismatchError, match="needs .msg_key string, n bigint"):
+        declare("MISFIT", start_from=replace(saved, counts=saved.counts.toDF("item", "n")))
+    with pytest.raises(StateMismatchError, match="from the beginning"):
+        declare("FIRST", start_from=saved)
+    assert "MISFIT" not in app.names()
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, app):
+    session = spark.newSession()
+    session.conf.set(SMALL_SETTING, "1000")
+    session.conf.set(FILE_ROWS_SETTING, "500")
+    store = TableStore.declare(replace(app, spark=session), "TABLE", frame(session, []).schema)
+    store.seed(session.range(20_000).selectExpr("string(id) AS msg_key", "'old' AS msg_value"))
+    for batch, (key, value) in enumerate([("7", "new"), ("8", None), ("15000", "newer")]):
+        store.merge(frame(session, [record(batch, 0, key, value)]), batch)
+
+    keys = frame(session, list(zip(["7", "8", "15000", "19999", "x", None])), "msg_key STRING")
+    found = store.records_for(keys, before=3)
+    assert len(found.inputFiles()) <= 5 < 40 <= len(store.records().inputFiles())
+    expected = {"7": "new", "15000": "newer", "19999": "old"}
+    assert as_dict(fold(found).select("msg_key", "msg_value")) == expected
+
+
+def test_unordered_input_gives_a_bounded_number_of_files_per_day(app, inbox, tmp_path):
+    for file in range(8):
+        inbox.send([record(day, day * 86_400, "k", "v", part_no=file) for day in range(3)])
+    ArchiveJob(app, inbox.stream, str(tmp_path / "archive"), "ARCHIVE", files_per_day=2).drain()
+    assert 3 <= len(list(tmp_path.glob("archive/day=*/*.parquet"))) <= 6

@@ -1,6 +1,8 @@
 """Topic sources and sinks, with a file-backed stand-in for the broker's connector."""
 
+import time
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,10 +16,11 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from tallylog.plans.live_counts import deliveries_per_item_live_topics
 from tallylog.sources.topics import Topic, as_text
 from tallylog.streaming.counting import CountJob
 from tallylog.streaming.sinks import FolderSink, TopicSink, sink_at
-from tests.support import START, as_dict, tuples
+from tests.support import START, STORY_BOOKINGS, STORY_COUNTS, STORY_REFERENCES, as_dict, tuples
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +55,8 @@ def connector(spark):
 
     class Writer(WithOptions, DataSourceWriter):
         def write(self, iterator):
-            if rows := [row.asDict() for row in iterator]:
+            position = {"partition": 0, "offset": time.time_ns(), "timestamp": START}
+            if rows := [row.asDict() | position for row in iterator]:
                 target = folder(self.options, "topic") / f"{uuid.uuid4().hex}.parquet"
                 pq.write_table(pa.Table.from_pylist(rows), target)
             return WriterCommitMessage()
@@ -104,3 +108,20 @@ def test_from_topic_to_topic(spark, app, connector, tmp_path):
         "é".encode(): (2).to_bytes(8),
         "\N{REPLACEMENT CHARACTER}".encode(): (1).to_bytes(8),
     }
+
+
+def test_the_main_job_runs_between_three_topics(spark, connector, tmp_path, monkeypatch):
+    def at_stand_in(location, parse=Topic.at):
+        return replace(parse(location), servers=str(tmp_path), connector=connector)
+
+    monkeypatch.setattr(Topic, "at", at_stand_in)
+    topics = {"bookings": STORY_BOOKINGS, "references": STORY_REFERENCES, "sink": []}
+    columns = ["key", "value", "partition", "offset", "timestamp"]
+    for name, log in topics.items():
+        (tmp_path / name).mkdir()
+        for part_no, seq, ts, key, value in log:
+            fields = [pa.array([text], pa.binary()) for text in (key, value)]
+            sent = pa.table([*fields, [part_no], [seq], [ts]], columns)
+            pq.write_table(sent, tmp_path / name / f"{seq}.parquet")
+    locations = {name: f"kafka://broker:9092/{name}" for name in topics}
+    assert as_dict(deliveries_per_item_live_topics(spark, "unused", **locations)) == STORY_COUNTS
