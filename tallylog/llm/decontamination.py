@@ -3,24 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallylog.llm.arrays import offsets_of
-from tallylog.llm.frames import per_text, text_of, with_fields
+from tallylog.llm.frames import per_text, spare_name, text_of, with_fields
 from tallylog.llm.shingles import AT_PUNCTUATION, find_words
+from tallylog.sources.scratch import materialize
 
-_FINDINGS = (
-    "n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, "
-    "spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-)
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_FINDINGS_IN_ARROW = pa.struct(
+_SPAN = pa.struct(dict.fromkeys(["start", "end", "start_word", "end_word"], pa.int64()))
+_FINDINGS = pa.struct(
     {
         "n_words": pa.int64(),
         "n_hit": pa.int64(),
@@ -42,7 +40,7 @@ def find_contamination(
     item_text_cols: Sequence[str] = ("text",),
     window: int = 13,
     percent: int = 5,
-    max_item_bytes: int = 8 << 20,
+    max_item_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``spans`` and ``contaminated``.
 
@@ -51,11 +49,11 @@ def find_contamination(
     answer, is a pattern; a shorter text is one pattern. A word inside an occurrence of a pattern is
     hit, and a document is contaminated if at least ``percent`` of its words, and at least one, are.
     ``item_ids`` are the items found, sorted as strings. ``spans`` are the stretches of hit words,
-    in code points of the original text, from ``start`` up to but not including ``end``.
+    in code points of the original text, from ``start`` to just before ``end``, and in words.
 
     Every text is scanned once and whole, and nothing is shuffled. Each Python worker holds the
-    automaton, about 500 bytes per byte of the items, so more than ``max_item_bytes`` are refused
-    before they are collected; run such a test set in parts.
+    automaton, about 500 bytes per byte of the items, so at most ``max_item_bytes`` are collected
+    at once. A larger test set gives the same result, in one pass over the documents per part.
 
     A null text has no words. An item without words matches nothing, one with a null id causes hits
     but is not listed, and repeated items count once. Documents are judged one by one, so repeated
@@ -63,16 +61,15 @@ def find_contamination(
     """
     fields = F.explode(F.array(*map(text_of, item_text_cols))).alias("text")
     items = items.select(F.col(item_id_col).cast("string").alias("id"), fields).where("text != ''")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "id", "text")))).first()[0] or 0
-    if size > max_item_bytes:
-        raise ValueError(f"The items have {size} bytes, but max_item_bytes is {max_item_bytes}")
-    shared = docs.sparkSession.sparkContext.broadcast(_compile(items.collect(), window))
-
-    def scan(texts: pa.Array) -> pa.Array:
-        raw = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([_scan(text, *shared.value) for text in raw], _FINDINGS_IN_ARROW)
-
-    found = with_fields(docs, per_text(scan, _FINDINGS)(text_of(text_col)))
+    text, so_far = text_of(text_col), spare_name(docs, "findings")
+    parts = _parts(items, max_item_bytes)
+    docs = docs.withColumn(so_far, _scanner(next(parts), window)(text))
+    for part in parts:
+        more = spare_name(docs, "more")
+        docs = materialize(docs).withColumn(more, _scanner(part, window)(text))
+        docs = docs.withColumn(so_far, _merged(F.col(so_far), F.col(more))).drop(more)
+
+    found = with_fields(docs, F.col(so_far)).drop(so_far)
     hits, words = F.col("n_hit"), F.col("n_words")
     return found.withColumn("contaminated", (hits > 0) & (100 * hits >= percent * words))
 
@@ -85,6 +82,50 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(text.isNotNull(), F.array_join(rest, ""))
 
 
+def _parts(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
+    """The items, halved by hash until each part has been measured to fit."""
+    size = F.octet_length(F.concat_ws("", "id", "text"))
+    total, largest = items.distinct().agg(F.sum(size), F.max(size)).first()
+    if not total or total <= max_bytes:
+        yield items.distinct()
+    elif largest > max_bytes:
+        raise ValueError(f"One item has {largest} bytes, but max_item_bytes is {max_bytes}")
+    else:
+        half = F.pmod(F.xxhash64(F.lit(depth), "id", "text"), 2)
+        for number in range(2):
+            yield from _parts(items.where(half == number), max_bytes, depth + 1)
+
+
+def _scanner(items: DataFrame, window: int) -> Callable[[Column], Column]:
+    shared = items.sparkSession.sparkContext.broadcast(_compile(items.collect(), window))
+
+    def scan(texts: pa.Array) -> pa.Array:
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pa.array([_scan(text, *shared.value) for text in raw], _FINDINGS)
+
+    return per_text(scan, from_arrow_type(_FINDINGS).simpleString())
+
+
+def _merged(one: Column, other: Column) -> Column:
+    """The findings of two parts as one. Spans that touch or overlap are joined."""
+
+    def add(spans: Column, span: Column) -> Column:
+        last = F.try_element_at(spans, F.lit(-1))
+        joined = last
+        for name in ("end", "end_word"):
+            joined = joined.withField(name, F.greatest(last[name], span[name]))
+        extended = F.array_append(F.slice(spans, 1, F.size(spans) - 1), joined)
+        touches = span["start_word"] <= last["end_word"]
+        return F.when(touches, extended).otherwise(F.array_append(spans, span))
+
+    both = F.sort_array(F.concat(one["spans"], other["spans"]))
+    spans = F.aggregate(both, F.slice(both, 1, 0), add)
+    sizes = F.transform(spans, lambda span: span["end_word"] - span["start_word"])
+    n_hit = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+    item_ids = F.sort_array(F.array_union(one["item_ids"], other["item_ids"]))
+    return one.withField("n_hit", n_hit).withField("item_ids", item_ids).withField("spans", spans)
+
+
 def _words(text: bytes) -> list[bytes]:
     return text.translate(AT_PUNCTUATION).split()
 
@@ -129,5 +170,5 @@ def _scan(text: bytes, automaton: ahocorasick.Automaton | None, patterns: _Patte
     span_starts = characters_before[starts[first]]
     span_ends = characters_before[(starts + sizes)[beyond - 1]]
     found = {item for number in {number for _, number in matches} for item in patterns[number][1]}
-    spans = list(zip(span_starts.tolist(), span_ends.tolist()))
+    spans = list(zip(*(bound.tolist() for bound in (span_starts, span_ends, first, beyond))))
     return len(words), int(is_hit.sum()), sorted(found), spans

@@ -28,11 +28,13 @@ def model(text, items):
     return len(own), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(own)
 
 
-def test_hits_equal_brute_force(spark):
+@pytest.mark.parametrize("max_item_bytes", [1 << 20, 450])
+def test_hits_equal_brute_force_in_one_part_or_several(spark, max_item_bytes):
     rng = random.Random(1)
     passages = [prose(rng, size) for size in (40, 14, 13, 12, 3)]
     items = [*enumerate(passages, 8), (8, passages[0]), (2, passages[1]), (None, "no owner")]
     items += [(20, None), (21, "..."), (22, "a b c a"), (23, "漢字"), (24, "lone")]
+    items += [(30 + at, " ".join(passages[0].split()[at : at + 2])) for at in range(0, 12, 3)]
     texts = [*ODD_TEXTS, "NO, owner!", "lone" + " x" * 19, "lone" + " x" * 20, "alone lonely"]
     texts += [f"{prose(rng, 60_000)} {passages[0]}", f"x{passages[4]}"]
     for _ in range(150):
@@ -40,7 +42,7 @@ def test_hits_equal_brute_force(spark):
         texts.append(f"{prose(rng, rng.randrange(300))} {rng.choice([' ', '_', '.\n']).join(part)}")
 
     docs = frame(spark, list(enumerate(texts)), DOCS)
-    found = find_contamination(docs, frame(spark, items, ITEMS))
+    found = find_contamination(docs, frame(spark, items, ITEMS), max_item_bytes=max_item_bytes)
     results = found.sort("doc_id").select("n_words", "n_hit", "item_ids", "contaminated")
     assert tuples(results) == [model(text, items) for text in texts]
 
@@ -51,11 +53,11 @@ def test_spans_of_questions_and_answers_are_code_points_of_the_original(spark):
     docs = frame(spark, [(1, text), (1, text), (2, None)], DOCS).withColumn("spans", F.lit("old"))
     found = find_contamination(docs, items, item_text_cols=["q", "a"])
     rows = found.select("spans", without_spans(F.col("text"), F.col("spans"))).collect()
-    assert [text[start:end] for start, end in rows[0].spans] == ["Où  EST...il", "ICI\nmême"]
+    assert [text[span.start : span.end] for span in rows[0].spans] == ["Où  EST...il", "ICI\nmême"]
     assert [row[1] for row in rows] == ["🙂 é  ? Bien: ", "🙂 é  ? Bien: ", None]
 
 
-def test_no_items_hit_nothing_and_too_many_are_refused(spark):
+def test_no_items_hit_nothing_and_a_huge_one_is_refused(spark):
     docs, items = frame(spark, [(1, "a b")], DOCS), frame(spark, [(1, "a b")], ITEMS)
     assert tuples(find_contamination(docs, items.limit(0))) == [(1, "a b", 2, 0, [], [], False)]
     with pytest.raises(ValueError, match="max_item_bytes"):
