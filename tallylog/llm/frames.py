@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallylog.llm.arrays import chunks, runs
 from tallylog.operators.joins import lookup_join
-from tallylog.session import unless_set
+from tallylog.session import preferring
 from tallylog.sources.scratch import materialize, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -43,13 +43,13 @@ class Workspace:
         """Write rows and return them as written."""
         self._tables += 1
         path = (self._folder / f"table-{self._tables}").path
-        with unless_set(self.spark, _DROP_SHUFFLES):
+        with preferring(self.spark, _DROP_SHUFFLES):
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`save`, for a result that must last until the session ends."""
-        with unless_set(self.spark, _DROP_SHUFFLES):
+        with preferring(self.spark, _DROP_SHUFFLES):
             return materialize(rows)
 
     def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
