@@ -7,6 +7,9 @@ Every stage reads whole texts, and turns an empty table into an empty table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tallylog.llm.line_dedup import dedup_lines
 from tallylog.llm.near_duplicates import drop_near_duplicates
 from tallylog.llm.packing import pack_documents
 from tallylog.llm.queries import default_tokenizer, read_corpus_table
-from tallylog.sources.output import Output
+from tallylog.sources.files import Folder
 from tallylog.sources.scratch import materialize
 from tallylog.sources.tables import spread
 
@@ -89,15 +92,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to ``<sf_dir>/documents.parquet``, and return the packed pieces.
 
     Each stage is written as Parquet and read again by the next: as ``<output>/<stage>``, or else to
-    scratch space that lasts as long as the session.
+    scratch space that lasts as long as the session. A stage that ``output`` already holds is not
+    run again, so an interrupted run can be resumed; use a new folder for new documents.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, spread(docs), sf_dir)
-        docs = Output(spark, output).save(name, result) if output else materialize(result)
+        compute = partial(stage, spark, spread(docs), sf_dir)
+        docs = _stored(Folder(spark, output) / name, compute) if output else materialize(compute())
     return docs
 
 
+def _stored(folder: Folder, compute: Callable[[], DataFrame]) -> DataFrame:
+    folder.build_once(lambda draft: compute().write.parquet(draft.path))
+    return folder.spark.read.parquet(folder.path)
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """The documents with their other columns numbered, so that no operator replaces one."""
     numbered = enumerate(docs.columns)
