@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallylog.llm.arrays import binary_array, bytes_of, chunks, offsets_of, ranks, row_numbers
+from tallylog.llm.arrays import binary_array, chunks, offsets_of, ranks, row_numbers
 from tallylog.llm.frames import Batches, text_of
 
-_CHUNK_BYTES = 4 << 20
-_ENCODE_BYTES = 1 << 16
-_MEMO_BYTES = 40 << 20
+_CHUNK_BYTES = 1 << 20
+_PART_LENGTH = 1 << 14
 _MAX_TOKENIZER_BYTES = 128 << 20
 
-# Settings that make an added token depend on what stands next to it.
-_CONTEXT_FLAGS = "lstrip", "rstrip", "single_word"
-_WORD_ENDS = b" \n.,"
-# The first bytes of all white space characters in UTF-8.
-_SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# How byte-level tokenizers split a text, and the bytes that they spell as themselves.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_CERTAIN_SPLIT = re.compile(r"(?<=\S) ")
 
 
 def tokenize(
@@ -52,7 +53,7 @@ def tokenize(
     if Path(tokenizer_file).stat().st_size > _MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to send to every executor")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     pieces = texts.mapInArrow(
@@ -63,78 +64,76 @@ def tokenize(
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word once, and remembers a bounded number of them.
+    """A tokenizer that, if it is plain byte-level BPE, is run by the much faster ``tiktoken``.
 
-    Texts are cut only where the byte-level pre-tokenizer is certain to cut them too, so the ids are
-    those of the whole text. Tokenizers of any other kind are given whole texts.
+    Long texts are then encoded in parts, cut where the tokenizer is certain to split them too.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._can_cut = (
-            settings["normalizer"] is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter["add_prefix_space"]
-            and not any(token[flag] for token in added for flag in _CONTEXT_FLAGS)
-            and not any(set(token["content"].encode()) & set(_WORD_ENDS) for token in added)
-        )
-        added_starts = bytes(token["content"].encode()[0] for token in added)
-        self._is_plain = bytes(code not in _SPACE_STARTS + added_starts for code in range(256))
-        self._is_letter = bytes(bytes([code]).isalpha() for code in range(256))
-        self._ends_word = bytes(code in _WORD_ENDS for code in range(256))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the offsets at which each text's ids begin."""
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        data, offsets = bytes_of(texts)
-        cuts = self._cuts(data, offsets)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        self._words = coded.dictionary
-        fresh = self._words[known:].cast(pa.string())
-        learned = (self._encode_each(fresh[part]) for part in chunks(fresh, _ENCODE_BYTES))
-        self._ids = pa.concat_arrays([self._ids, *learned])
-
-        ids = self._ids.take(coded.indices[known:])
-        starts = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-        return ids.values.to_numpy(), starts.astype(np.int64)
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._can_cut:
-            raw = data.tobytes()
-            tables = self._is_letter, self._ends_word, self._is_plain
-            letter, word_end, plain = (np.frombuffer(raw.translate(each), bool) for each in tables)
-            is_cut[1:-1] = letter[:-1] & word_end[1:]
-            is_cut[:-2] |= (data[:-1] == ord(" ")) & plain[1:]
-        is_cut[offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        self.fast = _equivalent_encoding(self._tokenizer)
+
+    def encode(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of a text, in parts."""
+        start = 0
+        while start < len(text):
+            split = self.fast and _CERTAIN_SPLIT.search(text, start + _PART_LENGTH)
+            part = text[start : split.start() if split else None]
+            start += len(part)
+            # Very long words or runs of white space can exhaust tiktoken's pattern matcher.
+            if self.fast and len(part) <= 2 * _PART_LENGTH:
+                yield self.fast.encode_to_numpy(part, allowed_special="all")
+            else:
+                encoding = self._tokenizer.encode(part, add_special_tokens=False)
+                yield np.array(encoding.ids, np.uint32)
+
+
+def _equivalent_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same vocabulary for tiktoken, if that is sure to give the same ids.
+
+    It merges whichever neighbours make the token with the least id. That equals following the list
+    of merges if ids rise along that list, and every token's own text encodes to that token.
+    """
+    settings = json.loads(tokenizer.to_str())
+    model, added = settings["model"], settings["added_tokens"]
+    splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    is_plain = (
+        model["type"] == "BPE"
+        and splitter.items() <= (settings["pre_tokenizer"] or {}).items()
+        and not settings["normalizer"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and all(re.fullmatch(r"<[^<> ]+>", token["content"]) for token in added)
+    )
+    if not is_plain:
+        return None
+
+    others = sorted(set(range(256)) - set(_VISIBLE_BYTES))
+    byte_of = {chr(code): code for code in _VISIBLE_BYTES}
+    byte_of |= {chr(256 + number): code for number, code in enumerate(others)}
+    tokens = [*byte_of, *map("".join, model["merges"])]
+    ids = [model["vocab"].get(token) for token in tokens]
+    if None in ids or ids[256:] != sorted(set(ids[256:])):
+        return None
+    if any(len(tokenizer.model.tokenize(token)) > 1 for token in tokens):
+        return None
+    return tiktoken.Encoding(
+        "byte-level",
+        pat_str=_BYTE_LEVEL_SPLIT,
+        mergeable_ranks={bytes(map(byte_of.get, token)): own for token, own in zip(tokens, ids)},
+        special_tokens={token["content"]: token["id"] for token in added},
+    )
 
 
 def _cut_pieces(batches: Batches, shared: Broadcast, capacity: int, end_id: int) -> Batches:
-    # A Python worker keeps a broadcast value from task to task, and so the words that it has seen.
-    if "encoder" not in shared.value:
-        shared.value["encoder"] = Encoder(shared.value["definition"])
+    ending = np.array([end_id], np.uint32)
     for batch in batches:
-        for part in chunks(batch["text"], _CHUNK_BYTES, len(batch)):
-            ids, offsets = shared.value["encoder"].encode(batch["text"][part])
-            ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-            sizes = np.diff(offsets) + 1
+        for part in chunks(batch["text"], _CHUNK_BYTES):
+            texts = batch["text"][part].to_pylist()
+            encoded = [np.concatenate([*shared.value.encode(text), ending]) for text in texts]
+            ids, sizes = np.concatenate(encoded, dtype="<u4"), np.array(list(map(len, encoded)))
             pieces = offsets_of(-(-sizes // capacity))
             document, piece = row_numbers(pieces), ranks(pieces)
             end = (sizes[document] - 1) % capacity + 1 + piece * capacity

@@ -7,7 +7,6 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,16 +21,16 @@ PARTS = [*"ab Z.,\n\t'1é漢🙂\u00a0\u2003\u3000\x85\x1c<", "  ", " the", "'s"
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_word_by_word_changes_no_id(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 100_000)
+def test_the_faster_encoder_changes_no_id(name, monkeypatch):
     definition = Path(default_tokenizer()).with_name(name).read_text()
     encoder, plain = tokens.Encoder(definition), Tokenizer.from_str(definition)
+    assert bool(encoder.fast) == name.startswith("byte")
     rng = random.Random(1)
-    for _ in range(10):
-        texts = ["".join(rng.choices(PARTS, k=rng.randrange(30))) for _ in range(1000)]
-        ids, offsets = encoder.encode(pa.array(texts))
-        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+    for part_length in (1000, 4):
+        monkeypatch.setattr(tokens, "_PART_LENGTH", part_length)
+        for text in ("".join(rng.choices(PARTS, k=rng.randrange(30))) for _ in range(5000)):
+            ids = [own for part in encoder.encode(text) for own in part]
+            assert ids == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_each_item_goes_where_the_sum_of_squares_becomes_least():
