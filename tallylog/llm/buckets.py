@@ -7,31 +7,34 @@ each, and only those that turn out to be shared ever become rows.
 from __future__ import annotations
 
 import math
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallylog.llm.arrays import binary_array, binary_to_matrix, bytes_of, mix, ranks, runs
-from tallylog.llm.frames import Batches, map_groups
+from tallylog.llm.frames import Batches
 
 _KEYS_PER_SHARE = 500_000
 _BYTES_PER_DEAL = 8 << 20
 
 
-def shared_buckets(signed: DataFrame, key_count: int) -> DataFrame:
+def shared_buckets(
+    rows: DataFrame, key_count: int, sign: Callable[[Batches], Batches] = iter
+) -> DataFrame:
     """``bucket`` and ``node`` for every band key that at least two nodes have.
 
-    ``signed`` has ``node`` and ``keys``, its packed band keys; about ``key_count`` in all. A node
-    may be repeated, and then so may some of its rows in the result.
+    The rows, once ``sign`` has worked on them, have ``node`` and ``keys``, its packed band keys;
+    about ``key_count`` in all. A node may be repeated, and then so may some rows of the result.
     """
-    cores = signed.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     shares = max(cores, math.ceil(key_count / _KEYS_PER_SHARE))
-    packed = signed.select("node", "keys").mapInArrow(
-        partial(_deal_batches, shares=shares), "share BIGINT, keys BINARY, nodes BINARY"
+    packed = rows.mapInArrow(
+        lambda batches: _deal_batches(sign(batches), shares), "share INT, keys BINARY, nodes BINARY"
     )
-    return map_groups(packed, "share", _keep_shared, "bucket BIGINT, node BIGINT")
+    dealt = packed.repartitionById(shares, "share")
+    return dealt.mapInArrow(_keep_shared, "bucket BIGINT, node BIGINT")
 
 
 def _deal_batches(batches: Batches, shares: int) -> Batches:
@@ -71,14 +74,17 @@ def _deal(batch: pa.RecordBatch, shares: int) -> pa.RecordBatch:
     offsets = runs(share[order])
     return pa.record_batch(
         {
-            "share": share[order[offsets[:-1]]].astype(np.int64),
+            "share": share[order[offsets[:-1]]].astype(np.int32),
             "keys": binary_array(keys[order], offsets),
             "nodes": binary_array(nodes[order], offsets),
         }
     )
 
 
-def _keep_shared(batch: pa.RecordBatch) -> Batches:
+def _keep_shared(share: Batches) -> Batches:
+    if not (batches := list(share)):
+        return
+    batch = pa.concat_batches(batches)
     keys, nodes = (bytes_of(batch[name])[0].view(np.int64) for name in ("keys", "nodes"))
 
     def repeated(order: np.ndarray) -> np.ndarray:

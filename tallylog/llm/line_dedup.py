@@ -87,10 +87,8 @@ def _surviving_lines(lines: DataFrame, minhash: MinHash, work: Workspace) -> Dat
     """
     place = F.struct("document", "number")
     firsts = work.save(lines.groupBy("node").agg(F.min(place).alias("place")))
-    signed = lines.select("node", "text").mapInArrow(
-        partial(_sign, minhash=minhash), "node BIGINT, keys BINARY"
-    )
-    members = shared_buckets(signed, firsts.count() * minhash.bands)
+    sign = partial(_sign, minhash=minhash)
+    members = shared_buckets(lines.select("node", "text"), firsts.count() * minhash.bands, sign)
     groups = similarity_groups(members, lines, minhash, work)
     return (
         firsts.join(groups, "node", "left")

@@ -92,7 +92,7 @@ def test_a_key_that_every_text_has_is_spread_and_still_found():
     nodes = np.arange(10_001)
     keys = np.column_stack([np.full(len(nodes), 7), nodes + 100]).astype(np.uint64)
     dealt = buckets._deal(pa.record_batch({"node": nodes, "keys": matrix_to_binary(keys)}), 50)
-    found = [next(buckets._keep_shared(dealt[row : row + 1])) for row in range(len(dealt))]
+    found = [next(buckets._keep_shared([dealt[row : row + 1]])) for row in range(len(dealt))]
     assert max(map(len, found)) < 2 * len(nodes) / 50
     assert sorted(tuples(pa.Table.from_batches(found))) == [(7, node) for node in nodes]
 
