@@ -35,10 +35,10 @@ def assign_shards(
 
     A document weighs the UTF-8 bytes of its text plus 1. The latest stored map is edited until the
     shards weigh the same within ``tolerance``, and saved as a new version if that changed it.
-    ``slots`` applies only to the first version. A slot with over half of a shard's share of bytes
-    or rows, as a huge group of copies causes, is marked as crowded, and its records are spread.
+    ``slots`` applies only to the first version. A group of copies with over half of a shard's share
+    of bytes or rows is noted in the map as crowded, and spread over all slots by id.
 
-    A null text weighs 1, like an empty one. A text is never split, so one that outweighs a shard's
+    A null text is taken as an empty one. A text is never split, so one that outweighs a shard's
     share leaves that shard heavier. Repeated rows and null ids each get a position of their own.
     An empty table gives an empty result and a valid map.
     """
@@ -50,12 +50,12 @@ def assign_shards(
 
     sizes, counts = slot_loads(docs, current, id_col, text_col)
     most_bytes, most_rows = (sum(load) / (2 * shards) for load in (sizes, counts))
-    crowded = set(current.crowded) | {
-        slot
-        for slot, (size, count) in enumerate(zip(sizes, counts))
-        if count > 1 and (size > most_bytes or count > most_rows)
-    }
-    if len(crowded) > len(current.crowded):
+    if max(sizes) > most_bytes or max(counts) > most_rows:
+        # At most four groups per shard can be this large.
+        groups = docs.groupBy(_group(text_col).alias("group"))
+        loads = groups.agg(F.sum(weight(text_col)).alias("size"), F.count("*").alias("n"))
+        huge = loads.where(f"n > 1 AND (size > {most_bytes} OR n > {most_rows})").collect()
+        crowded = {*current.crowded, *(row.group for row in huge)}
         current = replace(current, crowded=tuple(sorted(crowded)))
         sizes, counts = slot_loads(docs, current, id_col, text_col)
 
@@ -73,12 +73,10 @@ def weight(text_col: str) -> Column:
 
 def slot_of(slot_map: SlotMap, id_col: str = "doc_id", text_col: str = "text") -> Column:
     """A record's virtual slot. It does not depend on the number of shards."""
-    slots = len(slot_map.owners)
-    by_text = F.pmod(F.xxhash64(text_col), slots)
-    if not slot_map.crowded:
-        return by_text.cast("int")
-    by_id = F.pmod(F.xxhash64(id_col, text_col), slots)
-    return F.when(by_text.isin(*slot_map.crowded), by_id).otherwise(by_text).cast("int")
+    key = _group(text_col)
+    if slot_map.crowded:
+        key = F.when(key.isin(*slot_map.crowded), F.xxhash64(id_col)).otherwise(key)
+    return F.pmod(key, len(slot_map.owners)).cast("int")
 
 
 def slot_loads(
@@ -130,6 +128,10 @@ def write_shards(placed: DataFrame, path: str) -> None:
     ranged.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(path)
 
 
+def _group(text_col: str) -> Column:
+    return F.xxhash64(F.coalesce(text_col, F.lit("")))
+
+
 def _at_slot(values: Sequence[int]) -> Column:
     # As JSON, thousands of values reach the JVM in one call, and are folded into a constant there.
     return F.get(F.from_json(F.lit(json.dumps(values)), "ARRAY<INT>"), F.col("virtual_slot"))

@@ -11,7 +11,7 @@ from tallylog.sources.files import Folder
 
 @dataclass(frozen=True)
 class SlotMap:
-    """Which of the ``shards`` owns each slot. Records of a ``crowded`` slot are spread by id."""
+    """Which of the ``shards`` owns each slot, and the hashes of texts too ``crowded`` for one."""
 
     version: int
     shards: int

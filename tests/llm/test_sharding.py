@@ -41,9 +41,10 @@ def test_small_groups_stay_together_and_a_huge_one_is_spread(spark, tmp_path, ho
 
 
 def test_each_change_is_a_new_version_that_moves_few_slots(spark, tmp_path):
-    docs, maps = frame(spark, list(enumerate(texts(5000))), DOCS), Folder(spark, tmp_path / "maps")
+    docs = frame(spark, list(enumerate(texts(5000))), DOCS).repartition(2)
+    maps = Folder(spark, tmp_path / "maps")
     before, again, grown, shrunk = (
-        assign_shards(docs, maps.path, shards).sort("doc_id").collect() for shards in (8, 8, 9, 4)
+        sorted(assign_shards(docs, maps.path, shards).collect()) for shards in (8, 8, 9, 4)
     )
     assert before == again
     assert [rows[0].map_version for rows in (before, grown, shrunk)] == [1, 2, 3]
