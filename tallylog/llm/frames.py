@@ -17,8 +17,13 @@ from tallylog.sources.scratch import materialize, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-# Once a table is written, nothing can need the shuffles that led to it.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once a table is written, nothing can need the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A lost task may deal its rows otherwise when it runs again. The two deals must not be mixed.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 _GROUP_BATCH_BYTES = 4 << 20
 
 
@@ -43,13 +48,13 @@ class Workspace:
         """Write rows and return them as written."""
         self._tables += 1
         path = (self._folder / f"table-{self._tables}").path
-        with preferring(self.spark, _DROP_SHUFFLES):
+        with preferring(self.spark, _WRITE_SETTINGS):
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`save`, for a result that must last until the session ends."""
-        with preferring(self.spark, _DROP_SHUFFLES):
+        with preferring(self.spark, _WRITE_SETTINGS):
             return materialize(rows)
 
     def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
