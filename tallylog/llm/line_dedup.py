@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylog.llm.arrays import chunks, matrix_to_binary
 from tallylog.llm.buckets import shared_buckets
-from tallylog.llm.frames import Batches, Workspace, spare_name, text_of, without_repeats
+from tallylog.llm.frames import Batches, Workspace, spare_name, without_repeats
 from tallylog.llm.linking import similarity_groups
 from tallylog.llm.minhash import MinHash
 from tallylog.llm.shingles import character_shingles
@@ -50,7 +50,8 @@ def dedup_lines(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("content"),
     )
-    split = F.split(text_of(text_col), "\n")
+    # Splitting also replaces bytes that are not UTF-8.
+    split = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n")
     lines = (
         docs.select(document.alias("document"), split.alias("lines"))
         .select("document", F.posexplode_outer("lines").alias("number", "text"))
@@ -67,9 +68,10 @@ def dedup_lines(
     blanks = F.filter(every_number, lambda number: _is_blank(F.get(parts, number)))
     staying = F.transform(F.sort_array(F.concat(numbers, blanks)), lambda at: F.get(parts, at))
     n_lines = (F.size(parts) - F.size(blanks)).cast("long")
+    is_whole = F.col(text_col).isNull() | (F.size(numbers) == F.size(parts))
     return joined.withColumns(
         {
-            text_col: F.when(F.col(text_col).isNotNull(), F.array_join(staying, "\n")),
+            text_col: F.when(is_whole, F.col(text_col)).otherwise(F.array_join(staying, "\n")),
             "n_lines": n_lines,
             "n_removed_lines": n_lines - F.size(numbers),
         }
@@ -83,20 +85,16 @@ def _is_blank(line: Column) -> Column:
 def _surviving_lines(lines: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
     """Each document with the numbers of its lines that come first in their groups.
 
-    Both steps are aggregates, so a line that every document has costs one row per task.
+    Every step is an aggregate, so a line that all documents have costs one row per task.
     """
     place = F.struct("document", "number")
     firsts = work.save(lines.groupBy("node").agg(F.min(place).alias("place")))
     sign = partial(_sign, minhash=minhash)
     members = shared_buckets(lines.select("node", "text"), firsts.count() * minhash.bands, sign)
     groups = similarity_groups(members, lines, minhash, work)
-    return (
-        firsts.join(groups, "node", "left")
-        .groupBy(F.coalesce("component", "node"))
-        .agg(F.min("place").alias("place"))
-        .groupBy("place.document")
-        .agg(F.collect_list("place.number").alias("numbers"))
-    )
+    winners = firsts.join(groups, "node").groupBy("component").agg(F.min("place"))
+    places = firsts.join(groups, "node", "left_anti").union(winners).select("place.*")
+    return places.repartition("document").groupBy("document").agg(F.collect_list("number"))
 
 
 def _sign(batches: Batches, minhash: MinHash) -> Batches:

@@ -164,11 +164,13 @@ def _unite_similar(batch: pa.RecordBatch, minhash: MinHash) -> Batches:
     unit, block = batch["unit"].to_numpy(), batch["block"].to_numpy()
     units = runs(unit)
     start, end = np.repeat(units[:-1], np.diff(units)), np.repeat(units[1:], np.diff(units))
-    root = batch["label"].to_numpy().copy()
+    root, size = batch["label"].to_numpy().copy(), np.array(list(map(len, sets)))
     for left, right in minhash.plausible_pairs(signatures, units):
         # Two texts of one block are settled in that block's own unit.
         belongs_here = (block[left] != block[right]) | (block[left] == unit[left])
-        due = belongs_here & (root[left] != root[right])
+        smaller, larger = np.sort([size[left], size[right]], axis=0)
+        sizes_allow = 100 * smaller >= minhash.percent * larger
+        due = belongs_here & sizes_allow & (root[left] != root[right])
         for one, other in zip(left[due].tolist(), right[due].tolist()):
             if root[one] != root[other] and minhash.are_similar(sets[one], sets[other]):
                 low, high = sorted((root[one], root[other]))

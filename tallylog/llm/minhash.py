@@ -40,18 +40,16 @@ class MinHash:
     def minima(self, shingles: Ragged) -> np.ndarray:
         """A row of minima per text, each rehashed so that all of its bits are evenly spread."""
         values, offsets = shingles
-        factors, shifts, salts = random_words(3 * self.bands * self.rows).reshape(3, -1)
-        permutations = list(zip(factors.astype(np.uint32) | 1, shifts.astype(np.uint32)))
+        factors, salts = random_words(2 * self.bands * self.rows).reshape(2, -1)
         least = np.full((len(salts), len(offsets) - 1), 2**32 - 1, np.uint32)
         for start in range(0, len(values), _SHINGLES_IN_CACHE):
-            part = values[start : start + _SHINGLES_IN_CACHE].astype(np.uint32)
-            bounds = np.clip(offsets - start, 0, len(part))
+            permuted = values[start : start + _SHINGLES_IN_CACHE].astype(np.uint32) | 1
+            bounds = np.clip(offsets - start, 0, len(permuted))
             texts = np.flatnonzero(np.diff(bounds))
-            starts, permuted = bounds[texts], np.empty_like(part)
-            found = np.empty((len(salts), len(texts)), np.uint32)
-            for (factor, shift), row in zip(permutations, found):
-                np.multiply(part, factor, out=permuted)
-                permuted += shift
+            starts, found = bounds[texts], np.empty((len(salts), len(texts)), np.uint32)
+            # Each odd factor permutes the odd numbers afresh, in place.
+            for factor, row in zip(factors.astype(np.uint32) | 1, found):
+                permuted *= factor
                 np.minimum.reduceat(permuted, starts, out=row)
             least[:, texts] = np.minimum(least[:, texts], found)
         return mix(np.ascontiguousarray(least.T) + salts)

@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallylog.llm.arrays import GOLDEN, Ragged, bytes_of, code_points, mix, offsets_of, ranks
+from tallylog.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    bytes_of,
+    code_points,
+    mix,
+    offsets_of,
+    random_words,
+    ranks,
+)
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -81,10 +90,10 @@ def _windows(units: np.ndarray, offsets: np.ndarray, width: int) -> Ragged:
         units = np.insert(units, np.repeat(offsets[1:], padding), 0)
         sizes = sizes + padding
 
-    hashes = units.copy()
-    for step in range(1, width):
-        hashes *= GOLDEN
-        hashes[:-step] += units[step:]
+    hashes, covered = units, 1
+    for factor in random_words((width - 1).bit_length()) | 1:
+        step = min(covered, width - covered)
+        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
     within_row = np.ones(len(units), bool)
     within_row[np.cumsum(sizes)[sizes > 0, None] - np.arange(1, width)] = False
-    return mix(hashes[within_row]), offsets_of(np.maximum(sizes - width + 1, 0))
+    return mix(hashes[within_row[: len(hashes)]]), offsets_of(np.maximum(sizes - width + 1, 0))
