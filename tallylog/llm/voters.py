@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallylog.llm.arrays import binary_array, bytes_of, sorted_set
+from tallylog.llm.arrays import binary_array, bytes_of
 from tallylog.llm.shingles import AT_PUNCTUATION
 
 _STEM_LENGTHS = range(4, 9)
+_DENSE = 1 / 500
 _WIDE_PUNCTUATION = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
 
@@ -21,7 +22,8 @@ class Lexicon:
     """Votes for a text with at least ``least`` different ``terms``.
 
     A term is a lower-case word, or a stem of four to eight characters: ``stem*`` for any longer
-    word that begins with it, and ``stem+`` for at least two different such words.
+    word that begins with it, and ``stem+`` for at least two different such words that make up a
+    five-hundredth of the text, which a long text does not reach by chance.
     """
 
     name: str
@@ -76,8 +78,10 @@ def terms_in(texts: pa.Array, vocabulary: pa.Array | None = None) -> pa.Table:
     lists = pc.ascii_split_whitespace(binary_array(folded, offsets).view(pa.string()))
     words = lists.flatten().dictionary_encode()
     distinct, lengths = words.dictionary, pc.utf8_length(words.dictionary).to_numpy()
-    uses = sorted_set(pc.list_parent_indices(lists).to_numpy() << 32 | words.indices.to_numpy())
+    uses = pc.list_parent_indices(lists).to_numpy() << 32 | words.indices.to_numpy()
+    uses, times = np.unique(uses, return_counts=True)
     rows, numbers = np.divmod(uses, 1 << 32)
+    shares = times / lists.value_lengths().to_numpy()[rows]
 
     def found(names: pa.Array, at_rows: np.ndarray, at_names: np.ndarray) -> pa.Table:
         wanted = pc.not_equal(names, "") if vocabulary is None else pc.is_in(names, vocabulary)
@@ -91,10 +95,11 @@ def terms_in(texts: pa.Array, vocabulary: pa.Array | None = None) -> pa.Table:
             has_stem &= pc.is_in(heads, pc.ascii_rtrim(vocabulary, "*+")).to_numpy(False)
         stems, used = heads.filter(has_stem).dictionary_encode(), has_stem[numbers]
         stem_numbers = stems.indices.to_numpy()[np.cumsum(has_stem)[numbers[used]] - 1]
-        pairs, counts = np.unique(rows[used] << 32 | stem_numbers, return_counts=True)
-        for suffix, least in (("*", 1), ("+", 2)):
+        pairs, pair_of = np.unique(rows[used] << 32 | stem_numbers, return_inverse=True)
+        is_dense = (np.bincount(pair_of) > 1) & (np.bincount(pair_of, shares[used]) >= _DENSE)
+        for suffix, own in (("*", pairs), ("+", pairs[is_dense])):
             names = pc.binary_join_element_wise(stems.dictionary, suffix, "")
-            tables.append(found(names, *np.divmod(pairs[counts >= least], 1 << 32)))
+            tables.append(found(names, *np.divmod(own, 1 << 32)))
     return pa.concat_tables(tables)
 
 
