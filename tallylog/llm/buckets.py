@@ -27,6 +27,7 @@ def shared_buckets(
 
     The rows, once ``sign`` has worked on them, have ``node`` and ``keys``, its packed band keys;
     about ``key_count`` in all. A node may be repeated, and then so may some rows of the result.
+    Each partition must be sorted, so that a lost task deals its keys alike when it runs again.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     shares = max(cores, math.ceil(key_count / _KEYS_PER_SHARE))

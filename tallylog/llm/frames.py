@@ -17,13 +17,8 @@ from tallylog.sources.scratch import materialize, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_WRITE_SETTINGS = {
-    # Once a table is written, nothing can need the shuffles that led to it.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A lost task may deal its rows otherwise when it runs again. The two deals must not be mixed.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Once a table is written, nothing can need the shuffles that led to it.
+_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _GROUP_BATCH_BYTES = 4 << 20
 
 

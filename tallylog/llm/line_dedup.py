@@ -50,20 +50,13 @@ def dedup_lines(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("content"),
     )
-    # Splitting also replaces bytes that are not UTF-8.
-    split = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n")
-    lines = (
-        docs.select(document.alias("document"), split.alias("lines"))
-        .select("document", F.posexplode_outer("lines").alias("number", "text"))
-        .where(~_is_blank(F.col("text")))
-        .withColumn("node", F.xxhash64("text"))
-    )
     with Workspace(docs.sparkSession) as work:
-        survivors = work.keep(_surviving_lines(lines, minhash, work))
+        texts = docs.select(document.alias("document"), F.col(text_col).alias("text"))
+        survivors = work.keep(_surviving_lines(texts, minhash, work))
 
     key, numbers, parts = (spare_name(docs, stem) for stem in ("document", "numbers", "lines"))
     joined = docs.join(survivors.toDF(key, numbers), document == F.col(key), "left")
-    joined = joined.withColumns({parts: split, numbers: F.coalesce(numbers, F.array())})
+    joined = joined.withColumns({parts: _split(text_col), numbers: F.coalesce(numbers, F.array())})
     every_number = F.sequence(F.lit(0), F.size(parts) - 1)
     blanks = F.filter(every_number, lambda number: _is_blank(F.get(parts, number)))
     staying = F.transform(F.sort_array(F.concat(numbers, blanks)), lambda at: F.get(parts, at))
@@ -78,20 +71,31 @@ def dedup_lines(
     ).drop(key, numbers, parts)
 
 
+def _split(text_col: str) -> Column:
+    # Splitting also replaces bytes that are not UTF-8.
+    return F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n")
+
+
 def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t\v\f\r")) == ""
 
 
-def _surviving_lines(lines: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
+def _lines(texts: DataFrame) -> DataFrame:
+    lines = texts.select("document", F.posexplode_outer(_split("text")).alias("number", "text"))
+    return lines.where(~_is_blank(F.col("text"))).withColumn("node", F.xxhash64("text"))
+
+
+def _surviving_lines(texts: DataFrame, minhash: MinHash, work: Workspace) -> DataFrame:
     """Each document with the numbers of its lines that come first in their groups.
 
     Every step is an aggregate, so a line that all documents have costs one row per task.
     """
     place = F.struct("document", "number")
-    firsts = work.save(lines.groupBy("node").agg(F.min(place).alias("place")))
+    firsts = work.save(_lines(texts).groupBy("node").agg(F.min(place).alias("place")))
+    in_order = _lines(texts.sortWithinPartitions("document.content")).select("node", "text")
     sign = partial(_sign, minhash=minhash)
-    members = shared_buckets(lines.select("node", "text"), firsts.count() * minhash.bands, sign)
-    groups = similarity_groups(members, lines, minhash, work)
+    members = shared_buckets(in_order, firsts.count() * minhash.bands, sign)
+    groups = similarity_groups(members, _lines(texts), minhash, work)
     winners = firsts.join(groups, "node").groupBy("component").agg(F.min("place"))
     places = firsts.join(groups, "node", "left_anti").union(winners).select("place.*")
     return places.repartition("document").groupBy("document").agg(F.collect_list("number"))

@@ -53,7 +53,8 @@ def near_duplicate_groups(
         copies = signed.where("n_shingles > 0 AND node IS NOT NULL").groupBy("digest")
         first = F.min("node").alias("node")
         firsts = copies.agg(first, F.any_value("keys").alias("keys"))
-        members = shared_buckets(firsts.drop("digest"), signed.count() * bands)
+        firsts = firsts.sortWithinPartitions("digest").drop("digest")
+        members = shared_buckets(firsts, signed.count() * bands)
         groups = similarity_groups(members, texts, minhash, work)
 
         component = F.coalesce("component", "node")
