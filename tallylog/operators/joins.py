@@ -30,7 +30,7 @@ from tallylog.sources.tables import spread
 
 _BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
-_FILTER_ADDRESS_BITS = 22
+_FILTER_ROW_WORDS = 32
 
 # Within one key and instant, table entries are placed before facts.
 _ENTRY, _FACT = 0, 1
@@ -121,20 +121,24 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrow(rows: DataFrame, wanted: DataFrame, key: str, megabytes: int = 32) -> DataFrame:
     """Without shuffling ``rows``, keep all that have a ``wanted`` key, and few of the others.
 
-    The keys go into a blocked Bloom filter, a table of at most 2**22 words, so its broadcast is
-    bounded however many there are. Of the other rows, about 1% get through at ten million keys and
-    10% at fifty million.
+    The keys go into a blocked Bloom filter, so about ``megabytes`` are broadcast at most, however
+    many there are. Of the other rows, about 1% get through at 300,000 keys per megabyte, and 10% at
+    1.5 million.
     """
     _require_one_key_type(rows, wanted, key)
     hashed = f"xxhash64(`{key}`)"
-    word = F.shiftrightunsigned(F.expr(hashed), 64 - _FILTER_ADDRESS_BITS)
     bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63))")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    word = F.expr(f"int(({hashed} >>> 12) % {_FILTER_ROW_WORDS})")
+    row = F.expr(f"({hashed} >>> 24) % {(megabytes << 20) // (8 * _FILTER_ROW_WORDS)}")
+
+    marks = wanted.select(row.alias("_row"), word.alias("word"), bits.alias("bits"))
+    words = ", ".join(f"bit_or(if(word = {n}, bits, 0))" for n in range(_FILTER_ROW_WORDS))
+    table = marks.repartition("_row").groupBy("_row").agg(F.expr(f"array({words})").alias("_words"))
+    is_set = (row == F.col("_row")) & (bits.bitwiseAND(F.get("_words", word)) == bits)
+    return rows.join(F.broadcast(table), is_set, "left_semi")
 
 
 def _prepared(facts: DataFrame, prepare: RowWise) -> DataFrame:
