@@ -32,6 +32,7 @@ BLOCK_SETTING = "spark.tallylog.similarity.blockRows"
 _DEFAULT_BLOCK_ROWS = 2048
 _BLOCK_BYTES = 4 << 20
 _ONE_GUEST_IN = 8
+_FILTER_MEGABYTES = 4
 _CHUNK_BYTES = 1 << 18
 _PENDING_VISITS = 1 << 20
 
@@ -69,7 +70,8 @@ def _with_homes(members: DataFrame, texts: DataFrame, work: Workspace) -> DataFr
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
     led = work.lookup(members, leaders, "bucket")
     homes = work.save(led.groupBy("node").agg(F.min("leader").alias("home")))
-    return narrow(texts.select("node", "text"), homes, "node").distinct().join(homes, "node")
+    likely = narrow(texts.select("node", "text"), homes, "node", _FILTER_MEGABYTES)
+    return likely.distinct().join(homes, "node")
 
 
 def _blocks(candidates: DataFrame, block_rows: int, work: Workspace) -> DataFrame:
