@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from tallylog.llm.arrays import binary_array, binary_to_matrix, bytes_of, mix, ranks, runs
 from tallylog.llm.frames import Batches
 
-_KEYS_PER_SHARE = 1_500_000
-_BYTES_PER_DEAL = 8 << 20
+_KEYS_PER_SHARE = 750_000
+_BYTES_PER_DEAL = 3 << 20
 
 
 def shared_buckets(

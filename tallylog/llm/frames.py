@@ -17,8 +17,13 @@ from tallylog.sources.scratch import materialize, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-# Once a table is written, nothing can need the shuffles that led to it.
-_WRITE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch of texts is held several times over, in the JVM and in Python. Spark's default is 64 MB.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+_WRITE_SETTINGS = {
+    _BATCH_SETTING: _BATCH_SIZE,
+    # Once a table is written, nothing can need the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _GROUP_BATCH_BYTES = 4 << 20
 
 
@@ -57,6 +62,12 @@ class Workspace:
         return lookup_join(rows, self.save(table), key, how)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send texts to Python 4 MB at a time, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def text_of(name: str) -> Column:
     """A text column with null as the empty text, and U+FFFD for bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
