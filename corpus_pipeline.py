@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylog.llm.decontamination import find_contamination
+from tallylog.llm.frames import use_small_batches
 from tallylog.llm.language import UNDETERMINED, identify_language, learn_languages
 from tallylog.llm.line_dedup import dedup_lines
 from tallylog.llm.near_duplicates import drop_near_duplicates
@@ -35,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A document with a null ``lang`` is judged by its text
     like any other, so if no document has a ``lang``, none stays. Repeated rows stay or go together.
     """
+    use_small_batches(spark)
     judged = identify_language(_shielded(docs), learn_languages(docs))
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return _restored(judged.where(is_known), docs)
@@ -67,6 +69,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay. Repeated rows stay or go together.
     """
+    use_small_batches(spark)
     found = find_contamination(_shielded(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _restored(found.where(~F.col("contaminated")), docs)
 
@@ -76,6 +79,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeated or not, and a null text is the end token alone.
     """
+    use_small_batches(spark)
     return pack_documents(docs, default_tokenizer())
 
 
