@@ -53,26 +53,17 @@ def logistic(odds: np.ndarray) -> np.ndarray:
 def fit_label_model(votes: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit by expectation-maximization to patterns of ``votes``, seen ``weights`` times each.
 
-    A pattern's label is NaN where it is unknown, as all may be. A few voters that echo each other
-    can pass themselves off as the class, so fitting starts from all votes together and from each
-    voter alone, and the likeliest outcome wins.
+    A pattern's label is NaN where it is unknown, as all may be. In the first guess, voters that
+    echo each other share one vote; otherwise they could pass themselves off as the class. The first
+    step has no tree, so that the class explains what most voters have in common. Votes alone
+    vouch for a voter only through its agreement with others; one that votes alone needs labels.
     """
-    starts = [votes.sum(axis=1), *(5 * own for own in votes.T if own.any())]
-    models = (_climb(votes, weights, labels, 1 - 0.99 * 0.3**start) for start in starts)
-
-    def likelihood(model: LabelModel) -> float:
-        clean, toxic = model.log_joint(votes)
-        known = np.where(labels == 1, toxic, clean)
-        return weights @ np.where(np.isnan(labels), np.logaddexp(clean, toxic), known)
-
-    return max(models, key=likelihood)
-
-
-def _climb(
-    votes: np.ndarray, weights: np.ndarray, labels: np.ndarray, guess: np.ndarray
-) -> LabelModel:
+    centred = votes - weights @ votes / max(weights.sum(), 1)
+    covariance = (centred.T * weights) @ centred
+    variance = np.diag(covariance) + 1e-9
+    echoes = np.maximum((covariance**2 / np.outer(variance, variance)).sum(axis=1), 1)
     is_unknown = np.isnan(labels)
-    belief = np.where(is_unknown, guess, labels)
+    belief = np.where(is_unknown, logistic(votes @ (4 / echoes) - 5), labels)
     for step in range(_MAX_STEPS):
         model = _maximize(votes, weights, belief, with_tree=step > 0)
         before, belief = belief, np.where(is_unknown, model.posterior(votes), labels)

@@ -38,6 +38,14 @@ def test_the_label_model_recovers_accuracies_and_correlations_without_labels():
     assert ((model.posterior(votes) > 0.5) == toxic).mean() > 0.98
 
 
+def test_labels_at_their_usual_weight_vouch_for_voters_that_never_agree():
+    votes = np.eye(4, 3, dtype=bool)
+    weights = np.outer([50, 1], [300, 200, 100, 5000]).ravel()
+    labels = np.array([1, 1, 1, 0, *[np.nan] * 4])
+    model = fit_label_model(np.vstack([votes, votes]), weights, labels)
+    assert model.posterior(votes) == pytest.approx([1, 1, 1, 0], abs=0.1)
+
+
 def test_terms_are_words_and_stems_and_voters_read_them():
     texts = pa.array(["“Zorbs”, ZORBÉ zorbs", "", "zorb zorbs!"])
     terms = {(0, term) for term in ("zorbs", "zorbé", "zorb*", "zorb+")}
