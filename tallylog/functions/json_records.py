@@ -54,24 +54,20 @@ class IntField:
 
     def convert(self, raw: Column) -> Column:
         """The value, given a text that :meth:`accepts` has passed."""
-        return raw.try_cast("double").try_cast("int")
+        rounded = raw.try_cast("double").try_cast("int")
+        return F.when(_is_plain_number(raw), raw.cast("int")).otherwise(rounded)
 
     def accepts(self, raw: Column, payload: Column) -> Column:
         """Whether the field's text in a payload is such a number, judged by its digits."""
         # Spark has rounded an unquoted fraction to a double, so its digits are in the payload only.
-        member = F.lit(rf"""{re.escape(self.name)}["']?\s*:\s*["']?([+-]?[0-9][-+.0-9eE]*)""")
-        spellings = F.filter(
-            F.regexp_extract_all(payload, member),
-            lambda spelling: spelling.try_cast("double") == raw.try_cast("double"),
-        )
-        written = F.coalesce(F.try_element_at(spellings, F.lit(-1)), raw)
+        member = rf"""(?s)\A.*{re.escape(self.name)}["']?\s*:\s*["']?([+-]?[0-9][-+.0-9eE]*)"""
+        last, number = F.regexp_extract(payload, member, 1), raw.try_cast("double")
+        written = F.when(last.try_cast("double") == number, last).otherwise(raw)
         units, fraction, exponent = (F.regexp_extract(written, _NUMBER, part) for part in (1, 2, 3))
         digits = F.length(F.rtrim(F.concat(units, fraction), F.lit("0")))
         point = F.greatest(F.length(units) + F.zeroifnull(exponent.try_cast("double")), F.lit(0))
-        is_whole = raw.rlike(_NUMBER) & self.convert(raw).isNotNull() & (digits <= point)
-        # Nearly all values are a few digits, which need none of that.
-        is_plain = F.octet_length(raw).between(1, 9) & (F.btrim(raw, F.lit(string.digits)) == "")
-        return F.when(is_plain, True).otherwise(is_whole)
+        is_whole = raw.rlike(_NUMBER) & number.try_cast("int").isNotNull() & (digits <= point)
+        return F.when(_is_plain_number(raw), True).otherwise(is_whole)
 
 
 class RecordFormat:
@@ -155,6 +151,11 @@ def reporting_invalid_records() -> Iterator[None]:
         raise InvalidRecordError(found[0]) from error
 
 
+def _is_plain_number(raw: Column) -> Column:
+    # Nearly all values are a few digits, which need no pattern matching.
+    return F.octet_length(raw).between(1, 9) & (F.btrim(raw, F.lit(string.digits)) == "")
+
+
 def _with_raw(log: DataFrame, parsed: Column) -> DataFrame:
     # Behind a generator the text is parsed once: Catalyst cannot copy it into later filters.
     return log.withColumn("_raw", F.explode(F.array(parsed)))
