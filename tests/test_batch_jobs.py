@@ -17,6 +17,7 @@ from tallylog.operators.upserts import fold
 from tallylog.plans import changelogs, item_counts, migration, published_counts, saved_state
 from tallylog.plans.bookings import booked_deliveries, booking_json_parse, booking_rekey_export
 from tallylog.sources import scratch
+from tallylog.sources.files import Folder, PrivateFolder
 from tallylog.sources.tables import SCHEMAS, read_table
 from tallylog.streaming.increments import IncrementalCounts
 from tests.awkward_tables import STORES
@@ -139,11 +140,11 @@ def test_repartitioning_by_the_callers_rule_keeps_the_state(spark, awkward_table
     "job", [item_counts.deliveries_per_item_batch, booking_json_parse, booking_rekey_export]
 )
 def test_no_log_is_cached_and_no_scratch_table_is_left(spark, story, out, job, monkeypatch):
-    scratch_root = Path(scratch.scratch_folder(spark, "probe").path.removeprefix("file://")).parent
-    before = set(scratch_root.glob("table-*"))
+    root = Folder(spark, f"{out}/scratch")
+    monkeypatch.setattr(scratch, "scratch_folder", lambda _, kind: PrivateFolder(root, kind))
     monkeypatch.setattr(type(spark.range(0)), "persist", None)
     job(spark, story, out).collect()
-    assert set(scratch_root.glob("table-*")) == before
+    assert root.children() == []
 
 
 def test_cuts_outside_the_changelog_give_everything_or_nothing(spark, awkward_tables):
