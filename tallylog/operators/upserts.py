@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tallylog.functions.times import within
 from tallylog.operators.running import KeyOrder, Running, following, previous, running_max
-from tallylog.operators.slices import Slices
 from tallylog.sources.scratch import materialize
 
 LOG_ORDER = ("seq", "part_no")
