@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from typing import Self
 
 import numpy as np
@@ -89,6 +89,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, behind a generator, so that no later filter is pushed below them.
+
+    Such a filter would get copies of the arrays that they use, and rebuild those for each element.
+    """
+    struct = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return with_fields(rows, F.explode(F.array(struct)))
+
+
 def without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One row per id and text. Texts are shuffled for this only if some id does occur twice."""
     repeated = docs.groupBy(F.col(id_col).alias("id")).count().where(F.col("count") > 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylog.llm.arrays import chunks, matrix_to_binary
 from tallylog.llm.buckets import shared_buckets
-from tallylog.llm.frames import Batches, Workspace, spare_name, without_repeats
+from tallylog.llm.frames import Batches, Workspace, spare_name, with_costly_columns, without_repeats
 from tallylog.llm.linking import similarity_groups
 from tallylog.llm.minhash import MinHash
 from tallylog.llm.shingles import character_shingles
@@ -62,13 +62,12 @@ def dedup_lines(
     staying = F.transform(F.sort_array(F.concat(numbers, blanks)), lambda at: F.get(parts, at))
     n_lines = (F.size(parts) - F.size(blanks)).cast("long")
     is_whole = F.col(text_col).isNull() | (F.size(numbers) == F.size(parts))
-    return joined.withColumns(
-        {
-            text_col: F.when(is_whole, F.col(text_col)).otherwise(F.array_join(staying, "\n")),
-            "n_lines": n_lines,
-            "n_removed_lines": n_lines - F.size(numbers),
-        }
-    ).drop(key, numbers, parts)
+    results = {
+        text_col: F.when(is_whole, F.col(text_col)).otherwise(F.array_join(staying, "\n")),
+        "n_lines": n_lines,
+        "n_removed_lines": n_lines - F.size(numbers),
+    }
+    return with_costly_columns(joined, results).drop(key, numbers, parts)
 
 
 def _split(text_col: str) -> Column:

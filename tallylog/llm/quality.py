@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylog.llm.frames import spare_name, text_of
+from tallylog.llm.frames import spare_name, text_of, with_costly_columns
 from tallylog.sources.scratch import materialize
 
 _SPACE = r"\x20\x09-\x0D"
@@ -115,16 +115,16 @@ def measure(
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
     }
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    return (
+    prepared = (
         docs.withColumn(words, F.array_remove(F.split(text, f"[{_SPACE}]"), ""))
         .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")))
         .withColumn(marks, F.sort_array(F.transform(heads, mark)))
         .withColumn(windows, F.sort_array(F.transform(suspects, spelled_out)))
         .withColumn(starts, F.sort_array(repeats["start"]))
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
-        .drop(*helpers)
     )
+    counted = with_costly_columns(prepared, {name: n.cast("long") for name, n in counts.items()})
+    is_short = F.col("n_words") < min_words
+    return counted.withColumn("base_failed", is_short | is_repetitive).drop(*helpers)
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:

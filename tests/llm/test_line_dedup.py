@@ -54,3 +54,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     found = dedup_lines(frame(spark, rows, DOCS).withColumns(extra)).sort("doc_id", "text")
     assert tuples(found.select("doc_id", "text")) == [(None, "b"), (1, "a\nc"), (2, "d"), (2, "e")]
     assert set(tuples(found.select(*extra))) == {tuple(extra)}
+
+
+def test_filtering_on_the_counts_stays_linear_in_the_number_of_lines(spark):
+    docs = frame(spark, [(1, "again\n" * 200_000)], DOCS).repartition(2)
+    found = dedup_lines(docs).where("n_removed_lines < n_lines")
+    assert tuples(found) == [(1, "again\n", 200_000, 199_999)]

@@ -32,7 +32,7 @@ def test_counts_equal_the_model(spark):
     # Among 200,000 different runs some have the same 32-bit hash, which must not count as a repeat.
     texts += [prose(rng, 200_000), "x " * 25 + prose(rng, 25), "x " * 26 + prose(rng, 25)]
     docs = frame(spark, list(enumerate(texts)), DOCS).withColumn("words", F.lit("mine"))
-    found = measure(docs).select(*COUNTS, "words")
+    found = measure(docs).where("n_repeat_words <= n_words").select(*COUNTS, "words")
     assert tuples(found) == [(*model(text), "mine") for text in texts]
 
 
