@@ -71,15 +71,28 @@ class Folder:
     def build_once(self, fill: Callable[[Folder], object]) -> Folder:
         """Unless this folder exists, have a draft filled, which then appears whole in its place."""
         if not self.exists():
-            draft = PrivateFolder(Folder(self.spark, self._path.getParent().toString()), "_draft")
-            try:
-                fill(draft)
-                draft.rename(self)
-            except Exception:
-                draft.discard()
-                raise
+            self._build(fill)
         return self
 
+    def build_again(self, fill: Callable[[Folder], object], archive: Folder) -> None:
+        """Have a draft filled to take this folder's place, and keep it as ``archive/version=N``."""
+
+        def fill_and_make_room(draft: Folder) -> None:
+            fill(draft)
+            version = max(archive.create().numbered("version"), default=0) + 1
+            self.rename(archive / f"version={version}")
+
+        self._build(fill_and_make_room)
+
+    def _build(self, fill: Callable[[Folder], object]) -> None:
+        draft = PrivateFolder(Folder(self.spark, self._path.getParent().toString()), "_draft")
+        try:
+            fill(draft)
+            draft.rename(self)
+        except Exception:
+            draft.discard()
+            raise
+
     def copy(self, target: Folder, without: str) -> None:
         """Copy a folder of small files, but for one child, to a name that is still free."""
         files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")

@@ -27,10 +27,19 @@ class Output:
         return (self.folder / name).path
 
     def save(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Write the table ``name`` in place of its last version, and return it as written."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Write the table ``name``, and return it as written.
+
+        Nothing is removed. What had that name stays in place until the new table is complete, and
+        is then kept as ``_replaced/<name>/version=N``.
+        """
+        table, writer = self.folder / name, rows.write.partitionBy(*partition_by)
+        if table.exists():
+            archive = self.folder / "_replaced" / name
+            table.build_again(lambda draft: writer.parquet(draft.path), archive)
+            self.spark.catalog.refreshByPath(table.path)
+        else:
+            writer.parquet(table.path)
+        return self.spark.read.schema(rows.schema).parquet(table.path)
 
     def save_per_name(
         self, table: str, rows: DataFrame, name: str = "store", *below: str
