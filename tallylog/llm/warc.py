@@ -97,6 +97,7 @@ def read_warc(
     *,
     max_record_bytes: int = 256 << 20,
     stream_from_bytes: int = 64 << 20,
+    split_bytes: int = 2 << 30,
 ) -> DataFrame:
     """One row per record, and per gap, of the ``*.warc`` and ``*.warc.gz`` files below ``path``.
 
@@ -107,13 +108,16 @@ def read_warc(
     over ``max_record_bytes`` becomes a gap too. Empty files and folders give no rows.
 
     Files are read side by side. Spark fetches small ones. Those of ``stream_from_bytes`` or more
-    are streamed through PyArrow's file systems, so that no task holds a large file.
+    are streamed through PyArrow's file systems, so that no task holds a large file, and are cut
+    into ranges of ``split_bytes``, so that no task reads a huge one alone. The rows are the same
+    wherever the cuts fall; each cut costs reading ``max_record_bytes`` twice.
     """
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
     files = spark.read.format("binaryFile").options(**options).load(path)
     is_small = F.col("length") < stream_from_bytes
-    files = files.where(is_small).select("path", "content").unionByName(
-        files.where(~is_small).select("path"), allowMissingColumns=True
+    whole = F.lit(0).alias("start"), F.col("length").alias("stop")
+    ranges = files.where(is_small).select("path", *whole, "content").unionByName(
+        _ranges(files.where(~is_small), split_bytes), allowMissingColumns=True
     )
     decode = partial(_decode, max_bytes=max_record_bytes)
     fields = {
@@ -122,7 +126,7 @@ def read_warc(
         "url": "warc-target-uri",
         "refers_to": "warc-refers-to",
     }
-    entries = files.mapInArrow(decode, from_arrow_schema(_ENTRIES))
+    entries = ranges.mapInArrow(decode, from_arrow_schema(_ENTRIES))
     return entries.withColumns({name: F.col("headers")[field] for name, field in fields.items()})
 
 
@@ -184,6 +188,15 @@ def _encode(batches: Batches, date: str, level: int) -> Batches:
             yield pa.record_batch({"run": [run[:-1]]})
 
 
+def _ranges(files: DataFrame, size: int) -> DataFrame:
+    """``path``, ``start`` and ``stop`` of each range of ``size`` bytes, about one to a task."""
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(size))
+    ranges = files.select("path", F.explode(starts).alias("start"))
+    ranges = ranges.withColumn("stop", F.col("start") + size)
+    count = ranges.count()
+    return ranges.repartitionByRange(count, "path", "start") if count else ranges.limit(0)
+
+
 def _decode(batches: Batches, max_bytes: int) -> Batches:
     def as_batch(rows: list[dict]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist(rows, _ENTRIES)
@@ -200,9 +213,10 @@ def _decode(batches: Batches, max_bytes: int) -> Batches:
 
 def _entries(batches: Batches, max_bytes: int) -> Iterator[dict]:
     for batch in batches:
-        for uri, content in zip(batch["path"].to_pylist(), batch["content"]):
+        places = (batch[name].to_pylist() for name in ("path", "start", "stop"))
+        for uri, start, stop, content in zip(*places, batch["content"]):
             with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(uri) as file:
-                for entry in salvage(file, max_bytes):
+                for entry in salvage(file, max_bytes, range(start, stop)):
                     if entry.headers or entry.damage:
                         yield {"file": uri, **entry._asdict()}
 

@@ -49,31 +49,43 @@ def gzip_member(content: bytes, level: int) -> bytes:
     return zlib.compress(content, level, _GZIP_FORMAT)
 
 
-def salvage(file: pa.NativeFile, max_bytes: int, *, inflate: bool = True) -> Iterator[Entry]:
+def salvage(
+    file: pa.NativeFile, max_bytes: int, within: range | None = None, *, inflate: bool = True
+) -> Iterator[Entry]:
     """Every intact record of a file, and the gaps between them. Header names are lower-cased.
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
     checks. A gap bears the first failure in it. What comes out of one gzip member has the place of
     that member. No more than ``max_bytes`` of a record or member are held.
+
+    ``within`` asks only for the entries that start in a range of bytes. Reading then begins
+    ``max_bytes`` earlier, so that a record quoted in another's payload is not taken for a real one.
     """
-    source, position, gap = _Source(file), 0, None
-    while position < source.size:
+    source, gap = _Source(file), None
+    within = range(source.size) if within is None else within
+    position = max(0, within.start - max_bytes)
+
+    def horizon() -> int:
+        """A gap is followed to its end only by the range in which it starts."""
+        return source.size if gap and gap.start in within else min(source.size, within.stop)
+
+    while position < horizon():
         try:
             if inflate and source.read(position, len(_GZIP_START)) == _GZIP_START:
                 entries = _read_member(source, position, max_bytes)
             else:
                 entries = [_read_record(source, position, max_bytes)]
         except _DamageError as damage:
-            resume = source.find(_ANY_START, position + 1, source.size)
-            gap = (gap or Entry(position, resume, damage=str(damage)))._replace(end=resume)
-            position = resume
+            gap = gap or Entry(position, position, damage=str(damage))
+            position = source.find(_ANY_START, position + 1, horizon())
             continue
-        if gap:
-            yield gap
-        yield from entries
+        if gap and gap.start in within:
+            yield gap._replace(end=position)
+        if position in within:
+            yield from entries
         position, gap = entries[-1].end, None
-    if gap:
-        yield gap
+    if gap and gap.start in within:
+        yield gap._replace(end=position)
 
 
 class _Source:
@@ -107,9 +119,9 @@ def _read_member(source: _Source, start: int, max_bytes: int) -> list[Entry]:
             content += inflater.decompress(compressed, max_bytes + 1 - len(content))
         except zlib.error as error:
             raise _DamageError("bad_gzip") from error
-        if len(content) > max_bytes:
-            raise _DamageError("too_large")
         end += len(compressed) - len(inflater.unused_data)
+        if max(len(content), end - start) > max_bytes:
+            raise _DamageError("too_large")
 
     if not content:
         return [Entry(start, end)]

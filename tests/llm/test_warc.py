@@ -106,3 +106,37 @@ def test_gaps_are_logged_whether_files_are_fetched_or_streamed(spark, tmp_path,
     assert tuples(records.select("payload")) == [(b"page",)] * 2
     gaps = spark.read.parquet(f"{tmp_path}/out/warc_gaps").drop("file")
     assert tuples(gaps) == [(len(member), len(member) + 5, "no_version_line")]
+
+
+def tangled_archive(seed):
+    """Plain and compressed records, some of which quote others, among noise and cut-off ones."""
+    rng, parts = random.Random(seed), []
+    for _ in range(40):
+        plain = resource(prose(rng, rng.randint(0, 20)).encode())
+        member = gzip_member(plain, 6)
+        quoting = resource(plain + b"between" + member)
+        intact = [plain, member, quoting, gzip_member(quoting, 0), gzip_member(plain + b"noise", 6)]
+        broken = [plain[:-9], member[:-9], quoting[5:], rng.randbytes(rng.choice([3, 2500]))]
+        parts.append(rng.choice(intact + broken))
+    return b"".join(parts)
+
+
+@pytest.mark.parametrize("size", [97, 1000, 4096])
+@pytest.mark.parametrize("seed", range(10))
+def test_ranges_add_up_to_the_whole_file_wherever_they_are_cut(seed, size):
+    content = tangled_archive(seed)
+    ranges = (range(start, start + size) for start in range(0, len(content), size))
+    found = [entry for own in ranges for entry in salvage(pa.BufferReader(content), 1000, own)]
+    assert found == entries(content, 1000)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    content = tangled_archive(seed=0)
+    (tmp_path / "large.warc").write_bytes(content)
+    sizes = {"max_record_bytes": 1000, "stream_from_bytes": 1, "split_bytes": len(content) // 6}
+    read = read_warc(spark, str(tmp_path), **sizes)
+    rows = read.select("start", "end", "payload", "damage", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in rows) == Counter(
+        (entry.start, entry.end, entry.payload, entry.damage) for entry in entries(content, 1000)
+    )
+    assert len({row[-1] for row in rows}) >= 5
