@@ -89,11 +89,13 @@ def _surviving_lines(texts: DataFrame, minhash: MinHash, work: Workspace) -> Dat
 
     Every step is an aggregate, so a line that all documents have costs one row per task.
     """
-    place = F.struct("document", "number")
-    firsts = work.save(_lines(texts).groupBy("node").agg(F.min(place).alias("place")))
+    first = F.min(F.struct("document", "number")).alias("place")
+    counted = work.save(_lines(texts).groupBy("node").agg(first, F.count("*").alias("copies")))
+    # Copies in different batches each send their keys, so all of them count towards a task's load.
+    firsts, n_lines = counted.drop("copies"), counted.agg(F.sum("copies")).first()[0] or 0
     in_order = _lines(texts.sortWithinPartitions("document.content")).select("node", "text")
     sign = partial(_sign, minhash=minhash)
-    members = shared_buckets(in_order, firsts.count() * minhash.bands, sign)
+    members = shared_buckets(in_order, n_lines * minhash.bands, sign)
     groups = similarity_groups(members, _lines(texts), minhash, work)
     winners = firsts.join(groups, "node").groupBy("component").agg(F.min("place"))
     places = firsts.join(groups, "node", "left_anti").union(winners).select("place.*")

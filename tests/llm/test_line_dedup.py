@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallylog.llm.buckets import shared_buckets
 from tallylog.llm.line_dedup import dedup_lines
 from tallylog.llm.linking import BLOCK_SETTING
 from tests.llm.support import (
@@ -60,3 +61,20 @@ def test_filtering_on_the_counts_stays_linear_in_the_number_of_lines(spark):
     docs = frame(spark, [(1, "again\n" * 200_000)], DOCS).repartition(2)
     found = dedup_lines(docs).where("n_removed_lines < n_lines")
     assert tuples(found) == [(1, "again\n", 200_000, 199_999)]
+
+
+def test_the_search_for_candidates_is_sized_for_every_copy_of_a_line(spark, monkeypatch):
+    loads = []
+
+    def measuring(rows, key_count, sign):
+        signed = rows.mapInArrow(sign, "node BIGINT, keys BINARY")
+        loads.append((signed.agg(F.sum(F.length("keys") / 8)).first()[0], key_count))
+        return shared_buckets(rows, key_count, sign)
+
+    monkeypatch.setattr("tallylog.llm.line_dedup.shared_buckets", measuring)
+    text = F.lit("the same header\nand a common footer").alias("text")
+    docs = spark.range(4, numPartitions=4).select(F.col("id").alias("doc_id"), text)
+    removed = dedup_lines(docs).select("doc_id", "n_removed_lines")
+    assert dict(removed.collect()) == {0: 0, 1: 2, 2: 2, 3: 2}
+    [(sent, planned)] = loads
+    assert sent <= planned
