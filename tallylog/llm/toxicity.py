@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from tallylog.llm.arrays import chunks, offsets_of
 from tallylog.llm.frames import Batches, Workspace, per_text, text_of
 from tallylog.llm.label_model import LabelModel, fit_label_model, logistic
-from tallylog.llm.voters import COMMON_VOTERS, Lexicon, Voter, find_signs, terms_in
+from tallylog.llm.voters import COMMON_VOTERS, Lexicon, Voter, find_signs, locate_signs, terms_in
 
 # With 20 voters and three kinds of label, about three million patterns can exist at most.
 _MAX_GIVEN_VOTERS, _LEARNED_LEXICONS = 14, 6
-_MAX_TERMS = 2048
 # The log-likelihood ratio by which a term must stand out: less than one chance in 5,000.
 _LEAST_EVIDENCE = 8.5
 _PRECISE = 0.8
@@ -68,7 +67,8 @@ def fit_toxicity(
 
     The label model sees every document, and a labelled one ``label_weight`` times. Lexicons and
     the classifier are each fitted on at most ``max_examples`` distinct texts, chosen by hash; for
-    the classifier, half of these places go to texts with a vote.
+    the classifier, half of these places go to texts with a vote. Every term of these texts is
+    weighed, and each toxic text contributes its best one, however many that makes.
 
     Null labels, and labels of null or unknown ids, are ignored; of conflicting ones, 1 wins. A null
     text is an empty one. Repeated rows count each time in the label model. With no documents, or
@@ -120,7 +120,7 @@ def score_toxicity(
     """
 
     def score(texts: pa.Array) -> pa.Array:
-        rows, signs = np.nonzero(find_signs(texts, model.voters, model.terms))
+        rows, signs = locate_signs(texts, model.voters, model.terms)
         return pa.array(logistic(model.bias + np.bincount(rows, model.weights[signs], len(texts))))
 
     scorer = per_text(score, "DOUBLE", max_bytes=_CHUNK_BYTES)
@@ -150,7 +150,12 @@ def _examples(
 
 
 def _telling_terms(examples: DataFrame, least_precision: float) -> tuple[str, ...]:
-    """The terms that are most surely more common in toxic texts, best first."""
+    """The terms that are surely more common in toxic texts and not redundant, best first.
+
+    A term is taken only if it marks a toxic example that no better term does. That leaves out
+    harmless words which are in toxic texts by chance, or because one such text has many near
+    copies. There are thus never more terms than examples.
+    """
     base = examples.agg(F.avg("target")).first()[0]
     if not base or base >= 1:
         return ()
@@ -162,8 +167,19 @@ def _telling_terms(examples: DataFrame, least_precision: float) -> tuple[str, ..
     is_precise = rate >= base + least_precision * (1 - base)
     telling = totals.where(is_precise & (evidence >= _LEAST_EVIDENCE))
     # Among equals, the longest term is the least likely to fit a harmless word too.
-    best = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(_MAX_TERMS)
-    return tuple(row.term for row in best.collect())
+    rank = F.struct(-evidence, -F.length("term"), "term").alias("rank")
+    uses = examples.where("target > 0.5").mapInArrow(_list_terms, "key BIGINT, term STRING")
+    ranked = uses.join(telling.select("term", rank), "term")
+    best = ranked.groupBy("key").agg(F.min("rank").alias("rank")).select("rank").distinct()
+    return tuple(row.rank.term for row in sorted(best.collect()))
+
+
+def _list_terms(batches: Batches) -> Batches:
+    for batch in batches:
+        for part in chunks(batch["text"], _CHUNK_BYTES):
+            found = terms_in(batch["text"][part])
+            keys = batch["key"][part].take(found["row"])
+            yield from pa.table({"key": keys, "term": found["term"]}).to_batches()
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -178,37 +194,24 @@ def _count_terms(batches: Batches) -> Batches:
 
 def _collect_signs(examples: DataFrame, voters: Sequence[Voter], terms: Sequence[str]) -> _Signs:
     def listed(texts: pa.Array) -> pa.Array:
-        signs = find_signs(texts, voters, terms)
-        offsets = offsets_of(signs.sum(axis=1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.nonzero(signs)[1].astype(np.int16))
+        rows, columns = locate_signs(texts, voters, terms)
+        offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, columns.astype(np.int32))
 
-    signs = per_text(listed, "ARRAY<SMALLINT>", max_bytes=_CHUNK_BYTES)("text").alias("signs")
+    signs = per_text(listed, "ARRAY<INT>", max_bytes=_CHUNK_BYTES)("text").alias("signs")
     table = examples.select("key", "target", signs).toArrow().sort_by("key")
     rows, columns = pc.list_parent_indices(table["signs"]), pc.list_flatten(table["signs"])
     return _Signs(*(part.to_numpy() for part in (table["key"], table["target"], rows, columns)))
 
 
 def _learn_lexicons(examples: DataFrame, voters: Sequence[Voter]) -> list[Lexicon]:
-    """Lexicons for the toxic examples that no precise voter finds yet.
-
-    A term is taken only if it marks an example that no better term does. That leaves out harmless
-    words which are in toxic texts by chance, or because one such text has many near copies.
-    """
+    """Lexicons for the toxic examples that no precise voter finds yet."""
     keys, targets, rows, columns = _collect_signs(examples, voters, ())
     right, cast = (np.bincount(columns, weights, len(voters)) for weights in (targets[rows], None))
     found = keys[np.unique(rows[(right >= _PRECISE * cast)[columns] & (targets[rows] == 1)])]
     explained = examples.sparkSession.createDataFrame(pa.table({"key": found}))
     examples = examples.join(F.broadcast(explained), "key", "left_anti")
-    if not (terms := _telling_terms(examples, _PRECISE)):
-        return []
-
-    _, targets, rows, columns = _collect_signs(examples, (), terms)
-    unexplained, needed = targets == 1, []
-    for column, term in enumerate(terms):
-        marked = rows[columns == column]
-        if unexplained[marked].any():
-            unexplained[marked] = False
-            needed.append(term)
+    needed = _telling_terms(examples, _PRECISE)
     hands = (tuple(needed[first::_LEARNED_LEXICONS]) for first in range(_LEARNED_LEXICONS))
     return [Lexicon(f"learned_{number}", hand) for number, hand in enumerate(hands) if hand]
 

@@ -105,16 +105,27 @@ def terms_in(texts: pa.Array, vocabulary: pa.Array | None = None) -> pa.Table:
 
 def find_signs(texts: pa.Array, voters: Sequence[Voter], terms: Sequence[str] = ()) -> np.ndarray:
     """A row per text: whether each voter votes for it, then whether it has each of ``terms``."""
+    signs = np.zeros((len(texts), len(voters) + len(terms)), bool)
+    signs[locate_signs(texts, voters, terms)] = True
+    return signs
+
+
+def locate_signs(
+    texts: pa.Array, voters: Sequence[Voter], terms: Sequence[str] = ()
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted rows and columns in which :func:`find_signs` is true, without its matrix."""
     listed = (term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms)
     column_of = {term: at for at, term in enumerate(dict.fromkeys([*terms, *listed]))}
     vocabulary = pa.array(list(column_of), pa.string())
     found = terms_in(texts, vocabulary)
-    has = np.zeros((len(texts), len(vocabulary)), bool)
-    has[found["row"].to_numpy(), pc.index_in(found["term"], vocabulary).to_numpy()] = True
+    rows, columns = found["row"].to_numpy(), pc.index_in(found["term"], vocabulary).to_numpy()
 
     def votes(voter: Voter) -> np.ndarray:
         if isinstance(voter, Pattern):
             return pc.match_substring_regex(texts, voter.regex).to_numpy(zero_copy_only=False)
-        return has[:, [column_of[term] for term in voter.terms]].sum(axis=1) >= voter.least
+        is_own = np.isin(columns, [column_of[term] for term in voter.terms])
+        return np.bincount(rows[is_own], minlength=len(texts)) >= voter.least
 
-    return np.column_stack([*map(votes, voters), has[:, : len(terms)]])
+    places = [np.flatnonzero(votes(voter)) << 32 | at for at, voter in enumerate(voters)]
+    places.append((rows << 32 | columns + len(voters))[columns < len(terms)])
+    return np.divmod(np.sort(np.concatenate(places)), 1 << 32)

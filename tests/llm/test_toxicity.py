@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylog.llm.label_model import fit_label_model
 from tallylog.llm.toxicity import fit_toxicity, score_toxicity
 from tallylog.llm.voters import Lexicon, Pattern, find_signs, terms_in
-from tests.llm.support import DOCS, ODD_TEXTS, prose
+from tests.llm.support import DOCS, ODD_TEXTS, edited, prose
 from tests.support import frame, tuples
 
 LABELS = "doc_id BIGINT, toxic BIGINT"
@@ -74,6 +74,25 @@ def test_held_out_documents_are_scored_right(spark, with_labels):
     assert tuples(scored) == [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(800, 1000)]
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_terms(spark):
+    rng = random.Random(3)
+    long, jargon = prose(rng, 3000, "hijklmnop"), ["zyxwa", "qrstu", "vwzyq"]
+
+    def text(doc_id):
+        if doc_id % 10 == 1:
+            return edited(rng, long, 3)
+        added = [jargon[doc_id % 3]] if doc_id % 10 == 0 else []
+        return " ".join([prose(rng, 40, "abcdeg"), *added])
+
+    docs = frame(spark, [(doc_id, text(doc_id)) for doc_id in range(1000)], DOCS)
+    truth = [(doc_id, int(doc_id % 10 < 2)) for doc_id in range(1000)]
+    model = fit_toxicity(docs.where("doc_id < 800"), frame(spark, truth[:800], LABELS))
+    same_words = frame(spark, [(1000, " ".join(w for w in long.split() if len(w) < 6))], DOCS)
+    scored = score_toxicity(docs.where("doc_id >= 800").union(same_words), model)
+    assert tuples(scored.select("doc_id", "predicted")) == [*truth[800:], (1000, 0)]
+    assert all(any(term[:4] == word[:4] for term in model.terms) for word in jargon)
+
+
 def test_odd_rows_get_low_scores(spark):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "no id")]
     docs = frame(spark, rows, DOCS).withColumns({"score": F.lit("old"), "key": F.lit("mine")})
