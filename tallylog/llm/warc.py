@@ -104,13 +104,16 @@ def read_warc(
     Every row has ``file``, ``start`` and ``end``. A record has ``record_type``, ``record_id``,
     ``url``, ``refers_to``, all ``headers`` in lower case, and its ``payload`` without HTTP headers.
     A gap has ``damage``: the check that failed, on the gzip member, version line, headers, length
-    or block digest. Reading goes on at the next place that passes them all. A record or member of
-    over ``max_record_bytes`` becomes a gap too. Empty files and folders give no rows.
+    or block digest. Reading goes on at the next place that passes them all. A record of over
+    ``max_record_bytes`` becomes a gap too, but a gzip member may have any size. Empty files and
+    folders give no rows.
 
     Files are read side by side. Spark fetches small ones. Those of ``stream_from_bytes`` or more
     are streamed through PyArrow's file systems, so that no task holds a large file, and are cut
     into ranges of ``split_bytes``, so that no task reads a huge one alone. The rows are the same
-    wherever the cuts fall; each cut costs reading ``max_record_bytes`` twice.
+    wherever the cuts fall; each cut costs reading ``max_record_bytes`` twice. A gzip member cannot
+    be shared: one task gives all its records, and a cut deep inside it costs reading the file from
+    its beginning.
     """
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": "true"}
     files = spark.read.format("binaryFile").options(**options).load(path)

@@ -6,7 +6,9 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ _ANY_START = re.compile(b"|".join(map(re.escape, (_GZIP_START, *_VERSION_LINES))
 _BLANK_LINE = b"\r\n\r\n"
 _BLOCK_BYTES = 4 << 20
 _STEP_BYTES = 1 << 14
+# Gzip stores what it cannot compress as it is, in blocks that are shorter than this.
+_STORED_BYTES = 1 << 16
 
 
 class Entry(NamedTuple):
@@ -56,14 +60,35 @@ def salvage(
 
     After a failed check, reading goes on at the next gzip member or version line that passes all
     checks. A gap bears the first failure in it. What comes out of one gzip member has the place of
-    that member. No more than ``max_bytes`` of a record or member are held.
+    that member. A record of over ``max_bytes`` is a gap; a member may have any size.
 
     ``within`` asks only for the entries that start in a range of bytes. Reading then begins
     ``max_bytes`` earlier, so that a record quoted in another's payload is not taken for a real one.
+    If that place may be inside a longer member, reading begins with the file.
     """
-    source, gap = _Source(file), None
+    source = _Source(file)
     within = range(source.size) if within is None else within
     position = max(0, within.start - max_bytes)
+    if position and _may_be_inside_member(source, range(position, within.start), max_bytes):
+        position = 0
+    return _scan(source, position, within, max_bytes, inflate)
+
+
+def _may_be_inside_member(source: _Source, stretch: range, max_bytes: int) -> bool:
+    """Seen from inside a member, intact records never run on for longer than a stored block."""
+    intact_from = stretch.start
+    for entry in _scan(source, stretch.start, stretch, max_bytes, inflate=True):
+        if entry.damage:
+            intact_from = entry.end
+        elif entry.end - intact_from > _STORED_BYTES:
+            return False
+    return True
+
+
+def _scan(
+    source: _Source, position: int, within: range, max_bytes: int, inflate: bool
+) -> Iterator[Entry]:
+    gap = None
 
     def horizon() -> int:
         """A gap is followed to its end only by the range in which it starts."""
@@ -72,9 +97,10 @@ def salvage(
     while position < horizon():
         try:
             if inflate and source.read(position, len(_GZIP_START)) == _GZIP_START:
-                entries = _read_member(source, position, max_bytes)
+                end, entries = _read_member(source, position, max_bytes)
             else:
-                entries = [_read_record(source, position, max_bytes)]
+                record = _read_record(source, position, max_bytes)
+                end, entries = record.end, [record]
         except _DamageError as damage:
             gap = gap or Entry(position, position, damage=str(damage))
             position = source.find(_ANY_START, position + 1, horizon())
@@ -83,7 +109,7 @@ def salvage(
             yield gap._replace(end=position)
         if position in within:
             yield from entries
-        position, gap = entries[-1].end, None
+        position, gap = end, None
     if gap and gap.start in within:
         yield gap._replace(end=position)
 
@@ -110,25 +136,66 @@ class _Source:
         return end
 
 
-def _read_member(source: _Source, start: int, max_bytes: int) -> list[Entry]:
-    inflater, content, end = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
+class _InflatedFile:
+    """A member's content as a file, for a reader that never goes back by more than ``reach``."""
+
+    def __init__(self, pieces: Iterator[tuple[bytes, int]], size: int, reach: int):
+        self._pieces, self._size, self._reach = pieces, size, reach
+        self._held: deque[tuple[int, bytes]] = deque()
+        self._end = 0
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, count: int, position: int) -> bytes:
+        while len(self._held) > 1 and self._held[1][0] <= position - self._reach:
+            self._held.popleft()
+        while self._end < position + count:
+            piece, _ = next(self._pieces)
+            self._held.append((self._end, piece))
+            self._end += len(piece)
+        return b"".join(
+            piece[max(0, position - base) : position + count - base]
+            for base, piece in self._held
+            if position - len(piece) < base < position + count
+        )
+
+
+def _inflate(source: _Source, position: int) -> Iterator[tuple[bytes, int]]:
+    """A member's content in pieces, each with the place in the file that has been reached."""
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
     while not inflater.eof:
-        if not (compressed := source.read(end, _STEP_BYTES)):
+        if not (compressed := source.read(position, _STEP_BYTES)):
             raise _DamageError("truncated")
         try:
-            content += inflater.decompress(compressed, max_bytes + 1 - len(content))
+            piece = inflater.decompress(compressed)
         except zlib.error as error:
             raise _DamageError("bad_gzip") from error
-        end += len(compressed) - len(inflater.unused_data)
-        if max(len(content), end - start) > max_bytes:
-            raise _DamageError("too_large")
-
-    if not content:
-        return [Entry(start, end)]
-    entries = list(salvage(pa.BufferReader(content), max_bytes, inflate=False))
-    if all(entry.damage for entry in entries):
-        raise _DamageError(entries[0].damage)
-    return [entry._replace(start=start, end=end) for entry in entries]
+        position += len(compressed) - len(inflater.unused_data)
+        yield piece, position
+
+
+def _read_member(source: _Source, start: int, max_bytes: int) -> tuple[int, Iterable[Entry]]:
+    """A member's end and entries. Its checksum comes last, so a large one is inflated twice."""
+    content, size, end = bytearray(), 0, start
+    for piece, end in _inflate(source, start):
+        size += len(piece)
+        if size <= max_bytes:
+            content += piece
+    if not size:
+        return end, [Entry(start, end)]
+
+    if size <= max_bytes:
+        file = pa.BufferReader(content)
+    else:
+        content.clear()
+        file = _InflatedFile(_inflate(source, start), size, reach=max_bytes)
+    entries = salvage(file, max_bytes, inflate=False)
+    # Gaps never follow one another, so if there is any record, one of the first two is one.
+    head = list(islice(entries, 2))
+    if all(entry.damage for entry in head):
+        raise _DamageError(head[0].damage)
+    return end, (entry._replace(start=start, end=end) for entry in chain(head, entries))
 
 
 def _read_record(source: _Source, start: int, max_bytes: int) -> Entry:

@@ -130,6 +130,43 @@ def test_ranges_add_up_to_the_whole_file_wherever_they_are_cut(seed, size):
     assert found == entries(content, 1000)
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("seed", range(3))
+def test_the_size_limit_holds_for_a_record_and_not_for_its_member(seed, level, monkeypatch):
+    monkeypatch.setattr(warc_records, "_BLOCK_BYTES", 300)
+    monkeypatch.setattr(warc_records, "_STEP_BYTES", 64)
+    plain = resource(b"x" * 5000) + tangled_archive(seed) + resource(b"last")
+    member = gzip_member(plain, level)
+    expected = salvage(pa.BufferReader(plain), 1000, inflate=False)
+    found = entries(member, 1000)
+    assert found == [entry._replace(start=0, end=len(member)) for entry in expected]
+    assert (found[0].damage, found[-1].payload) == ("too_large", b"last")
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_cuts_inside_a_large_member_neither_lose_nor_repeat_records(level):
+    rng = random.Random(level)
+    payloads = [rng.randbytes(2000) for _ in range(600)]
+    records = [resource(payload) for payload in payloads]
+    parts = [*records[:150], b"".join(records[150:400]), *records[400:]]
+    content = b"".join(gzip_member(part, level) for part in parts)
+    ranges = (range(start, start + 70_000) for start in range(0, len(content), 70_000))
+    found = [entry for own in ranges for entry in salvage(pa.BufferReader(content), 100_000, own)]
+    assert [entry.payload for entry in found] == payloads
+
+
+def test_a_range_among_small_members_is_read_without_the_start_of_the_file():
+    class FileEnd(pa.BufferReader):
+        def read_at(self, count, position):
+            assert position >= 200_000
+            return super().read_at(count, position)
+
+    quoting = resource(resource(b"quoted") * 5)
+    content = (quoting + gzip_member(quoting, 0)) * 200
+    found = list(salvage(FileEnd(content), 100_000, range(300_000, len(content))))
+    assert found and found == [entry for entry in entries(content) if entry.start >= 300_000]
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     content = tangled_archive(seed=0)
     (tmp_path / "large.warc").write_bytes(content)
