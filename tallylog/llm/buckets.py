@@ -56,11 +56,7 @@ def _deal(batch: pa.RecordBatch, shares: int) -> pa.RecordBatch:
     shared. The others go to arbitrary shares in twos or threes, each being its own proof. So a key
     that most texts have is spread evenly.
     """
-    nodes, first = np.unique(batch["node"].to_numpy(), return_index=True)
-    matrix = binary_to_matrix(batch["keys"])[first]
-    order = np.argsort(matrix, axis=None)
-    keys, nodes = matrix.ravel()[order], nodes[order // matrix.shape[1]]
-
+    keys, nodes = _distinct_pairs(batch)
     address = keys.copy()
     sizes = np.diff(runs(keys))
     crowded = np.flatnonzero(np.repeat(sizes > 3, sizes))
@@ -82,6 +78,18 @@ def _deal(batch: pa.RecordBatch, shares: int) -> pa.RecordBatch:
     )
 
 
+def _distinct_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each key with each of its nodes once, sorted. A node has the keys of all of its rows."""
+    matrix = binary_to_matrix(batch["keys"])
+    order = np.argsort(matrix, axis=None)
+    keys, nodes = matrix.ravel()[order], batch["node"].to_numpy()[order // matrix.shape[1]]
+    sizes = np.diff(runs(keys))
+    tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    nodes[tied] = nodes[tied[np.lexsort([nodes[tied], keys[tied]])]]
+    first = runs(keys, nodes)[:-1]
+    return keys[first], nodes[first]
+
+
 def _keep_shared(share: Batches) -> Batches:
     if not (batches := list(share)):
         return

@@ -97,6 +97,24 @@ def test_a_key_that_every_text_has_is_spread_and_still_found():
     assert sorted(tuples(pa.Table.from_batches(found))) == [(7, node) for node in nodes]
 
 
+def test_different_texts_under_one_id_keep_all_their_keys():
+    nodes = np.repeat(np.arange(20), 2)
+    own = 100 + (nodes + np.tile([0, 1], 20)) % 20
+    keys = np.column_stack([np.full(len(nodes), 7), own]).astype(np.uint64)
+    dealt = buckets._deal(pa.record_batch({"node": nodes, "keys": matrix_to_binary(keys)}), 50)
+    found = [next(buckets._keep_shared([dealt[row : row + 1]])) for row in range(len(dealt))]
+    expected = {(key, node) for row, node in zip(keys.tolist(), nodes.tolist()) for key in row}
+    assert sorted(tuples(pa.Table.from_batches(found))) == sorted(expected)
+
+
+def test_near_copies_of_either_text_of_an_id_join_its_group(spark):
+    rng = random.Random(5)
+    one, other = prose(rng, 200), prose(rng, 200)
+    rows = [(1, one), (1, other), (2, edited(rng, one, 1)), (3, edited(rng, other, 1))]
+    found = near_duplicate_groups(frame(spark, rows, DOCS)).select("doc_id", "component_id")
+    assert sorted(tuples(found)) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def test_groups_are_never_cut_between_batches(monkeypatch):
     monkeypatch.setattr(frames, "_GROUP_BATCH_BYTES", 40)
     keys = sorted(random.Random(3).choices([*range(40), *[7] * 30], k=300))
