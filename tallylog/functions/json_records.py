@@ -98,7 +98,7 @@ class RecordFormat:
         reason = reason.when(raw[_UNPARSED].isNotNull(), "not_object")
         reason = reason.otherwise(self._first_fault(raw.getField, text))
 
-        rows = _with_raw(log, parsed).withColumn("reason", reason)
+        rows = _computed_once(_computed_once(log, "_raw", parsed), "reason", reason)
         valid = F.col("reason").isNull()
         values = {f.column: F.when(valid, f.convert(raw[f.name])) for f in self.fields}
         return rows.withColumns(values).drop("_raw")
@@ -114,7 +114,7 @@ class RecordFormat:
 
         fault = self._first_fault(last_value, F.col("msg_value"))
         valid = F.col("_raw").isNotNull() & fault.isNull()
-        rows = _with_raw(log, members).where(valid)
+        rows = _computed_once(log, "_raw", members).where(valid)
         return rows.withColumn("field_names", F.array_distinct(names)).drop("_raw")
 
     def to_json(self) -> Column:
@@ -156,9 +156,10 @@ def _is_plain_number(raw: Column) -> Column:
     return F.octet_length(raw).between(1, 9) & (F.btrim(raw, F.lit(string.digits)) == "")
 
 
-def _with_raw(log: DataFrame, parsed: Column) -> DataFrame:
-    # Behind a generator the text is parsed once: Catalyst cannot copy it into later filters.
-    return log.withColumn("_raw", F.explode(F.array(parsed)))
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    # Catalyst cannot copy what is behind a generator into later filters. Such copies repeat the
+    # work, and can make a generated method too large for the JVM to compile.
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def _canonical_escapes(json: Column) -> Column:

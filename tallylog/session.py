@@ -17,11 +17,9 @@ _STARTUP_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The default INT96 has no min/max statistics, so filters on ts could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+# The default INT96 is slow to write, and has no statistics by which filters could skip row groups.
+PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **PLAIN_TIMESTAMPS}
 _CHANGING_SETTINGS = threading.Lock()
 
 

@@ -131,9 +131,12 @@ class EnrichJob(Job):
             matched = enrich(facts, upserts, key="msg_key", joiner=self._joiner, initial=known)
             self.enriched.hand_on(matched, batch)
 
-        side_by_side(records.sparkSession, join, lambda: self.table.merge(upserts, batch))
-        if self._changelog:
-            self._changelog.follow(self.table, batch)
+        def merge() -> None:
+            self.table.merge(upserts, batch)
+            if self._changelog:
+                self._changelog.follow(self.table, batch)
+
+        side_by_side(records.sparkSession, join, merge)
 
 
 class EnrichCountJob(EnrichJob):

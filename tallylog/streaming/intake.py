@@ -69,7 +69,9 @@ class Intake:
         parsed = self._parse(self._beyond_cuts(spread(inputs)))
         if self._rejects:
             self.handoff.hand_on(self._rekey(parsed), batch)
-            self._rejects.append(self.handoff.read([batch]).where("reason IS NOT NULL"), batch)
+            rejected = self.handoff.read([batch]).where("reason IS NOT NULL")
+            cores = inputs.sparkSession.sparkContext.defaultParallelism
+            self._rejects.append(rejected.coalesce(cores), batch)
         elif not self.handoff.hand_on(self._rekey(fail_on_invalid(parsed)), batch):
             # A run that had a quarantine may have died between its two writes.
             fail_on_invalid(self.handoff.read([batch])).count()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallylog.errors import StateLossError
 from tallylog.functions.json_records import reporting_invalid_records
-from tallylog.session import is_local, unless_set
+from tallylog.session import PLAIN_TIMESTAMPS, is_local, preferring, unless_set
 from tallylog.sources.files import Folder
 from tallylog.streaming.application import NamedState
 from tallylog.streaming.handoff import Handoff, Reading
@@ -70,11 +70,19 @@ class Job:
         self.stages = list(stages)
         self.handoffs = handoffs
 
-    def drain(self) -> None:
-        """Drain each stage in turn. Afterwards nothing is in flight, and state is consistent."""
-        for stage in self.stages:
-            stage.drain()
-        _drain_mark(self.stages[0].state, self.stages[-1].state.name).create()
+    def drain(self, input_settings: Mapping[str, str] | None = None) -> None:
+        """Drain each stage in turn. Afterwards nothing is in flight, and state is consistent.
+
+        ``input_settings`` are defaults that tune the first stage alone, which reads the input.
+        """
+        first, *others = self.stages
+        spark = first.state.folder.spark
+        with preferring(spark, PLAIN_TIMESTAMPS):
+            with preferring(spark, input_settings or {}):
+                first.drain()
+            for stage in others:
+                stage.drain()
+        _drain_mark(first.state, self.stages[-1].state.name).create()
 
     @contextmanager
     def running(self, interval: str = _AT_ONCE) -> Iterator[RunningJob]:

@@ -25,6 +25,7 @@ from tallylog.functions.times import instant, within
 from tallylog.operators.joins import broadcast_if_small
 from tallylog.operators.offsets import PARTITION
 from tallylog.operators.upserts import with_effective_time
+from tallylog.session import PLAIN_TIMESTAMPS, preferring
 from tallylog.sources.files import Folder
 from tallylog.sources.tables import with_origin
 from tallylog.streaming.job import Job
@@ -33,6 +34,7 @@ SEGMENT = "segment"
 
 _PLAN = "_plan.json"
 _FILES_PER_SEGMENT = 8
+_TASKS_PER_CORE = 2
 
 AnyJob = TypeVar("AnyJob", bound=Job)
 
@@ -96,7 +98,8 @@ class Replay:
 
         def stage(draft: Folder) -> None:
             timed = Segmented.at(with_effective_time(upserts), "effective_ts", starts).rows
-            timed.drop("effective_ts").write.partitionBy(SEGMENT).parquet(draft.path)
+            with preferring(folder.spark, PLAIN_TIMESTAMPS):
+                timed.drop("effective_ts").write.partitionBy(SEGMENT).parquet(draft.path)
 
         reader = folder.spark.read.schema(upserts.withColumn(SEGMENT, F.lit(0)).schema)
         staged = reader.parquet((folder / "upserts").build_once(stage).path)
@@ -165,11 +168,15 @@ class Replay:
 
         Returns the last of these jobs, or None if an earlier run has gone beyond ``until``.
         """
+        # Spark sizes the tasks of a scan by the whole log. Where files follow the order of the
+        # segments, all rows of one would then fall to a few tasks, and the other cores would idle.
+        cores = self._released.spark.sparkContext.defaultParallelism
+        scan = {"spark.sql.files.minPartitionNum": str(_TASKS_PER_CORE * cores * self._segments)}
         job = None
         for number in range(self._next, self._segments if until is None else until):
             job = declare(*self.streams(number))
             self._release(number)
-            job.drain()
+            job.drain(scan)
             self._next = number + 1
         return job
 

@@ -22,6 +22,8 @@ FILE_ROWS_SETTING = "spark.tallylog.tableStore.rowsPerFile"
 SMALL_SETTING = "spark.tallylog.tableStore.smallBytes"
 
 _FEW_KEYS = 100_000
+# A filter with this many keys to the megabyte lets about 1% of the other keys through.
+_KEYS_PER_MEGABYTE, _MAX_FILTER_MEGABYTES = 300_000, 32
 # What it costs to open a batch, in bytes read, and to sort and write a byte, in reads of it.
 _OPEN_COST, _REWRITE_COST = 1 << 20, 4
 
@@ -122,15 +124,17 @@ class TableStore:
         """The :meth:`records` ahead of a batch, for at least the keys of ``rows``.
 
         Unless the table is small, it is filtered as it is read, so that a batch never shuffles all
-        of it. For up to 100,000 keys, only the snapshot's files that may hold one are opened.
+        of it. For up to about 100,000 keys, only the snapshot's files that may hold one are opened.
         """
         base, later = self._parts(before - 1)
         if self._bytes(base, later) <= self._small_bytes:
             return self.records(before - 1)
+        # An estimate spares a large batch the shuffle that it takes to list its keys.
+        estimate = rows.agg(F.approx_count_distinct("msg_key")).first()[0]
         wanted = keyed(rows).select("msg_key").distinct()
-        few = wanted.limit(_FEW_KEYS + 1).toArrow()
-        if len(few) > _FEW_KEYS:
-            return narrow(self.records(before - 1), rows, "msg_key")
+        if estimate > _FEW_KEYS or len(few := wanted.limit(_FEW_KEYS + 1).toArrow()) > _FEW_KEYS:
+            megabytes = min(estimate // _KEYS_PER_MEGABYTE + 1, _MAX_FILTER_MEGABYTES)
+            return narrow(self.records(before - 1), rows, "msg_key", megabytes)
 
         wanted = rows.sparkSession.createDataFrame(few, wanted.schema)
         records = self._changelog.read(later).drop("batch")
@@ -145,10 +149,15 @@ class TableStore:
 
     def changes(self, batch: int) -> DataFrame:
         """What one merged batch changed: ``msg_key``, ``batch``, ``old_value``, ``msg_value``."""
-        is_missing_seed = batch == SEED_BATCH and not self.has(batch)
-        merged = self._changelog.read([] if is_missing_seed else [batch])
-        known = self.records_for(merged, before=batch).withColumn("batch", F.lit(batch - 1))
-        return _net_changes(merged.unionByName(known)).where(F.col("batch") == batch)
+        if batch == SEED_BATCH:
+            return _net_changes(self._changelog.read([batch] if self.has(batch) else []))
+        merged, record = self._changelog.read([batch]), F.struct(*LOG_ORDER, "msg_value")
+        known = last_records(self.records_for(merged, before=batch))
+        # Either side has one row per key, so no key is hot here.
+        both = merged.join(known.select("msg_key", record.alias("_old")), "msg_key", "left")
+        value = F.greatest(record, "_old")["msg_value"].alias("msg_value")
+        values = both.select("msg_key", "batch", value, F.col("_old.msg_value").alias("old_value"))
+        return values.where(~F.col("old_value").eqNullSafe(F.col("msg_value")))
 
     def history(self) -> DataFrame:
         """The :meth:`changes` of all batches. Starting entries are batch -1."""
